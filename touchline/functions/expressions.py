@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,16 @@ def quoted(column: str) -> str:
     return "`" + column.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A text as SQL, safe whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def label(number: str, labels: Iterable[str]) -> str:
+    """SQL for the label that a number from 0 stands for. Numbers are cheaper to shuffle."""
+    return f"elt({number} + 1, {', '.join(map(text_literal, labels))})"
+
+
 def filled(*columns: str) -> str:
     """SQL condition that none of the columns is null."""
     return " AND ".join(f"{quoted(column)} IS NOT NULL" for column in columns)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import quoted
+
 SEPARATOR = "||"
 
 
@@ -29,6 +31,15 @@ def surrogate_key(*columns: str) -> Column:
     return F.md5(key_text(*columns))
 
 
+def row_digest(*columns: str) -> Column:
+    """A 64-bit hash that lets versions of a row be compared without shuffling them whole.
+
+    ``xxhash64`` passes over nulls, so each column's nullness is hashed too.
+    """
+    parts = ", ".join(f"{quoted(column)}, {quoted(column)} IS NULL" for column in columns)
+    return F.expr(f"xxhash64({parts})")
+
+
 def legacy_composite_key(*columns: str) -> Column:
     """The composite key of early match facts, kept only to migrate away from it.
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.gold import dimensions, facts
@@ -14,7 +12,6 @@ from touchline.operators.dedup import require_unique
 from touchline.operators.dimensions import overwrite_dimension, version_history
 from touchline.operators.frames import concurrently
 from touchline.quality.declared import rules_of
-from touchline.quality.rules import require_rules
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.warehouse import Warehouse
 
@@ -54,7 +51,7 @@ def dim_teams_renamed_key(
 def dim_players(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the player dimension; it is published only if both keys are filled and unique."""
     star = open_star(spark, source, warehouse, "silver_players", "silver_events")
-    star.rebuild("dim_players", check=partial(require_rules, rules_of("dim_players")))
+    star.rebuild_if_valid("dim_players", ["player_sk", "player_src_id"])
     return star.read("dim_players")
 
 
@@ -69,10 +66,7 @@ def dim_players_history(spark: SparkSession, source: str, warehouse: str | None
 def fact_matches(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the match fact. A broken key stops it; null home teams and odd seasons are reported."""
     star = open_star(spark, source, warehouse, "silver_matches")
-    rules = rules_of("fact_matches")
-    key_rules = [rule for rule in rules if rule.column == "match_sk"]
-    star.rebuild("fact_matches", check=partial(require_rules, key_rules))
-    star.test("fact_matches", [rule for rule in rules if rule not in key_rules])
+    star.rebuild_if_valid("fact_matches", ["match_sk"])
     return star.read("fact_matches")
 
 

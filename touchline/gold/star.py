@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from touchline.gold import dimensions, facts
 from touchline.gold.standings import wide_league_table
 from touchline.operators.frames import report_rows, union_all
 from touchline.quality.declared import rules_of
-from touchline.quality.rules import Result, Rule, results_frame, run_rules
+from touchline.quality.rules import Reader, Result, Rule, require_passed, results_frame, run_rules
 from touchline.sources.warehouse import Check, Table, Warehouse
 
 STAMP = "gold_ingestion_date"
@@ -27,9 +27,13 @@ class Model:
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     collapses_repeats: bool = False
-    clustered_by: str | None = None
     is_stamped: bool = True
 
+    def rows(self, read: Reader, keep_repeats: bool = False) -> DataFrame:
+        """The table's rows, made from the inputs that ``read`` gives by name."""
+        options = {"keep_repeats": keep_repeats} if self.collapses_repeats else {}
+        return self.transform(*map(read, self.inputs), **options)
+
 
 MODELS = {
     "dim_teams": Model(
@@ -47,17 +51,9 @@ MODELS = {
     "dim_players": Model(
         ("player_sk",), dimensions.player_dimension, ("silver_players", "silver_events")
     ),
-    # Corrections mostly concern the current season. With the facts clustered by season, a merge
-    # rewrites few files.
-    "fact_matches": Model(
-        ("match_sk",), facts.match_fact, ("silver_matches",), clustered_by="match_season_year"
-    ),
+    "fact_matches": Model(("match_sk",), facts.match_fact, ("silver_matches",)),
     "fact_events": Model(
-        ("event_sk",),
-        facts.event_fact,
-        ("silver_events", "fact_matches"),
-        collapses_repeats=True,
-        clustered_by="match_season_year",
+        ("event_sk",), facts.event_fact, ("silver_events", "fact_matches"), collapses_repeats=True
     ),
     "league_table": Model(
         ("tournament_sk", "team_fk"),
@@ -107,14 +103,18 @@ class StarSchema:
     def rebuild(self, name: str, keep_repeats: bool = False, check: Check | None = None) -> None:
         """Replace one table, reading the stored gold tables it depends on."""
         model = MODELS[name]
-        inputs = [self.read(t) if t in MODELS else self._silver[t] for t in model.inputs]
-        options = {"keep_repeats": keep_repeats} if model.collapses_repeats else {}
-        rows = model.transform(*inputs, **options)
-        if model.clustered_by:
-            # Unlike a repartition, a rebalance splits a season that is too large for one file.
-            rows = rows.hint("rebalance", model.clustered_by)
+        rows = model.rows(self._input, keep_repeats)
         self.table(name).replace(stamped(rows) if model.is_stamped else rows, check)
 
+    def rebuild_if_valid(self, name: str, vital_columns: Collection[str]) -> None:
+        """Rebuild and test a table, publishing it only if the tests of these columns pass."""
+
+        def check(written: DataFrame) -> None:
+            results = self._test(name, rules_of(name), written)
+            require_passed([result for result in results if result.rule.column in vital_columns])
+
+        self.rebuild(name, check=check)
+
     def load_if_missing(self, *names: str) -> None:
         """Give each table its first load, in order, unless it is stored already."""
         for name in names:
@@ -122,12 +122,8 @@ class StarSchema:
                 self.rebuild(name)
 
     def test(self, name: str, rules: Sequence[Rule] | None = None) -> list[Result]:
-        """Run a table's declared tests, or the given ones, and store the results."""
-        results = run_rules(rules_of(name) if rules is None else rules, self.read)
-        if results:
-            report = results_frame(self.spark, results).coalesce(1)
-            self.table(f"test_results/{name}").replace(report)
-        return results
+        """Run a stored table's declared tests, or the given ones, and store the results."""
+        return self._test(name, rules_of(name) if rules is None else rules, self.read(name))
 
     def fingerprints(self) -> DataFrame:
         """Per stored table its rows, null keys and a key checksum, for comparing two builds."""
@@ -144,3 +140,12 @@ class StarSchema:
         )
         names = report_rows(self.spark, [(name,) for name in MODELS], "table_name string")
         return names.join(totals, "table_name", "left").fillna(0)
+
+    def _input(self, name: str) -> DataFrame:
+        return self.read(name) if name in MODELS else self._silver[name]
+
+    def _test(self, name: str, rules: Sequence[Rule], rows: DataFrame) -> list[Result]:
+        results = run_rules(rules, lambda table: rows if table == name else self.read(table))
+        if results:
+            self.table(f"test_results/{name}").replace(results_frame(self.spark, results))
+        return results

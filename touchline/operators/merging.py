@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from touchline.errors import SchemaChanged
 from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named, quoted
+from touchline.functions.keys import row_digest
 from touchline.operators.dedup import latest_per_key, require_unique
+from touchline.operators.frames import report_rows, union_all
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
@@ -124,24 +126,35 @@ def upsert_and_refresh(
     return touched
 
 
-def compare_versions(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that counts the rows of two versions of a table, and those added, removed, changed."""
-
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = ", ".join(quoted(column) for column in before.columns if column not in keys)
-        key = ", ".join(map(quoted, keys))
-        return rows.selectExpr(f"struct({key}) AS _key", f"struct({values}) AS {name}")
-
-    return (
-        packed(before, "old")
-        .join(packed(after, "new"), "_key", "full")
-        .agg(
-            *named(
-                rows_before="count(old)",
-                rows_after="count(new)",
-                rows_added="count_if(old IS NULL)",
-                rows_removed="count_if(new IS NULL)",
-                rows_changed="count_if(old <> new)",
-            )
+def compare_versions(
+    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """Per table, its rows in two versions and how many were added, removed and changed.
+
+    Rows are paired by the table's ``keys``, null equal to null, and compared by digest.
+    """
+
+    def digests(name: str, rows: DataFrame, version: str) -> DataFrame:
+        key = ", ".join(f"string({quoted(column)})" for column in keys[name])
+        return rows.select(
+            *named(table_no=str(list(keys).index(name)), key=f"array({key})"),
+            row_digest(*before[name].columns).alias(version),
+        )
+
+    versions = union_all(
+        digests(name, tables[name], version)
+        for name in keys
+        for version, tables in (("old", before), ("new", after))
+    )
+    pairs = versions.groupBy("table_no", "key").agg(*named(old="max(old)", new="max(new)"))
+    counts = pairs.groupBy("table_no").agg(
+        *named(
+            rows_before="count(old)",
+            rows_after="count(new)",
+            rows_added="count_if(old IS NULL)",
+            rows_removed="count_if(new IS NULL)",
+            rows_changed="count_if(old <> new)",
         )
     )
+    names = report_rows(counts.sparkSession, list(enumerate(keys)), "table_no int, table_name string")
+    return names.join(counts, "table_no", "left").drop("table_no").fillna(0)

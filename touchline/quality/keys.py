@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.cleaning import is_digits
-from touchline.functions.expressions import filled, named, names_where
-from touchline.functions.keys import key_text
+from touchline.functions.expressions import filled, label, named, names_where
+from touchline.functions.keys import key_text, row_digest
 from touchline.gold.dimensions import numeric_player_mentions
 from touchline.operators.frames import concurrently, union_all
 from touchline.operators.joins import lookup
 from touchline.quality.declared import ACCEPTED_SEASONS
-from touchline.quality.rules import ERROR, WARN
+from touchline.quality.rules import WARN, failing_values, relationships
 from touchline.sources.inputs import read_silver, read_table, read_tables
 from touchline.sources.warehouse import Warehouse
 
@@ -34,44 +34,50 @@ REQUIRED_COLUMNS = {
     "silver_events": ("match_src_id", "team_id", "match_minute_abs", "extra_time"),
 }
 
-
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keys that occur more than once, with their rows and how many of those differ.
-
-    Repeats are first found on the key alone, so whole rows are compared only for those keys.
-    """
-    keyed = rows.withColumn("key_value", key_text(*key)).where(filled("key_value"))
-    counts = keyed.groupBy("key_value").agg(*named(row_count="count(*)")).where("row_count > 1")
-    versions = lookup(keyed, counts, "key_value", "inner").distinct()
-    return versions.groupBy("key_value", "row_count").agg(*named(version_count="count(*)"))
-
-
-def missing_parents(child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    """Non-null values of a column that the one-column ``parent_keys`` lacks, with their rows."""
-    counts = child.where(filled(column)).groupBy(column).agg(*named(row_count="count(*)"))
-    orphans = lookup(counts, parent_keys.toDF(column).distinct(), column, "anti")
-    return orphans.selectExpr(f"string({column}) AS missing_value", "row_count")
+_TEAM = ("silver_teams", "team_id")
+_PLAYER = ("known_players", "player_id")
+REFERENCES = (
+    relationships("silver_events", "match_src_id", ("silver_matches", "match_id")),
+    relationships("silver_events", "team_id", _TEAM),
+    relationships("silver_events", "player_id", _PLAYER, WARN),
+    relationships("silver_events", "assist_player_id", _PLAYER, WARN),
+    relationships("silver_matches", "home_team_id", _TEAM, WARN),
+    relationships("silver_matches", "away_team_id", _TEAM, WARN),
+    relationships("silver_matches", "venue_id", ("silver_stadiums", "stadium_id"), WARN),
+)
+
+
+def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Keys that occur more than once in a table, with their rows and how many of those differ."""
+    digests = union_all(
+        rows.select(
+            *named(table_no=str(number)),
+            key_text(*keys[name]).alias("key_value"),
+            row_digest(*rows.columns).alias("digest"),
+        )
+        for number, (name, rows) in enumerate(tables.items())
+    )
+    return (
+        digests.where(filled("key_value"))
+        .groupBy("table_no", "key_value")
+        .agg(*named(row_count="count(*)", version_count="count(DISTINCT digest)"))
+        .where("row_count > 1")
+        .selectExpr(f"{label('table_no', tables)} AS table_name", "* EXCEPT (table_no)")
+    )
 
 
 def orphan_keys(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Every value in the matches and events that points at no parent row."""
-    teams = silver["silver_teams"].select("team_id")
     inferred = numeric_player_mentions(silver["silver_events"]).select("player_id")
-    players = silver["silver_players"].select("player_id").union(inferred)
-    links = [
-        ("silver_events", "match_src_id", silver["silver_matches"].select("match_id"), ERROR),
-        ("silver_events", "team_id", teams, ERROR),
-        ("silver_events", "player_id", players, WARN),
-        ("silver_events", "assist_player_id", players, WARN),
-        ("silver_matches", "home_team_id", teams, WARN),
-        ("silver_matches", "away_team_id", teams, WARN),
-        ("silver_matches", "venue_id", silver["silver_stadiums"].select("stadium_id"), WARN),
-    ]
-    return union_all(
-        missing_parents(silver[table], column, parents).selectExpr(
-            f"'{table}' AS table_name", f"'{column}' AS column_name", "*", f"'{severity}' AS severity"
+    tables = {**silver, "known_players": silver["silver_players"].select("player_id").union(inferred)}
+    return failing_values(REFERENCES, tables.get).select(
+        *named(
+            table_name=label("rule_no", (rule.table for rule in REFERENCES)),
+            column_name=label("rule_no", (rule.column for rule in REFERENCES)),
+            missing_value="value",
+            row_count="failures",
+            severity=label("rule_no", (rule.severity for rule in REFERENCES)),
         )
-        for table, column, parents, severity in links
     )
 
 
@@ -130,12 +136,8 @@ def players_outside_register(events: DataFrame, players: DataFrame) -> DataFrame
 
 def dq_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find business keys that occur twice in a table, telling repeats from conflicting versions."""
-    return union_all(
-        repeated_keys(read_table(spark, source, table), key).selectExpr(
-            f"'{table}' AS table_name", "*"
-        )
-        for table, key in BUSINESS_KEYS.items()
-    )
+    tables = dict(zip(BUSINESS_KEYS, read_tables(spark, source, *BUSINESS_KEYS), strict=True))
+    return repeated_keys(tables, BUSINESS_KEYS)
 
 
 def dq_null_violations(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -1,19 +1,17 @@
-"""Column tests, declared as data and run together in one Spark query."""
+"""Column tests, declared as data and run together: one scan per table and no join."""
 
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.errors import RulesBroken
-from touchline.functions.expressions import filled, named, quoted
+from touchline.functions.expressions import named, quoted, text_literal
 from touchline.operators.frames import report_rows, union_all
-from touchline.operators.joins import lookup
 
 ERROR, WARN, PASS = "error", "warn", "pass"
 
@@ -21,6 +19,14 @@ log = logging.getLogger(__name__)
 
 Reader = Callable[[str], DataFrame]
 
+# The failures that one value stands for, given the rows that hold it and whether a parent does.
+_FAILURES = {
+    "not_null": "row_count",
+    "unique": "int(row_count > 1)",
+    "accepted_values": "1",
+    "relationships": "if(has_parent, 0, row_count)",
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,7 +50,9 @@ def unique(table: str, column: str, severity: str = ERROR) -> Rule:
     return Rule(table, column, "unique", severity)
 
 
-def accepted_values(table: str, column: str, values: Collection, severity: str = ERROR) -> Rule:
+def accepted_values(
+    table: str, column: str, values: Collection[int | str], severity: str = ERROR
+) -> Rule:
     """Counts the distinct non-null values that are not among ``values``."""
     return Rule(table, column, "accepted_values", severity, accepted=tuple(values))
 
@@ -64,44 +72,49 @@ class Result:
         return self.rule.severity if self.failures else PASS
 
 
+def failing_values(rules: Sequence[Rule], read: Reader) -> DataFrame:
+    """(rule_no, value, failures) for each value that breaks the rule at that place in ``rules``.
+
+    Every table offers, as text, the values that each rule must look at, and one aggregate judges
+    them all. It sums before the shuffle, so a value held by most rows costs one row per task.
+    """
+    cells = defaultdict(list)
+    for number, rule in enumerate(rules):
+        cells[rule.table].append(f"{number}, {_suspect_value(rule)}, false")
+        if rule.parent:
+            table, column = rule.parent
+            cells[table].append(f"{number}, string({quoted(column)}), true")
+    offered = union_all(
+        read(table).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (rule_no, value, is_parent)")
+        for table, own in cells.items()
+    )
+    failures = ", ".join(f"{number}, {_FAILURES[rule.test]}" for number, rule in enumerate(rules))
+    return (
+        offered.where("value IS NOT NULL")
+        .groupBy("rule_no", "value")
+        .agg(*named(row_count="count_if(NOT is_parent)", has_parent="bool_or(is_parent)"))
+        .selectExpr("rule_no", "value", f"bigint(decode(rule_no, {failures})) AS failures")
+        .where("failures > 0")
+    )
+
+
 def run_rules(rules: Sequence[Rule], read: Reader) -> list[Result]:
     """Run every rule on the tables that ``read`` gives by name. Failures are logged, not raised."""
     if not rules:
         return []
-    failures = dict(failure_counts(rules, cache(read)).collect())
-    results = [Result(rule, failures.get(number, 0)) for number, rule in enumerate(rules)]
-    for result in results:
-        if result.failures:
-            rule = result.rule
-            subject = f"{rule.table}.{rule.column}"
-            log.warning("%s: %s fails %s (%d)", rule.severity, subject, rule.test, result.failures)
-    return results
-
-
-def require_rules(rules: Sequence[Rule], rows: DataFrame) -> None:
-    """Raise ``RulesBroken`` unless ``rows`` passes all the rules, which must concern it alone."""
-    failed = [result.rule for result in run_rules(rules, lambda _: rows) if result.failures]
-    if failed:
-        raise RulesBroken(", ".join(f"{r.table}.{r.column} fails {r.test}" for r in failed))
+    totals = dict(failing_values(rules, read).groupBy("rule_no").sum("failures").collect())
+    for number, failures in sorted(totals.items()):
+        rule = rules[number]
+        subject = f"{rule.table}.{rule.column}"
+        log.warning("%s: %s fails %s (%d)", rule.severity, subject, rule.test, failures)
+    return [Result(rule, totals.get(number, 0)) for number, rule in enumerate(rules)]
 
 
-def failure_counts(rules: Sequence[Rule], read: Reader) -> DataFrame:
-    """(rule_no, failures) for the rules that fail, numbered by their place in ``rules``.
-
-    Each rule scans only its own column, and all rules of a kind share their shuffles, so the
-    number of stages does not grow with the number of rules.
-    """
-    counters = {
-        "not_null": _null_rows,
-        "unique": _repeated_values,
-        "accepted_values": _unaccepted_values,
-        "relationships": _orphan_rows,
-    }
-    by_test: dict[str, dict[int, Rule]] = {}
-    for number, rule in enumerate(rules):
-        by_test.setdefault(rule.test, {})[number] = rule
-    failures = union_all(counters[test](group, read) for test, group in by_test.items())
-    return failures.groupBy("rule_no").agg(*named(failures="sum(failures)"))
+def require_passed(results: Sequence[Result]) -> None:
+    """Raise ``RulesBroken``, naming the rules, if any of them has failures."""
+    failed = [result.rule for result in results if result.failures]
+    if failed:
+        raise RulesBroken(", ".join(f"{r.table}.{r.column} fails {r.test}" for r in failed))
 
 
 def results_frame(spark: SparkSession, results: Sequence[Result]) -> DataFrame:
@@ -114,43 +127,15 @@ def results_frame(spark: SparkSession, results: Sequence[Result]) -> DataFrame:
         ],
         "table_name string, column_name string, test_name string, severity string, "
         "failures bigint, status string",
-    )
-
-
-def _values(rows: DataFrame, column: str, number: int) -> DataFrame:
-    value = f"string({quoted(column)}) AS value"
-    return rows.where(filled(column)).selectExpr(f"{number} AS rule_no", value)
-
-
-def _value_counts(rules: dict[int, Rule], read: Reader) -> DataFrame:
-    values = union_all(_values(read(rule.table), rule.column, no) for no, rule in rules.items())
-    return values.groupBy("rule_no", "value").agg(*named(row_count="count(*)"))
-
-
-def _null_rows(rules: dict[int, Rule], read: Reader) -> DataFrame:
-    return union_all(
-        read(rule.table)
-        .where(f"{quoted(rule.column)} IS NULL")
-        .selectExpr(f"{number} AS rule_no", "1L AS failures")
-        for number, rule in rules.items()
-    )
-
-
-def _repeated_values(rules: dict[int, Rule], read: Reader) -> DataFrame:
-    return _value_counts(rules, read).where("row_count > 1").selectExpr("rule_no", "1L AS failures")
-
-
-def _unaccepted_values(rules: dict[int, Rule], read: Reader) -> DataFrame:
-    unaccepted = union_all(
-        _values(read(rule.table).where(~F.col(rule.column).isin(*rule.accepted)), rule.column, no)
-        for no, rule in rules.items()
-    )
-    return unaccepted.distinct().selectExpr("rule_no", "1L AS failures")
-
-
-def _orphan_rows(rules: dict[int, Rule], read: Reader) -> DataFrame:
-    parents = union_all(
-        _values(read(rule.parent[0]), rule.parent[1], number) for number, rule in rules.items()
-    )
-    orphans = lookup(_value_counts(rules, read), parents.distinct(), ["rule_no", "value"], "anti")
-    return orphans.selectExpr("rule_no", "row_count AS failures")
+    ).coalesce(1)
+
+
+def _suspect_value(rule: Rule) -> str:
+    """SQL for a row's value as text, or null if the row alone shows that it passes."""
+    value = f"string({quoted(rule.column)})"
+    if rule.test == "not_null":
+        return f"if({quoted(rule.column)} IS NULL, 'null', NULL)"
+    if rule.accepted:
+        accepted = ", ".join(text_literal(str(allowed)) for allowed in rule.accepted)
+        return f"if({value} IN ({accepted}), NULL, {value})"
+    return value
