@@ -79,6 +79,30 @@ def tournament_profiles(table: DataFrame) -> DataFrame:
     )
 
 
+def arrivals_and_departures(table: DataFrame) -> DataFrame:
+    """Clubs that are in only one of two consecutive seasons of a tournament.
+
+    Each is listed under the later season, with its position in the one that it took part in.
+    """
+    both_ways = table.selectExpr(
+        "tournament_id",
+        "team_id",
+        "championship_position",
+        """stack(2, match_season_year, 'joined', try_add(match_season_year, 1), 'left')
+           AS (match_season_year, movement)""",
+    )
+    is_both = "min(movement) <> max(movement)"
+    consecutive = both_ways.groupBy(*EDITION).agg(*named(follows=is_both)).where("follows")
+    clubs = both_ways.groupBy(*EDITION, "team_id").agg(
+        *named(
+            movement="min(movement)",
+            championship_position="min(championship_position)",
+            stayed=is_both,
+        )
+    )
+    return lookup(clubs.where("NOT stayed").drop("stayed"), consecutive, EDITION, "semi")
+
+
 def season_champions(spark: SparkSession, source: str) -> DataFrame:
     """Name the champion of every tournament and season, with its record and its lead."""
     matches, teams = read_tables(spark, source, "silver_matches", "silver_teams")
@@ -94,3 +118,8 @@ def titles_per_team(spark: SparkSession, source: str) -> DataFrame:
 def league_table_profile(spark: SparkSession, source: str) -> DataFrame:
     """Summarise each tournament: seasons, clubs, and the most and fewest points that won it."""
     return tournament_profiles(known_standings(read_table(spark, source, "silver_matches")))
+
+
+def season_turnover(spark: SparkSession, source: str) -> DataFrame:
+    """Show promotion and relegation: the clubs that joined or left a tournament each season."""
+    return arrivals_and_departures(known_standings(read_table(spark, source, "silver_matches")))

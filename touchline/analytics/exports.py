@@ -16,9 +16,9 @@ from touchline.functions.keys import surrogate_key
 from touchline.gold import dimensions, facts
 from touchline.gold.dimensions import attributes, player_names, team_names
 from touchline.gold.standings import wide_league_table
-from touchline.operators.frames import concurrently
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import OrderedGroups, RunningSum
+from touchline.session import concurrently
 from touchline.sources.inputs import read_silver, read_tables
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse

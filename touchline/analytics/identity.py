@@ -7,6 +7,7 @@ unless the clue's holders contradict each other; and linked ids form one person.
 from __future__ import annotations
 
 import unicodedata
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from touchline.gold.dimensions import golden_records
 from touchline.operators.frames import union_all
 from touchline.operators.graphs import connected_components
 from touchline.operators.joins import lookup
+from touchline.session import concurrently
 from touchline.sources.inputs import read_tables
 from touchline.sources.scratch import materialize
 
@@ -28,6 +30,8 @@ _UNACCENTED = {
 # The id without spaces and leading zeros; null for placeholders and ids that are not numbers.
 _NUMBER = r"nullif(regexp_extract(player_id, r'\A *0*([1-9][0-9]*) *\z'), '')"
 
+_SPELLING = ("player_id", "player_name", "team_id")
+
 
 def resolve_people(players: DataFrame, events: DataFrame) -> DataFrame:
     """One row per player id with the person it belongs to and the clues that merged it.
@@ -35,19 +39,19 @@ def resolve_people(players: DataFrame, events: DataFrame) -> DataFrame:
     ``person_id`` is the person's least registered id, or its least id if none is registered.
     Unregistered ids that are no number (coaches) or all zeros (unidentified) are left out.
     """
-    sightings = materialize(
-        events.selectExpr(
-            f"{_NUMBER} AS number",
-            "player_id",
-            "player_name",
-            "match_src_id",
-            "if(event_detail = 'Own Goal', NULL, team_id) AS team_id",
-        )
-        .where(filled("number"))
-        .distinct()
+    sightings = events.selectExpr(
+        "player_id",
+        "player_name",
+        "if(event_detail = 'Own Goal', NULL, team_id) AS team_id",
+        "match_src_id",
+    )
+    spellings, entries = concurrently(
+        players.sparkSession, [partial(_spellings, sightings), partial(_register_entries, players)]
+    )
+    ids = materialize(_all_ids(players, spellings))
+    clues = union_all(
+        [_number_clues(ids), _register_clues(entries), _club_clues(spellings, sightings, ids)]
     )
-    ids = materialize(_all_ids(players, sightings))
-    clues = union_all([_number_clues(ids), _register_clues(players), _club_clues(sightings, ids)])
     links = materialize(_trusted_links(clues, ids))
     people = connected_components(ids, links).selectExpr("*", "component.player_id AS person_id")
     sizes = people.groupBy("person_id").agg(*named(id_count="count(*)"))
@@ -59,10 +63,32 @@ def resolve_people(players: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def _all_ids(players: DataFrame, sightings: DataFrame) -> DataFrame:
+def _spellings(sightings: DataFrame) -> DataFrame:
+    """Each name that a numeric id has at a club. Stored, so that a name is folded only once."""
+    distinct = sightings.select(*_SPELLING).distinct()
+    folded = distinct.selectExpr("*", f"{_NUMBER} AS number", f"{_folded('player_name')} AS name")
+    return materialize(folded).where(filled("number"))
+
+
+def _register_entries(players: DataFrame) -> DataFrame:
+    """Each folded name that the register gives an id, with what else identifies a person."""
+    traits = ("player_birth_date", "player_nationality", "player_height_cm")
+    distinct = (
+        players.where(filled("player_id"))
+        .selectExpr(
+            "player_id",
+            "coalesce(concat(player_firstname, ' ', player_lastname), player_name) AS name",
+            *traits,
+        )
+        .distinct()
+    )
+    return materialize(distinct.selectExpr("player_id", f"{_folded('name')} AS name", *traits))
+
+
+def _all_ids(players: DataFrame, spellings: DataFrame) -> DataFrame:
     """Every id with a ``node`` that sorts registered ids first and shorter ids before longer."""
     registered = golden_records(players, ["player_name"]).selectExpr("*", "true AS is_registered")
-    seen = sightings.selectExpr("player_id", "player_name", "false AS is_registered")
+    seen = spellings.selectExpr("player_id", "player_name", "false AS is_registered")
     ids = registered.union(seen).groupBy("player_id").agg(
         *named(best="max(struct(is_registered, player_name))")
     )
@@ -89,16 +115,11 @@ def _number_clues(ids: DataFrame) -> DataFrame:
     return _clues(ids.selectExpr("player_id", f"{_NUMBER} AS number"), "padded_id", ["number"], [])
 
 
-def _register_clues(players: DataFrame) -> DataFrame:
+def _register_clues(entries: DataFrame) -> DataFrame:
     """Surname, initial and birth date, unless given names differ as twins' do; or, for snapshots
     without a birth date, the full name with nationality and height.
     """
-    names = players.where(filled("player_id")).selectExpr(
-        "*",
-        f"""coalesce({_folded("concat(player_firstname, ' ', player_lastname)")},
-                     {_folded("player_name")}) AS name""",
-    )
-    parts = _name_parts(names)
+    parts = _name_parts(entries)
     return union_all(
         [
             _clues(parts, "birth", ["initial", "surname", "player_birth_date"], ["given_name"]),
@@ -112,22 +133,22 @@ def _register_clues(players: DataFrame) -> DataFrame:
     )
 
 
-def _club_clues(sightings: DataFrame, ids: DataFrame) -> DataFrame:
+def _club_clues(spellings: DataFrame, sightings: DataFrame, ids: DataFrame) -> DataFrame:
     """Initial and surname at one club, for ids known only from events.
 
     The clue is void if it fits two registered players or two given names, or if two of its ids
     appear in the same match.
     """
     clue = ["team_id", "initial", "surname"]
-    parts = _name_parts(sightings.selectExpr("*", f"{_folded('player_name')} AS name"))
-    parts = parts.where(filled(*clue))
-    namesakes = (
-        parts.groupBy(*clue, "match_src_id")
-        .agg(*named(are_two="min(number) <> max(number)"))
-        .where("are_two")
-    )
-    distinct = parts.select("player_id", "number", "given_name", *clue).distinct()
-    plausible = lookup(distinct, namesakes.select(*clue).distinct(), clue, "anti")
+    parts = _name_parts(spellings).where(filled(*clue))
+
+    def held_by_two(rows: DataFrame, *within: str) -> DataFrame:
+        holders = rows.groupBy(*clue, *within).agg(*named(are_two="min(number) <> max(number)"))
+        return holders.where("are_two").select(*clue).distinct()
+
+    contested = materialize(lookup(parts, held_by_two(parts), clue, "semi"))
+    namesakes = held_by_two(lookup(sightings, contested, _SPELLING, "inner"), "match_src_id")
+    plausible = lookup(contested, namesakes, clue, "anti")
     known = lookup(plausible, ids.select("player_id", "is_registered"), "player_id")
     return _clues(known, "club", clue, ["given_name", "if(is_registered, number, NULL)"])
 

@@ -10,6 +10,7 @@ from touchline.analytics import (
     networks,
     players,
     ratings,
+    regulations,
     results,
     sketches,
     tables,
@@ -18,7 +19,7 @@ from touchline.forecasts import in_play, player_models, pre_match
 from touchline.gold import jobs, maintenance
 from touchline.layers import bronze, silver
 from touchline.plans import end_to_end, gold_runs
-from touchline.quality import consistency, keys, profiles
+from touchline.quality import consistency, keys, lineage, profiles
 from touchline.streaming import live_tables, loads, monitor, pairing
 
 JOBS = {
@@ -64,6 +65,9 @@ JOBS = {
         keys.unregistered_players,
         consistency.dq_goal_reconciliation,
         consistency.dq_fixture_completeness,
+        consistency.dq_suspect_matches,
+        lineage.source_freshness,
+        lineage.silver_record_lineage,
         profiles.landing_encoding_audit,
         profiles.landing_schema_drift,
         profiles.silver_events_profile,
@@ -73,6 +77,9 @@ JOBS = {
         champions.season_champions,
         champions.titles_per_team,
         champions.league_table_profile,
+        champions.season_turnover,
+        regulations.league_table_full_tiebreaks,
+        regulations.player_suspensions,
         results.team_match_form,
         results.team_streaks,
         results.head_to_head,

@@ -16,7 +16,7 @@ from touchline.forecasts.scoring import publish_with_quality
 from touchline.functions.expressions import named
 from touchline.functions.football import IS_CARD, IS_SCORED_GOAL, IS_SUBSTITUTION, is_identified
 from touchline.gold.dimensions import golden_records
-from touchline.operators.frames import concurrently
+from touchline.session import concurrently
 from touchline.sources.inputs import read_table
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse

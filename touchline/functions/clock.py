@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def time_literal(moment: datetime) -> str:
+def time_literal(moment: datetime | None) -> str:
     """A naive datetime as SQL; ``lit`` would read it in the local time zone."""
+    if moment is None:
+        return "CAST(NULL AS timestamp_ntz)"
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 

@@ -10,16 +10,15 @@ from touchline.gold.standings import wide_league_table
 from touchline.gold.star import STAMP, StarSchema, stamped
 from touchline.operators.dedup import require_unique
 from touchline.operators.dimensions import overwrite_dimension, version_history
-from touchline.operators.frames import concurrently
 from touchline.quality.declared import rules_of
-from touchline.sources.inputs import read_table, read_tables
+from touchline.session import concurrently
+from touchline.sources.inputs import read_by_name, read_table, read_tables
 from touchline.sources.warehouse import Warehouse
 
 
 def open_star(spark: SparkSession, source: str, warehouse: str | None, *silver: str) -> StarSchema:
     """The star schema in ``warehouse``, fed by the named trusted tables of ``source``."""
-    tables = {name: read_table(spark, source, name) for name in silver}
-    return StarSchema(Warehouse(spark, warehouse), tables)
+    return StarSchema(Warehouse(spark, warehouse), read_by_name(spark, source, *silver))
 
 
 def dim_teams(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

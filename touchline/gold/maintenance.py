@@ -12,11 +12,11 @@ from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named, names_where
 from touchline.functions.football import EDITION
 from touchline.functions.keys import legacy_composite_key, surrogate_key
-from touchline.gold.standings import standings
-from touchline.operators.frames import concurrently
+from touchline.gold.standings import SCORE_COLUMNS, standings
 from touchline.operators.joins import lookup
 from touchline.operators.layout import file_ranges, z_ordered
 from touchline.operators.merging import high_water_mark, latest_versions, upsert_and_refresh
+from touchline.session import concurrently
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.schemas import EVENT_FIELDS
 from touchline.sources.scratch import materialize
@@ -24,16 +24,6 @@ from touchline.sources.warehouse import Table, Warehouse
 
 ROWS_PER_FILE = 4_000_000
 
-# All that a league table needs to know of a match.
-SCORE_COLUMNS = (
-    "match_id",
-    *EDITION,
-    "home_team_id",
-    "away_team_id",
-    "home_team_goals",
-    "away_team_goals",
-)
-
 
 def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
     """Per updated match, whether a merge inserts it, changes it (and where) or leaves it as it is."""

@@ -14,6 +14,16 @@ from touchline.operators.ordered import rank_within
 
 FORM_LENGTH = 5
 
+# All that a league table needs to know of a match.
+SCORE_COLUMNS = (
+    "match_id",
+    *EDITION,
+    "home_team_id",
+    "away_team_id",
+    "home_team_goals",
+    "away_team_goals",
+)
+
 RECORD = {
     "matches_played": "count(*)",
     "wins": "count_if(points = 3)",

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from touchline.functions.clock import time_literal, utc_now
 from touchline.functions.expressions import named
-from touchline.operators.frames import concurrently, union_all
+from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
+from touchline.session import concurrently
 from touchline.sources.inputs import read_table
 from touchline.sources.landing import FEEDS, decoded, feed_records, of_feeds
 from touchline.sources.schemas import MATCH_FIELDS
@@ -31,16 +32,20 @@ def load_files(warehouse: Warehouse, files: DataFrame, feeds: Sequence[str] = FE
     passes over the files it already holds, so no record is lost or stored twice.
     """
     manifest = warehouse.table(MANIFEST)
+    tables = {feed: raw_table(warehouse, feed) for feed in feeds}
     with manifest.exclusive():
+        is_recent = "true"
         if manifest.exists():
-            files = lookup(files, manifest.read().select("file_path"), "file_path", "anti")
+            # New files are found by path alone. Their earliest delivery then lets every scan
+            # below, of file contents and of raw tables, skip what earlier loads dealt with.
+            listed = files.select("file_path", "delivered_at")
+            new = lookup(listed, manifest.read().select("file_path"), "file_path", "anti")
+            earliest = new.selectExpr("min(delivered_at)").first()[0]
+            if earliest is None and all(table.exists() for table in tables.values()):
+                return
+            is_recent = f"delivered_at >= {time_literal(earliest)}"
+            files = lookup(files.where(is_recent), new.select("file_path"), "file_path", "semi")
         staged = _stage(files, feeds)
-        earliest = staged.selectExpr("min(delivered_at)").first()[0]
-        tables = {feed: raw_table(warehouse, feed) for feed in feeds}
-        if earliest is None and all(table.exists() for table in (manifest, *tables.values())):
-            return
-        # Lets the scans below skip everything that earlier loads stored.
-        is_recent = f"delivered_at >= {time_literal(earliest)}" if earliest else "false"
         loaded_at = utc_now()
         concurrently(
             warehouse.spark,

@@ -15,7 +15,7 @@ from touchline.functions import cleaning
 from touchline.functions.clock import utc_now
 from touchline.functions.expressions import filled, named
 from touchline.operators.dedup import latest_per_key, require_unique
-from touchline.operators.frames import concurrently
+from touchline.session import concurrently
 from touchline.sources import schemas
 from touchline.sources.inputs import read_table
 from touchline.sources.landing import decoded, feed_records, of_feeds, player_document
@@ -30,10 +30,14 @@ _LINEAGE = ("source_file", "ingestion_date")
 
 @dataclass(frozen=True)
 class Cleaned:
-    """The rows of a trusted table, and the raw records that could not become one."""
+    """The rows of a trusted table, and the raw records that could not become one.
+
+    ``offered`` has (source_file, is_usable) for every record, so that all can be accounted for.
+    """
 
     accepted: DataFrame
     rejected: DataFrame
+    offered: DataFrame
 
 
 def clean_matches(raw: DataFrame) -> Cleaned:
@@ -209,6 +213,7 @@ def _sort_out(candidates: DataFrame, keys: Sequence[str], columns: Sequence[str]
     return Cleaned(
         accepted=latest_per_key(usable, keys, ["_arrival"]).drop("_arrival"),
         rejected=candidates.where(f"NOT ({has_key})").selectExpr("_raw.*", f"{reason} AS reason"),
+        offered=candidates.selectExpr("source_file", f"{has_key} AS is_usable"),
     )
 
 

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column a frame lacks is null there."""
@@ -26,13 +21,3 @@ def report_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order.
-
-    Every action runs to its end before the first failure, if any, is raised.
-    """
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]

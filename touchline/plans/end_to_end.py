@@ -6,23 +6,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.clock import time_literal
 from touchline.gold.loading import merge_matches
 from touchline.gold.standings import standings
 from touchline.gold.star import StarSchema
 from touchline.layers import bronze, silver
 from touchline.plans.gold_runs import build_star
-from touchline.plans.runs import exclusive_run
+from touchline.plans.runs import next_run
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.landing import of_feeds
 from touchline.sources.warehouse import Warehouse
 
 
-def build_platform(warehouse: Warehouse, files: DataFrame, run_id: str | None = None) -> StarSchema:
+def build_platform(warehouse: Warehouse, files: DataFrame) -> StarSchema:
     """Load new files, then rebuild the trusted layer and the star schema and test it.
 
-    Calling it again with the same ``run_id`` resumes after the last finished step.
+    After a stop, the next call resumes with the first step that had not finished.
     """
-    with exclusive_run(warehouse, run_id) as run:
+    with next_run(warehouse, "platform") as run:
         run.do({"bronze": partial(bronze.load_files, warehouse, files)})
         run.do({name: partial(_clean, warehouse, name) for name in silver.TRUSTED_TABLES})
         star = StarSchema(warehouse, {name: warehouse.read(name) for name in silver.TRUSTED_TABLES})
@@ -31,25 +32,26 @@ def build_platform(warehouse: Warehouse, files: DataFrame, run_id: str | None =
 
 
 def publish_standings(
-    warehouse: Warehouse, files: DataFrame, earlier_records: DataFrame, run_id: str | None = None
+    warehouse: Warehouse, files: DataFrame, earlier_records: DataFrame
 ) -> DataFrame:
     """Take new match files, with the raw records from before them, through to the standings.
 
-    The standings are keyed by source ids, which the match fact of this run therefore keeps.
+    The standings are keyed by source ids, which the match fact of this run therefore keeps; it
+    lies under ``by_source_id/``, apart from the star schema. A stopped run resumes on the next call.
     """
-    star = StarSchema(warehouse, {})
-    raw, table = bronze.raw_table(warehouse, "matches"), warehouse.table("standings")
+    star = StarSchema(warehouse, {}, area="by_source_id/")
+    raw, table = bronze.raw_table(warehouse, "matches"), star.table("standings")
 
     def load() -> None:
         if not raw.exists():
-            raw.append(earlier_records.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS delivered_at"))
+            raw.append(earlier_records.selectExpr("*", f"{time_literal(None)} AS delivered_at"))
         bronze.load_files(warehouse, of_feeds(files, "matches"), ["matches"])
 
     def merge() -> None:
         source_ids = ("tournament_id", "home_team_id", "away_team_id")
         merge_matches(star, warehouse.read("silver_matches"), also_keep=source_ids)
 
-    with exclusive_run(warehouse, run_id) as run:
+    with next_run(warehouse, "standings") as run:
         run.do({"bronze": load})
         run.do({"silver_matches": partial(_clean, warehouse, "silver_matches")})
         run.do({"fact_matches": merge})

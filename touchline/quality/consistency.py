@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics.events import tallies_by_team
-from touchline.functions.expressions import filled, named
+from touchline.functions.expressions import filled, named, names_where
 from touchline.functions.football import EDITION, IS_COMPLETE, IS_GOAL, SIDE
 from touchline.operators.joins import lookup
 from touchline.sources.inputs import read_table, read_tables
@@ -44,6 +44,30 @@ def unreconciled_matches(matches: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def suspect_matches(matches: DataFrame) -> DataFrame:
+    """Matches that contradict themselves, or repeat a fixture that is listed under a lesser id."""
+    fixture = ["tournament_id", "home_team_id", "away_team_id", "match_date"]
+    repeated = (
+        matches.groupBy(*fixture)
+        .agg(*named(first_id="min(match_id)", listings="count(*)"))
+        .where("listings > 1")
+    )
+    faults = {
+        "finished_without_score": f"is_finished AND NOT ({IS_COMPLETE})",
+        "listed_twice": "first_id < match_id",
+        "plays_itself": "home_team_id = away_team_id",
+        "score_goes_down": " OR ".join(
+            f"""{side}_halftime_goals > least({side}_fulltime_goals, {side}_goals)
+                OR {side}_fulltime_goals > {side}_goals"""
+            for side in ("home_team", "away_team")
+        ),
+    }
+    checked = lookup(matches, repeated, fixture).selectExpr(
+        "match_id", f"{names_where(faults)} AS faults", "nullif(first_id, match_id) AS duplicate_of"
+    )
+    return checked.where("faults <> ''")
+
+
 def fixture_faults(matches: DataFrame, roster_page: int = ROSTER_PAGE) -> DataFrame:
     """Pairs of a league season that do not meet exactly once at each ground."""
     pair = (*EDITION, "home_team_id", "away_team_id")
@@ -91,6 +115,11 @@ def dq_goal_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return unreconciled_matches(*read_tables(spark, source, "silver_matches", "silver_events"))
 
 
+def dq_suspect_matches(spark: SparkSession, source: str) -> DataFrame:
+    """List matches with an impossible score or pairing, and those listed under a second id."""
+    return suspect_matches(read_table(spark, source, "silver_matches"))
+
+
 def dq_fixture_completeness(spark: SparkSession, source: str) -> DataFrame:
     """Find the missing, doubled and impossible fixtures that would distort a league table."""
     return fixture_faults(read_table(spark, source, "silver_matches"))

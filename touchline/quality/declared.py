@@ -1,4 +1,4 @@
-"""The data tests of the star schema."""
+"""What the data must satisfy: the tests of the star schema, and the keys of its sources."""
 
 from __future__ import annotations
 
@@ -6,6 +6,15 @@ from touchline.quality.rules import WARN, Rule, accepted_values, not_null, relat
 
 ACCEPTED_SEASONS = range(2010, 2025)
 
+# The longest that each trusted table should go without a load.
+LOAD_INTERVAL_HOURS = {
+    "silver_teams": 30 * 24,
+    "silver_stadiums": 30 * 24,
+    "silver_players": 7 * 24,
+    "silver_matches": 24,
+    "silver_events": 24,
+}
+
 
 def _key(table: str, column: str) -> tuple[Rule, Rule]:
     return unique(table, column), not_null(table, column)
@@ -35,6 +44,35 @@ RULES = (
     relationships("fact_events", "assist_player_sk", ("dim_players", "player_sk"), WARN),
 )
 
+# What the audits expect of the trusted tables, where a failure can be traced and fixed.
+BUSINESS_KEYS = {
+    "silver_teams": ("team_id",),
+    "silver_stadiums": ("stadium_id",),
+    "silver_tournaments": ("tournament_id", "season_year"),
+    "silver_players": ("player_id",),
+    "silver_matches": ("match_id",),
+    "silver_events": ("event_sk",),
+    "match_updates": ("match_id",),
+    "event_updates": ("event_sk",),
+}
+
+REQUIRED_COLUMNS = {
+    "silver_matches": ("home_team_id", "match_season_year"),
+    "silver_events": ("match_src_id", "team_id", "match_minute_abs", "extra_time"),
+}
+
+_TEAM = ("silver_teams", "team_id")
+_PLAYER = ("known_players", "player_id")
+REFERENCES = (
+    relationships("silver_events", "match_src_id", ("silver_matches", "match_id")),
+    relationships("silver_events", "team_id", _TEAM),
+    relationships("silver_events", "player_id", _PLAYER, WARN),
+    relationships("silver_events", "assist_player_id", _PLAYER, WARN),
+    relationships("silver_matches", "home_team_id", _TEAM, WARN),
+    relationships("silver_matches", "away_team_id", _TEAM, WARN),
+    relationships("silver_matches", "venue_id", ("silver_stadiums", "stadium_id"), WARN),
+)
+
 
 def rules_of(table: str) -> list[Rule]:
     return [rule for rule in RULES if rule.table == table]

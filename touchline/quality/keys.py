@@ -11,41 +11,14 @@ from touchline.functions.cleaning import is_digits
 from touchline.functions.expressions import filled, label, named, names_where
 from touchline.functions.keys import key_text, row_digest
 from touchline.gold.dimensions import numeric_player_mentions
-from touchline.operators.frames import concurrently, union_all
+from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
-from touchline.quality.declared import ACCEPTED_SEASONS
-from touchline.quality.rules import WARN, failing_values, relationships
-from touchline.sources.inputs import read_silver, read_table, read_tables
+from touchline.quality.declared import ACCEPTED_SEASONS, BUSINESS_KEYS, REFERENCES, REQUIRED_COLUMNS
+from touchline.quality.rules import failing_values
+from touchline.session import concurrently
+from touchline.sources.inputs import read_by_name, read_silver, read_table, read_tables
 from touchline.sources.warehouse import Warehouse
 
-BUSINESS_KEYS = {
-    "silver_teams": ("team_id",),
-    "silver_stadiums": ("stadium_id",),
-    "silver_tournaments": ("tournament_id", "season_year"),
-    "silver_players": ("player_id",),
-    "silver_matches": ("match_id",),
-    "silver_events": ("event_sk",),
-    "match_updates": ("match_id",),
-    "event_updates": ("event_sk",),
-}
-
-REQUIRED_COLUMNS = {
-    "silver_matches": ("home_team_id", "match_season_year"),
-    "silver_events": ("match_src_id", "team_id", "match_minute_abs", "extra_time"),
-}
-
-_TEAM = ("silver_teams", "team_id")
-_PLAYER = ("known_players", "player_id")
-REFERENCES = (
-    relationships("silver_events", "match_src_id", ("silver_matches", "match_id")),
-    relationships("silver_events", "team_id", _TEAM),
-    relationships("silver_events", "player_id", _PLAYER, WARN),
-    relationships("silver_events", "assist_player_id", _PLAYER, WARN),
-    relationships("silver_matches", "home_team_id", _TEAM, WARN),
-    relationships("silver_matches", "away_team_id", _TEAM, WARN),
-    relationships("silver_matches", "venue_id", ("silver_stadiums", "stadium_id"), WARN),
-)
-
 
 def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
     """Keys that occur more than once in a table, with their rows and how many of those differ."""
@@ -136,8 +109,7 @@ def players_outside_register(events: DataFrame, players: DataFrame) -> DataFrame
 
 def dq_duplicate_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find business keys that occur twice in a table, telling repeats from conflicting versions."""
-    tables = dict(zip(BUSINESS_KEYS, read_tables(spark, source, *BUSINESS_KEYS), strict=True))
-    return repeated_keys(tables, BUSINESS_KEYS)
+    return repeated_keys(read_by_name(spark, source, *BUSINESS_KEYS), BUSINESS_KEYS)
 
 
 def dq_null_violations(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -1,18 +1,26 @@
-"""Spark session defaults and the library's own settings."""
+"""Spark session defaults, the library's own settings, and running actions side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_GROUP_ROWS = "spark.touchline.maxGroupRows"
 SMALL_INPUT_BYTES = "spark.touchline.smallInputBytes"
-REPLAY_BATCH_BYTES = "spark.touchline.replayBatchBytes"
+STREAM_BATCH_BYTES = "spark.touchline.streamBatchBytes"
 
 _DEFAULTS = {
     MAX_GROUP_ROWS: 500_000,
     SMALL_INPUT_BYTES: 16 << 20,
-    REPLAY_BATCH_BYTES: 64 << 30,
+    STREAM_BATCH_BYTES: 1 << 40,
 }
+_CONCURRENT_ACTIONS = 8
+
+T = TypeVar("T")
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -29,3 +37,13 @@ def session_builder(app_name: str = "touchline") -> SparkSession.Builder:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Submit independent Spark actions side by side and return their results in order.
+
+    Every action runs to its end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -25,9 +25,11 @@ class Location:
 
     def names(self) -> list[str]:
         """Sorted names in the folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._handle))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def folders(self) -> list[str]:
+        """Like ``names``, leaving out files."""
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def modified_at(self) -> float | None:
         """Seconds since the epoch of the last change, or None if the file is gone."""
@@ -59,6 +61,9 @@ class Location:
     def remove_file(self) -> None:
         self._fs.delete(self._handle, False)
 
+    def _entries(self) -> list:
+        return list(self._fs.listStatus(self._handle)) if self.exists() else []
+
 
 def input_bytes(rows: DataFrame, stop_at: float = float("inf")) -> int | None:
     """Size of the files behind a DataFrame, counted up to ``stop_at``; None if it reads none."""

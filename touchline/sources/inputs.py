@@ -1,27 +1,53 @@
-"""Reading the input tables: a folder that holds one ``<table>.parquet`` per table."""
+"""Reading input tables from a source.
+
+A source is a folder that holds ``<table>.parquet`` (a file or a folder) for each table, a
+warehouse that earlier jobs wrote, or ``catalog:<namespace>`` for tables of the session's catalog.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import MissingColumns
+from touchline.session import concurrently
 from touchline.sources.schemas import SILVER_TABLES, TABLES
+from touchline.sources.warehouse import Warehouse
+
+CATALOG_PREFIX = "catalog:"
+
+
+def table_path(source: str, name: str) -> str:
+    return f"{source}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One input table, checked against its declared columns."""
-    return conform(spark.read.parquet(f"{source}/{name}.parquet"), name)
+    source = str(source)
+    if source.startswith(CATALOG_PREFIX):
+        rows = spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    elif (stored := Warehouse(spark, source).table(name)).exists():
+        rows = stored.read()
+    else:
+        rows = spark.read.parquet(table_path(source, name))
+    return conform(rows, name)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order asked for."""
-    return [read_table(spark, source, name) for name in names]
+    """Several input tables, in the order asked for. Their files are listed side by side."""
+    return concurrently(spark, (partial(read_table, spark, source, name) for name in names))
+
+
+def read_by_name(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
+    """Several input tables by name."""
+    return dict(zip(names, read_tables(spark, source, *names), strict=True))
 
 
 def read_silver(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The six trusted tables by name."""
-    return {name: read_table(spark, source, name) for name in SILVER_TABLES}
+    return read_by_name(spark, source, *SILVER_TABLES)
 
 
 def conform(rows: DataFrame, name: str) -> DataFrame:

@@ -43,7 +43,7 @@ def decoded(files: DataFrame) -> DataFrame:
     than there are cores is spread out first.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
+    if 0 < len(files.inputFiles()) < cores:
         files = files.repartition(cores, "file_path")
     sniffed = files.withColumn("encoding", formats.sniff_encoding("content"))
     return sniffed.withColumn("text", formats.decode_text("content", "encoding"))

@@ -17,16 +17,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/touchline/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once and read them back, in ``spark`` if given.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back.
 
     This cuts lineage like ``checkpoint()``, but later steps can prune columns and Spark learns
     the true size when it picks a join strategy.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,6 +12,8 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from posixpath import relpath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,12 +26,20 @@ from touchline.sources.scratch import scratch_path
 Check = Callable[[DataFrame], object]
 
 
+class Batch(NamedTuple):
+    """One micro-batch of a named stream."""
+
+    stream: str
+    number: int
+
+
 class Warehouse:
     """A folder of named tables. Without a path, a new one in the shared checkpoint folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = Location(spark, path or scratch_path(spark, "warehouse"))
+        self.path = self.root.path
 
     def table(self, name: str) -> Table:
         return Table(self, name)
@@ -37,10 +47,25 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def table_names(self, folder: str = "") -> list[str]:
+        """The tables that have been written, such as 'dim_teams' and 'rejected/silver_teams'."""
+        names = []
+        for entry in (self.root / folder).folders():
+            if self.table(folder + entry).exists():
+                names.append(folder + entry)
+            elif not entry.startswith(("_", "data-")):
+                names += self.table_names(f"{folder}{entry}/")
+        return names
+
+    def create_views(self) -> None:
+        """Make the present version of every table a temporary view, with '_' in place of '/'."""
+        for name in self.table_names():
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
+
 
 @dataclass(frozen=True)
 class _Pointer:
-    """Paths relative to the warehouse, their schema, and the last batch taken from each stream."""
+    """Paths relative to the table, their schema, and the last batch taken from each stream."""
 
     paths: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
@@ -53,8 +78,8 @@ class Table:
     def __init__(self, warehouse: Warehouse, name: str):
         self.name = name
         self.spark = warehouse.spark
-        self._root = warehouse.root
-        self._versions = warehouse.root / f"{name}/_versions"
+        self._folder = warehouse.root / name
+        self._versions = self._folder / "_versions"
         self._is_held = False
 
     def version(self) -> int:
@@ -78,7 +103,7 @@ class Table:
         if self._is_held:
             yield
             return
-        with lease(self._root / f"{self.name}/_writers"):
+        with lease(self._folder / "_writers"):
             self._is_held = True
             try:
                 yield
@@ -95,14 +120,14 @@ class Table:
             self._publish(_Pointer([folder], rows.schema.jsonValue()))
         return written
 
-    def append(self, rows: DataFrame, batch: tuple[str, int] | None = None) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows; columns that are new to the table read as null in its older rows.
 
-        ``batch`` names a stream and its batch number. A batch that was taken before is skipped.
+        Rows of a ``batch`` that the table has taken before are skipped.
         """
         with self.exclusive():
             current = self._pointer()
-            if batch and current.batches.get(batch[0], -1) >= batch[1]:
+            if batch and current.batches.get(batch.stream, -1) >= batch.number:
                 return
             schema = StructType.fromJson(current.schema)
             added = [column for column in rows.schema if column.name not in schema.names]
@@ -124,13 +149,21 @@ class Table:
             kept = [path for path in files if path not in chosen]
             self._publish(replace(current, paths=[*kept, self._write(change(old_rows))]))
 
+    def compact(self) -> None:
+        """Rewrite the many small files of an appended table as fewer, evenly sized ones."""
+        with self.exclusive():
+            folder = self._write(self.read().hint("rebalance"))
+            self._publish(replace(self._pointer(), paths=[folder]))
+
     def copy_from(self, other: Table, version: int | None = None) -> None:
         """Publish a version of a table in the same warehouse under this name, moving no data.
 
         With the table itself and an earlier version, this rolls it back.
         """
+        pointer = other._pointer(version)
+        paths = [relpath(f"/{other.name}/{path}", f"/{self.name}") for path in pointer.paths]
         with self.exclusive():
-            self._publish(other._pointer(version))
+            self._publish(replace(pointer, paths=paths))
 
     def _pointer(self, version: int | None = None) -> _Pointer:
         number = self.version() if version is None else version
@@ -144,12 +177,12 @@ class Table:
         draft.move_to(self._versions / f"{self.version() + 1:010}.json")
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"{self.name}/data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}")
+        folder = f"data-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder.path}/{folder}")
         return folder
 
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self._root.path}/{p}" for p in paths))
+        return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{p}" for p in paths))
 
     def _files(self, paths: Sequence[str]) -> list[str]:
         files = []
@@ -157,6 +190,6 @@ class Table:
             if path.endswith(".parquet"):
                 files.append(path)
             else:
-                names = (self._root / path).names()
+                names = (self._folder / path).names()
                 files += [f"{path}/{name}" for name in names if name.endswith(".parquet")]
         return files

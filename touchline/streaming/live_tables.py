@@ -9,20 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named
 from touchline.functions.football import EDITION, IS_GOAL, IS_RED_CARD, IS_YELLOW_CARD
-from touchline.gold.maintenance import SCORE_COLUMNS
-from touchline.gold.standings import standings
+from touchline.gold.standings import SCORE_COLUMNS, standings
 from touchline.operators import merging
-from touchline.operators.frames import concurrently, report_rows
 from touchline.sources.inputs import read_table
-from touchline.sources.schemas import TABLES, as_ddl
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runtime import catch_up, read_inbox, replayed
+from touchline.sources.warehouse import Table, Warehouse
+from touchline.streaming.runtime import Inbox, backfill, catch_up
 
 
 @dataclass(frozen=True)
@@ -36,34 +35,43 @@ class LiveTable:
     group: Sequence[str]
     derive: merging.Transform
 
-    def start(self, warehouse: Warehouse, rows: DataFrame | None = None) -> None:
-        """Store the opening state unless there is one. Any update outranks an opening row."""
-        versions, table = warehouse.table(f"{self.name}_versions"), warehouse.table(self.name)
-        if versions.exists() and table.exists():
-            return
-        if rows is None:
-            rows = report_rows(warehouse.spark, [], as_ddl(TABLES[self.feed]))
-        opening = rows.selectExpr(*self.columns, "CAST(NULL AS timestamp_ntz) AS ingestion_date")
-        concurrently(
-            warehouse.spark,
-            [lambda: versions.replace(opening), lambda: table.replace(self.derive(opening))],
-        )
+    def start(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """Store an opening state unless there is a state already. Any update outranks its rows."""
+        if not self._tables(warehouse)[0].exists():
+            undated = f"{time_literal(None)} AS ingestion_date"
+            self._store(warehouse, rows.selectExpr(*self.columns, undated))
 
-    def follow(self, warehouse: Warehouse, inbox: str) -> None:
+    def follow(self, warehouse: Warehouse, inbox: Inbox) -> None:
         """Take in what has reached the inbox and stop; call it again to resume."""
-        versions, table = warehouse.table(f"{self.name}_versions"), warehouse.table(self.name)
-
-        def apply(batch: DataFrame, _: int) -> None:
-            latest = merging.latest_versions(batch.select(*self.columns, "ingestion_date"), self.key)
-            latest = materialize(latest, warehouse.spark)
-            with versions.exclusive():
-                changes = materialize(
-                    merging.not_older_than_stored(latest, versions.read(), self.key, "ingestion_date")
-                )
-                merging.upsert_and_refresh(versions, changes, self.key, table, self.group, self.derive)
-
-        self.start(warehouse)
-        catch_up(warehouse, self.name, read_inbox(warehouse.spark, inbox, self.feed), apply)
+        updates = inbox.stream(warehouse.spark, self.feed).select(*self.columns, "ingestion_date")
+        catch_up(warehouse, self.name, updates, lambda rows, _: self._apply(warehouse, rows))
+
+    def backfilled(self, warehouse: Warehouse, source: str) -> DataFrame:
+        """The table after all of the feed's rows in ``source`` have been streamed into it."""
+        columns = {self.feed: [*self.columns, "ingestion_date"]}
+        backfill(warehouse, partial(self.follow, warehouse), source, **columns)
+        return warehouse.read(self.name)
+
+    def _tables(self, warehouse: Warehouse) -> tuple[Table, Table]:
+        return warehouse.table(f"{self.name}_versions"), warehouse.table(self.name)
+
+    def _store(self, warehouse: Warehouse, rows: DataFrame) -> None:
+        """The versions are written last, so they exist only once the state is whole."""
+        versions, table = self._tables(warehouse)
+        table.replace(self.derive(rows))
+        versions.replace(rows)
+
+    def _apply(self, warehouse: Warehouse, updates: DataFrame) -> None:
+        versions, table = self._tables(warehouse)
+        latest = merging.latest_versions(updates, self.key)
+        if not versions.exists():
+            self._store(warehouse, latest)
+            return
+        with versions.exclusive():
+            changes = materialize(
+                merging.not_older_than_stored(latest, versions.read(), self.key, "ingestion_date")
+            )
+            merging.upsert_and_refresh(versions, changes, self.key, table, self.group, self.derive)
 
 
 def scoreboard(events: DataFrame) -> DataFrame:
@@ -102,14 +110,9 @@ def stream_league_table(spark: SparkSession, source: str, warehouse: str | None
     """Start from the trusted matches, stream in results and corrections, return the standings."""
     store = Warehouse(spark, warehouse)
     LIVE_STANDINGS.start(store, read_table(spark, source, "silver_matches"))
-    for inbox in replayed(read_table(spark, source, "match_updates"), "match_id", "ingestion_date"):
-        LIVE_STANDINGS.follow(store, inbox)
-    return store.read(LIVE_STANDINGS.name)
+    return LIVE_STANDINGS.backfilled(store, source)
 
 
 def stream_live_scores(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Stream the event updates into a scoreboard that honours corrections and annulled goals."""
-    store = Warehouse(spark, warehouse)
-    for inbox in replayed(read_table(spark, source, "event_updates"), "event_sk", "ingestion_date"):
-        LIVE_SCORES.follow(store, inbox)
-    return store.read(LIVE_SCORES.name)
+    return LIVE_SCORES.backfilled(Warehouse(spark, warehouse), source)

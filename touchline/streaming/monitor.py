@@ -1,83 +1,96 @@
 """A stream that watches the health of the event feed in sliding weekly windows.
 
 No row is too late and distinct counts are exact, so every event id has to be remembered. They are
-kept in a table rather than in stream state, and a batch reads back only the days it touches.
+kept in a table rather than in stream state, and a batch reads back only the days it spans.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import filled, named
-from touchline.operators.joins import lookup
-from touchline.operators.merging import upsert
-from touchline.quality.keys import REQUIRED_COLUMNS
-from touchline.sources.inputs import read_table
-from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runtime import catch_up, read_inbox, replayed
-
-WINDOW_DAYS = 7
+from touchline.quality.declared import REQUIRED_COLUMNS
+from touchline.session import concurrently
+from touchline.sources.warehouse import Batch, Warehouse
+from touchline.streaming.runtime import Inbox, backfill, catch_up
+
 WINDOWS = "load_monitor/windows"
+WINDOW_LENGTH, WINDOW_STEP = "7 days", "1 day"
 
+_REQUIRED = REQUIRED_COLUMNS["silver_events"]
+_COUNTS = ("rows_received", "distinct_events", "invalid_events")
 
-def receipts(events: DataFrame) -> DataFrame:
-    """Per dated event: its day of loading, whether it lacks a required value, and its rows."""
-    is_invalid = f"NOT ({filled(*REQUIRED_COLUMNS['silver_events'])})"
-    return (
-        events.where(filled("ingestion_date"))
-        .groupBy(*named(day="date(ingestion_date)", is_invalid=is_invalid), "event_sk")
-        .agg(*named(copies="count(*)"))
-    )
 
-
-def daily_counts(received: DataFrame) -> DataFrame:
-    events = received.groupBy("day", "is_invalid", "event_sk").agg(*named(copies="sum(copies)"))
-    return events.groupBy("day").agg(
+def daily_increments(receipts: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """What rows (day, event_sk, is_invalid) add to each day's counts, given the ids seen before."""
+    if seen is not None:
+        receipts = receipts.unionByName(seen, allowMissingColumns=True)
+    # Only the new rows have ``is_invalid``.
+    events = receipts.groupBy("day", "event_sk").agg(
         *named(
-            rows_received="sum(copies)",
-            distinct_events="count(*)",
-            invalid_events="count_if(is_invalid)",
+            copies="count(is_invalid)",
+            is_first="count(is_invalid) = count(*)",
+            is_invalid="bool_or(is_invalid)",
+        )
+    )
+    return (
+        events.where("copies > 0")
+        .groupBy("day")
+        .agg(
+            *named(
+                rows_received="sum(copies)",
+                distinct_events="count_if(is_first)",
+                invalid_events="count_if(is_first AND is_invalid)",
+            )
         )
     )
 
 
-def weekly_windows(days: DataFrame) -> DataFrame:
+def weekly_windows(increments: DataFrame) -> DataFrame:
     """Copies of an event share its load time, so distinct counts of days add up to a window's."""
-    counts = ("rows_received", "distinct_events", "invalid_events")
-    windows = (
-        days.selectExpr("*", f"explode(sequence(0, {WINDOW_DAYS - 1})) AS age")
-        .groupBy(*named(first_day="date_sub(day, age)"))
-        .agg(*named(**{count: f"sum({count})" for count in counts}))
-    )
-    return windows.selectExpr(
-        "CAST(first_day AS timestamp_ntz) AS window_start",
-        f"CAST(date_add(first_day, {WINDOW_DAYS}) AS timestamp_ntz) AS window_end",
-        *counts,
+    window = F.window(F.col("day").cast("timestamp_ntz"), WINDOW_LENGTH, WINDOW_STEP)
+    totals = increments.groupBy(window).agg(*named(**{name: f"sum({name})" for name in _COUNTS}))
+    return totals.selectExpr(
+        "window.start AS window_start",
+        "window.end AS window_end",
+        *_COUNTS,
         "1 - distinct_events / rows_received AS repeat_rate",
     )
 
 
-def follow_event_loads(warehouse: Warehouse, inbox: str) -> None:
+def follow_event_loads(warehouse: Warehouse, inbox: Inbox) -> None:
     """Count what has reached the inbox into the stored windows and stop; call again to resume."""
-    ledger, days = warehouse.table("load_monitor/receipts"), warehouse.table("load_monitor/days")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ledger.append(receipts(batch), ("event_loads", batch_id))
-        loaded = batch.where(filled("ingestion_date")).selectExpr("date(ingestion_date) AS day")
-        touched = materialize(loaded.distinct(), warehouse.spark)
-        first, last = touched.selectExpr("min(day)", "max(day)").first()
-        recent = ledger.read().where(F.col("day").between(first, last))
-        upsert(days, daily_counts(lookup(recent, touched, "day", "semi")), "day")
-        warehouse.table(WINDOWS).replace(weekly_windows(days.read()))
-
-    catch_up(warehouse, "event_loads", read_inbox(warehouse.spark, inbox, "silver_events"), apply)
+    dated = inbox.stream(warehouse.spark, "silver_events").where(filled("ingestion_date"))
+    receipts = dated.selectExpr(
+        "date(ingestion_date) AS day", "event_sk", f"NOT ({filled(*_REQUIRED)}) AS is_invalid"
+    )
+    catch_up(warehouse, "event_loads", receipts, partial(_count_batch, warehouse))
+
+
+def _count_batch(warehouse: Warehouse, receipts: DataFrame, batch: Batch) -> None:
+    """The counts are stored before the ids, or a repeated batch would find itself already seen."""
+    seen, days = warehouse.table("load_monitor/seen"), warehouse.table("load_monitor/days")
+    earlier = None
+    if seen.exists():
+        first, last = receipts.selectExpr("min(day)", "max(day)").first()
+        earlier = seen.read().where(F.col("day").between(first, last))
+    days.append(daily_increments(receipts, earlier), batch)
+    concurrently(
+        warehouse.spark,
+        [
+            lambda: seen.append(receipts.select("day", "event_sk"), batch),
+            lambda: warehouse.table(WINDOWS).replace(weekly_windows(days.read())),
+        ],
+    )
 
 
-def stream_load_monitor(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def stream_load_monitor(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Stream the events and return rows, repeats and invalid events per seven-day window."""
-    store = Warehouse(spark, warehouse)
-    for inbox in replayed(read_table(spark, source, "silver_events"), "event_sk"):
-        follow_event_loads(store, inbox)
+    store, columns = Warehouse(spark, warehouse), ("event_sk", "ingestion_date", *_REQUIRED)
+    backfill(store, partial(follow_event_loads, store), source, silver_events=columns)
     return store.read(WINDOWS)

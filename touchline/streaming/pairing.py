@@ -1,125 +1,87 @@
-"""A stream-to-stream join that pairs events with their match, whichever is loaded first."""
+"""A stream that pairs events with their match, whichever of the two is loaded first.
+
+Spark's stream-to-stream join needs a watermark to forget rows, and then drops whatever arrives
+behind it; this feed delivers months late. So the two sides are remembered in append-only tables
+instead, and a batch reads back only the load times within the waiting period of its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.errors import RowsLost
-from touchline.functions.clock import microseconds_since_year_one
+from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled
-from touchline.sources.inputs import read_tables
-from touchline.sources.warehouse import Warehouse
-from touchline.streaming.runtime import Replay, delivery_count, progress_folder, read_inbox
+from touchline.operators.frames import union_all
+from touchline.operators.joins import lookup
+from touchline.session import concurrently
+from touchline.sources.warehouse import Batch, Table, Warehouse
+from touchline.streaming.runtime import Inbox, backfill, catch_up
 
 PAIRS = "event_match_pairs"
+MAX_WAIT = "INTERVAL 168 HOURS"
 
-MAX_WAIT = "168 hours"
-ALLOWED_LATENESS = "1 day"
-
-# The events of one match are spread over this many state keys, so that a placeholder match id
-# does not fill one state partition. It must not change while a stream has saved progress.
-SALTS = 8
-
-# Waiting rows are kept on disk rather than on the heap.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
-
-# Watermarks need a zoned timestamp and start at 1970, dropping anything older. Counting from
-# year one keeps every load time ahead of that start.
-_LOAD_TIME = f"timestamp_micros({microseconds_since_year_one('ingestion_date')})"
+_EVENT_COLUMNS = ("event_sk", "match_src_id", "event_type", "ingestion_date")
+_MATCH_COLUMNS = ("match_id", "match_date", "match_season_year", "ingestion_date")
+_ON_MATCH = {"match_src_id": "match_id"}
 
 
 def paired(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Join two streams on match id where their load times are at most ``MAX_WAIT`` apart."""
-    arrivals = (
-        events.where(filled("ingestion_date", "match_src_id"))
-        .selectExpr("event_sk", "match_src_id", "event_type", f"{_LOAD_TIME} AS event_time")
-        .withWatermark("event_time", ALLOWED_LATENESS)
-        .dropDuplicates(["event_sk", "event_time"])
-        .selectExpr("*", f"int(pmod(xxhash64(event_sk), {SALTS})) AS event_salt")
-    )
-    records = matches.selectExpr(
-        "match_id",
-        "match_date",
-        "match_season_year",
-        f"{_LOAD_TIME} AS match_time",
-        f"explode(sequence(0, {SALTS - 1})) AS match_salt",
-    ).withWatermark("match_time", ALLOWED_LATENESS)
-    condition = f"""match_src_id = match_id AND event_salt = match_salt
-        AND event_time >= match_time - INTERVAL {MAX_WAIT}
-        AND event_time <= match_time + INTERVAL {MAX_WAIT}"""
-    return arrivals.join(records, F.expr(condition)).selectExpr(
-        "event_sk",
-        "match_id",
-        "event_type",
-        "match_date",
-        "match_season_year",
-        "event_time < match_time AS event_came_first",
+    """Each event, once, with its match if their load times are at most ``MAX_WAIT`` apart."""
+    records = matches.withColumnRenamed("ingestion_date", "match_loaded")
+    return (
+        lookup(events, records, _ON_MATCH, "inner")
+        .where(f"ingestion_date BETWEEN match_loaded - {MAX_WAIT} AND match_loaded + {MAX_WAIT}")
+        .selectExpr(
+            "event_sk",
+            "match_src_id AS match_id",
+            "event_type",
+            "match_date",
+            "match_season_year",
+            "ingestion_date < match_loaded AS event_came_first",
+            "ingestion_date",
+        )
+        .distinct()
     )
 
 
-def follow_pairs(warehouse: Warehouse, event_inbox: str, match_inbox: str) -> None:
-    """Append the pairs in what has reached the two inboxes and stop; call it again to resume.
-
-    Each inbox must be filled in order of load time, give or take ``ALLOWED_LATENESS``. Spark
-    drops a later straggler; that raises ``RowsLost`` here, so it cannot go unnoticed.
-    """
-    spark, table = warehouse.spark, warehouse.table(PAIRS)
-    pairs = paired(
-        read_inbox(spark, event_inbox, "silver_events"),
-        read_inbox(spark, match_inbox, "silver_matches"),
+def follow_pairs(warehouse: Warehouse, event_inbox: Inbox, match_inbox: Inbox) -> None:
+    """Append the pairs in what has reached the two inboxes and stop; call it again to resume."""
+    events = event_inbox.stream(warehouse.spark, "silver_events").select(*_EVENT_COLUMNS)
+    matches = match_inbox.stream(warehouse.spark, "silver_matches").select(*_MATCH_COLUMNS)
+    arrivals = union_all([events, matches]).where(filled("ingestion_date"))
+    catch_up(warehouse, PAIRS, arrivals, partial(_pair_batch, warehouse))
+
+
+def _pair_batch(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None:
+    pairs, known, waiting = map(warehouse.table, (PAIRS, "pairing/matches", "pairing/waiting"))
+    new_events = arrivals.where(filled("match_src_id")).select(*_EVENT_COLUMNS)
+    new_matches = arrivals.where(filled("match_id")).select(*_MATCH_COLUMNS)
+    span = arrivals.selectExpr("min(ingestion_date)", "max(ingestion_date)")
+    ends, _ = concurrently(warehouse.spark, [span.first, partial(known.append, new_matches, batch)])
+    first, last = map(time_literal, ends)
+
+    def within_reach(table: Table) -> DataFrame:
+        reach = f"BETWEEN {first} - {MAX_WAIT} AND {last} + {MAX_WAIT}"
+        return table.read().where(f"ingestion_date {reach}")
+
+    matches = within_reach(known)
+    events = new_events.union(within_reach(waiting)) if waiting.exists() else new_events
+    found = paired(events, matches)
+    if pairs.exists():
+        found = lookup(found, within_reach(pairs).select("event_sk"), "event_sk", "anti")
+    early = lookup(new_events, matches.select("match_id"), _ON_MATCH, "anti")
+    concurrently(
+        warehouse.spark, [partial(pairs.append, found, batch), partial(waiting.append, early, batch)]
     )
-    with _settings(spark, _STATE_STORE):
-        query = (
-            pairs.writeStream.foreachBatch(lambda rows, number: table.append(rows, (PAIRS, number)))
-            .option("checkpointLocation", progress_folder(warehouse, PAIRS))
-            .trigger(availableNow=True)
-            .start()
-        )
-    query.awaitTermination()
-    operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if dropped := sum(state.numRowsDroppedByWatermark for state in operators):
-        raise RowsLost(f"{dropped} row(s) arrived more than {ALLOWED_LATENESS} out of order")
-
-
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Apply settings for a moment. A stream keeps those that were in force when it started."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def stream_event_match_join(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Replay events and matches in order of loading, and pair those at most seven days apart."""
+    """Stream events and matches, and pair those that were loaded at most seven days apart."""
     store = Warehouse(spark, warehouse)
-    events, matches = read_tables(spark, source, "silver_events", "silver_matches")
-    count, load_time = delivery_count(events), microseconds_since_year_one("ingestion_date")
-    shares = ", ".join(str(number / count) for number in range(1, count))
-    cuts = events.selectExpr(f"percentile_approx({load_time}, array({shares}), 1000)").first()[0]
-    delivery_no = " + ".join(f"if({load_time} > {cut}, 1, 0)" for cut in cuts or [0])
-    replays = Replay(events, delivery_no), Replay(matches, delivery_no)
-    for number in range(count):
-        for replay in replays:
-            replay.deliver(number)
-        follow_pairs(store, *(replay.inbox for replay in replays))
-    return store.read(PAIRS)
+    follow = partial(follow_pairs, store)
+    backfill(store, follow, source, silver_events=_EVENT_COLUMNS, silver_matches=_MATCH_COLUMNS)
+    return store.read(PAIRS).drop("ingestion_date")
