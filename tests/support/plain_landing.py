@@ -104,7 +104,9 @@ def typed(text: str | None, kind: str) -> object:
     return text
 
 
-def trusted_rows(files: list[dict], feed: str, fields: dict[str, str], key: list[str]) -> list[dict]:
+def trusted_rows(
+    files: list[dict], feed: str, fields: dict[str, str], key: list[str]
+) -> list[dict]:
     """The last usable line of each key."""
     latest = {}
     for path, _, _, values in csv_records(files, feed):

@@ -66,7 +66,8 @@ def test_predicted_weights_beat_the_mean_weight(spark, warehouse, large_sample):
     def error(predicted):
         return np.sqrt(((judged["known_weight_kg"] - predicted) ** 2).mean())
 
-    model, baseline = error(judged["predicted_weight_kg"]), error(training["known_weight_kg"].mean())
+    model = error(judged["predicted_weight_kg"])
+    baseline = error(training["known_weight_kg"].mean())
     assert model <= 0.7 * baseline
     assert_reported(warehouse, player_weight_imputation, model, baseline)
 
@@ -133,7 +134,9 @@ def other_future(awkward, tmp_path_factory):
     for row in players:
         if md5(str(row["player_id"]).encode()).hexdigest() < "3" and row["player_weight_kg"]:
             row["player_weight_kg"] += 40
-    known = [row for row in events if row["match_src_id"] not in future or (row["minute"] or 0) <= 60]
+    known = [
+        row for row in events if row["match_src_id"] not in future or (row["minute"] or 0) <= 60
+    ]
     folder = tmp_path_factory.mktemp("future")
     return write_source(folder, silver_matches=matches, silver_events=known, silver_players=players)
 

@@ -29,9 +29,10 @@ def league_table(spark, *matches):
 def test_ties_are_broken_by_wins_then_goal_difference_then_goals(spark):
     scores = {1: [(0, 0)] * 3, 2: [(1, 0)], 3: [(1, 0)], 4: [(2, 1)], 5: [(2, 0)]}
     games = [(team, score) for team, own in scores.items() for score in own]
-    matches = [match(number, team, 100 + number, score) for number, (team, score) in enumerate(games)]
+    matches = [match(n, team, 100 + n, score) for n, (team, score) in enumerate(games)]
     table = standings(frame(spark, "silver_matches", matches)).where("total_points = 3")
-    assert dict(rows_of(table, "team_id", "championship_position")) == {5: 1, 4: 2, 2: 3, 3: 3, 1: 5}
+    positions = dict(rows_of(table, "team_id", "championship_position"))
+    assert positions == {5: 1, 4: 2, 2: 3, 3: 3, 1: 5}
 
 
 def test_an_unplayed_match_is_a_loss_for_both_sides(spark):
@@ -138,7 +139,7 @@ def moved_match(tmp_path):
     )
 
 
-def test_an_incremental_load_gives_new_context_only_to_what_it_writes(spark, warehouse, moved_match):
+def test_an_incremental_load_renews_only_the_context_it_writes(spark, warehouse, moved_match):
     for _ in range(2):
         loaded = jobs.fact_events_incremental(spark, moved_match, warehouse.path)
         seasons = rows_of(loaded, "event_src_id", "match_season_year")
@@ -157,13 +158,14 @@ def test_an_incremental_load_refuses_a_fact_of_another_shape(spark, warehouse, m
     assert table.version() == 2
 
 
-def test_a_repair_changes_only_the_context_and_a_second_finds_nothing(spark, warehouse, moved_match):
+def test_a_repair_changes_only_the_context_and_only_once(spark, warehouse, moved_match):
     repairs = jobs.fact_events_context_repair(spark, moved_match, warehouse.path)
     reasons = dict(rows_of(repairs, "event_src_id", "reason"))
     assert reasons == {1: "match_changed", 2: "match_changed", 3: "match_arrived"}
     before, after = (warehouse.table("fact_events").read(version) for version in (1, 2))
     assert rows_of(after, "event_src_id", "match_season_year") == [(1, 2024), (2, 2024), (3, 2023)]
-    assert rows_of(after.drop(*facts.CONTEXT_COLUMNS)) == rows_of(before.drop(*facts.CONTEXT_COLUMNS))
+    others = [column for column in before.columns if column not in facts.CONTEXT_COLUMNS]
+    assert rows_of(after, *others) == rows_of(before, *others)
     assert jobs.fact_events_context_repair(spark, moved_match, warehouse.path).isEmpty()
 
 

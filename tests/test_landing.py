@@ -79,9 +79,9 @@ def test_event_lines_give_one_row_per_element(spark, source, files):
         return plain.text_at(element, "id"), *times, *(plain.text_at(element, at) for at in texts)
 
     expected = [
-        (path, number, place, plain.text_at(document, "match_id"), *values(element), document is None)
+        (path, number, place, plain.text_at(document, "match_id"), *values(item), document is None)
         for path, number, _, document in plain.json_records(files, "events")
-        for place, element in list(enumerate(plain.dig(document, "events") or [], 1)) or [(0, None)]
+        for place, item in list(enumerate(plain.dig(document, "events") or [], 1)) or [(0, None)]
     ]
     assert_same_rows(rows_of(bronze.bronze_load_events_json(spark, source)), expected)
 

@@ -9,13 +9,21 @@ from tests.support.tables import day, plan_of, rows_of
 from touchline.errors import BrokenKey, SchemaChanged
 from touchline.operators import merging
 from touchline.operators.frames import report_rows
+from touchline.sources.warehouse import Warehouse
+
+
+@pytest.fixture(params=["spark", "at_scale"])
+def warehouse(request, tmp_path):
+    """Small tables are written whole and large ones file by file, so each test runs on both."""
+    return Warehouse(request.getfixturevalue(request.param), str(tmp_path))
 
 
 @pytest.fixture
-def versions(spark):
+def versions(warehouse):
     def build(*rows):
         dated = [(key, value, loaded and day(loaded)) for key, value, loaded in rows]
-        return report_rows(spark, dated, "id int, value string, loaded timestamp_ntz").coalesce(1)
+        columns = "id int, value string, loaded timestamp_ntz"
+        return report_rows(warehouse.spark, dated, columns).coalesce(1)
 
     return build
 
@@ -37,6 +45,14 @@ def test_upsert_replaces_whole_rows_inserts_and_is_idempotent(table, versions):
         assert values(table) == [(1, "a"), (2, None), (3, "c")]
 
 
+@pytest.mark.parametrize("warehouse", ["spark"], indirect=True)
+def test_a_small_table_does_not_splinter(table, versions):
+    for key in range(3, 7):
+        merging.upsert(table, versions((key, "c", 6)), "id")
+    assert len(table.read().inputFiles()) <= 2
+
+
+@pytest.mark.parametrize("warehouse", ["at_scale"], indirect=True)
 def test_upsert_rewrites_only_the_files_it_touches(table, versions):
     (untouched,) = table.read().inputFiles()
     merging.upsert(table, versions((3, "c", 6)), "id")

@@ -72,7 +72,9 @@ def test_lookup_lets_spark_split_a_hot_key_between_aggregates_on_that_key(spark)
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         },
     )
-    rows = tuned.range(100_000).selectExpr("if(id % 4 = 0, id, 0) AS key", "md5(string(id)) AS text")
+    rows = tuned.range(100_000).selectExpr(
+        "if(id % 4 = 0, id, 0) AS key", "md5(string(id)) AS text"
+    )
     table = tuned.range(100_000).selectExpr("id DIV 2 AS key").groupBy("key").count()
     result = lookup(rows, table, "key").groupBy("key").agg({"text": "max", "count": "sum"})
     result.collect()
@@ -127,7 +129,8 @@ def test_page_rank_equals_the_textbook_iteration(spark):
     scores = dict.fromkeys(["a", "b", "c", "d", ""], 1.0)
     sent = {node: sum(weight for source, _, weight in links if source == node) for node in scores}
     for _ in range(7):
-        received = dict.fromkeys(scores, sum(scores[n] for n in scores if not sent[n]) / len(scores))
+        stranded = sum(scores[node] for node in scores if not sent[node])
+        received = dict.fromkeys(scores, stranded / len(scores))
         for source, target, weight in links:
             received[target] += scores[source] * weight / sent[source]
         scores = {node: 0.15 + 0.85 * amount for node, amount in received.items()}
@@ -137,7 +140,9 @@ def test_page_rank_equals_the_textbook_iteration(spark):
 
 def test_z_order_makes_even_files_that_either_column_can_skip(spark, warehouse):
     columns, files = ["id", "season"], 64
-    rows = spark.range(64_000).selectExpr("id * id AS id", "nullif(pmod(hash(id), 17), 16) AS season")
+    rows = spark.range(64_000).selectExpr(
+        "id * id AS id", "nullif(pmod(hash(id), 17), 16) AS season"
+    )
     stored = warehouse.table("clustered").replace(z_ordered(rows, columns, files))
     ranges = file_ranges(stored, columns).cache()
     assert stored.exceptAll(rows).isEmpty() and stored.count() == 64_000

@@ -21,7 +21,10 @@ REPORTS = [
 
 @pytest.fixture(scope="module")
 def plan(spark, sample):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999}
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.maxMetadataStringLength": 999,
+    }
     session = session_with(spark, settings)
     return lambda name: plan_of(JOBS[name](session, sample))
 

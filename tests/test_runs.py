@@ -178,10 +178,16 @@ def test_files_reach_the_star_schema_despite_a_stop(request, spark, warehouse, t
     trusted = write_source(
         tmp_path / "trusted",
         silver_teams=plain.trusted_rows(files, "stadiums", schemas.TEAM_FIELDS, ["team_id"]),
-        silver_stadiums=plain.trusted_rows(files, "stadiums", schemas.STADIUM_FIELDS, ["stadium_id"]),
-        silver_tournaments=plain.trusted_rows(files, "tournaments", schemas.TOURNAMENT_FIELDS, edition),
+        silver_stadiums=plain.trusted_rows(
+            files, "stadiums", schemas.STADIUM_FIELDS, ["stadium_id"]
+        ),
+        silver_tournaments=plain.trusted_rows(
+            files, "tournaments", schemas.TOURNAMENT_FIELDS, edition
+        ),
         **{
-            f"silver_{feed}": duck(raw, spec_sql(f"silver_build_{feed}")).to_arrow_table().to_pylist()
+            f"silver_{feed}": (
+                duck(raw, spec_sql(f"silver_build_{feed}")).to_arrow_table().to_pylist()
+            )
             for feed in ("matches", "players", "events")
         },
     )

@@ -27,7 +27,8 @@ def test_unusable_matches_are_kept_as_they_came(spark, warehouse, tmp_path):
 def test_malformed_and_keyless_payloads_are_told_apart(spark, warehouse, tmp_path):
     payloads = ['{"player": {"id": 7}}', '{"player": {"id": "x"}}', '{"player": {"id": 8', None]
     records = [raw(number, payload=payload) for number, payload in enumerate(payloads)]
-    silver.silver_build_players(spark, write_source(tmp_path, bronze_players=records), warehouse.path)
+    source = write_source(tmp_path, bronze_players=records)
+    silver.silver_build_players(spark, source, warehouse.path)
     assert rows_of(warehouse.read("rejected/silver_players"), "record_id", "reason") == [
         (1, "no usable player_id"),
         (2, "malformed record"),

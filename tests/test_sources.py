@@ -103,7 +103,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_inputs_are_checked_against_their_declared_columns(spark):
     matches = frame(spark, "silver_matches", [match(1)])
     drifted = matches.selectExpr("* EXCEPT (match_id)", "int(match_id) AS match_id", "1 AS crowd")
-    assert {("match_id", "bigint"), ("crowd", "int")} < set(conform(drifted, "silver_matches").dtypes)
+    conformed = conform(drifted, "silver_matches")
+    assert {("match_id", "bigint"), ("crowd", "int")} < set(conformed.dtypes)
     with pytest.raises(MissingColumns, match="silver_matches lacks venue_id"):
         conform(matches.drop("venue_id"), "silver_matches")
 

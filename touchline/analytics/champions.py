@@ -55,7 +55,13 @@ def title_counts(table: DataFrame, teams: DataFrame) -> DataFrame:
     )
     ranked = rank_within(totals.where("titles > 0"), ["tournament_id"], ["titles"], "title_rank")
     return lookup(ranked, team_names(teams), "team_id").select(
-        "tournament_id", "team_id", "team_name", "titles", "title_seasons", "seasons_played", "title_rank"
+        "tournament_id",
+        "team_id",
+        "team_name",
+        "titles",
+        "title_seasons",
+        "seasons_played",
+        "title_rank",
     )
 
 
@@ -63,7 +69,8 @@ def tournament_profiles(table: DataFrame) -> DataFrame:
     """Per tournament, the size of its standings and its strongest and weakest champion."""
 
     def earliest_season_by(points: str) -> str:
-        return f"min(if({_IS_CHAMPION}, struct({points}, match_season_year), NULL)).match_season_year"
+        title = f"if({_IS_CHAMPION}, struct({points}, match_season_year), NULL)"
+        return f"min({title}).match_season_year"
 
     return table.groupBy("tournament_id").agg(
         *named(

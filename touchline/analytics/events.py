@@ -18,15 +18,16 @@ def distinct_events(events: DataFrame, *columns: str, **computed: str) -> DataFr
     return events.selectExpr("event_sk", "match_src_id AS match_id", *columns, *derived).distinct()
 
 
-def with_match(events: DataFrame, matches: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+def with_match(
+    events: DataFrame, matches: DataFrame, *columns: str, how: str = "inner"
+) -> DataFrame:
     """Add columns of each event's match."""
     return lookup(events, matches.select("match_id", *columns), "match_id", how)
 
 
-def with_side(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Add ``side``, 'home' or 'away', leaving out events of neither team."""
-    joined = with_match(events, matches, "home_team_id", "away_team_id")
-    return joined.selectExpr(*events.columns, f"{SIDE} AS side").where(filled("side"))
+def with_side(events: DataFrame) -> DataFrame:
+    """Add ``side`` to events that carry their match's teams, leaving out those of neither team."""
+    return events.selectExpr("*", f"{SIDE} AS side").where(filled("side"))
 
 
 def tallies_by_team(events: DataFrame, **conditions: str) -> DataFrame:

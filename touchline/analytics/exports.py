@@ -84,7 +84,8 @@ def edition_highlights(
                 match_count="count(*)",
                 played_count=f"count_if({IS_COMPLETE})",
                 goals=f"sum(if({IS_COMPLETE}, bigint(home_team_goals) + away_team_goals, 0))",
-                widest=f"min(if({IS_COMPLETE} AND {margin} > 0, struct(-{margin} AS by, match_id), NULL))",
+                widest=f"""min(struct(-{margin} AS by, match_id))
+                           FILTER (WHERE {IS_COMPLETE} AND {margin} > 0)""",
             )
         )
     )
@@ -192,8 +193,8 @@ def ci_match_sample(spark: SparkSession, source: str, warehouse: str | None = No
     mentions = store.read("sample/silver_events").selectExpr(
         "match_src_id AS match_id", "event_sk", "stack(2, player_id, assist_player_id) AS player_id"
     )
-    register = store.read("sample/silver_players").selectExpr("player_id", "player_id AS registered")
+    register = store.read("sample/silver_players").selectExpr("player_id", "player_id AS known")
     counts = lookup(mentions, register.distinct(), "player_id").groupBy("match_id").agg(
-        *named(event_count="count(DISTINCT event_sk)", registered_players="count(DISTINCT registered)")
+        *named(event_count="count(DISTINCT event_sk)", registered_players="count(DISTINCT known)")
     )
     return chosen.join(counts, "match_id", "left").fillna(0, ["event_count", "registered_players"])

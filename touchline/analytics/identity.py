@@ -12,7 +12,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.expressions import filled, named
-from touchline.gold.dimensions import golden_records
 from touchline.operators.frames import union_all
 from touchline.operators.graphs import connected_components
 from touchline.operators.joins import lookup
@@ -87,15 +86,15 @@ def _register_entries(players: DataFrame) -> DataFrame:
 
 def _all_ids(players: DataFrame, spellings: DataFrame) -> DataFrame:
     """Every id with a ``node`` that sorts registered ids first and shorter ids before longer."""
-    registered = golden_records(players, ["player_name"]).selectExpr("*", "true AS is_registered")
-    seen = spellings.selectExpr("player_id", "player_name", "false AS is_registered")
-    ids = registered.union(seen).groupBy("player_id").agg(
-        *named(best="max(struct(is_registered, player_name))")
+    registered = players.where(filled("player_id")).selectExpr(
+        "player_id", "player_name", "true AS is_registered", "ingestion_date"
     )
-    return ids.selectExpr(
-        "player_id",
-        "best.*",
-        "struct(NOT best.is_registered AS is_inferred, length(player_id) AS size, player_id) AS node",
+    seen = spellings.selectExpr("player_id", "player_name", "false AS is_registered")
+    latest = named(best="max(struct(is_registered, ingestion_date, player_name))")
+    ids = union_all([registered, seen]).groupBy("player_id").agg(*latest)
+    return ids.selectExpr("player_id", "best.player_name", "best.is_registered").selectExpr(
+        "*",
+        "struct(NOT is_registered AS is_inferred, length(player_id) AS size, player_id) AS node",
     )
 
 
@@ -155,7 +154,7 @@ def _club_clues(spellings: DataFrame, sightings: DataFrame, ids: DataFrame) -> D
 
 def _trusted_links(clues: DataFrame, ids: DataFrame) -> DataFrame:
     """Links from each holder of an uncontradicted, shared clue to its least holder."""
-    held = materialize(lookup(clues.distinct(), ids.select("player_id", "node"), "player_id"))
+    held = materialize(lookup(clues, ids.select("player_id", "node"), "player_id"))
     checks = [name for name in held.columns if name.startswith("check_")]
     agreed = " AND ".join(f"min({name}) <=> max({name})" for name in checks)
     trusted = held.groupBy("kind", "clue").agg(

@@ -25,7 +25,9 @@ _REFEREE = "lower(trim(substring_index(match_referee, ',', 1)))"
 def score_timelines(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Every goal with the score after it and what it changed for the scoring side."""
     goals = distinct_events(events.where(IS_GOAL), "team_id", "match_minute_abs")
-    sided = with_side(goals, matches).selectExpr("*", "match_minute_abs IS NULL AS is_untimed")
+    sided = with_side(with_match(goals, matches, "home_team_id", "away_team_id")).selectExpr(
+        "match_id", "match_minute_abs IS NULL AS is_untimed", "match_minute_abs", "event_sk", "side"
+    )
     replayed = OrderedGroups.of(sided, ["match_id"], ["is_untimed", "match_minute_abs", "event_sk"])
     scores = replayed.scan(
         home=RunningSum("int(side = 'home')"), away=RunningSum("int(side = 'away')")
@@ -90,17 +92,18 @@ def referee_records(matches: DataFrame, events: DataFrame) -> DataFrame:
 def first_red_cards(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Per finished match with a red card, the carded side's goals before and after the first."""
     timed = events.where(filled("match_minute_abs"))
-    cards = distinct_events(timed.where(IS_RED_CARD), "team_id", "match_minute_abs")
+    teams = ("home_team_id", "away_team_id")
+    cards = timed.where(IS_RED_CARD).withColumnRenamed("match_src_id", "match_id")
     first = (
-        with_side(cards, matches.where("is_finished"))
-        .groupBy("match_id")
+        with_side(with_match(cards, matches.where("is_finished"), *teams))
+        .groupBy("match_id", *teams)
         .agg(*named(red="min(struct(match_minute_abs, event_sk, side, team_id))"))
     )
     # The cards come along so that a match without goals still has a row.
     moments = distinct_events(
         timed.where(f"{IS_GOAL} OR {IS_RED_CARD}"), "team_id", "match_minute_abs", is_goal=IS_GOAL
     )
-    placed = lookup(with_side(moments, matches), first, "match_id", "inner").selectExpr(
+    placed = with_side(lookup(moments, first, "match_id", "inner")).selectExpr(
         "match_id",
         "red.side",
         "red.team_id",

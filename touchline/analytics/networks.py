@@ -32,7 +32,8 @@ def transfer_markets(events: DataFrame, teams: DataFrame, players: DataFrame) ->
     """Sets of known clubs joined by chains of registered players who played for both."""
     squads = events.where("event_detail IS DISTINCT FROM 'Own Goal'").select("team_id", "player_id")
     squads = lookup(squads.distinct(), teams.select("team_id").distinct(), "team_id", "semi")
-    squads = materialize(lookup(squads, players.select("player_id").distinct(), "player_id", "semi"))
+    register = players.select("player_id").distinct()
+    squads = materialize(lookup(squads, register, "player_id", "semi"))
     clubs = squads.groupBy(*named(node="team_id")).agg(*named(player_count="count(*)"))
     placed = connected_components(clubs, link_through(squads, "team_id", "player_id"))
     sizes = placed.groupBy("component").agg(*named(market_size="count(*)"))

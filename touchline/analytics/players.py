@@ -69,7 +69,7 @@ def season_totals(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def club_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Careers as unbroken spells at one club. An own goal names the other club, so it is ignored."""
+    """Careers as unbroken spells at one club, ignoring own goals, which name the other club."""
     appearances = (
         events.where("team_id IS NOT NULL AND event_detail IS DISTINCT FROM 'Own Goal'")
         .selectExpr(

@@ -101,7 +101,7 @@ def _earned_bans(matches: DataFrame, events: DataFrame, yellows_per_ban: int) ->
     return (
         OrderedGroups.of(bookings, [*_CLUB, "player_id"], ["match_date", "match_id"])
         .scan(so_far=RunningSum("yellows"))
-        .where(f"sent_off OR so_far DIV {yellows_per_ban} > (so_far - yellows) DIV {yellows_per_ban}")
+        .where(f"sent_off OR so_far % {yellows_per_ban} < yellows")
         .rows()
         .selectExpr(
             *_CLUB, "player_id", "match_id", "if(sent_off, 'red_card', 'yellow_cards') AS reason"

@@ -118,7 +118,8 @@ def rolled_up_results(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
         .rollup("country_name", *EDITION)
         .agg(
             *named(
-                grain="elt(bit_count(grouping_id()) + 1, 'season', 'tournament', 'country', 'total')",
+                grain="""elt(bit_count(grouping_id()) + 1,
+                             'season', 'tournament', 'country', 'total')""",
                 **{name: f"sum({name})" for name in counts},
                 goals_per_match="sum(goals) / sum(match_count)",
             )

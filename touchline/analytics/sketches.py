@@ -71,7 +71,9 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE
     )
     sketches = ", ".join(f"'{column}', {column}" for column in columns)
     merged = (
-        partial.selectExpr("total_rows", f"stack({len(columns)}, {sketches}) AS (column_name, sketch)")
+        partial.selectExpr(
+            "total_rows", f"stack({len(columns)}, {sketches}) AS (column_name, sketch)"
+        )
         .groupBy("column_name")
         .agg(
             *named(
@@ -91,7 +93,8 @@ def hot_values(rows: DataFrame, columns: Sequence[str], share: float = HOT_SHARE
 def lag_quantiles(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Per season, quantiles of the hours from kick-off to an event's load."""
     loaded = distinct_events(events.where(filled("ingestion_date")), "ingestion_date")
-    lags = with_match(loaded, matches.where(filled("match_date")), "match_date", "match_season_year")
+    dated = matches.where(filled("match_date"))
+    lags = with_match(loaded, dated, "match_date", "match_season_year")
     hours = f"double({seconds_between('match_date', 'ingestion_date')}) / 3600"
     summary = lags.groupBy("match_season_year").agg(
         *named(

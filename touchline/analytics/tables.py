@@ -42,8 +42,9 @@ def standings_by_round(matches: DataFrame) -> DataFrame:
     played = played.where(filled("round_no"))
     calendar = played.groupBy(*EDITION).agg(*named(calendar="collect_set(round_no)"))
     gains = team_records(team_results(played, *EDITION, "round_no"), *EDITION, "round_no")
+    entry = f"struct(round_no, struct({', '.join(_RUNNING)}))"
     by_team = gains.groupBy(*EDITION, "team_id").agg(
-        *named(gains=f"map_from_entries(collect_list(struct(round_no, struct({','.join(_RUNNING)}))))")
+        *named(gains=f"map_from_entries(collect_list({entry}))")
     )
     grid = (
         lookup(by_team, calendar, EDITION, "inner")

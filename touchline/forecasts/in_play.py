@@ -37,7 +37,7 @@ def match_states(matches: DataFrame, events: DataFrame, minute: int) -> DataFram
             *named(
                 home="sum(if(team_id = home_team_id, goals, 0))",
                 away="sum(if(team_id = away_team_id, goals, 0))",
-                reds="sum(CASE team_id WHEN home_team_id THEN reds WHEN away_team_id THEN -reds END)",
+                reds="sum(decode(team_id, home_team_id, reds, away_team_id, -reds))",
             )
         )
     )

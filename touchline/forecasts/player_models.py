@@ -95,8 +95,8 @@ def imputed_weights(players: DataFrame) -> DataFrame:
             """CASE WHEN known_weight_kg IS NULL THEN 'fill'
                     WHEN left(md5(player_id), 1) <= '2' THEN 'test' ELSE 'train' END AS split""",
             "known_weight_kg",
-            """array(coalesce(height, 0), coalesce(height * height / 100, 0), double(height IS NULL),
-                     coalesce(age, 0), double(age IS NULL)) AS inputs""",
+            """array(coalesce(height, 0), coalesce(height * height / 100, 0),
+                     double(height IS NULL), coalesce(age, 0), double(age IS NULL)) AS inputs""",
         )
     )
     rows = split.withColumn("features", array_to_vector("inputs"))
@@ -130,7 +130,7 @@ def player_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
 def player_weight_imputation(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Predict every player's weight, to fill missing and absurd ones; judge it on held-out players."""
+    """Predict weights, to fill missing and absurd ones, and judge that on held-out players."""
     return publish_with_quality(
         Warehouse(spark, warehouse),
         "player_weight_imputation",

@@ -165,7 +165,9 @@ def outcome_chances(model: GoalModel, fixtures: DataFrame) -> DataFrame:
     )
 
 
-def match_goals_forecast(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def match_goals_forecast(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Learn from seasons before 2023 and give each side's expected goals in later matches."""
     matches = read_table(spark, source, "silver_matches")
     return publish_with_quality(

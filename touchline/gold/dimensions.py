@@ -49,7 +49,7 @@ def tournament_dimension(tournaments: DataFrame, keep_repeats: bool = False) ->
 
 
 def player_dimension(players: DataFrame, events: DataFrame) -> DataFrame:
-    """A golden record per registered player, and a placeholder per player known only from events."""
+    """A golden record per registered player, and a placeholder for those only events know."""
     tie_breaks = ["player_name", *(name for name in PLAYER_ATTRIBUTES if name != "player_name")]
     members = with_inferred_members(
         golden_records(players, tie_breaks),

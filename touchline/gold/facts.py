@@ -11,6 +11,7 @@ from touchline.functions.keys import surrogate_key
 from touchline.operators.joins import lookup
 
 CONTEXT_COLUMNS = ("match_date", "match_season_year")
+LOAD_TIME = "silver_ingestion_date"
 
 _MATCH_KEYS = {
     "match_sk": ["match_id"],
@@ -48,7 +49,7 @@ _EVENT_VALUES = {
     "event_type": "event_type",
     "event_detail": "event_detail",
     "comments": "comments",
-    "silver_ingestion_date": "ingestion_date",
+    LOAD_TIME: "ingestion_date",
 }
 
 

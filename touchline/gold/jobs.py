@@ -54,7 +54,9 @@ def dim_players(spark: SparkSession, source: str, warehouse: str | None = None)
     return star.read("dim_players")
 
 
-def dim_players_history(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def dim_players_history(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Rebuild the history that the player dimension overwrites, as validity intervals."""
     players = read_table(spark, source, "silver_players")
     tracked = dimensions.TRACKED_PLAYER_COLUMNS
@@ -63,7 +65,7 @@ def dim_players_history(spark: SparkSession, source: str, warehouse: str | None
 
 
 def fact_matches(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the match fact. A broken key stops it; null home teams and odd seasons are reported."""
+    """Rebuild the match fact, refusing a broken key and reporting null teams and odd seasons."""
     star = open_star(spark, source, warehouse, "silver_matches")
     star.rebuild_if_valid("fact_matches", ["match_sk"])
     return star.read("fact_matches")

@@ -26,12 +26,13 @@ ROWS_PER_FILE = 4_000_000
 
 
 def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per updated match, whether a merge inserts it, changes it (and where) or leaves it as it is."""
+    """Per updated match, whether a merge inserts it, changes it (and where) or leaves it."""
     compared = [name for name in matches.columns if name not in ("match_id", "ingestion_date")]
     versions = updates.where(filled("match_id")).distinct()
     counts = versions.groupBy("match_id").agg(*named(versions="count(*)"))
     stored = matches.selectExpr("match_id", "struct(*) AS stored")
-    pairs = lookup(latest_versions(updates, "match_id").join(counts, "match_id"), stored, "match_id")
+    latest = latest_versions(updates, "match_id").join(counts, "match_id")
+    pairs = lookup(latest, stored, "match_id")
     differing = names_where({name: f"NOT {name} <=> stored.{name}" for name in compared})
     listed = pairs.withColumn("changed_columns", F.expr(f"if(stored IS NULL, '', {differing})"))
     return listed.selectExpr(
@@ -52,7 +53,8 @@ def skipped_events(events: DataFrame, updates: DataFrame) -> DataFrame:
     skipped = latest_versions(offered, "event_sk").where(f"(ingestion_date > {mark}) IS NOT TRUE")
     # Only the stored events that have an update are worth freeing of repeats.
     relevant = lookup(events, updates.select("event_sk").distinct(), "event_sk", "semi")
-    stored = relevant.select(*EVENT_FIELDS).distinct().selectExpr("event_sk", f"{content} AS stored")
+    once = relevant.select(*EVENT_FIELDS).distinct()
+    stored = once.selectExpr("event_sk", f"{content} AS stored")
     return lookup(skipped, stored, "event_sk").selectExpr(
         "event_sk",
         "ingestion_date",

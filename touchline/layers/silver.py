@@ -229,7 +229,9 @@ def silver_build_matches(
     )
 
 
-def silver_build_events(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def silver_build_events(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Replace the trusted event table with the flattened, clean events of the raw documents."""
     cleaned = clean_events(read_table(spark, source, "bronze_events"))
     stored = publish(Warehouse(spark, warehouse), "silver_events", cleaned)

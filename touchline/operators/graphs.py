@@ -52,7 +52,8 @@ def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
     shared = degrees.selectExpr(pool, "node", f"{damping / max(count, 1)!r}D")
     flows = lookup(direct.union(shared), degrees, {"target": "node"}, "inner").selectExpr(
         "source",
-        f"explode(slice(array(struct(target AS id), {pool}), 1, if(weight_out = 0, 2, 1))) AS target",
+        f"""explode(slice(array(struct(target AS id), {pool}), 1, if(weight_out = 0, 2, 1)))
+            AS target""",
         "weight",
     )
     nodes = degrees.selectExpr("struct(node AS id) AS node", "1D AS value").union(

@@ -25,7 +25,8 @@ def lookup(
     Nothing is broadcast by hint: Spark does so when it measures the table as small, and otherwise
     splits oversized partitions of ``rows``. It only splits them if the join has shuffles of its
     own on both sides and no later step counts on their layout. A plain equality loses that next
-    to any aggregate on the same key; a null-safe one, planned on derived keys, always has it.
+    to any aggregate on the same key; a null-safe one, planned on derived keys, keeps it. Two
+    lookups in a row on one key share a shuffle and lose it too, so join their tables first.
     """
     names = [on] if isinstance(on, str) else on
     pairs = dict(names) if isinstance(names, Mapping) else {name: name for name in names}

@@ -43,7 +43,7 @@ def z_ordered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file of a stored table, its row count and the least and greatest of each column."""
-    extremes = {f"{end}_{column}": f"{end}({column})" for column in columns for end in ("min", "max")}
+    extremes = {f"{end}_{name}": f"{end}({name})" for name in columns for end in ("min", "max")}
     return stored.groupBy(*named(file_name="_metadata.file_name")).agg(
         *named(row_count="count(*)", **extremes)
     )

@@ -15,6 +15,7 @@ from touchline.functions.keys import row_digest
 from touchline.operators.dedup import latest_per_key, require_unique
 from touchline.operators.frames import report_rows, union_all
 from touchline.operators.joins import lookup
+from touchline.sources.files import is_small
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
 
@@ -34,19 +35,23 @@ def require_same_schema(stored: DataFrame, offered: DataFrame) -> None:
 def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
     """Remove the stored rows that match a row of ``groups`` and add ``rows``, in one step.
 
-    Only files that hold such a row are written again, so the cost follows the size of the change
-    rather than that of the table. Null matches null.
+    Only files that hold such a row are written again. A small table is written whole instead,
+    which keeps it from splintering into tiny files. Null matches null.
     """
     keys = groups.columns
+
+    def changed(old_rows: DataFrame) -> DataFrame:
+        return lookup(old_rows, groups, keys, "anti", match_nulls=True).unionByName(rows)
+
     with table.exclusive():
         stored = table.read()
         require_same_schema(stored, rows)
+        if is_small(stored):
+            table.replace(changed(stored.coalesce(1)))
+            return
         placed = stored.selectExpr(*map(quoted, keys), "_metadata.file_name AS _file")
         touched = lookup(placed, groups, keys, "semi", match_nulls=True).select("_file").distinct()
-        table.rewrite(
-            {row["_file"] for row in touched.collect()},
-            lambda old: lookup(old, groups, keys, "anti", match_nulls=True).unionByName(rows),
-        )
+        table.rewrite({row["_file"] for row in touched.collect()}, changed)
 
 
 def upsert(table: Table, rows: DataFrame, key: str) -> None:
@@ -107,7 +112,12 @@ def load_incrementally(
 
 
 def upsert_and_refresh(
-    base: Table, changes: DataFrame, key: str, derived: Table, group: Sequence[str], derive: Transform
+    base: Table,
+    changes: DataFrame,
+    key: str,
+    derived: Table,
+    group: Sequence[str],
+    derive: Transform,
 ) -> DataFrame:
     """Upsert ``changes`` into ``base`` and recompute the groups of ``derived`` that they touch.
 
@@ -127,7 +137,9 @@ def upsert_and_refresh(
 
 
 def compare_versions(
-    before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]
+    before: Mapping[str, DataFrame],
+    after: Mapping[str, DataFrame],
+    keys: Mapping[str, Sequence[str]],
 ) -> DataFrame:
     """Per table, its rows in two versions and how many were added, removed and changed.
 
@@ -156,5 +168,6 @@ def compare_versions(
             rows_changed="count_if(old <> new)",
         )
     )
-    names = report_rows(counts.sparkSession, list(enumerate(keys)), "table_no int, table_name string")
+    numbered = list(enumerate(keys))
+    names = report_rows(counts.sparkSession, numbered, "table_no int, table_name string")
     return names.join(counts, "table_no", "left").drop("table_no").fillna(0)

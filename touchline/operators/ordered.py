@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import named, quoted
 from touchline.operators.joins import lookup
-from touchline.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES, setting
-from touchline.sources.files import input_bytes
+from touchline.session import MAX_GROUP_ROWS, setting
+from touchline.sources.files import is_small
 from touchline.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -188,12 +188,9 @@ def split_by_group_size(
 
     Groups are not counted when all the files behind ``rows`` would fit one task anyway.
     """
-    spark = rows.sparkSession
-    small = setting(spark, SMALL_INPUT_BYTES)
-    size = input_bytes(rows, stop_at=small)
-    if size is not None and size <= small:
+    if is_small(rows):
         return rows, None, 0
-    limit = setting(spark, MAX_GROUP_ROWS)
+    limit = setting(rows.sparkSession, MAX_GROUP_ROWS)
     rows = materialize(rows)
     large = materialize(rows.groupBy(*keys).count().where(f"`count` > {limit}"))
     large_rows = large.agg(F.sum("count")).first()[0]

@@ -37,7 +37,7 @@ def publish_standings(
     """Take new match files, with the raw records from before them, through to the standings.
 
     The standings are keyed by source ids, which the match fact of this run therefore keeps; it
-    lies under ``by_source_id/``, apart from the star schema. A stopped run resumes on the next call.
+    lies under ``by_source_id/``, apart from the star schema. The next call resumes a stopped run.
     """
     star = StarSchema(warehouse, {}, area="by_source_id/")
     raw, table = bronze.raw_table(warehouse, "matches"), star.table("standings")

@@ -42,7 +42,8 @@ def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
 def orphan_keys(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Every value in the matches and events that points at no parent row."""
     inferred = numeric_player_mentions(silver["silver_events"]).select("player_id")
-    tables = {**silver, "known_players": silver["silver_players"].select("player_id").union(inferred)}
+    registered = silver["silver_players"].select("player_id")
+    tables = {**silver, "known_players": registered.union(inferred)}
     return failing_values(REFERENCES, tables.get).select(
         *named(
             table_name=label("rule_no", (rule.table for rule in REFERENCES)),

@@ -54,7 +54,8 @@ def header_drift(files: DataFrame) -> DataFrame:
     headers = materialize(lines.groupBy("feed", "header").agg(*seen)).where("header IS NOT NULL")
     columns = (
         headers.selectExpr(
-            "*", """transform(split(header, ','), name -> lower(trim(replace(name, '"')))) AS names"""
+            "*",
+            """transform(split(header, ','), name -> lower(trim(replace(name, '"')))) AS names""",
         )
         .selectExpr("*", "explode(array_distinct(array_remove(names, ''))) AS column_name")
         .groupBy("feed", "column_name")
@@ -98,7 +99,8 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             top_count="max(if(value IS NULL, 0, n))",
         )
     )
-    names = report_rows(rows.sparkSession, list(enumerate(columns)), "place int, column_name string")
+    numbered = list(enumerate(columns))
+    names = report_rows(rows.sparkSession, numbered, "place int, column_name string")
     zero_if_empty = ["row_count", "null_count", "blank_count", "distinct_count", "top_count"]
     return names.join(profile, "place", "left").drop("place").fillna(0, zero_if_empty)
 
@@ -115,4 +117,5 @@ def landing_schema_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def silver_events_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every column of the trusted events but the load time."""
-    return column_profile(read_table(spark, source, "silver_events"), [*EVENT_FIELDS, "source_file"])
+    events = read_table(spark, source, "silver_events")
+    return column_profile(events, [*EVENT_FIELDS, "source_file"])

@@ -85,8 +85,8 @@ def failing_values(rules: Sequence[Rule], read: Reader) -> DataFrame:
             table, column = rule.parent
             cells[table].append(f"{number}, string({quoted(column)}), true")
     offered = union_all(
-        read(table).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (rule_no, value, is_parent)")
-        for table, own in cells.items()
+        read(name).selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (rule_no, value, is_parent)")
+        for name, own in cells.items()
     )
     failures = ", ".join(f"{number}, {_FAILURES[rule.test]}" for number, rule in enumerate(rules))
     return (

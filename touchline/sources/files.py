@@ -1,24 +1,34 @@
-"""Small-file operations on any file system that the Spark session can reach."""
+"""Files and folders on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
+from functools import cache
+from urllib.parse import unquote
+
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.session import SMALL_INPUT_BYTES, setting
+
+
+@cache
+def _hadoop(context: SparkContext) -> tuple:
+    """Hadoop's path class and the settings to resolve it with; PySpark has no public way there."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
 
 class Location:
     """A file or folder, reached with the session's own Hadoop settings and credentials."""
 
-    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self._path_class = parent._path_class if parent else spark._jvm.org.apache.hadoop.fs.Path
-        self._handle = self._path_class(self.path)
-        self._fs = (
-            parent._fs if parent else self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
-        )
+        self.path = str(path).rstrip("/")
+        path_class, settings = _hadoop(spark.sparkContext)
+        self._handle = path_class(self.path)
+        self._fs = self._handle.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}", self)
+        return Location(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
@@ -31,6 +41,9 @@ class Location:
         """Like ``names``, leaving out files."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._handle).getLen()
+
     def modified_at(self) -> float | None:
         """Seconds since the epoch of the last change, or None if the file is gone."""
         found = self._fs.globStatus(self._handle)
@@ -65,16 +78,17 @@ class Location:
         return list(self._fs.listStatus(self._handle)) if self.exists() else []
 
 
-def input_bytes(rows: DataFrame, stop_at: float = float("inf")) -> int | None:
-    """Size of the files behind a DataFrame, counted up to ``stop_at``; None if it reads none."""
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new folder that no reader learns of before it is whole, so it needs no marker."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows come from files that one task could hold all together."""
     spark, files = rows.sparkSession, rows.inputFiles()
-    if not files:
-        return None
-    path_class, uri_class = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
-    settings, total = spark._jsc.hadoopConfiguration(), 0
+    room = setting(spark, SMALL_INPUT_BYTES)
     for file in files:
-        handle = path_class(uri_class(file))
-        total += handle.getFileSystem(settings).getFileStatus(handle).getLen()
-        if total > stop_at:
-            break
-    return total
+        room -= Location(spark, unquote(file)).size()
+        if room < 0:
+            return False
+    return bool(files)

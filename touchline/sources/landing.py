@@ -100,7 +100,8 @@ def _csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         *_ORIGIN,
         *values,
         """if(fields IS NULL, NULL, map_from_entries(transform(
-             added, extra -> struct(extra.name, nullif(fields[extra.place], ''))))) AS added_columns""",
+             added, extra -> struct(extra.name, nullif(fields[extra.place], '')))))
+           AS added_columns""",
         "fields IS NULL AS is_corrupt",
         "if(fields IS NULL, line, NULL) AS raw_line",
     )

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import TouchlineError
+from touchline.sources.files import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -24,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     the true size when it picks a join strategy.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

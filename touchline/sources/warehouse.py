@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.errors import TouchlineError
-from touchline.sources.files import Location
+from touchline.sources.files import Location, write_parquet
 from touchline.sources.leases import lease
 from touchline.sources.scratch import scratch_path
 
@@ -139,7 +139,9 @@ class Table:
                 )
             )
 
-    def rewrite(self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Swap the named files for ``change`` of their rows, without copying the other files."""
         with self.exclusive():
             current = self._pointer()
@@ -178,7 +180,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder.path}/{folder}")
+        write_parquet(rows, f"{self._folder.path}/{folder}")
         return folder
 
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:

@@ -100,13 +100,22 @@ LIVE_SCORES = LiveTable(
     name="live_scores",
     feed="event_updates",
     key="event_sk",
-    columns=("event_sk", "match_src_id", "team_id", "event_type", "event_detail", "match_minute_abs"),
+    columns=(
+        "event_sk",
+        "match_src_id",
+        "team_id",
+        "event_type",
+        "event_detail",
+        "match_minute_abs",
+    ),
     group=("match_src_id", "team_id"),
     derive=scoreboard,
 )
 
 
-def stream_league_table(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def stream_league_table(
+    spark: SparkSession, source: str, warehouse: str | None = None
+) -> DataFrame:
     """Start from the trusted matches, stream in results and corrections, return the standings."""
     store = Warehouse(spark, warehouse)
     LIVE_STANDINGS.start(store, read_table(spark, source, "silver_matches"))

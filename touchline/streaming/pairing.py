@@ -73,7 +73,8 @@ def _pair_batch(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None
         found = lookup(found, within_reach(pairs).select("event_sk"), "event_sk", "anti")
     early = lookup(new_events, matches.select("match_id"), _ON_MATCH, "anti")
     concurrently(
-        warehouse.spark, [partial(pairs.append, found, batch), partial(waiting.append, early, batch)]
+        warehouse.spark,
+        [partial(pairs.append, found, batch), partial(waiting.append, early, batch)],
     )
 
 
