@@ -10,8 +10,7 @@ import pytest
 
 from tests.support.tables import assert_same_rows, duck, event, frame, match, rows_of
 from touchline.analytics import exports, identity, ratings, regulations, sketches
-from touchline.quality.keys import dq_orphan_keys
-from touchline.sources.inputs import read_silver, read_tables
+from touchline.sources.inputs import read_silver
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -185,16 +184,24 @@ def test_level_clubs_are_split_by_their_meeting_and_then_by_cards(spark):
     assert order == list(enumerate([9, 1, 4, 3, 2, 8], 1))
 
 
-def test_the_sample_keeps_the_schemas_and_breaks_no_reference(spark, warehouse, awkward):
-    exports.ci_match_sample(spark, awkward, warehouse.path)
-    drawn = f"{warehouse.path}/sample"
-    for name, rows in read_silver(spark, awkward).items():
-        assert read_tables(spark, drawn, name)[0].dtypes == rows.dtypes
-    broken_before, broken_after = (
-        set(rows_of(dq_orphan_keys(spark, source), "table_name", "column_name", "missing_value"))
-        for source in (awkward, drawn)
-    )
-    assert broken_after <= broken_before
+def test_the_sample_has_exactly_the_rows_that_its_matches_lead_to(spark, warehouse, awkward):
+    chosen = rows_of(exports.ci_match_sample(spark, awkward, warehouse.path), "match_id")
+    drawn = f"""WITH m AS (FROM silver_matches WHERE match_id IN {[row[0] for row in chosen]}),
+                     e AS (FROM silver_events WHERE match_src_id IN (SELECT match_id FROM m))"""
+    conditions = {
+        "silver_matches": "match_id IN (SELECT match_id FROM m)",
+        "silver_events": "event_sk IN (SELECT event_sk FROM e)",
+        "silver_teams": """team_id IN (SELECT unnest([home_team_id, away_team_id]) FROM m
+                                       UNION SELECT team_id FROM e)""",
+        "silver_stadiums": "stadium_id IN (SELECT venue_id FROM m)",
+        "silver_tournaments": """concat(tournament_id, '/', season_year)
+            IN (SELECT concat(tournament_id, '/', match_season_year) FROM m)""",
+        "silver_players": "player_id IN (SELECT unnest([player_id, assist_player_id]) FROM e)",
+    }
+    for name, rows in read_silver(spark, f"{warehouse.path}/sample").items():
+        expected = duck(awkward, f"{drawn} FROM {name} WHERE {conditions[name]}")
+        assert rows.columns == expected.columns
+        assert_same_rows(rows_of(rows), expected.fetchall())
 
 
 def test_the_dashboard_bundle_has_all_its_sections(spark, warehouse, awkward):

@@ -9,9 +9,18 @@ import pytest
 
 from tests.support import plain_landing as plain
 from tests.support.outages import outage_at
-from tests.support.tables import assert_same_rows, delivered, frame, read_rows, rows_of, utf16
+from tests.support.tables import (
+    assert_same_rows,
+    delivered,
+    frame,
+    read_rows,
+    rows_of,
+    session_with,
+    utf16,
+)
 from touchline.layers import bronze, silver
 from touchline.quality import profiles
+from touchline.session import SMALL_INPUT_BYTES
 from touchline.sources import schemas
 from touchline.sources.landing import CSV_FEEDS, FEEDS
 from touchline.streaming.loads import stream_landing_to_bronze
@@ -132,6 +141,12 @@ def test_header_drift_follows_each_column(spark, source, files):
     assert_same_rows(rows_of(profiles.landing_schema_drift(spark, source)), expected)
 
 
+@pytest.mark.parametrize("job", [bronze.bronze_load_matches_csv, bronze.bronze_load_events_json])
+def test_large_files_give_the_same_records_when_their_lines_are_spread(spark, awkward, job):
+    spreading = session_with(spark, {SMALL_INPUT_BYTES: 3_000})
+    assert rows_of(job(spreading, awkward)) == rows_of(job(spark, awkward))
+
+
 MATCH_FILE = delivered("m/1.csv", "matches", "MATCH_ID,attendance\n1,500\n2,\n", on=5)
 PLAYER_FILE = delivered("p/1.json", "players", utf16('{"player": {"id": 7}}\n{"pla'), on=5)
 

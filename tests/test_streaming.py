@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pytest
@@ -63,6 +64,13 @@ def test_a_rerun_on_a_table_in_one_file_counts_nothing_twice(spark, warehouse, t
         assert rows_of(windows, "rows_received", "distinct_events") == [(3, 2)] * 7
 
 
+def test_a_file_much_older_than_those_before_it_is_still_taken(spark, warehouse, tmp_path):
+    source = write_source(tmp_path, files=2, silver_events=[event(1), event(2)])
+    os.utime(f"{source}/silver_events.parquet/part-1.parquet", (0, 0))
+    windows = monitor.stream_load_monitor(spark, source, warehouse.path)
+    assert rows_of(windows, "rows_received") == [(2,)] * 7
+
+
 def test_a_file_that_arrives_twice_is_loaded_once(warehouse, deliver):
     first, second = (delivered(f"{n}.csv", "matches", f"match_id\n{n}") for n in (1, 2))
     with outage_at("bronze_manifest"):

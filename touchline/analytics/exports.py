@@ -13,9 +13,8 @@ from touchline.analytics.players import scoring_charts
 from touchline.functions.expressions import filled, named
 from touchline.functions.football import EDITION, IS_COMPLETE, SIDE
 from touchline.functions.keys import surrogate_key
-from touchline.gold import dimensions, facts
 from touchline.gold.dimensions import attributes, player_names, team_names
-from touchline.gold.standings import wide_league_table
+from touchline.gold.standings import wide_league_table_from_sources
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import OrderedGroups, RunningSum
 from touchline.session import concurrently
@@ -125,7 +124,11 @@ def sampled_matches(matches: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFram
 
 
 def write_sample(warehouse: Warehouse, silver: Mapping[str, DataFrame], chosen: DataFrame) -> None:
-    """Write the chosen matches with their events and every row they point at, under ``sample/``."""
+    """Write the chosen matches with their events and every row they point at, under ``sample/``.
+
+    An unregistered player has no row to bring along. One who only assists in the chosen matches
+    therefore gets no placeholder member in a build from the sample.
+    """
 
     def keep(name: str, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
         rows = lookup(silver[name], keys.distinct(), keys.columns, "semi", match_nulls)
@@ -168,11 +171,7 @@ def dashboard_extract(spark: SparkSession, source: str, warehouse: str | None =
         spark, source, "silver_matches", "silver_teams", "silver_tournaments", "silver_events"
     )
     sections = {
-        "league_tables": lambda: wide_league_table(
-            facts.match_fact(matches),
-            dimensions.team_dimension(teams),
-            dimensions.tournament_dimension(tournaments),
-        ),
+        "league_tables": lambda: wide_league_table_from_sources(matches, teams, tournaments),
         "champions": lambda: champions(known_standings(matches), teams),
         "top_scorers": lambda: scoring_charts(events, matches),
     }

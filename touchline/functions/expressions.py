@@ -13,6 +13,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, as a column that Spark will not copy into every later filter on it."""
+    return F.explode_outer(F.array(costly))
+
+
 def quoted(column: str) -> str:
     """A column name as SQL text, safe whatever characters it holds."""
     return "`" + column.replace("`", "``") + "`"

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.gold import dimensions, facts
+from touchline.gold import dimensions
 from touchline.gold.loading import load_new_events, merge_matches, repair_event_context
-from touchline.gold.standings import wide_league_table
+from touchline.gold.standings import wide_league_table_from_sources
 from touchline.gold.star import STAMP, StarSchema, stamped
 from touchline.operators.dedup import require_unique
 from touchline.operators.dimensions import overwrite_dimension, version_history
@@ -126,7 +126,7 @@ def league_table(spark: SparkSession, source: str, warehouse: str | None = None)
         [
             lambda: require_unique(clubs, "team_sk", "dim_teams", allow_null=True),
             lambda: require_unique(editions, "tournament_sk", "dim_tournaments"),
-            lambda: wide_league_table(facts.match_fact(matches), clubs, editions),
+            lambda: wide_league_table_from_sources(matches, teams, tournaments),
         ],
     )
     return Warehouse(spark, warehouse).table("league_table").replace(rows)

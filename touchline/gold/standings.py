@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import named
 from touchline.functions.football import EDITION
-from touchline.gold.dimensions import attributes
+from touchline.functions.keys import key_text, surrogate_key
+from touchline.gold.dimensions import attributes, team_dimension, tournament_dimension
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import rank_within
 
@@ -38,6 +39,8 @@ RECORD = {
 # The official order: points, then wins, goal difference and goals scored.
 TIE_BREAKS = ("total_points", "wins", "goal_difference", "total_goals_scored")
 
+_TABLE = ("tournament_sk", "match_season_year")
+
 
 def team_results(
     matches: DataFrame, *carried: str, teams: Sequence[str] = ("home_team_id", "away_team_id")
@@ -101,24 +104,48 @@ def wide_league_table(
     fact_matches: DataFrame, dim_teams: DataFrame, dim_tournaments: DataFrame
 ) -> DataFrame:
     """The league table for reporting tools: record, form, position and names in one table."""
-    table = ("tournament_sk", "match_season_year")
+    return _described(_ranked_with_form(fact_matches), dim_teams, dim_tournaments)
+
+
+def wide_league_table_from_sources(
+    matches: DataFrame, teams: DataFrame, tournaments: DataFrame
+) -> DataFrame:
+    """The same table straight from the trusted layer, hashing a key per row and not per match."""
+    as_in_fact = {
+        "match_id": "match_src_id",
+        "home_team_id": "home_team_sk",
+        "away_team_id": "away_team_sk",
+    }
+    renamed = matches.withColumnsRenamed(as_in_fact)
+    unhashed = renamed.withColumn("tournament_sk", key_text(*EDITION))
+    hashes = {name: surrogate_key(name) for name in ("tournament_sk", "team_id")}
+    return _described(
+        _ranked_with_form(unhashed).withColumns(hashes),
+        team_dimension(teams, keep_repeats=True),
+        tournament_dimension(tournaments, keep_repeats=True),
+    )
+
+
+def _ranked_with_form(fact_matches: DataFrame) -> DataFrame:
     results = team_results(
-        fact_matches, *table, "match_date", "match_src_id", teams=("home_team_sk", "away_team_sk")
+        fact_matches, *_TABLE, "match_date", "match_src_id", teams=("home_team_sk", "away_team_sk")
     )
-    # Both sides are grouped by these keys already, so this join shuffles nothing.
-    records = team_records(results, *table).join(
-        recent_form(results, *table), [*table, "team_id"], "left"
+    # Both sides are grouped by these keys already, so this join shuffles nothing. A null team or
+    # season matches nothing, and so has no form.
+    records = team_records(results, *_TABLE).join(
+        recent_form(results, *_TABLE), [*_TABLE, "team_id"], "left"
     )
+    return with_position(records, *_TABLE)
+
+
+def _described(ranked: DataFrame, dim_teams: DataFrame, dim_tournaments: DataFrame) -> DataFrame:
+    edition = ["tournament_sk", "season_year"]
     season_columns = ("season_start", "season_end", "is_current_season")
-    seasons = attributes(dim_tournaments, ["tournament_sk", "season_year"], *season_columns)
-    dated = lookup(
-        with_position(records, *table),
-        seasons,
-        {"tournament_sk": "tournament_sk", "match_season_year": "season_year"},
-    )
+    seasons = attributes(dim_tournaments, edition, *season_columns)
+    dated = lookup(ranked, seasons, dict(zip(_TABLE, edition, strict=True)))
     names = attributes(dim_teams, ["team_sk"], "team_name")
     return lookup(dated, names, {"team_id": "team_sk"}).selectExpr(
-        *table,
+        *_TABLE,
         "team_id AS team_fk",
         "team_name",
         *season_columns,

@@ -11,7 +11,8 @@ from touchline.functions.clock import time_literal, utc_now
 from touchline.functions.expressions import named
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
-from touchline.session import concurrently
+from touchline.session import SMALL_INPUT_BYTES, concurrently, setting
+from touchline.sources.files import is_small
 from touchline.sources.inputs import read_table
 from touchline.sources.landing import FEEDS, decoded, feed_records, of_feeds
 from touchline.sources.schemas import MATCH_FIELDS
@@ -69,6 +70,7 @@ def _stage(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
             "delivered_at",
             "if(encoding = 'UTF-16LE', encoding, 'UTF-8') AS encoding",
             "text IS NOT NULL AS is_decodable",
+            f"length(content) > {setting(files.sparkSession, SMALL_INPUT_BYTES)} AS is_large",
             *(f"if(feed = '{feed}', text, NULL) AS {feed}_text" for feed in feeds),
         )
     )
@@ -77,11 +79,16 @@ def _stage(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
 def _append_new(
     table: Table, staged: DataFrame, feed: str, is_recent: str, loaded_at: Column
 ) -> None:
-    texts = of_feeds(staged, feed).selectExpr("file_path", "delivered_at", f"{feed}_text AS text")
+    texts = of_feeds(staged, feed).withColumnRenamed(f"{feed}_text", "text")
+    has_large = not is_small(staged) and not texts.where("is_large").isEmpty()
     if table.exists():
         held = table.read().where(is_recent).select("source_file").distinct()
         texts = lookup(texts, held, {"file_path": "source_file"}, "anti")
-    table.append(feed_records(texts, feed, loaded_at))
+    if has_large:
+        large = feed_records(texts.where("is_large"), feed, loaded_at, spread=True)
+        table.append(large.union(feed_records(texts.where("NOT is_large"), feed, loaded_at)))
+    else:
+        table.append(feed_records(texts, feed, loaded_at))
 
 
 def _manifest_rows(staged: DataFrame, stored: DataFrame, feeds: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions import cleaning
 from touchline.functions.clock import utc_now
-from touchline.functions.expressions import filled, named
+from touchline.functions.expressions import computed_once, filled, named
 from touchline.operators.dedup import latest_per_key, require_unique
 from touchline.session import concurrently
 from touchline.sources import schemas
@@ -157,7 +157,7 @@ def publish(
 
 
 def _with_player(raw: DataFrame) -> DataFrame:
-    parsed = raw.withColumn("document", player_document("payload"))
+    parsed = raw.withColumn("document", computed_once(player_document("payload")))
     return parsed.selectExpr(*raw.columns, "document.player", "document IS NULL AS is_corrupt")
 
 

@@ -49,8 +49,11 @@ def decoded(files: DataFrame) -> DataFrame:
     return sniffed.withColumn("text", formats.decode_text("content", "encoding"))
 
 
-def feed_records(texts: DataFrame, feed: str, loaded_at: Column) -> DataFrame:
-    """The records in decoded files of one feed, malformed ones included and flagged."""
+def feed_records(texts: DataFrame, feed: str, loaded_at: Column, spread: bool = False) -> DataFrame:
+    """The records in decoded files of one feed, malformed ones included and flagged.
+
+    With ``spread`` the lines are shuffled first, so that many tasks parse one large file.
+    """
     files = texts.select(
         *named(source_file="file_path"),
         "delivered_at",
@@ -58,9 +61,10 @@ def feed_records(texts: DataFrame, feed: str, loaded_at: Column) -> DataFrame:
         formats.split_lines("text").alias("lines"),
     )
     if feed in CSV_FEEDS:
-        records = _csv_records(files, CSV_FEEDS[feed])
+        records = _csv_records(files, CSV_FEEDS[feed], spread)
     else:
-        records = {"players": _player_records, "events": _event_records}[feed](_lines(files))
+        parse = {"players": _player_records, "events": _event_records}[feed]
+        records = parse(_lines(files, spread))
     return records.withColumn("ingestion_date", loaded_at)
 
 
@@ -70,13 +74,14 @@ def player_document(payload: str) -> Column:
     return F.when(is_valid, formats.json_fields(payload, schemas.PLAYER_DOCUMENT))
 
 
-def _lines(files: DataFrame) -> DataFrame:
+def _lines(files: DataFrame, spread: bool) -> DataFrame:
     # The outer form stops Spark from adding a filter that would decode every file twice more.
     lines = files.selectExpr("*", "posexplode_outer(lines) AS (line_index, line)")
-    return lines.where("line <> ''").withColumn("line_no", F.expr("line_index + 1L"))
+    numbered = lines.where("line <> ''").withColumn("line_no", F.expr("line_index + 1L"))
+    return numbered.repartition("source_file", "line_no") if spread else numbered
 
 
-def _csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _csv_records(files: DataFrame, columns: Sequence[str], spread: bool) -> DataFrame:
     """Columns are found by header name once per file; undeclared ones are kept in a map."""
     declared = ", ".join(f"'{column}'" for column in columns)
     headed = files.withColumn("header", F.transform(formats.csv_fields("first_line"), _lower))
@@ -90,7 +95,7 @@ def _csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
         ),
     )
     split = (
-        _lines(laid_out)
+        _lines(laid_out, spread)
         .where("line_no > header_no")
         .withColumn("split", formats.csv_fields("line"))
         .withColumn("fields", F.expr("if(size(split) = size(header), split, NULL)"))
