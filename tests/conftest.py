@@ -55,7 +55,7 @@ def sample():
 
 @pytest.fixture(scope="session")
 def large_sample():
-    """Sample tables with enough matches and players to judge a model on."""
+    """Sample tables with enough matches and players to score a model on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

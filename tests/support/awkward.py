@@ -1,6 +1,6 @@
 """Random input tables that keep what the sources guarantee and nothing more.
 
-Values come from tiny pools, so ties, nulls, repeats and dangling references are everywhere, and
+Values come from tiny pools, so ties, nulls, repeats and dangling ids are everywhere, and
 the first value of each pool is a hot key. All content, including the corrupted text, is made up
 for the tests.
 """

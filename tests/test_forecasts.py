@@ -37,36 +37,36 @@ def assert_reported(warehouse, job, model, baseline):
     ("job", "bound"), [(match_outcome_forecast, 0.99), (in_play_win_probability, 0.8)]
 )
 def test_chances_beat_the_outcome_shares(spark, warehouse, large_sample, results, job, bound):
-    judged = job(spark, large_sample, warehouse.path).toPandas().merge(results, on="match_id")
+    held_out = job(spark, large_sample, warehouse.path).toPandas().merge(results, on="match_id")
     shares = results[results["is_training"]]["result"].value_counts(normalize=True)
-    loss = -np.log(judged[CHANCES].to_numpy()[judged.index, judged["result"]]).mean()
-    baseline = -np.log(judged["result"].map(shares)).mean()
-    assert len(judged) == (~results["is_training"]).sum()
+    loss = -np.log(held_out[CHANCES].to_numpy()[held_out.index, held_out["result"]]).mean()
+    baseline = -np.log(held_out["result"].map(shares)).mean()
+    assert len(held_out) == (~results["is_training"]).sum()
     assert loss <= bound * baseline
     assert_reported(warehouse, job, loss, baseline)
 
 
 def test_expected_goals_beat_the_mean_of_each_side(spark, warehouse, large_sample, results):
     forecast = match_goals_forecast(spark, large_sample, warehouse.path)
-    judged = forecast.where("goals IS NOT NULL").toPandas()
-    goals, means = judged["goals"], results[results["is_training"]][["home", "away"]].mean()
+    held_out = forecast.where("goals IS NOT NULL").toPandas()
+    goals, means = held_out["goals"], results[results["is_training"]][["home", "away"]].mean()
 
     def deviance(expected):
         return 2 * (goals * np.log(goals.clip(lower=1) / expected) - goals + expected).mean()
 
-    model, baseline = deviance(judged["expected_goals"]), deviance(judged["side"].map(means))
+    model, baseline = deviance(held_out["expected_goals"]), deviance(held_out["side"].map(means))
     assert model <= 0.98 * baseline
     assert_reported(warehouse, match_goals_forecast, model, baseline)
 
 
 def test_predicted_weights_beat_the_mean_weight(spark, warehouse, large_sample):
     players = player_weight_imputation(spark, large_sample, warehouse.path).toPandas()
-    training, judged = (players[players["split"] == split] for split in ("train", "test"))
+    training, held_out = (players[players["split"] == split] for split in ("train", "test"))
 
     def error(predicted):
-        return np.sqrt(((judged["known_weight_kg"] - predicted) ** 2).mean())
+        return np.sqrt(((held_out["known_weight_kg"] - predicted) ** 2).mean())
 
-    model = error(judged["predicted_weight_kg"])
+    model = error(held_out["predicted_weight_kg"])
     baseline = error(training["known_weight_kg"].mean())
     assert model <= 0.7 * baseline
     assert_reported(warehouse, player_weight_imputation, model, baseline)

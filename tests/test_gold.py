@@ -52,7 +52,8 @@ def test_form_is_the_last_five_results_oldest_first(spark):
 
 def test_form_is_cut_to_five_before_the_shuffle(spark):
     matches = facts.match_fact(frame(spark, "silver_matches", [match(1), match(2)]))
-    form = recent_form(team_results(matches, "match_date", "match_src_id"))
+    sides = ("home_team_sk", "away_team_sk")
+    form = recent_form(team_results(matches, "match_date", "match_src_id", teams=sides))
     assert "row_number(), 5, Partial" in plan_of(form)
 
 

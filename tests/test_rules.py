@@ -7,7 +7,7 @@ import pytest
 from tests.support.tables import plan_of, rows_of
 from touchline.operators.frames import report_rows
 from touchline.quality import rules
-from touchline.quality.declared import REFERENCES
+from touchline.quality.declared import FOREIGN_KEYS
 from touchline.sources.inputs import read_silver
 
 RULES = [
@@ -45,6 +45,6 @@ def test_failing_values_can_be_listed(tables):
 
 
 def test_rules_scan_each_table_once_and_join_nothing(spark, sample):
-    links = [rule for rule in REFERENCES if rule.parent[0] != "known_players"]
+    links = [rule for rule in FOREIGN_KEYS if rule.parent[0] != "known_players"]
     plan = plan_of(rules.failing_values(links, read_silver(spark, sample).get))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (4, 1, 0)

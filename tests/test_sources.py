@@ -11,9 +11,11 @@ from pyspark.errors import PySparkException
 
 from tests.support.tables import frame, match, rows_of
 from touchline.errors import AlreadyRunning, MissingColumns, RowsLost, TouchlineError
+from touchline.session import concurrently
+from touchline.sources.files import Location
 from touchline.sources.inputs import conform, read_table
 from touchline.sources.leases import lease
-from touchline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from touchline.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, tidying_up
 from touchline.sources.warehouse import Batch
 
 
@@ -92,6 +94,25 @@ def test_working_files_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_DIR) in file for file in files)
 
 
+def test_tidying_up_removes_only_the_working_files_made_inside(spark, warehouse):
+    before = materialize(spark.range(1))
+    with tidying_up():
+        (inside,) = concurrently(spark, [lambda: materialize(spark.range(2))])
+        stored = warehouse.table("numbers").replace(inside)
+    assert not any(Location(spark, file).exists() for file in inside.inputFiles())
+    assert (before.count(), stored.count()) == (1, 2)
+
+
+def test_a_folder_that_another_table_still_reads_is_not_unused(spark, warehouse):
+    trial = warehouse.table("trial/numbers")
+    superseded = trial.replace(spark.range(1))
+    trial.replace(spark.range(2))
+    warehouse.table("numbers").copy_from(trial)
+    trial.replace(spark.range(3))
+    (unused,) = warehouse.unused_folders()
+    assert all(unused in file for file in superseded.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -128,5 +128,5 @@ def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_ingestion_lag(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate how late events arrive, to judge what a high-water mark or a wait would lose."""
+    """Estimate how late events arrive, to see what a high-water mark or a wait would lose."""
     return lag_quantiles(*read_tables(spark, source, "silver_events", "silver_matches"))

@@ -18,6 +18,7 @@ from touchline.plans.gold_runs import daily_load, full_refresh, release_gate
 from touchline.session import session_builder
 from touchline.sources.inputs import read_silver, read_tables
 from touchline.sources.landing import read_delivery_folder
+from touchline.sources.scratch import tidying_up
 from touchline.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 30
@@ -37,7 +38,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     try:
-        options.command(options)
+        with tidying_up():
+            options.command(options)
     except TouchlineError as error:
         print(f"touchline: {error}", file=sys.stderr)
         return 1
@@ -97,6 +99,12 @@ def _compact(options: Namespace) -> None:
     _warehouse(options).table(options.table).compact()
 
 
+def _unused(options: Namespace) -> None:
+    """List the data folders that only earlier versions of the tables need."""
+    for folder in _warehouse(options).unused_folders():
+        print(folder)
+
+
 def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
@@ -137,4 +145,5 @@ def _parser() -> ArgumentParser:
     gate.add_argument("--publish", action="store_true", help="publish the candidates if all pass")
     add("sql", _sql, ["--warehouse"], ["--output"]).add_argument("statement")
     add("compact", _compact, ["--warehouse"]).add_argument("table")
+    add("unused", _unused, ["--warehouse"])
     return parser

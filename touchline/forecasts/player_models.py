@@ -130,7 +130,7 @@ def player_profile_clusters(spark: SparkSession, source: str) -> DataFrame:
 def player_weight_imputation(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Predict weights, to fill missing and absurd ones, and judge that on held-out players."""
+    """Predict weights, to fill missing and absurd ones, and check that on held-out players."""
     return publish_with_quality(
         Warehouse(spark, warehouse),
         "player_weight_imputation",

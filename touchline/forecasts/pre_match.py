@@ -36,7 +36,7 @@ _RATE_LIMITS = (0.05, 8.0)
 
 @dataclass(frozen=True)
 class GoalModel:
-    """Factors (team_id, attack, leak), with the plain training averages they are judged against."""
+    """Factors (team_id, attack, leak), with the plain training averages they are scored against."""
 
     clubs: DataFrame
     trained_matches: int

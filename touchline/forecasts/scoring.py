@@ -36,7 +36,7 @@ def publish_with_quality(
 ) -> DataFrame:
     """Store predictions, and in ``model_quality/<name>`` their error beside a naive baseline's.
 
-    ``held_out`` selects the rows to judge; ``model`` and ``baseline`` are SQL aggregates. Columns
+    ``held_out`` selects the rows to score; ``model`` and ``baseline`` are SQL aggregates. Columns
     whose name starts with ``baseline`` serve only this report and are not returned.
     """
     stored = warehouse.table(name).replace(predictions)

@@ -19,7 +19,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def sniff_encoding(content: str) -> Column:
-    """'UTF-16LE', 'UTF-8-BOM' or 'UTF-8', judged by the byte-order mark."""
+    """'UTF-16LE', 'UTF-8-BOM' or 'UTF-8', going by the byte-order mark."""
     return F.expr(f"""
         CASE WHEN substring({content}, 1, 2) = X'FFFE' THEN 'UTF-16LE'
              WHEN substring({content}, 1, 3) = X'EFBBBF' THEN 'UTF-8-BOM'
@@ -74,8 +74,8 @@ def json_object(line: str, fields: str = "") -> Column:
     parsed as the first of two list items, and counts only if the second, a checksum of the line,
     is reached.
     """
-    checksum = f"xxhash64({line})"
-    item = ", ".join(filter(None, [fields, "_checksum bigint"]))
+    checksum = f"string(xxhash64({line}))"
+    item = ", ".join(filter(None, [fields, "_checksum string"]))
     parsed = F.from_json(
         F.expr(f"""'{{"items":[' || {line} || ',{{"_checksum":' || {checksum} || '}}]}}'"""),
         f"items array<struct<{item}>>, _error string",

@@ -23,6 +23,8 @@ from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table, Warehouse
 
 ROWS_PER_FILE = 4_000_000
+# Four ranges of each of two columns; with fewer files, a lookup has little to skip.
+MIN_FILES = 16
 
 
 def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def rewrite_clustered(
         if (found := written.count()) != expected:
             raise RowsLost(f"{table.name}: wrote {found} of {expected} rows")
 
-    files = max(ceil(expected / rows_per_file), 1)
+    files = max(ceil(expected / rows_per_file), MIN_FILES)
     return table.replace(z_ordered(rows, columns, files), check=require_all_rows)
 
 

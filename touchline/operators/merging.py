@@ -147,9 +147,9 @@ def compare_versions(
     """
 
     def digests(name: str, rows: DataFrame, version: str) -> DataFrame:
-        key = ", ".join(f"string({quoted(column)})" for column in keys[name])
+        key = {f"key_{at}": f"string({quoted(column)})" for at, column in enumerate(keys[name])}
         return rows.select(
-            *named(table_no=str(list(keys).index(name)), key=f"array({key})"),
+            *named(table_no=str(list(keys).index(name)), **key),
             row_digest(*before[name].columns).alias(version),
         )
 
@@ -158,7 +158,8 @@ def compare_versions(
         for name in keys
         for version, tables in (("old", before), ("new", after))
     )
-    pairs = versions.groupBy("table_no", "key").agg(*named(old="max(old)", new="max(new)"))
+    identity = versions.drop("old", "new").columns
+    pairs = versions.groupBy(*identity).agg(*named(old="max(old)", new="max(new)"))
     counts = pairs.groupBy("table_no").agg(
         *named(
             rows_before="count(old)",

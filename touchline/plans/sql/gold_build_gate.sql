@@ -8,7 +8,7 @@ WITH tested AS (
     UNION
     SELECT 'league_table' FROM tested
     WHERE table_name IN ('fact_matches', 'dim_teams', 'dim_tournaments') AND errors > 0
-), judged AS (
+), statuses AS (
     SELECT table_name,
            CASE WHEN skipped.table_name IS NOT NULL THEN 'skipped' WHEN errors > 0 THEN 'failed'
                 WHEN warnings > 0 THEN 'warned' ELSE 'passed' END AS status,
@@ -16,4 +16,4 @@ WITH tested AS (
            if(status = 'skipped', NULL, warnings)::INT AS warned_tests
     FROM tested LEFT JOIN skipped USING (table_name)
 )
-SELECT *, bool_and(status <> 'failed') OVER () AS release_allowed FROM judged
+SELECT *, bool_and(status <> 'failed') OVER () AS release_allowed FROM statuses

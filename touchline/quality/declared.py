@@ -63,7 +63,7 @@ REQUIRED_COLUMNS = {
 
 _TEAM = ("silver_teams", "team_id")
 _PLAYER = ("known_players", "player_id")
-REFERENCES = (
+FOREIGN_KEYS = (
     relationships("silver_events", "match_src_id", ("silver_matches", "match_id")),
     relationships("silver_events", "team_id", _TEAM),
     relationships("silver_events", "player_id", _PLAYER, WARN),

@@ -13,7 +13,12 @@ from touchline.functions.keys import key_text, row_digest
 from touchline.gold.dimensions import numeric_player_mentions
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
-from touchline.quality.declared import ACCEPTED_SEASONS, BUSINESS_KEYS, REFERENCES, REQUIRED_COLUMNS
+from touchline.quality.declared import (
+    ACCEPTED_SEASONS,
+    BUSINESS_KEYS,
+    FOREIGN_KEYS,
+    REQUIRED_COLUMNS,
+)
 from touchline.quality.rules import failing_values
 from touchline.session import concurrently
 from touchline.sources.inputs import read_by_name, read_silver, read_table, read_tables
@@ -44,13 +49,13 @@ def orphan_keys(silver: Mapping[str, DataFrame]) -> DataFrame:
     inferred = numeric_player_mentions(silver["silver_events"]).select("player_id")
     registered = silver["silver_players"].select("player_id")
     tables = {**silver, "known_players": registered.union(inferred)}
-    return failing_values(REFERENCES, tables.get).select(
+    return failing_values(FOREIGN_KEYS, tables.get).select(
         *named(
-            table_name=label("rule_no", (rule.table for rule in REFERENCES)),
-            column_name=label("rule_no", (rule.column for rule in REFERENCES)),
+            table_name=label("rule_no", (rule.table for rule in FOREIGN_KEYS)),
+            column_name=label("rule_no", (rule.column for rule in FOREIGN_KEYS)),
             missing_value="value",
             row_count="failures",
-            severity=label("rule_no", (rule.severity for rule in REFERENCES)),
+            severity=label("rule_no", (rule.severity for rule in FOREIGN_KEYS)),
         )
     )
 

@@ -75,7 +75,7 @@ class Result:
 def failing_values(rules: Sequence[Rule], read: Reader) -> DataFrame:
     """(rule_no, value, failures) for each value that breaks the rule at that place in ``rules``.
 
-    Every table offers, as text, the values that each rule must look at, and one aggregate judges
+    Every table offers, as text, the values that each rule must look at, and one aggregate checks
     them all. It sums before the shuffle, so a value held by most rows costs one row per task.
     """
     cells = defaultdict(list)

@@ -71,8 +71,9 @@ class Location:
         if target.exists() or not self._fs.rename(self._handle, target._handle):
             raise FileExistsError(f"cannot move {self.path} to {target.path}")
 
-    def remove_file(self) -> None:
-        self._fs.delete(self._handle, False)
+    def remove(self) -> None:
+        """Only for a uniquely named file or folder that the caller has just created."""
+        self._fs.delete(self._handle, True)
 
     def _entries(self) -> list:
         return list(self._fs.listStatus(self._handle)) if self.exists() else []

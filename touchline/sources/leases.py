@@ -41,4 +41,4 @@ def lease(folder: Location, seconds: float = LEASE_SECONDS) -> Iterator[None]:
     finally:
         released.set()
         renewer.join()
-        claim.remove_file()
+        claim.remove()

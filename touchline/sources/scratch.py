@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import TouchlineError
-from touchline.sources.files import write_parquet
+from touchline.sources.files import Location, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_written: ContextVar[list[Location] | None] = ContextVar("written", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, inside the session's checkpoint folder."""
@@ -24,9 +29,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage like ``checkpoint()``, but later steps can prune columns and Spark learns
     the true size when it picks a join strategy.
     """
-    path = scratch_path(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
     write_parquet(rows, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(Location(spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` created inside, and nothing else.
+
+    For work that ends in stored tables: a DataFrame built inside must not be used afterwards.
+    """
+    written: list[Location] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for folder in written:
+            folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import relpath
+from posixpath import dirname, normpath, relpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from touchline.sources.scratch import scratch_path
 
 Check = Callable[[DataFrame], object]
 
+_DATA = "data-"
+
 
 class Batch(NamedTuple):
     """One micro-batch of a named stream."""
@@ -53,10 +55,21 @@ class Warehouse:
         for entry in (self.root / folder).folders():
             if self.table(folder + entry).exists():
                 names.append(folder + entry)
-            elif not entry.startswith(("_", "data-")):
+            elif not entry.startswith(("_", _DATA)):
                 names += self.table_names(f"{folder}{entry}/")
         return names
 
+    def unused_folders(self) -> list[str]:
+        """Data folders that no table's current version reads, for a retention job to look at.
+
+        A write in progress looks the same, so ask while nothing is being written.
+        """
+        written, used = set(), set()
+        for name in self.table_names():
+            written |= {f"{name}/{f}" for f in (self.root / name).folders() if f.startswith(_DATA)}
+            used |= {normpath(f"{name}/{folder}") for folder in self.table(name).data_folders()}
+        return [f"{self.path}/{folder}" for folder in sorted(written - used)]
+
     def create_views(self) -> None:
         """Make the present version of every table a temporary view, with '_' in place of '/'."""
         for name in self.table_names():
@@ -97,6 +110,10 @@ class Table:
             raise TouchlineError(f"table {self.name} has not been written yet")
         return self._read(pointer.paths, StructType.fromJson(pointer.schema))
 
+    def data_folders(self) -> set[str]:
+        """The folders, relative to the table's own, that hold the current version's files."""
+        return {dirname(p) if p.endswith(".parquet") else p for p in self._pointer().paths}
+
     @contextmanager
     def exclusive(self) -> Iterator[None]:
         """Keep other writers out, for a step that reads the table and then writes it."""
@@ -179,7 +196,7 @@ class Table:
         draft.move_to(self._versions / f"{self.version() + 1:010}.json")
 
     def _write(self, rows: DataFrame) -> str:
-        folder = f"data-{uuid.uuid4().hex}"
+        folder = _DATA + uuid.uuid4().hex
         write_parquet(rows, f"{self._folder.path}/{folder}")
         return folder
 
