@@ -8,6 +8,7 @@ from math import ceil, floor
 
 import pytest
 
+from tests.support.outages import outage_at
 from tests.support.tables import assert_same_rows, duck, event, frame, match, rows_of
 from touchline.analytics import exports, identity, ratings, regulations, sketches
 from touchline.sources.inputs import read_silver
@@ -204,8 +205,13 @@ def test_the_sample_has_exactly_the_rows_that_its_matches_lead_to(spark, warehou
         assert_same_rows(rows_of(rows), expected.fetchall())
 
 
-def test_the_dashboard_bundle_has_all_its_sections(spark, warehouse, awkward):
+def test_the_dashboard_bundle_is_published_whole_and_its_sections_join(spark, warehouse, awkward):
+    with outage_at("candidate/dashboard/highlights"):
+        exports.dashboard_extract(spark, awkward, warehouse.path)
+    assert warehouse.table_names("dashboard/") == []
     exports.dashboard_extract(spark, awkward, warehouse.path)
-    sections = ["champions", "highlights", "league_tables", "top_scorers"]
-    assert warehouse.table_names() == [f"dashboard/{name}" for name in sections]
-    assert all(warehouse.read(name).count() for name in warehouse.table_names())
+    tables, highlights, winners, scorers = (
+        set(rows_of(warehouse.read(f"dashboard/{name}"), "tournament_sk"))
+        for name in ("league_tables", "highlights", "champions", "top_scorers")
+    )
+    assert set() < scorers <= winners <= highlights <= tables

@@ -32,6 +32,9 @@ def test_refresh_and_daily_load_keep_a_warehouse(warehouse, places):
     assert main(["daily", *places, "--run-id", "2023-05-02"]) == 0
     assert main(["compact", "--warehouse", warehouse.path, "fact_matches"]) == 0
     assert rows_of(warehouse.read("fact_matches"), "match_src_id") == [(1,), (2,)]
+    assert main(["test", "--warehouse", warehouse.path]) == 0
+    warehouse.table("fact_matches").append(warehouse.read("fact_matches"))
+    assert main(["test", "--warehouse", warehouse.path]) == 1
 
 
 def test_the_gate_sets_the_exit_status(places, awkward, capsys):

@@ -70,6 +70,10 @@ def _edition_names(tournaments: DataFrame) -> DataFrame:
     return attributes(tournaments, ["tournament_id", "season_year"], "tournament_name")
 
 
+def _with_edition_key(rows: DataFrame) -> DataFrame:
+    return rows.select(surrogate_key(*EDITION).alias("tournament_sk"), "*")
+
+
 def edition_highlights(
     matches: DataFrame, tournaments: DataFrame, winners: DataFrame, scorers: DataFrame
 ) -> DataFrame:
@@ -164,7 +168,8 @@ def events_wide_export(spark: SparkSession, source: str, warehouse: str | None =
 def dashboard_extract(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Publish league tables, champions, top scorers and highlights under ``dashboard/``.
 
-    Returns the highlights, the dashboard's front page, which are written last.
+    All four share ``tournament_sk``, and none is published before all are written. Returns the
+    highlights, which are the dashboard's front page.
     """
     store = Warehouse(spark, warehouse)
     matches, teams, tournaments, events = read_tables(
@@ -172,16 +177,21 @@ def dashboard_extract(spark: SparkSession, source: str, warehouse: str | None =
     )
     sections = {
         "league_tables": lambda: wide_league_table_from_sources(matches, teams, tournaments),
-        "champions": lambda: champions(known_standings(matches), teams),
-        "top_scorers": lambda: scoring_charts(events, matches),
+        "champions": lambda: _with_edition_key(champions(known_standings(matches), teams)),
+        "top_scorers": lambda: _with_edition_key(scoring_charts(events, matches)),
     }
+    names = (*sections, "highlights")
+    drafts = {name: store.table(f"candidate/dashboard/{name}") for name in names}
 
-    def publish(name: str) -> DataFrame:
-        return store.table(f"dashboard/{name}").replace(sections[name]())
+    def write(name: str) -> DataFrame:
+        return drafts[name].replace(sections[name]())
 
-    _, winners, scorers = concurrently(spark, (partial(publish, name) for name in sections))
+    _, winners, scorers = concurrently(spark, (partial(write, name) for name in sections))
     highlights = edition_highlights(matches, tournaments, winners, scorers)
-    return store.table("dashboard/highlights").replace(highlights)
+    drafts["highlights"].replace(_with_edition_key(highlights))
+    for name, draft in drafts.items():
+        store.table(f"dashboard/{name}").copy_from(draft)
+    return store.read("dashboard/highlights")
 
 
 def ci_match_sample(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

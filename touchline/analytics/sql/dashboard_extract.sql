@@ -19,7 +19,8 @@ WITH editions AS (
     WINDOW w AS (PARTITION BY tournament_id, match_season_year)
     QUALIFY player_id = min(player_id) OVER w
 )
-SELECT tournament_id, match_season_year, tournament_name, match_count,
+SELECT md5(tournament_id || '||' || match_season_year) AS tournament_sk,
+       tournament_id, match_season_year, tournament_name, match_count,
        coalesce(played_count, 0) AS played_count, goals_per_match, team_id AS champion_team_id,
        team_name AS champion_name, total_points AS champion_points,
        coalesce(champion.n, 0) AS champion_count, player_id AS top_scorer_id,

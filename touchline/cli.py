@@ -15,6 +15,8 @@ from touchline.errors import RulesBroken, TouchlineError
 from touchline.gold.star import MODELS
 from touchline.plans.end_to_end import build_platform
 from touchline.plans.gold_runs import daily_load, full_refresh, release_gate
+from touchline.quality.declared import RULES
+from touchline.quality.rules import ERROR, require_passed, results_frame, run_rules
 from touchline.session import session_builder
 from touchline.sources.inputs import read_silver, read_tables
 from touchline.sources.landing import read_delivery_folder
@@ -88,6 +90,13 @@ def _gate(options: Namespace) -> None:
         raise RulesBroken("release refused; the results are in candidate/test_results")
 
 
+def _test(options: Namespace) -> None:
+    """Run the data tests on the published gold tables; exit with 1 on an error."""
+    results = run_rules(RULES, _warehouse(options).read)
+    _deliver(results_frame(_spark(), results))
+    require_passed([result for result in results if result.rule.severity == ERROR])
+
+
 def _sql(options: Namespace) -> None:
     """Query the stored tables with Spark SQL."""
     _warehouse(options).create_views()
@@ -143,6 +152,7 @@ def _parser() -> ArgumentParser:
     add("daily", _daily, [*both, "--run-id"])
     gate = add("gate", _gate, both)
     gate.add_argument("--publish", action="store_true", help="publish the candidates if all pass")
+    add("test", _test, ["--warehouse"])
     add("sql", _sql, ["--warehouse"], ["--output"]).add_argument("statement")
     add("compact", _compact, ["--warehouse"]).add_argument("table")
     add("unused", _unused, ["--warehouse"])

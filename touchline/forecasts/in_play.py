@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.analytics.events import tallies_by_team, with_match
 from touchline.forecasts.pre_match import FIRST_FORECAST_SEASON
-from touchline.forecasts.scoring import OUTCOMES, log_loss, publish_with_quality
+from touchline.forecasts.scoring import OUTCOMES, log_loss, outcome_baseline, publish_with_quality
 from touchline.functions.expressions import named
 from touchline.functions.football import IS_COMPLETE, IS_GOAL, IS_RED_CARD, OUTCOME
 from touchline.operators.joins import lookup
@@ -67,18 +67,12 @@ def state_chances(training: DataFrame) -> DataFrame:
         .agg(*named(n="count(outcome)", **{o: f"count_if(outcome = '{o}')" for o in OUTCOMES}))
     )
 
-    def smoothed_share(outcome: str, window: str) -> str:
-        return f"(sum({outcome}) OVER ({window}) + 1) / (sum(n) OVER ({window}) + {len(OUTCOMES)})"
-
-    return counts.selectExpr(
-        *_STATE,
-        *(
-            f"""({o} + {PRIOR_MATCHES} * {smoothed_share(o, "PARTITION BY lead")})
-                / (n + {PRIOR_MATCHES}) AS p_{o}"""
-            for o in OUTCOMES
-        ),
-        *(f"{smoothed_share(o, 'PARTITION BY n >= 0')} AS baseline_{o}" for o in OUTCOMES),
-    )
+    def chance(outcome: str) -> str:
+        same_lead = "OVER (PARTITION BY lead)"
+        prior = f"(sum({outcome}) {same_lead} + 1) / (sum(n) {same_lead} + {len(OUTCOMES)})"
+        return f"({outcome} + {PRIOR_MATCHES} * {prior}) / (n + {PRIOR_MATCHES}) AS p_{outcome}"
+
+    return counts.selectExpr(*_STATE, *map(chance, OUTCOMES))
 
 
 def in_play_chances(
@@ -89,9 +83,10 @@ def in_play_chances(
 ) -> DataFrame:
     """Chances for the complete matches from ``first_season`` on, learned from earlier seasons."""
     states = materialize(match_states(matches, events, minute))
-    chances = state_chances(states.where(f"match_season_year < {first_season}"))
+    training = states.where(f"match_season_year < {first_season}")
     later = states.where(f"match_season_year >= {first_season}")
-    return lookup(later, chances, _STATE).drop("match_season_year", *_STATE)
+    chances = lookup(later, state_chances(training), _STATE).drop("match_season_year", *_STATE)
+    return chances.selectExpr("*", *outcome_baseline(training))
 
 
 def in_play_win_probability(

@@ -25,7 +25,7 @@ PROFILES = 5
 MIN_ACTIONS = 10
 # k-means can settle on a poor split, so the best of a few fixed starts is kept.
 KMEANS_SEEDS = (1, 2, 3, 4)
-_PLAYERS_PER_TASK = 250_000
+_PLAYERS_PER_TASK = 50_000
 
 PLAUSIBLE_KG, PLAUSIBLE_CM, PLAUSIBLE_AGE = (40, 150), (140, 220), (14, 50)
 DEFAULT_KG = 75.0

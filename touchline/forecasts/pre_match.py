@@ -11,7 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.forecasts.scoring import OUTCOMES, log_loss, poisson_deviance, publish_with_quality
+from touchline.forecasts.scoring import (
+    OUTCOMES,
+    log_loss,
+    outcome_baseline,
+    poisson_deviance,
+    publish_with_quality,
+)
 from touchline.functions.expressions import named
 from touchline.functions.football import IS_COMPLETE, OUTCOME
 from touchline.gold.standings import team_results
@@ -36,12 +42,11 @@ _RATE_LIMITS = (0.05, 8.0)
 
 @dataclass(frozen=True)
 class GoalModel:
-    """Factors (team_id, attack, leak), with the plain training averages they are scored against."""
+    """Factors (team_id, attack, leak), and the mean goals of each side that they multiply."""
 
     clubs: DataFrame
     trained_matches: int
     mean_goals: dict[str, float]
-    outcome_shares: dict[str, float]
 
     def with_rates(self, matches: DataFrame) -> DataFrame:
         """Add ``home_rate`` and ``away_rate``, the expected goals. Unknown clubs are average."""
@@ -61,20 +66,18 @@ class GoalModel:
 
 def fit_goal_model(matches: DataFrame, before_season: int = FIRST_FORECAST_SEASON) -> GoalModel:
     """Fit on the complete matches of earlier seasons."""
-    training = matches.where(f"{IS_COMPLETE} AND match_season_year < {before_season}")
+    training = _to_learn_from(matches, before_season)
     totals = training.selectExpr(
         "count(*) AS matches",
         "avg(home_team_goals) AS home_goals",
         "avg(away_team_goals) AS away_goals",
-        *(f"count_if({OUTCOME} = '{outcome}') AS {outcome}" for outcome in OUTCOMES),
     ).first()
     count = totals["matches"]
     means = {
         side: max(totals[f"{side}_goals"], _RATE_LIMITS[0]) if count else 1.0
         for side in ("home", "away")
     }
-    shares = {outcome: totals[outcome] / count if count else 1 / 3 for outcome in OUTCOMES}
-    return GoalModel(_fit_factors(training, means, before_season), count, means, shares)
+    return GoalModel(_fit_factors(training, means, before_season), count, means)
 
 
 def _fit_factors(training: DataFrame, means: dict[str, float], before_season: int) -> DataFrame:
@@ -157,12 +160,8 @@ def outcome_chances(model: GoalModel, fixtures: DataFrame) -> DataFrame:
         )
     )
     chance = "{} / (home + draw + away)" if model.trained_matches else "1 / 3"
-    return weights.selectExpr(
-        "match_id",
-        *(f"{chance.format(outcome)} AS p_{outcome}" for outcome in OUTCOMES),
-        "outcome",
-        *(f"{share!r}D AS baseline_{outcome}" for outcome, share in model.outcome_shares.items()),
-    )
+    chances = (f"{chance.format(outcome)} AS p_{outcome}" for outcome in OUTCOMES)
+    return weights.selectExpr("match_id", *chances, "outcome")
 
 
 def match_goals_forecast(
@@ -186,10 +185,12 @@ def match_outcome_forecast(
 ) -> DataFrame:
     """Learn from seasons before 2023 and give win, draw and loss chances for later matches."""
     matches = read_table(spark, source, "silver_matches")
+    chances = outcome_chances(fit_goal_model(matches), _to_forecast(matches))
+    baseline = outcome_baseline(_to_learn_from(matches).selectExpr(f"{OUTCOME} AS outcome"))
     return publish_with_quality(
         Warehouse(spark, warehouse),
         "match_outcome_forecast",
-        outcome_chances(fit_goal_model(matches), _to_forecast(matches)),
+        chances.selectExpr("*", *baseline),
         held_out="outcome IS NOT NULL",
         measure="mean log loss",
         model=log_loss("p_"),
@@ -197,5 +198,9 @@ def match_outcome_forecast(
     )
 
 
+def _to_learn_from(matches: DataFrame, before_season: int = FIRST_FORECAST_SEASON) -> DataFrame:
+    return matches.where(f"{IS_COMPLETE} AND match_season_year < {before_season}")
+
+
 def _to_forecast(matches: DataFrame) -> DataFrame:
     return matches.where(f"match_season_year >= {FIRST_FORECAST_SEASON}")

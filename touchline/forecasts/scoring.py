@@ -14,6 +14,13 @@ log = logging.getLogger(__name__)
 OUTCOMES = ("home", "draw", "away")
 
 
+def outcome_baseline(training: DataFrame) -> list[str]:
+    """SQL columns ``baseline_home``, ``draw`` and ``away``: the training shares of ``outcome``."""
+    counts = dict(training.groupBy("outcome").count().collect()) or dict.fromkeys(OUTCOMES, 1)
+    total = sum(counts.values())
+    return [f"{counts.get(outcome, 0)} / {total} AS baseline_{outcome}" for outcome in OUTCOMES]
+
+
 def log_loss(prefix: str) -> str:
     """SQL for the mean log loss of the columns ``<prefix>home``, ``draw`` and ``away``."""
     given = ", ".join(f"'{outcome}', {prefix}{outcome}" for outcome in OUTCOMES)

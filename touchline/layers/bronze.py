@@ -1,4 +1,4 @@
-"""The raw layer: a faithful, append-only copy of every delivered file's records."""
+"""The raw layer: an append-only copy of every delivered file's records, values unchanged."""
 
 from __future__ import annotations
 

@@ -22,6 +22,7 @@ from touchline.sources.landing import decoded, feed_records, of_feeds, player_do
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Check, Warehouse
 
+# The feeds' exact spelling of the national clubs' country, and of a finished match's status.
 HOME_COUNTRY = "Brazil"
 FINISHED = "Match Finished"
 

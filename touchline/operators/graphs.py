@@ -57,7 +57,7 @@ def page_rank(links: DataFrame, damping: float, iterations: int) -> DataFrame:
         "weight",
     )
     nodes = degrees.selectExpr("struct(node AS id) AS node", "1D AS value").union(
-        links.sparkSession.range(1).selectExpr(pool, f"{dead_ends}D")
+        links.sparkSession.range(1, numPartitions=1).selectExpr(pool, f"{dead_ends}D")
     )
     scores = propagate(
         nodes.selectExpr("*", f"(1 - {damping}D) * value AS base"), materialize(flows), iterations

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from touchline.quality.rules import WARN, Rule, accepted_values, not_null, relationships, unique
 
+# The seasons that the platform covers, 2010 to 2024.
 ACCEPTED_SEASONS = range(2010, 2025)
 
 # The longest that each trusted table should go without a load.

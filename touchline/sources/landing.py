@@ -123,6 +123,7 @@ def _player_records(lines: DataFrame) -> DataFrame:
 
 
 def _event_records(lines: DataFrame) -> DataFrame:
+    """The largest feed keeps its raw text only where it is corrupt; undeclared keys are lost."""
     parsed = lines.withColumn("document", formats.json_object("line", schemas.EVENT_DOCUMENT))
     return parsed.selectExpr(
         *_ORIGIN,
