@@ -5,11 +5,21 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 from math import ceil, floor
+from unicodedata import normalize
 
 import pytest
 
 from tests.support.outages import outage_at
-from tests.support.tables import assert_same_rows, duck, event, frame, match, rows_of
+from tests.support.tables import (
+    assert_same_rows,
+    duck,
+    event,
+    frame,
+    match,
+    read_rows,
+    rows_of,
+    write_source,
+)
 from touchline.analytics import exports, identity, ratings, regulations, sketches
 from touchline.sources.inputs import read_silver
 
@@ -161,6 +171,25 @@ def test_ids_of_one_person_merge_while_twins_and_namesakes_stay_apart(spark):
     }
 
 
+def test_planted_second_ids_are_found_and_merge_no_strangers(spark, sample, tmp_path):
+    def shouted(name):
+        return normalize("NFD", name).encode("ascii", "ignore").decode().upper()
+
+    players, names = read_rows(sample, "silver_players"), ("player_firstname", "player_lastname")
+    needed = ("player_id", "player_birth_date", *names)
+    known = [row for row in players if all(map(row.get, needed))]
+    doubles = [
+        {**row, "player_id": "999999" + row["player_id"], **{c: shouted(row[c]) for c in names}}
+        for row in known[::10]
+    ]
+    source = write_source(tmp_path, silver_players=players + doubles)
+    people = identity.player_duplicate_resolution(spark, source)
+    person_of = dict(rows_of(people, "player_id", "person_id"))
+    assert all(person_of[row["player_id"]] == person_of[row["player_id"][6:]] for row in doubles)
+    births = {(person_of[row["player_id"]], row["player_birth_date"]) for row in known}
+    assert len(births) == len(dict(births))
+
+
 def test_every_registered_id_belongs_to_exactly_one_person(spark, source):
     people = rows_of(identity.player_duplicate_resolution(spark, source), "player_id", "person_id")
     person_of = dict(people)

@@ -6,6 +6,7 @@ from hashlib import md5
 
 import pytest
 
+from tests.support.outages import outage_at
 from tests.support.tables import day, event, frame, match, plan_of, rows_of, write_source
 from touchline.errors import BrokenKey, RulesBroken, SchemaChanged
 from touchline.gold import dimensions, facts, jobs, maintenance
@@ -160,6 +161,9 @@ def test_an_incremental_load_refuses_a_fact_of_another_shape(spark, warehouse, m
 
 
 def test_a_repair_changes_only_the_context_and_only_once(spark, warehouse, moved_match):
+    jobs.fact_events(spark, moved_match, warehouse.path)
+    with outage_at("fact_events"):
+        jobs.fact_events_context_repair(spark, moved_match, warehouse.path)
     repairs = jobs.fact_events_context_repair(spark, moved_match, warehouse.path)
     reasons = dict(rows_of(repairs, "event_src_id", "reason"))
     assert reasons == {1: "match_changed", 2: "match_changed", 3: "match_arrived"}

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support.tables import frame, match, rows_of
-from touchline.errors import AlreadyRunning, MissingColumns, RowsLost, TouchlineError
+from touchline.errors import AlreadyRunning, MissingColumns, RowsLost, SchemaChanged, TouchlineError
 from touchline.session import concurrently
 from touchline.sources.files import Location
 from touchline.sources.inputs import conform, read_table
@@ -43,10 +43,12 @@ def test_a_failed_write_or_check_publishes_nothing(spark, warehouse):
     assert rows_of(table.read()) == [(0,)]
 
 
-def test_appended_columns_are_null_in_older_rows(spark, warehouse):
+def test_an_append_may_add_or_omit_columns_but_not_retype_them(spark, warehouse):
     table = warehouse.table("numbers")
     table.append(spark.sql("SELECT 1 AS id, 'a' AS old"))
     table.append(spark.sql("SELECT 'b' AS new, 2 AS id"))
+    with pytest.raises(SchemaChanged, match="column id"):
+        table.append(spark.sql("SELECT '3' AS id"))
     assert rows_of(table.read()) == [(1, "a", None), (2, None, "b")]
 
 

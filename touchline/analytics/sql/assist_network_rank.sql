@@ -1,9 +1,12 @@
 WITH RECURSIVE links AS (
     SELECT player_id AS scorer, assist_player_id AS assister FROM ${match_events}
-    WHERE is_scored AND player_id <> assist_player_id AND player_id <> '0' AND assist_player_id <> '0'
+    WHERE is_scored AND player_id <> assist_player_id AND player_id <> '0'
+        AND assist_player_id <> '0'
 ), people AS (
-    SELECT player_id, count(*) FILTER (NOT scored) AS assists, count(*) FILTER (scored) AS assisted_goals
-    FROM (SELECT unnest([scorer, assister]) AS player_id, unnest([true, false]) AS scored FROM links)
+    SELECT player_id, count(*) FILTER (NOT scored) AS assists,
+           count(*) FILTER (scored) AS assisted_goals
+    FROM (SELECT unnest([scorer, assister]) AS player_id, unnest([true, false]) AS scored
+        FROM links)
     GROUP BY player_id
 ), scores AS (
     SELECT 0 AS step, player_id, assists, assisted_goals, 1::DOUBLE AS score FROM people

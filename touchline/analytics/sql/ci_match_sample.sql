@@ -6,7 +6,8 @@ WITH chosen AS (
     QUALIFY row_number() OVER (edition ORDER BY md5(match_id::VARCHAR))
             <= ceil(count(*) OVER edition / 10)
 ), mentions AS (
-    SELECT match_src_id, event_sk, unnest([player_id, assist_player_id]) AS person FROM silver_events
+    SELECT match_src_id, event_sk, unnest([player_id, assist_player_id]) AS person
+    FROM silver_events
 )
 SELECT chosen.*, count(DISTINCT event_sk) AS event_count,
        count(DISTINCT player_id) AS registered_players

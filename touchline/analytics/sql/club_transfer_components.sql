@@ -1,6 +1,8 @@
 WITH RECURSIVE squads AS (
     SELECT DISTINCT team_id, player_id
-    FROM silver_events SEMI JOIN silver_teams USING (team_id) SEMI JOIN silver_players USING (player_id)
+    FROM silver_events
+    SEMI JOIN silver_teams USING (team_id)
+    SEMI JOIN silver_players USING (player_id)
     WHERE coalesce(event_detail, '') <> 'Own Goal'
 ), links AS (
     SELECT DISTINCT a.team_id AS a, b.team_id AS b FROM squads a JOIN squads b USING (player_id)

@@ -6,7 +6,8 @@ WITH editions AS (
 ), played AS (
     SELECT tournament_id, match_season_year, count(*) AS played_count,
            avg(home_team_goals + away_team_goals) AS goals_per_match,
-           first(match_id ORDER BY margin DESC, match_id) FILTER (margin > 0) AS biggest_win_match_id,
+           first(match_id ORDER BY margin DESC, match_id) FILTER (margin > 0)
+               AS biggest_win_match_id,
            nullif(max(margin), 0)::BIGINT AS biggest_win_margin
     FROM (SELECT *, abs(home_team_goals - away_team_goals) AS margin FROM ${complete_matches})
     GROUP BY ALL
@@ -30,4 +31,5 @@ FROM editions
 LEFT JOIN played USING (tournament_id, match_season_year)
 LEFT JOIN champion USING (tournament_id, match_season_year)
 LEFT JOIN scorer USING (tournament_id, match_season_year)
-LEFT JOIN ${dim_tournaments} ON tournament_scr_id = tournament_id AND season_year = match_season_year
+LEFT JOIN ${dim_tournaments} ON tournament_scr_id = tournament_id
+    AND season_year = match_season_year

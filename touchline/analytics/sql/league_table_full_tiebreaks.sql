@@ -3,7 +3,8 @@ WITH matches AS (
     WHERE home_team_id <> away_team_id AND COLUMNS('tournament_id|_year') IS NOT NULL
 ), results AS ${results_by_side},
 records AS ${ranked_records},
-events AS (FROM ${match_events} WHERE event_type = 'Card' AND match_id IN (SELECT match_id FROM matches)),
+events AS (FROM ${match_events} WHERE event_type = 'Card'
+    AND match_id IN (SELECT match_id FROM matches)),
 extended AS (
     SELECT tournament_id, match_season_year, team_id, total_points, wins, goal_difference,
            total_goals_scored, championship_position AS usual_position,

@@ -9,4 +9,5 @@ WITH replayed AS (
 SELECT * EXCLUDE (lead_before),
        CASE WHEN lead_before = 0 THEN 'takes_lead' WHEN lead_before = -1 THEN 'equalises'
             WHEN lead_before > 0 THEN 'extends_lead' ELSE 'cuts_deficit' END AS effect
-FROM (SELECT *, (home_score - away_score) * if(side = 'home', 1, -1) - 1 AS lead_before FROM replayed)
+FROM (SELECT *, (home_score - away_score) * if(side = 'home', 1, -1) - 1 AS lead_before
+      FROM replayed)

@@ -1,10 +1,14 @@
 WITH appearances AS (
-    SELECT DISTINCT unnest([player_id, assist_player_id]) AS player_id, match_id, team_id, match_date
+    SELECT DISTINCT unnest([player_id, assist_player_id]) AS player_id, match_id, team_id,
+           match_date
     FROM ${match_events}
-    WHERE team_id IS NOT NULL AND match_date IS NOT NULL AND coalesce(event_detail, '') <> 'Own Goal'
+    WHERE team_id IS NOT NULL AND match_date IS NOT NULL
+        AND coalesce(event_detail, '') <> 'Own Goal'
 ), islands AS (
-    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY match_date, match_id, team_id) AS n,
-           row_number() OVER (PARTITION BY player_id, team_id ORDER BY match_date, match_id) AS at_club
+    SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY match_date, match_id, team_id)
+           AS n,
+           row_number() OVER (PARTITION BY player_id, team_id ORDER BY match_date, match_id)
+               AS at_club
     FROM appearances
     WHERE player_id <> '0'
 )

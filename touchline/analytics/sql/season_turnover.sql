@@ -7,7 +7,8 @@ moves AS (
 )
 SELECT tournament_id, year AS match_season_year, team_id, movement, championship_position
 FROM moves m
-WHERE EXISTS (FROM placed p WHERE p.tournament_id = m.tournament_id AND p.match_season_year = other_year)
+WHERE EXISTS (FROM placed p WHERE p.tournament_id = m.tournament_id
+    AND p.match_season_year = other_year)
   AND NOT EXISTS (
       FROM placed p
       WHERE p.tournament_id = m.tournament_id AND p.match_season_year = other_year

@@ -2,7 +2,8 @@ WITH matches AS (
     FROM ${complete_matches} WHERE match_date IS NOT NULL AND home_team_id <> away_team_id
 ), numbered AS (
     SELECT team_id, match_id,
-           CASE points WHEN 3 THEN ['win', 'unbeaten'] WHEN 1 THEN ['unbeaten'] ELSE ['loss'] END AS kinds,
+           CASE points WHEN 3 THEN ['win', 'unbeaten']
+               WHEN 1 THEN ['unbeaten'] ELSE ['loss'] END AS kinds,
            row_number() OVER (PARTITION BY team_id ORDER BY match_date, match_id) AS n,
            count(*) OVER (PARTITION BY team_id) AS total
     FROM ${results_by_side}

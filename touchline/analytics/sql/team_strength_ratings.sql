@@ -8,7 +8,8 @@ strengths AS (
     WHERE step < 10
     GROUP BY step, sides.team_id
 )
-SELECT team_id, count(*) AS match_count, sum(margin)::BIGINT AS total_margin, 100 + strength AS rating
+SELECT team_id, count(*) AS match_count, sum(margin)::BIGINT AS total_margin,
+       100 + strength AS rating
 FROM sides JOIN strengths USING (team_id)
 WHERE step = 10
 GROUP BY team_id, strength

@@ -106,9 +106,8 @@ def fact_events_context_repair(
     """Merge the match updates, then fix and list the events whose copied context went stale."""
     star = open_star(spark, source, warehouse, "silver_matches", "silver_events")
     star.load_if_missing("fact_matches", "fact_events")
-    earlier_matches = star.read("fact_matches")
     merge_matches(star, read_table(spark, source, "match_updates"))
-    return repair_event_context(star, earlier_matches)
+    return repair_event_context(star, star.silver["silver_matches"])
 
 
 def league_table(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

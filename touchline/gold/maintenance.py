@@ -11,9 +11,9 @@ from touchline.errors import RowsLost
 from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named, names_where
 from touchline.functions.football import EDITION
-from touchline.functions.keys import legacy_composite_key, surrogate_key
+from touchline.functions.keys import legacy_composite_key, row_digest, surrogate_key
 from touchline.gold.standings import SCORE_COLUMNS, standings
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, lookup_few
 from touchline.operators.layout import file_ranges, z_ordered
 from touchline.operators.merging import high_water_mark, latest_versions, upsert_and_refresh
 from touchline.session import concurrently
@@ -34,7 +34,7 @@ def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
     counts = versions.groupBy("match_id").agg(*named(versions="count(*)"))
     stored = matches.selectExpr("match_id", "struct(*) AS stored")
     latest = latest_versions(updates, "match_id").join(counts, "match_id")
-    pairs = lookup(latest, stored, "match_id")
+    pairs = lookup_few(latest, stored, "match_id")
     differing = names_where({name: f"NOT {name} <=> stored.{name}" for name in compared})
     listed = pairs.withColumn("changed_columns", F.expr(f"if(stored IS NULL, '', {differing})"))
     return listed.selectExpr(
@@ -50,13 +50,11 @@ def match_changes(matches: DataFrame, updates: DataFrame) -> DataFrame:
 def skipped_events(events: DataFrame, updates: DataFrame) -> DataFrame:
     """Updated events that a high-water-mark load passes over, and what that costs."""
     mark = time_literal(high_water_mark(events, "ingestion_date"))
-    content = f"struct({', '.join(EVENT_FIELDS)})"
-    offered = updates.selectExpr("event_sk", "ingestion_date", f"{content} AS offered")
+    content = row_digest(*EVENT_FIELDS)
+    offered = updates.select("event_sk", "ingestion_date", content.alias("offered"))
     skipped = latest_versions(offered, "event_sk").where(f"(ingestion_date > {mark}) IS NOT TRUE")
-    # Only the stored events that have an update are worth freeing of repeats.
-    relevant = lookup(events, updates.select("event_sk").distinct(), "event_sk", "semi")
-    once = relevant.select(*EVENT_FIELDS).distinct()
-    stored = once.selectExpr("event_sk", f"{content} AS stored")
+    digests = events.select("event_sk", content.alias("stored"))
+    stored = lookup(digests, skipped.select("event_sk"), "event_sk", "inner").distinct()
     return lookup(skipped, stored, "event_sk").selectExpr(
         "event_sk",
         "ingestion_date",

@@ -8,6 +8,7 @@ SELECT tournament_id, match_season_year, team_id, count(*) AS matches_played,
        (rank() OVER (
            PARTITION BY tournament_id, match_season_year
            ORDER BY sum(points) DESC, count(*) FILTER (points = 3) DESC,
-                    sum(scored) - sum(conceded) DESC, sum(scored) DESC))::INT AS championship_position
+                    sum(scored) - sum(conceded) DESC, sum(scored) DESC)
+       )::INT AS championship_position
 FROM results
 GROUP BY tournament_id, match_season_year, team_id

@@ -1,7 +1,8 @@
 WITH editions AS (
     SELECT tournament_id, match_season_year,
            md5('||' || tournament_id || match_season_year) AS legacy_sk,
-           md5(concat(tournament_id, '||', match_season_year)) AS current_sk, count(*) AS match_count
+           md5(concat(tournament_id, '||', match_season_year)) AS current_sk,
+           count(*) AS match_count
     FROM silver_matches
     GROUP BY tournament_id, match_season_year
 )

@@ -90,7 +90,7 @@ class StarSchema:
     def __init__(self, warehouse: Warehouse, silver: Mapping[str, DataFrame], area: str = ""):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self._silver = silver
+        self.silver = silver
         self._area = area
 
     def table(self, name: str) -> Table:
@@ -142,7 +142,7 @@ class StarSchema:
         return names.join(totals, "table_name", "left").fillna(0)
 
     def _input(self, name: str) -> DataFrame:
-        return self.read(name) if name in MODELS else self._silver[name]
+        return self.read(name) if name in MODELS else self.silver[name]
 
     def _test(self, name: str, rules: Sequence[Rule], rows: DataFrame) -> list[Result]:
         results = run_rules(rules, lambda table: rows if table == name else self.read(table))

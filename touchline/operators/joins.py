@@ -1,4 +1,4 @@
-"""The join used wherever one side may have a hot key."""
+"""Joins for a side with a hot key, and for a few rows against a large table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import filled, quoted
+from touchline.sources.files import is_small
 
 
 def lookup(
@@ -39,3 +40,13 @@ def lookup(
     condition = " AND ".join(f"{quoted(left)} <=> {probe}" for left, probe in probes.items())
     joined = rows.join(table, F.expr(condition), how)
     return joined if how in ("semi", "anti") else joined.drop(*probes.values())
+
+
+def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left ``lookup`` for rows with distinct keys that are far fewer than those of ``table``.
+
+    Spark cannot broadcast the left side of a left join, and would shuffle the whole table. So the
+    table is first cut down to the keys in question, for which it can.
+    """
+    wanted = table if is_small(table) else lookup(table, rows.select(key), key, "semi")
+    return lookup(rows, wanted, key)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from touchline.functions.expressions import filled, named, quoted
 from touchline.functions.keys import row_digest
 from touchline.operators.dedup import latest_per_key, require_unique
 from touchline.operators.frames import report_rows, union_all
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, lookup_few
 from touchline.sources.files import is_small
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table
@@ -59,16 +60,15 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
 
     Nothing is deleted. A null or repeated key raises ``BrokenKey`` before the table changes.
     """
+    check_key = partial(require_unique, key=key, subject=f"rows offered to {table.name}")
     with table.exclusive():
-        exists = table.exists()
-        if exists:
-            require_same_schema(table.read(), rows)
+        if not table.exists():
+            table.replace(rows, check_key)
+            return
+        require_same_schema(table.read(), rows)
         changes = materialize(rows)
-        require_unique(changes, key, f"rows offered to {table.name}")
-        if exists:
-            replace_groups(table, changes.select(key), changes)
-        else:
-            table.replace(changes)
+        check_key(changes)
+        replace_groups(table, changes.select(key), changes)
 
 
 def latest_versions(rows: DataFrame, key: str, time: str = "ingestion_date") -> DataFrame:
@@ -79,7 +79,7 @@ def latest_versions(rows: DataFrame, key: str, time: str = "ingestion_date") ->
 def not_older_than_stored(rows: DataFrame, stored: DataFrame, key: str, time: str) -> DataFrame:
     """The rows that are at least as recent as the stored row of their key; null is oldest."""
     times = stored.select(key, *named(_stored_time=time))
-    recent = lookup(rows, times, key).where(f"_stored_time IS NULL OR {time} >= _stored_time")
+    recent = lookup_few(rows, times, key).where(f"_stored_time IS NULL OR {time} >= _stored_time")
     return recent.drop("_stored_time")
 
 

@@ -1,7 +1,8 @@
 WITH players AS ${dim_players},
 keys AS (
     SELECT 'dim_teams' AS table_name, ['team_sk'] AS names, count(*) - count(team_id) AS nulls,
-           (SELECT count(team_id) FROM (SELECT team_id FROM silver_teams GROUP BY 1 HAVING count(*) > 1))
+           (SELECT count(team_id)
+            FROM (SELECT team_id FROM silver_teams GROUP BY 1 HAVING count(*) > 1))
                AS repeated
     FROM silver_teams
     UNION ALL
@@ -22,7 +23,8 @@ keys AS (
     FROM silver_matches
     UNION ALL
     SELECT 'fact_events', ['event_sk'], count(*) - count(event_sk),
-           (SELECT count(*) FROM (SELECT 1 FROM silver_events GROUP BY event_sk HAVING count(*) > 1))
+           (SELECT count(*)
+            FROM (SELECT 1 FROM silver_events GROUP BY event_sk HAVING count(*) > 1))
     FROM silver_events
 ), counts AS (
     SELECT table_name, unnest(names) AS column_name, 'not_null' AS test_name, nulls AS failures
@@ -37,7 +39,8 @@ keys AS (
     FROM silver_matches WHERE match_season_year NOT BETWEEN 2010 AND 2024
     UNION ALL
     SELECT 'fact_events',
-           unnest(['match_sk', 'team_sk', 'match_src_id', 'match_minute_abs', 'extra_time']), 'not_null',
+           unnest(['match_sk', 'team_sk', 'match_src_id', 'match_minute_abs', 'extra_time']),
+           'not_null',
            count(*) - unnest([count(match_src_id), count(team_id), count(match_src_id),
                               count(match_minute_abs), count(extra_time)])
     FROM silver_events
@@ -55,6 +58,7 @@ keys AS (
     FROM silver_events ANTI JOIN players ON player_src_id = assist_player_id
 )
 SELECT table_name, column_name, test_name,
-       if(test_name = 'relationships' AND column_name LIKE '%player_sk', 'warn', 'error') AS severity,
+       if(test_name = 'relationships' AND column_name LIKE '%player_sk', 'warn', 'error')
+           AS severity,
        failures, if(failures = 0, 'pass', severity) AS status
 FROM counts

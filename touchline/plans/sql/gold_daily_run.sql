@@ -8,7 +8,8 @@ WITH unchanged AS (
     UNION ALL SELECT 'dim_players', player_sk, to_json(t) FROM ${dim_players} t
     UNION ALL SELECT 'fact_matches', match_sk, to_json(t) FROM ${fact_matches} t
     UNION ALL SELECT 'fact_events', event_sk, to_json(t) FROM ${fact_events} t
-    UNION ALL SELECT 'league_table', concat(tournament_sk, team_fk), to_json(t) FROM ${league_table} t
+    UNION ALL SELECT 'league_table', concat(tournament_sk, team_fk), to_json(t)
+    FROM ${league_table} t
 ), day2 AS (
     FROM unchanged
     UNION ALL SELECT 'dim_players', player_sk, to_json(t)

@@ -10,7 +10,8 @@ WITH keyed AS (
     UNION ALL SELECT 'match_updates', match_id::VARCHAR, to_json(t) FROM match_updates t
     UNION ALL SELECT 'event_updates', event_sk::VARCHAR, to_json(t) FROM event_updates t
 )
-SELECT table_name, key_value, count(*) AS row_count, count(DISTINCT content::VARCHAR) AS version_count
+SELECT table_name, key_value, count(*) AS row_count,
+       count(DISTINCT content::VARCHAR) AS version_count
 FROM keyed
 WHERE key_value IS NOT NULL
 GROUP BY ALL

@@ -10,7 +10,8 @@ WITH league AS (
     SELECT tournament_id, match_season_year, h.team_id AS home_team_id, a.team_id AS away_team_id
     FROM teams h JOIN teams a USING (tournament_id, match_season_year)
 )
-SELECT tournament_id, match_season_year, home_team_id, away_team_id, count(match_id) AS fixture_count,
+SELECT tournament_id, match_season_year, home_team_id, away_team_id,
+       count(match_id) AS fixture_count,
        CASE WHEN home_team_id = away_team_id THEN 'self'
             WHEN fixture_count = 0 THEN 'missing' ELSE 'repeated' END AS issue
 FROM expected LEFT JOIN league USING (tournament_id, match_season_year, home_team_id, away_team_id)

@@ -1,5 +1,6 @@
 WITH mentions AS (
-    SELECT DISTINCT event_sk, match_src_id, 'player' AS role, player_id, player_name FROM silver_events
+    SELECT DISTINCT event_sk, match_src_id, 'player' AS role, player_id, player_name
+    FROM silver_events
     UNION ALL
     SELECT DISTINCT event_sk, match_src_id, 'assist', assist_player_id, assist_player_name
     FROM silver_events

@@ -12,13 +12,13 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import dirname, normpath, relpath
+from posixpath import basename, dirname, normpath, relpath
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.errors import TouchlineError
+from touchline.errors import SchemaChanged, TouchlineError
 from touchline.sources.files import Location, write_parquet
 from touchline.sources.leases import lease
 from touchline.sources.scratch import scratch_path
@@ -146,15 +146,10 @@ class Table:
             current = self._pointer()
             if batch and current.batches.get(batch.stream, -1) >= batch.number:
                 return
-            schema = StructType.fromJson(current.schema)
-            added = [column for column in rows.schema if column.name not in schema.names]
-            self._publish(
-                _Pointer(
-                    [*current.paths, self._write(rows)],
-                    StructType([*schema, *added]).jsonValue(),
-                    {**current.batches, **dict([batch] if batch else [])},
-                )
-            )
+            schema = _widened(StructType.fromJson(current.schema), rows)
+            batches = current.batches | ({batch.stream: batch.number} if batch else {})
+            paths = [*current.paths, self._write(rows)]
+            self._publish(_Pointer(paths, schema.jsonValue(), batches))
 
     def rewrite(
         self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]
@@ -162,10 +157,13 @@ class Table:
         """Swap the named files for ``change`` of their rows, without copying the other files."""
         with self.exclusive():
             current = self._pointer()
-            files = self._files(current.paths)
-            chosen = {path for path in files if path.rpartition("/")[2] in file_names}
-            old_rows = self._read(sorted(chosen), StructType.fromJson(current.schema))
-            kept = [path for path in files if path not in chosen]
+            chosen, kept = [], []
+            for path in current.paths:
+                files = self._files(path)
+                others = [file for file in files if basename(file) not in file_names]
+                chosen += [file for file in files if basename(file) in file_names]
+                kept += [path] if others == files else others
+            old_rows = self._read(chosen, StructType.fromJson(current.schema))
             self._publish(replace(current, paths=[*kept, self._write(change(old_rows))]))
 
     def compact(self) -> None:
@@ -203,12 +201,16 @@ class Table:
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{p}" for p in paths))
 
-    def _files(self, paths: Sequence[str]) -> list[str]:
-        files = []
-        for path in paths:
-            if path.endswith(".parquet"):
-                files.append(path)
-            else:
-                names = (self._folder / path).names()
-                files += [f"{path}/{name}" for name in names if name.endswith(".parquet")]
-        return files
+    def _files(self, path: str) -> list[str]:
+        if path.endswith(".parquet"):
+            return [path]
+        names = (self._folder / path).names()
+        return [f"{path}/{name}" for name in names if name.endswith(".parquet")]
+
+
+def _widened(schema: StructType, rows: DataFrame) -> StructType:
+    """The schema plus the rows' new columns. A retyped column would make the table unreadable."""
+    for name, data_type in rows.dtypes:
+        if name in schema.names and (stored := schema[name].dataType.simpleString()) != data_type:
+            raise SchemaChanged(name, stored, data_type)
+    return StructType([*schema, *(new for new in rows.schema if new.name not in schema.names)])

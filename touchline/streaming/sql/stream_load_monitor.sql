@@ -5,7 +5,8 @@ SELECT window_start, window_start + INTERVAL 7 DAYS AS window_end, count(*) AS r
        ) AS invalid_events,
        1 - distinct_events / rows_received AS repeat_rate
 FROM (
-    SELECT *, ingestion_date::DATE::TIMESTAMP - to_days(unnest([0, 1, 2, 3, 4, 5, 6])) AS window_start
+    SELECT *, ingestion_date::DATE::TIMESTAMP - to_days(unnest([0, 1, 2, 3, 4, 5, 6]))
+           AS window_start
     FROM silver_events
     WHERE ingestion_date IS NOT NULL
 )
