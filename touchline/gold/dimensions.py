@@ -30,10 +30,12 @@ TRACKED_PLAYER_COLUMNS = ("player_name", "is_injured", "player_weight_kg", "play
 
 
 def team_dimension(teams: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """One member per club."""
     return overwrite_dimension(teams, ["team_id"], "team_sk", keep_repeats=keep_repeats)
 
 
 def stadium_dimension(stadiums: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """One member per ground."""
     return overwrite_dimension(stadiums, ["stadium_id"], "stadium_sk", keep_repeats=keep_repeats)
 
 
@@ -88,4 +90,5 @@ def attributes(source: DataFrame, keys: Sequence[str], *columns: str) -> DataFra
 
 
 def team_names(teams: DataFrame) -> DataFrame:
+    """(team_id, team_name), one row per club."""
     return attributes(teams, ["team_id"], "team_name")

@@ -71,6 +71,7 @@ def team_records(results: DataFrame, *table: str) -> DataFrame:
 
 
 def with_position(records: DataFrame, *table: str) -> DataFrame:
+    """Add each team's place in its table. Teams level on every tie-break share one."""
     return rank_within(records, table, TIE_BREAKS, "championship_position")
 
 

@@ -77,6 +77,7 @@ STAGES = (
 
 
 def stamped(rows: DataFrame) -> DataFrame:
+    """Add the time at which the rows are written to a gold table."""
     return rows.withColumn(STAMP, utc_now())
 
 

@@ -23,6 +23,7 @@ MANIFEST = "bronze_manifest"
 
 
 def raw_table(warehouse: Warehouse, feed: str) -> Table:
+    """The table that a feed's records are appended to."""
     return warehouse.table(f"bronze_{feed}")
 
 

@@ -52,6 +52,7 @@ def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
             return
         placed = stored.selectExpr(*map(quoted, keys), "_metadata.file_name AS _file")
         touched = lookup(placed, groups, keys, "semi", match_nulls=True).select("_file").distinct()
+        # One name per file, which is no more than Spark already lists to read the table.
         table.rewrite({row["_file"] for row in touched.collect()}, changed)
 
 

@@ -76,4 +76,5 @@ FOREIGN_KEYS = (
 
 
 def rules_of(table: str) -> list[Rule]:
+    """The declared tests of one gold table."""
     return [rule for rule in RULES if rule.table == table]

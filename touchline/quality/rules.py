@@ -64,6 +64,8 @@ def relationships(table: str, column: str, parent: tuple[str, str], severity: st
 
 @dataclass(frozen=True)
 class Result:
+    """A rule and how often it was broken."""
+
     rule: Rule
     failures: int
 

@@ -36,6 +36,8 @@ def session_builder(app_name: str = "touchline") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Runs repeat many small plans, and by default Spark keeps only 100 compiled classes.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
     )
 

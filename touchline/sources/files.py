@@ -63,9 +63,6 @@ class Location:
         finally:
             stream.close()
 
-    def make_folder(self) -> None:
-        self._fs.mkdirs(self._handle)
-
     def move_to(self, target: Location) -> None:
         """Rename, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._handle, target._handle):

@@ -20,6 +20,7 @@ CATALOG_PREFIX = "catalog:"
 
 
 def table_path(source: str, name: str) -> str:
+    """Where a source folder keeps a table."""
     return f"{source}/{name}.parquet"
 
 

@@ -33,6 +33,7 @@ def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def of_feeds(files: DataFrame, *feeds: str) -> DataFrame:
+    """The files of these feeds; the spelling must be exact."""
     return files.where(F.col("feed").isin(*feeds))
 
 
