@@ -17,7 +17,7 @@ def encoding_of(content: bytes) -> str:
 
 def text_of(content: bytes) -> str | None:
     try:
-        return content.decode(encoding_of(content)).removeprefix("﻿")
+        return content.decode(encoding_of(content)).removeprefix("\ufeff")
     except UnicodeDecodeError:
         return None
 

@@ -28,7 +28,7 @@ def evaluate(spark, expression, inputs, columns="value string"):
             cleaning.clean_text,
             {" a b ": "a b", " N/A ": None, "-": None, "": None, "null": "null", "\ta": "\ta"},
         ),
-        (cleaning.clean_miscoded_text, {"﻿ 1\x002\x00": "12", "N\x00/A": None}),
+        (cleaning.clean_miscoded_text, {"\ufeff 1\x002\x00": "12", "N\x00/A": None}),
         (
             cleaning.parse_integer,
             {"007": 7, "2147483648": None, "-1": None, "1.0": None, "1\n": None, "٧": None},

@@ -5,11 +5,12 @@ WITH editions AS (
     GROUP BY ALL
 ), played AS (
     SELECT tournament_id, match_season_year, count(*) AS played_count,
-           avg(home_team_goals + away_team_goals) AS goals_per_match,
+           avg(home_team_goals::BIGINT + away_team_goals) AS goals_per_match,
            first(match_id ORDER BY margin DESC, match_id) FILTER (margin > 0)
                AS biggest_win_match_id,
            nullif(max(margin), 0)::BIGINT AS biggest_win_margin
-    FROM (SELECT *, abs(home_team_goals - away_team_goals) AS margin FROM ${complete_matches})
+    FROM (SELECT *, abs(home_team_goals::BIGINT - away_team_goals) AS margin
+          FROM ${complete_matches})
     GROUP BY ALL
 ), champion AS (
     SELECT *, count(*) OVER w AS n FROM ${season_champions}

@@ -7,7 +7,7 @@ WITH matches AS (
            count(*) FILTER (played_in <= round_no) AS matches_played,
            count(*) FILTER (played_in <= round_no AND points = 3) AS wins,
            sum(if(played_in <= round_no, scored, 0))::BIGINT AS total_goals_scored,
-           sum(if(played_in <= round_no, scored - conceded, 0))::BIGINT AS goal_difference,
+           sum(if(played_in <= round_no, scored::BIGINT - conceded, 0))::BIGINT AS goal_difference,
            sum(if(played_in <= round_no, points, 0))::BIGINT AS total_points
     FROM (SELECT DISTINCT tournament_id, match_season_year, played_in AS round_no FROM matches)
     JOIN ${results_by_side} USING (tournament_id, match_season_year)

@@ -5,10 +5,10 @@ SELECT CASE grouping(country_name, tournament_id, match_season_year)
        count(*) FILTER (home_team_goals > away_team_goals) AS home_wins,
        count(*) FILTER (home_team_goals = away_team_goals) AS draws,
        count(*) FILTER (home_team_goals < away_team_goals) AS away_wins,
-       count(*) FILTER (sign(home_team_goals - away_team_goals)
-                        * sign(home_team_halftime_goals - away_team_halftime_goals) < 0)
+       count(*) FILTER (sign(home_team_goals::BIGINT - away_team_goals)
+                        * sign(home_team_halftime_goals::BIGINT - away_team_halftime_goals) < 0)
                             AS comebacks,
-       avg(home_team_goals + away_team_goals) AS goals_per_match
+       avg(home_team_goals::BIGINT + away_team_goals) AS goals_per_match
 FROM ${complete_matches}
 LEFT JOIN ${dim_tournaments} ON tournament_scr_id = tournament_id
     AND season_year = match_season_year

@@ -1,5 +1,5 @@
 WITH RECURSIVE matches AS (FROM ${complete_matches} WHERE home_team_id <> away_team_id),
-sides AS (SELECT team_id, opponent_id, scored - conceded AS margin FROM ${results_by_side}),
+sides AS (SELECT team_id, opponent_id, scored::BIGINT - conceded AS margin FROM ${results_by_side}),
 strengths AS (
     SELECT DISTINCT 0 AS step, team_id, 0::DOUBLE AS strength FROM sides
     UNION ALL
