@@ -49,20 +49,30 @@ class Location:
         found = self._fs.globStatus(self._handle)
         return found[0].getModificationTime() / 1000 if found else None
 
-    def read_text(self) -> str:
+    def uri(self) -> str:
+        """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._handle).toUri().toString()
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._handle)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str = "") -> None:
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._handle)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str = "") -> None:
+        self.write_bytes(text.encode())
+
     def move_to(self, target: Location) -> None:
         """Rename, refusing to replace anything."""
         if target.exists() or not self._fs.rename(self._handle, target._handle):
