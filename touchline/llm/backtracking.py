@@ -15,6 +15,7 @@ import ahocorasick
 
 _NONE = -1
 _NEVER = sys.maxsize
+_TOKEN_BITS = 24
 _REMEMBERED_PAIRS = 1 << 18
 
 
@@ -24,8 +25,11 @@ class BacktrackingEncoder:
     def __init__(self, alphabet: Sequence[str], merges: Sequence[tuple[int, int]]):
         self._symbols = len(alphabet)
         self._halves = [None] * len(alphabet) + list(merges)
-        self._merged = {pair: token for token, pair in enumerate(merges, len(alphabet))}
-        self._compatible: dict[tuple[int, int], bool] = {}
+        self._merged = {
+            left << _TOKEN_BITS | right: token
+            for token, (left, right) in enumerate(merges, len(alphabet))
+        }
+        self._compatible: dict[int, bool] = {}
 
         # A token is of no use if other merges take its text apart before it can form.
         spellings, can_form = list(alphabet), [True] * len(alphabet)
@@ -63,11 +67,12 @@ class BacktrackingEncoder:
 
     def _are_compatible(self, left: int, right: int) -> bool:
         """Look the pair up in a table that is filled as pairs occur; all would be billions."""
-        verdict = self._compatible.get((left, right))
+        pair = left << _TOKEN_BITS | right
+        verdict = self._compatible.get(pair)
         if verdict is None:
             if len(self._compatible) >= _REMEMBERED_PAIRS:
                 self._compatible.clear()
-            verdict = self._compatible[left, right] = self._meet(left, right, _NEVER)
+            verdict = self._compatible[pair] = self._meet(left, right, _NEVER)
         return verdict
 
     def _meet(self, left: int, right: int, until: int) -> bool:
@@ -76,7 +81,7 @@ class BacktrackingEncoder:
         Their merges are undone, latest first, to see every pair that ever stood at the border.
         Of two equal merges, the one further left happens first.
         """
-        while self._merged.get((left, right), _NEVER) >= until:
+        while self._merged.get(left << _TOKEN_BITS | right, _NEVER) >= until:
             if max(left, right) < self._symbols:
                 return True
             if left > right:

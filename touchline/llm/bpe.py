@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from itertools import count
 
 import numpy as np
@@ -79,7 +78,10 @@ def read_tokenizer(spark: SparkSession, path: str) -> dict:
 
 
 class Encoder:
-    """Cuts texts at special tokens and spaces, and remembers the ids of the stretches between."""
+    """Cuts texts at special tokens and spaces, and the stretches between into words.
+
+    Ids are remembered for both, so 'Word' and 'word,' are split once each and encoded once.
+    """
 
     def __init__(self, settings: dict):
         model = settings["model"]
@@ -95,12 +97,11 @@ class Encoder:
         self._words = BacktrackingEncoder(
             list(alphabet.values()), [(numbers[left], numbers[right]) for left, right in merges]
         )
-        self._ids = [model["vocab"][token] for token in tokens]
+        self._ids = [_as_bytes(model["vocab"][token]) for token in tokens]
         self._end_shift = _WORD_END if suffix else 0
 
         self._special = {
-            added["content"].encode(): array("i", [added["id"]]).tobytes()
-            for added in settings["added_tokens"]
+            added["content"].encode(): _as_bytes(added["id"]) for added in settings["added_tokens"]
         }
         spelled = b"|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._at_special = re.compile(b"(%s)" % (spelled or b"(?!)"))
@@ -109,16 +110,18 @@ class Encoder:
         front = Tokenizer.from_str(json.dumps(settings | no_model))
         self._normalizer, self._splitter = front.normalizer, front.pre_tokenizer
         self._drops_spaces = not self._split(" \t\n\v\f\r")
-        self._cache = WordCache(self._encode_stretch)
+        self._by_stretch = WordCache(self._encode_stretch)
+        self._by_word = WordCache(self._encode_word)
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         encoded = [self._encode_text(text) for text in texts.cast(pa.large_binary()).to_pylist()]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<i4"))
 
     def _encode_text(self, text: bytes) -> bytes:
+        ids_of = self._by_stretch.__getitem__
         return b"".join(
-            self._special.get(part) or b"".join(map(self._cache.__getitem__, self._stretches(part)))
+            self._special.get(part) or b"".join(map(ids_of, self._stretches(part)))
             for part in self._at_special.split(text)
         )
 
@@ -128,15 +131,16 @@ class Encoder:
         return [stretch.encode() for stretch in _BEFORE_SPACES.split(text.decode())]
 
     def _encode_stretch(self, stretch: bytes) -> bytes:
-        tokens = []
-        for word in self._split(stretch.decode()):
-            tokens += self._words.encode(word[:-1] + chr(ord(word[-1]) + self._end_shift))
-        return array("i", map(self._ids.__getitem__, tokens)).tobytes()
+        return b"".join([self._by_word[word] for word, _ in self._split(stretch.decode())])
+
+    def _encode_word(self, word: str) -> bytes:
+        tokens = self._words.encode(word[:-1] + chr(ord(word[-1]) + self._end_shift))
+        return b"".join([self._ids[token] for token in tokens])
 
-    def _split(self, text: str) -> list[str]:
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+        return self._splitter.pre_tokenize_str(text)
 
 
 class Decoder:
@@ -166,6 +170,10 @@ class Decoder:
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
+def _as_bytes(token_id: int) -> bytes:
+    return token_id.to_bytes(4, "little")
+
+
 def _byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if visible, else the next from U+0100."""
     spare = count(0x100)

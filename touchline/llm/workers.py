@@ -21,7 +21,7 @@ from touchline.sources.scratch import scratch_path
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_LENGTH = 1 << 19
-_CACHED_WORDS = 1 << 19
+_CACHED_WORDS = 400_000
 _LONGEST_CACHED_WORD = 64
 
 
@@ -63,7 +63,10 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
 
 
 class WordCache(dict):
-    """The results of ``compute`` for recent words. It starts afresh when it is full."""
+    """The results of ``compute`` for a bounded number of words.
+
+    When it is full the newer half goes, since frequent words are among the first to be seen.
+    """
 
     def __init__(self, compute: Callable):
         self._compute = compute
@@ -72,7 +75,8 @@ class WordCache(dict):
         result = self._compute(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
-                self.clear()
+                for _ in range(_CACHED_WORDS // 2):
+                    self.popitem()
             self[word] = result
         return result
 
