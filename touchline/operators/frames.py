@@ -21,3 +21,12 @@ def report_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Dat
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that the rows do not use."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

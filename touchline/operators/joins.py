@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import filled, quoted
+from touchline.operators.frames import spare_name
 from touchline.sources.files import is_small
 
 
@@ -31,7 +32,7 @@ def lookup(
     """
     names = [on] if isinstance(on, str) else on
     pairs = dict(names) if isinstance(names, Mapping) else {name: name for name in names}
-    probes = {left: f"_lookup_{place}" for place, left in enumerate(pairs)}
+    probes = {left: spare_name(rows, f"lookup_{place}") for place, left in enumerate(pairs)}
     table = table.withColumnsRenamed({pairs[left]: probe for left, probe in probes.items()})
     if not match_nulls:
         table = table.where(filled(*probes.values()))
