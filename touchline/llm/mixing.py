@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import named
 from touchline.llm.cube import BLOCK_UNITS, balanced_sample
-from touchline.llm.rows import attach, column, row_key, spare_name, text_of
+from touchline.llm.rows import attach, column, row_key, text_of
+from touchline.operators.frames import spare_name
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import OrderedGroups, RunningSum
 from touchline.sources.scratch import materialize
@@ -109,7 +110,9 @@ def take_copies(planned: DataFrame) -> DataFrame:
 
 
 def _weighed_sources(units: DataFrame, weights: DataFrame) -> DataFrame:
-    sizes = units.groupBy("stratum").agg(*named(source_size="sum(size)", stratum_units="count(*)"))
+    sizes = units.groupBy("stratum").agg(
+        *named(source_size="sum(size * repeats)", stratum_units="count(*)")
+    )
     given = weights.where("weight > 0").groupBy("source").agg(*named(weight="double(sum(weight))"))
     weighed = lookup(sizes, given, {"stratum": "source"}, match_nulls=True)
     return materialize(weighed.fillna(0, "weight"))

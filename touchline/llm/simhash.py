@@ -13,8 +13,9 @@ from xxhash import xxh64_intdigest
 
 from touchline.llm.components import least_reachable
 from touchline.llm.hamming_trie import hamming_links
-from touchline.llm.rows import column, row_key, spare_name, text_of
+from touchline.llm.rows import column, row_key, text_of
 from touchline.llm.workers import batch_function
+from touchline.operators.frames import spare_name
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 

@@ -43,9 +43,9 @@ def count_tokens(
 class UnigramCounter:
     """Takes pieces, scores and the normalizer from a model file, and segments on its own.
 
-    The rules are the tokenizer's. Among equal scores the longest last piece wins. A character
-    that is no piece may be unknown, at a penalty: it then counts as its UTF-8 bytes if the model
-    has byte pieces, and otherwise a run of them counts as one.
+    The rules are the tokenizer's. Scores add up in double precision, and among equal ones the
+    longest last piece wins. A character that is no piece may be unknown, at a penalty: it then
+    counts as its UTF-8 bytes if the model has byte pieces, and otherwise a run of them as one.
     """
 
     def __init__(self, model: bytes):
