@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from touchline.functions.expressions import named
 from touchline.llm import abuse_grammar as grammar
@@ -31,8 +32,9 @@ _SIGHTING = pa.schema({"word": pa.string(), "example": pa.int64(), "times": pa.i
 
 # Evidence for a new word is counted in toxic examples. One that repeats the word counts up to
 # double, and less for each word already known to explain it; a clean example counts against.
+_FAMILY_WORDS = 5
 _MAX_MENTIONS = 3
-_ONCE_EXPLAINED = 0.7
+_ONCE_EXPLAINED = 0.8
 _CLEAN_COST = 4
 _LEAST_EVIDENCE = 2.0
 _EVEN_ODDS_EVIDENCE = 2.75
@@ -114,7 +116,7 @@ def fit_toxicity(
     sightings = (
         docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
         .join(F.broadcast(examples), "id")
-        .select(F.xxhash64("id"), "is_toxic", "text")
+        .select("is_toxic", "text")
         .mapInArrow(_sightings, "word string, example bigint, times bigint")
     )
     words = sightings.groupBy("word").agg(
@@ -141,16 +143,24 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word's mentions per toxic example, and its number of clean examples per batch."""
     for batch in batches:
         rows, clean = [], Counter()
-        for example, is_toxic, text in zip(*(values.to_pylist() for values in batch.columns)):
-            mentions = Counter(_TOKENS.findall(_folded(text)))
+        for is_toxic, text in zip(*(values.to_pylist() for values in batch.columns), strict=True):
+            words = _TOKENS.findall(_folded(text))
             if is_toxic:
+                example, mentions = _family(words), Counter(words)
                 rows += [(word, example, min(n, _MAX_MENTIONS)) for word, n in mentions.items()]
             else:
-                clean.update(mentions.keys())
+                clean.update(set(words))
         rows += [(word, None, examples) for word, examples in clean.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SIGHTING)))
 
 
+def _family(words: Sequence[str]) -> int:
+    """The least hash of any few words in a row. Near copies mostly share it, and count as one."""
+    starts = range(max(len(words) - _FAMILY_WORDS, 0) + 1)
+    runs = (" ".join(words[start : start + _FAMILY_WORDS]).encode() for start in starts)
+    return min(map(xxh3_64_intdigest, runs)) >> 1
+
+
 def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
     """Log-odds of the built-in insults, and of the words that best explain the toxic examples.
 
