@@ -186,3 +186,19 @@ def test_a_stopped_load_resumes_without_loss_or_repeats(warehouse, stopped_at, e
     assert warehouse.read("bronze_players").count() == 2
     manifest = rows_of(warehouse.read(bronze.MANIFEST), "file_path", "record_count")
     assert manifest[len(earlier) :] == [("m/1.csv", 2), ("p/1.json", 2)]
+
+
+def test_event_lines_are_kept_whole_and_containers_in_text_fields_are_corrupt(spark, warehouse):
+    sound = [
+        '{"match_id":1,"events":[{"id":2,"xg":0.31}]}',
+        '{"match_id":"[1]","events":[null,{"id":2,"comments":"{\\"a\\":1}"}]}',
+    ]
+    misshapen = [
+        '{"match_id":{"a":1},"events":[{"id":[1,2]}]}',
+        '{"match_id":[]}',
+        '{"match_id":1,"events":[{"id":1},{"team":{"name":{}}}]}',
+    ]
+    files = [delivered("events.json", "events", "\n".join(sound + misshapen))]
+    bronze.load_files(warehouse, frame(spark, "landing_files", files), ["events"])
+    stored = rows_of(warehouse.read("bronze_events"), "raw_line", "is_corrupt", "match_id IS NULL")
+    assert stored == sorted((line, *[line in misshapen] * 2) for line in sound + misshapen)

@@ -12,7 +12,6 @@ from touchline.functions.expressions import named
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
 from touchline.session import SMALL_INPUT_BYTES, concurrently, setting
-from touchline.sources.files import is_small
 from touchline.sources.inputs import read_table
 from touchline.sources.landing import FEEDS, decoded, feed_records, of_feeds
 from touchline.sources.schemas import MATCH_FIELDS
@@ -81,7 +80,7 @@ def _append_new(
     table: Table, staged: DataFrame, feed: str, is_recent: str, loaded_at: Column
 ) -> None:
     texts = of_feeds(staged, feed).withColumnRenamed(f"{feed}_text", "text")
-    has_large = not is_small(staged) and not texts.where("is_large").isEmpty()
+    has_large = not texts.where("is_large").isEmpty()
     if table.exists():
         held = table.read().where(is_recent).select("source_file").distinct()
         texts = lookup(texts, held, {"file_path": "source_file"}, "anti")

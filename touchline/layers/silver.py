@@ -53,7 +53,8 @@ def clean_matches(raw: DataFrame) -> Cleaned:
 
 def clean_events(raw: DataFrame) -> Cleaned:
     """One row per event, taken from the latest document that lists it."""
-    elements = raw.selectExpr("*", "posexplode(events) AS (element_index, event)").drop("events")
+    listed = raw.selectExpr("*", "posexplode(events) AS (element_index, event)")
+    elements = listed.drop("events", "raw_line")
     paths = {
         "event_sk": "event.id",
         "match_src_id": "match_id",

@@ -124,12 +124,37 @@ def _player_records(lines: DataFrame) -> DataFrame:
 
 
 def _event_records(lines: DataFrame) -> DataFrame:
-    """The largest feed keeps its raw text only where it is corrupt; undeclared keys are lost."""
-    parsed = lines.withColumn("document", formats.json_object("line", schemas.EVENT_DOCUMENT))
-    return parsed.selectExpr(
+    """The whole line is kept beside its declared fields, so that new keys are not lost."""
+    # A text field takes any JSON value. So where one starts like an object or a list, the line is
+    # parsed again, with types kept, to see whether it is one.
+    as_variants = formats.json_fields("line", schemas.EVENT_DOCUMENT.replace("string", "variant"))
+
+    def well_shaped(document: Column) -> Column:
+        is_suspect = F.exists(_event_texts(document), _opens_container)
+        is_nested = F.exists(_event_texts(as_variants), lambda v: _opens_container(F.to_json(v)))
+        return F.when(is_suspect & is_nested, None).otherwise(document)
+
+    parsed = F.array(formats.json_object("line", schemas.EVENT_DOCUMENT))
+    return lines.withColumn("document", F.transform(parsed, well_shaped)[0]).selectExpr(
         *_ORIGIN,
         "document.match_id",
         "document.events",
         "document IS NULL AS is_corrupt",
-        "if(document IS NULL, line, NULL) AS raw_line",
+        "line AS raw_line",
     )
+
+
+def _event_texts(document: Column) -> Column:
+    """All values of an event document that are declared as text."""
+
+    def of_event(event: Column) -> Column:
+        parties = (event[party] for party in ("team", "player", "assist"))
+        own = (event[key] for key in ("id", "type", "detail", "comments"))
+        return F.array(*own, *(party[key] for party in parties for key in ("id", "name")))
+
+    of_events = F.coalesce(F.flatten(F.transform(document["events"], of_event)), F.array())
+    return F.concat(F.array(document["match_id"]), of_events)
+
+
+def _opens_container(text: Column) -> Column:
+    return text.isNotNull() & (text.startswith("{") | text.startswith("["))
