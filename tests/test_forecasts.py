@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tests.support.tables import assert_same_rows, duck, match, read_rows, rows_of, write_source
-from touchline.forecasts.in_play import in_play_win_probability
+from touchline.forecasts.in_play import in_play_win_probability, state_chances
 from touchline.forecasts.player_models import player_profile_clusters, player_weight_imputation
 from touchline.forecasts.pre_match import match_goals_forecast, match_outcome_forecast
+from touchline.operators.frames import report_rows
 
 CHANCES = ["p_home", "p_draw", "p_away"]
 SHARES = ["goal_share", "assist_share", "card_share", "off_share", "on_share"]
@@ -168,3 +169,22 @@ def test_without_training_rows_the_answers_are_neutral(spark, tmp_path):
     assert rows_of(match_goals_forecast(spark, source), "expected_goals") == [(1.0,), (1.0,)]
     assert rows_of(player_weight_imputation(spark, source)) == [("1", "fill", None, 75.0)]
     assert rows_of(player_profile_clusters(spark, source)) == []
+
+
+def test_high_scores_are_forecast_as_they_are(spark, tmp_path):
+    history = [match(number, score=(30, 27), match_season_year=2022) for number in range(1, 9)]
+    source = write_source(tmp_path, silver_matches=[*history, match(9)])
+    goals = rows_of(match_goals_forecast(spark, source), "expected_goals")
+    assert np.ravel(goals) == pytest.approx([27, 30])
+    home, away = (np.cumprod([np.exp(-rate), *rate / np.arange(1, 150)]) for rate in (30, 27))
+    joint = np.outer(home, away)
+    exact = np.tril(joint, -1).sum(), np.trace(joint), np.triu(joint, 1).sum()
+    assert rows_of(match_outcome_forecast(spark, source), *CHANCES) == [pytest.approx(exact, 1e-5)]
+
+
+def test_a_large_lead_has_chances_of_its_own(spark):
+    seen = [(3, 0, True, "draw")] * 50 + [(5, 0, True, "home")] * 50
+    training = report_rows(spark, seen, "lead int, red_lead int, has_events boolean, outcome string")
+    chances = state_chances(training, training.withColumn("lead", training["lead"] + 2))
+    three, five, unseen = (home for _, home in rows_of(chances, "lead", "p_home"))
+    assert three < 0.1 < unseen < 0.9 < five

@@ -1,7 +1,8 @@
 """The chances of each result, given the state of a match after an hour.
 
 A state is the goal lead and the red-card difference. There are few states and many matches, so
-the chances are the shares seen in training, with rare states leaning on those with the same lead.
+the chances are the shares seen in training, with rare states leaning on those with the same lead,
+and rare leads on the same side's other leads.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
 KNOWN_UNTIL_MINUTE = 60
-MAX_LEAD = 3
-# How many matches' worth of trust a state gives to all states with its lead.
+# How many matches' worth of trust a state gives to all states with its lead, and a lead to all
+# leads of the same side.
 PRIOR_MATCHES = 30
+LEAD_PRIOR_MATCHES = 3
 
 _STATE = ["lead", "red_lead", "has_events"]
 
@@ -47,29 +49,26 @@ def match_states(matches: DataFrame, events: DataFrame, minute: int) -> DataFram
         f"{OUTCOME} AS outcome",
         "coalesce(home, 0) AS home_score",
         "coalesce(away, 0) AS away_score",
-        f"greatest(-{MAX_LEAD}, least({MAX_LEAD}, coalesce(home - away, 0))) AS lead",
+        "coalesce(home - away, 0) AS lead",
         "int(sign(coalesce(reds, 0))) AS red_lead",
         "home IS NOT NULL AS has_events",
     )
 
 
-def state_chances(training: DataFrame) -> DataFrame:
-    """Chances for every possible state, seen or not: 42 rows, whatever the size of the data."""
-    every_state = (
-        training.sparkSession.range(-MAX_LEAD, MAX_LEAD + 1, numPartitions=1)
-        .selectExpr("id AS lead", "explode(array(-1, 0, 1)) AS red_lead")
-        .selectExpr("*", "explode(array(false, true)) AS has_events")
-    )
+def state_chances(training: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Chances for each state that the ``wanted`` matches are in, seen in training or not."""
     counts = (
         training.select(*_STATE, "outcome")
-        .unionByName(every_state, allowMissingColumns=True)
+        .unionByName(wanted.select(*_STATE), allowMissingColumns=True)
         .groupBy(*_STATE)
         .agg(*named(n="count(outcome)", **{o: f"count_if(outcome = '{o}')" for o in OUTCOMES}))
     )
 
     def chance(outcome: str) -> str:
-        same_lead = "OVER (PARTITION BY lead)"
-        prior = f"(sum({outcome}) {same_lead} + 1) / (sum(n) {same_lead} + {len(OUTCOMES)})"
+        same_side, same_lead = "OVER (PARTITION BY sign(lead))", "OVER (PARTITION BY lead)"
+        side = f"(sum({outcome}) {same_side} + 1) / (sum(n) {same_side} + {len(OUTCOMES)})"
+        prior = f"""(sum({outcome}) {same_lead} + {LEAD_PRIOR_MATCHES} * {side})
+            / (sum(n) {same_lead} + {LEAD_PRIOR_MATCHES})"""
         return f"({outcome} + {PRIOR_MATCHES} * {prior}) / (n + {PRIOR_MATCHES}) AS p_{outcome}"
 
     return counts.selectExpr(*_STATE, *map(chance, OUTCOMES))
@@ -85,7 +84,8 @@ def in_play_chances(
     states = materialize(match_states(matches, events, minute))
     training = states.where(f"match_season_year < {first_season}")
     later = states.where(f"match_season_year >= {first_season}")
-    chances = lookup(later, state_chances(training), _STATE).drop("match_season_year", *_STATE)
+    known = state_chances(training, later)
+    chances = lookup(later, known, _STATE).drop("match_season_year", *_STATE)
     return chances.selectExpr("*", *outcome_baseline(training))
 
 

@@ -35,9 +35,10 @@ SEASON_DECAY = 0.8
 PRIOR_GOALS = 12.0
 FIT_ITERATIONS = 3
 
-# Scores are capped here for fitting only, so that one mistyped score cannot define a club.
-_MAX_GOALS = 15
-_RATE_LIMITS = (0.05, 8.0)
+_LEAST_RATE = 0.05
+_LEAST_CHANCE = 1e-12
+# Scores this many standard deviations from the expected one are too rare to add anything.
+_DEVIATIONS = 8
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,11 @@ class GoalModel:
         for side in ("home", "away"):
             factors = self.clubs.toDF(f"{side}_team_id", f"{side}_attack", f"{side}_leak")
             matches = lookup(matches, factors, f"{side}_team_id")
-        low, high = _RATE_LIMITS
         return matches.selectExpr(
             "*",
             *(
-                f"""greatest({low}D, least({high}D, {self.mean_goals[side]!r}D
-                    * coalesce({side}_attack, 1) * coalesce({other}_leak, 1))) AS {side}_rate"""
+                f"""greatest({_LEAST_RATE}D, {self.mean_goals[side]!r}D
+                    * coalesce({side}_attack, 1) * coalesce({other}_leak, 1)) AS {side}_rate"""
                 for side, other in (("home", "away"), ("away", "home"))
             ),
         )
@@ -74,7 +74,7 @@ def fit_goal_model(matches: DataFrame, before_season: int = FIRST_FORECAST_SEASO
     ).first()
     count = totals["matches"]
     means = {
-        side: max(totals[f"{side}_goals"], _RATE_LIMITS[0]) if count else 1.0
+        side: max(totals[f"{side}_goals"], _LEAST_RATE) if count else 1.0
         for side in ("home", "away")
     }
     return GoalModel(_fit_factors(training, means, before_season), count, means)
@@ -90,8 +90,8 @@ def _fit_factors(training: DataFrame, means: dict[str, float], before_season: in
         .groupBy("team_id", "opponent_id")
         .agg(
             *named(
-                scored=f"sum({weight} * greatest(0, least(goals_scored, {_MAX_GOALS})))",
-                conceded=f"sum({weight} * greatest(0, least(goals_conceded, {_MAX_GOALS})))",
+                scored=f"sum({weight} * greatest(0, goals_scored))",
+                conceded=f"sum({weight} * greatest(0, goals_conceded))",
                 usual_for=f"sum({weight} * if(side = 'home', {home}, {away}))",
                 usual_against=f"sum({weight} * if(side = 'home', {away}, {home}))",
             )
@@ -132,31 +132,40 @@ def expected_goals(model: GoalModel, fixtures: DataFrame) -> DataFrame:
 
 
 def outcome_chances(model: GoalModel, fixtures: DataFrame) -> DataFrame:
-    """Per match, the chance that one side's Poisson count is above, at or below the other's."""
-
-    def masses(rate: str) -> str:
-        return f"transform(sequence(0, 20), goals -> pow({rate}, goals) / factorial(goals))"
-
-    def wins(own: str, other: str) -> str:
-        # Walks up the scores, keeping the mass of the other side's lower scores.
-        return f"""aggregate(arrays_zip({own}, {other}), struct(0D AS won, 0D AS below),
-            (so_far, at) -> struct(so_far.won + at.{own} * so_far.below AS won,
-                                   so_far.below + at.{other} AS below)).won"""
-
+    """Per match, the chance that one side's Poisson count is above, at or below the other's.
+
+    The sum runs over the scores that the weaker side may plausibly reach, however high they are.
+    """
+
+    def mass(rate: str) -> str:
+        # Stirling's series takes over where a factorial no longer fits 64 bits.
+        log_factorial = """if(goals <= 20, ln(factorial(int(goals))),
+            (goals + 0.5D) * ln(goals) - goals + ln(2 * pi()) / 2 + 1 / (12D * goals))"""
+        return f"exp(goals * ln({rate}) - {rate} - {log_factorial})"
+
+    reach = f"{_DEVIATIONS} * (sqrt(weak) + 1)"
+    weaker_side = f"""aggregate(
+        sequence(greatest(0, floor(weak - {reach})), ceil(weak + {reach})),
+        struct(0D AS wins, 0D AS draws, 0D AS other_below),
+        (so_far, goals) -> struct(
+            so_far.wins + {mass("weak")} * so_far.other_below AS wins,
+            so_far.draws + {mass("weak")} * {mass("strong")} AS draws,
+            so_far.other_below + {mass("strong")} AS other_below))"""
+    wins, loses = "weaker.wins", "1 - weaker.wins - weaker.draws"
+    outcomes = {
+        "home": f"if(home_rate <= away_rate, {wins}, {loses})",
+        "draw": "weaker.draws",
+        "away": f"if(home_rate <= away_rate, {loses}, {wins})",
+    }
+    rates = named(weak="least(home_rate, away_rate)", strong="greatest(home_rate, away_rate)")
     weights = (
         model.with_rates(fixtures)
+        .select("*", *rates)
+        .selectExpr("*", f"{weaker_side} AS weaker")
         .selectExpr(
             "match_id",
             f"if({IS_COMPLETE}, {OUTCOME}, NULL) AS outcome",
-            f"{masses('home_rate')} AS h",
-            f"{masses('away_rate')} AS a",
-        )
-        .selectExpr(
-            "match_id",
-            "outcome",
-            f"{wins('h', 'a')} AS home",
-            "aggregate(zip_with(h, a, (x, y) -> x * y), 0D, (total, mass) -> total + mass) AS draw",
-            f"{wins('a', 'h')} AS away",
+            *(f"greatest({_LEAST_CHANCE}D, {sql}) AS {name}" for name, sql in outcomes.items()),
         )
     )
     chance = "{} / (home + draw + away)" if model.trained_matches else "1 / 3"
