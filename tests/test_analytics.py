@@ -18,9 +18,11 @@ from tests.support.tables import (
     match,
     read_rows,
     rows_of,
+    session_with,
     write_source,
 )
 from touchline.analytics import exports, identity, ratings, regulations, sketches
+from touchline.gold.jobs import dim_players
 from touchline.sources.inputs import read_silver
 
 
@@ -51,8 +53,9 @@ def test_elo_equals_playing_the_matches_one_by_one(spark, source):
     assert_same_rows(rows_of(ratings.team_elo_ratings(spark, source)), plain_elo(source))
 
 
-def test_elo_is_the_same_when_a_tournament_is_played_in_blocks(at_scale, awkward):
-    assert_same_rows(rows_of(ratings.team_elo_ratings(at_scale, awkward)), plain_elo(awkward))
+def test_elo_is_the_same_when_a_tournament_spans_many_batches(spark, awkward):
+    trickling = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    assert_same_rows(rows_of(ratings.team_elo_ratings(trickling, awkward)), plain_elo(awkward))
 
 
 def test_distinct_players_are_exact_in_small_groups(spark, source):
@@ -149,6 +152,14 @@ def test_ids_of_one_person_merge_while_twins_and_namesakes_stay_apart(spark):
         registered("40", "Davi", "Rocha", 1999),
         registered("50", "Enzo", "Prado", 1998),
         registered("60", None, None, None),
+        registered("70", "Łukasz", "Nguyễn", 1991),
+        registered("71", "Lukasz", "Nguyen", 1991),
+        registered("80", "Jose", "Silva", 1992) | {"player_height_cm": 165},
+        registered("81", "José", "Silva", 1992) | {"player_height_cm": 166},
+        registered("82", "Jose", "Silva", 1992)
+        | {"player_nationality": "Portugal", "player_height_cm": 198},
+        registered("90", "Ivo", "Reis", 1993) | {"player_height_cm": 160},
+        registered("91", "Ivo", "Reis", 1993),
     ]
     events = [
         event(1, player_id="0010 "),
@@ -163,10 +174,12 @@ def test_ids_of_one_person_merge_while_twins_and_namesakes_stay_apart(spark):
     people = identity.resolve_people(
         frame(spark, "silver_players", register), frame(spark, "silver_events", events)
     )
-    alone = ["20", "21", "30", "31", "41", "50", "51", "60"]
+    alone = ["20", "21", "30", "31", "41", "50", "51", "60", "82", "90", "91"]
     assert dict(rows_of(people, "player_id", "person_id")) == {
         **dict.fromkeys(["9", "10", "11", "0010 "], "9"),
         **dict.fromkeys(["40", "4"], "40"),
+        **dict.fromkeys(["70", "71"], "70"),
+        **dict.fromkeys(["80", "81"], "80"),
         **{player: player for player in alone},
     }
 
@@ -231,7 +244,19 @@ def test_the_sample_has_exactly_the_rows_that_its_matches_lead_to(spark, warehou
     for name, rows in read_silver(spark, f"{warehouse.path}/sample").items():
         expected = duck(awkward, f"{drawn} FROM {name} WHERE {conditions[name]}")
         assert rows.columns == expected.columns
-        assert_same_rows(rows_of(rows), expected.fetchall())
+        copied = rows.where("source_file <> 'inferred'") if name == "silver_players" else rows
+        assert_same_rows(rows_of(copied), expected.fetchall())
+
+
+def test_players_that_resolve_in_the_full_tables_resolve_in_the_sample(spark, warehouse, sample):
+    carried = rows_of(exports.ci_match_sample(spark, sample, warehouse.path), "carried_placeholders")
+    events = warehouse.read("sample/silver_events")
+    mentioned = set(rows_of(events, "stack(2, player_id, assist_player_id)"))
+    in_full, in_sample = (
+        mentioned & set(rows_of(dim_players(spark, source), "player_src_id"))
+        for source in (sample, f"{warehouse.path}/sample")
+    )
+    assert in_sample == in_full and max(carried) > (0,)
 
 
 def test_the_dashboard_bundle_is_published_whole_and_its_sections_join(spark, warehouse, awkward):

@@ -13,12 +13,14 @@ from touchline.analytics.players import scoring_charts
 from touchline.functions.expressions import filled, named
 from touchline.functions.football import EDITION, IS_COMPLETE, SIDE
 from touchline.functions.keys import surrogate_key
-from touchline.gold.dimensions import attributes, player_names, team_names
+from touchline.gold.dimensions import attributes, player_dimension, player_names, team_names
 from touchline.gold.standings import wide_league_table_from_sources
+from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
 from touchline.operators.ordered import OrderedGroups, RunningSum
 from touchline.session import concurrently
 from touchline.sources.inputs import read_silver, read_tables
+from touchline.sources.schemas import PLAYER_ATTRIBUTES
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
@@ -127,11 +129,23 @@ def sampled_matches(matches: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFram
     return sized.where(f"(place - 1) * {one_in} < edition_matches").drop("place")
 
 
-def write_sample(warehouse: Warehouse, silver: Mapping[str, DataFrame], chosen: DataFrame) -> None:
+def carried_placeholders(silver: Mapping[str, DataFrame], sampled_events: DataFrame) -> DataFrame:
+    """Player rows for the assists in a sample whose placeholder only other events would earn."""
+    assists = sampled_events.selectExpr("assist_player_id AS player_id")
+    known = sampled_events.select("player_id").union(silver["silver_players"].select("player_id"))
+    mentions = lookup(silver["silver_events"], assists.subtract(known), "player_id", "semi")
+    members = player_dimension(silver["silver_players"].where("false"), mentions)
+    return members.selectExpr(
+        "player_src_id AS player_id", *PLAYER_ATTRIBUTES, "'inferred' AS source_file"
+    )
+
+
+def write_sample(
+    warehouse: Warehouse, silver: Mapping[str, DataFrame], chosen: DataFrame
+) -> DataFrame:
     """Write the chosen matches with their events and every row they point at, under ``sample/``.
 
-    An unregistered player has no row to bring along. One who only assists in the chosen matches
-    therefore gets no placeholder member in a build from the sample.
+    The players include the ``carried_placeholders``, which are also returned.
     """
 
     def keep(name: str, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
@@ -148,15 +162,19 @@ def write_sample(warehouse: Warehouse, silver: Mapping[str, DataFrame], chosen:
     sides = matches.selectExpr("stack(2, home_team_id, away_team_id) AS team_id")
     editions = matches.selectExpr("tournament_id", "match_season_year AS season_year")
     people = events.selectExpr("stack(2, player_id, assist_player_id) AS player_id")
+    carried = materialize(carried_placeholders(silver, events))
+    registered = lookup(silver["silver_players"], people.distinct(), "player_id", "semi")
+    players = union_all([registered, carried])
     concurrently(
         warehouse.spark,
         [
             partial(keep, "silver_teams", sides.union(events.select("team_id"))),
             partial(keep, "silver_stadiums", matches.selectExpr("venue_id AS stadium_id")),
             partial(keep, "silver_tournaments", editions, match_nulls=True),
-            partial(keep, "silver_players", people),
+            partial(warehouse.table("sample/silver_players").replace, players),
         ],
     )
+    return carried
 
 
 def events_wide_export(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
@@ -198,12 +216,16 @@ def ci_match_sample(spark: SparkSession, source: str, warehouse: str | None = No
     """Write a repeatable tenth of every edition for test builds; return what each match brings."""
     store, silver = Warehouse(spark, warehouse), read_silver(spark, source)
     chosen = materialize(sampled_matches(silver["silver_matches"]))
-    write_sample(store, silver, chosen)
+    carried = write_sample(store, silver, chosen).selectExpr("player_id", "true AS is_carried")
     mentions = store.read("sample/silver_events").selectExpr(
         "match_src_id AS match_id", "event_sk", "stack(2, player_id, assist_player_id) AS player_id"
     )
-    register = store.read("sample/silver_players").selectExpr("player_id", "player_id AS known")
-    counts = lookup(mentions, register.distinct(), "player_id").groupBy("match_id").agg(
-        *named(event_count="count(DISTINCT event_sk)", registered_players="count(DISTINCT known)")
-    )
-    return chosen.join(counts, "match_id", "left").fillna(0, ["event_count", "registered_players"])
+    written = store.read("sample/silver_players").selectExpr("player_id", "false")
+    register = carried.union(written).groupBy("player_id").agg(*named(is_carried="max(is_carried)"))
+    measures = {
+        "event_count": "count(DISTINCT event_sk)",
+        "registered_players": "count(DISTINCT player_id) FILTER (WHERE NOT is_carried)",
+        "carried_placeholders": "count(DISTINCT player_id) FILTER (WHERE is_carried)",
+    }
+    counts = lookup(mentions, register, "player_id").groupBy("match_id").agg(*named(**measures))
+    return chosen.join(counts, "match_id", "left").fillna(0, list(measures))

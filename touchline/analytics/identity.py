@@ -6,6 +6,7 @@ unless the clue's holders contradict each other; and linked ids form one person.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import partial
 
@@ -19,12 +20,19 @@ from touchline.session import concurrently
 from touchline.sources.inputs import read_tables
 from touchline.sources.scratch import materialize
 
-# Lower-case Latin letters that are a plain letter plus accents.
+# Lower-case Latin letters that are a plain letter with accents, a stroke or a hook.
+_MARKED = re.compile(r"LATIN SMALL LETTER (?:DOTLESS )?([A-Z])(?: WITH .*)?")
 _UNACCENTED = {
-    letter: base
-    for letter in map(chr, range(0xE0, 0x250))
-    if letter.islower() and (base := unicodedata.normalize("NFD", letter)[0]).isascii()
+    letter: marked[1].lower()
+    for letter in map(chr, range(0x80, 0x10000))
+    if (marked := _MARKED.fullmatch(unicodedata.name(letter, "")))
 }
+# Letters of their own, with their usual spelling in plain letters.
+_SPELLED_OUT = {"ß": "ss", "æ": "ae", "œ": "oe", "þ": "th", "ð": "d"}
+
+# Heights outside this range are typing errors. One person's are not further apart than this.
+_HEIGHT = "if(player_height_cm BETWEEN 140 AND 220, player_height_cm, NULL)"
+_MAX_HEIGHT_GAP_CM = 10
 
 # The id without spaces and leading zeros; null for placeholders and ids that are not numbers.
 _NUMBER = r"nullif(regexp_extract(player_id, r'\A *0*([1-9][0-9]*) *\z'), '')"
@@ -98,13 +106,16 @@ def _all_ids(players: DataFrame, spellings: DataFrame) -> DataFrame:
     )
 
 
-def _clues(rows: DataFrame, kind: str, shared: list[str], must_agree: list[str]) -> DataFrame:
-    """Rows as clues: the ``shared`` values link ids as long as no ``must_agree`` value differs."""
+def _clues(
+    rows: DataFrame, kind: str, shared: list[str], must_agree: list[str], height: str = "NULL"
+) -> DataFrame:
+    """Rows as clues: ``shared`` values link ids, unless heights or ``must_agree`` values differ."""
     usable = rows.where(filled(*shared))
     return usable.selectExpr(
         "player_id",
         f"'{kind}' AS kind",
         f"concat_ws('|', {', '.join(f'string({name})' for name in shared)}) AS clue",
+        f"int({height}) AS height",
         *(f"string({sql}) AS check_{place}" for place, sql in enumerate(must_agree)),
     )
 
@@ -115,13 +126,16 @@ def _number_clues(ids: DataFrame) -> DataFrame:
 
 
 def _register_clues(entries: DataFrame) -> DataFrame:
-    """Surname, initial and birth date, unless given names differ as twins' do; or, for snapshots
-    without a birth date, the full name with nationality and height.
+    """Surname, initial and birth date; or, for snapshots without one, name, nationality and height.
+
+    Different given names, as twins have, or different heights void a birth clue. Different
+    nationalities split it.
     """
-    parts = _name_parts(entries)
+    parts, birth = _name_parts(entries), ["initial", "surname", "player_birth_date"]
     return union_all(
         [
-            _clues(parts, "birth", ["initial", "surname", "player_birth_date"], ["given_name"]),
+            _clues(parts, "birth", birth, ["given_name", "player_nationality"], _HEIGHT),
+            _clues(parts, "birth", [*birth, "player_nationality"], ["given_name"], _HEIGHT),
             _clues(
                 parts,
                 "full_name",
@@ -157,6 +171,7 @@ def _trusted_links(clues: DataFrame, ids: DataFrame) -> DataFrame:
     held = materialize(lookup(clues, ids.select("player_id", "node"), "player_id"))
     checks = [name for name in held.columns if name.startswith("check_")]
     agreed = " AND ".join(f"min({name}) <=> max({name})" for name in checks)
+    agreed += f" AND coalesce(max(height) - min(height), 0) <= {_MAX_HEIGHT_GAP_CM}"
     trusted = held.groupBy("kind", "clue").agg(
         *named(b="min(node)", is_trusted=f"min(player_id) <> max(player_id) AND {agreed}")
     )
@@ -167,6 +182,8 @@ def _trusted_links(clues: DataFrame, ids: DataFrame) -> DataFrame:
 def _folded(text: str) -> str:
     """SQL for a name in lower case, without accents, as words separated by single spaces."""
     plain = f"translate(lower({text}), '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
+    for letter, spelling in _SPELLED_OUT.items():
+        plain = f"replace({plain}, '{letter}', '{spelling}')"
     return rf"nullif(trim(regexp_replace(regexp_replace({plain}, r'\pM', ''), r'\PL+', ' ')), '')"
 
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from touchline.functions.clock import microseconds_since_year_one
 from touchline.functions.expressions import filled, named
 from touchline.functions.football import IS_CONTEST, OUTCOME
 from touchline.gold.standings import team_results
-from touchline.operators.frames import report_rows
 from touchline.operators.graphs import propagate
 from touchline.operators.joins import lookup
-from touchline.operators.ordered import BLOCK, OrderedGroups
 from touchline.sources.inputs import read_table
+from touchline.sources.schemas import as_ddl
 from touchline.sources.scratch import materialize
 
 ELO_START, ELO_STEP, ELO_SCALE = 1500.0, 20.0, 400.0
@@ -23,76 +25,40 @@ STRENGTH_CENTRE, STRENGTH_ITERATIONS = 100, 10
 # Imaginary drawn matches against an average club, which pull a short record towards the centre.
 STRENGTH_PRIOR_MATCHES = 5
 
-_ELO_COLUMNS = (
-    "tournament_id bigint, team_id bigint, match_count bigint, rating double, peak_rating double"
-)
+_ELO_COLUMNS = {
+    **dict.fromkeys(["tournament_id", "team_id", "match_count"], "bigint"),
+    **dict.fromkeys(["rating", "peak_rating"], "double"),
+}
 
 
 def elo_ratings(matches: DataFrame) -> DataFrame:
     """Each club's final and peak Elo rating in each tournament.
 
-    A match needs the ratings left by earlier ones, so the parallelism is across tournaments. One
-    that is too large for a task is played in consecutive blocks, passing the ratings on.
+    A match needs the ratings left by earlier ones, so the parallelism is across tournaments. Each
+    is sorted by Spark and streamed through a task, which holds only its clubs' ratings.
     """
-    games = matches.where(f"{IS_CONTEST} AND {filled('tournament_id', 'match_date')}").selectExpr(
-        "tournament_id",
-        "match_date",
-        "match_id",
-        "home_team_id",
-        "away_team_id",
-        f"decode({OUTCOME}, 'home', 1D, 'draw', 0.5D, 0D) AS home_result",
-    )
-    tournaments = OrderedGroups.of(games, ["tournament_id"], ["match_date", "match_id"])
-    unrated = report_rows(matches.sparkSession, [], _ELO_COLUMNS)
-    ratings = _play(tournaments.ordinary, unrated)
-    if tournaments.oversized is None:
-        return ratings
-    return ratings.union(_play_in_blocks(tournaments.oversized, unrated))
-
-
-def _play_in_blocks(games: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Play the first block of every tournament, then every second block, and so on."""
-    starts = games.groupBy("tournament_id").agg(*named(first_block=f"min({BLOCK})"))
-    turns = lookup(games, starts, "tournament_id").selectExpr("*", f"{BLOCK} - first_block AS turn")
-    turns = materialize(turns)
-    team = ["tournament_id", "team_id"]
-    for turn in range(turns.selectExpr("max(turn)").first()[0] + 1):
-        block = turns.where(f"turn = {turn}")
-        playing = block.selectExpr(
-            "tournament_id", "stack(2, home_team_id, away_team_id) AS team_id"
-        ).distinct()
-        played = _play(block, lookup(ratings, playing, team, "semi"))
-        ratings = materialize(played.union(lookup(ratings, playing, team, "anti")))
-    return ratings
-
-
-def _play(games: DataFrame, ratings: DataFrame) -> DataFrame:
+
     # Nested, so that it is sent to the executors whole and they need not import this package.
-    def play_in_order(key: tuple, block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        clubs = {
-            club.team_id: (club.match_count, club.rating, club.peak_rating)
-            for club in known.itertuples()
-        }
-        newcomer = (0, ELO_START, ELO_START)
-        for game in block.sort_values(["kick_off", "match_id"]).itertuples():
-            home = clubs.get(game.home_team_id, newcomer)
-            away = clubs.get(game.away_team_id, newcomer)
-            gain = ELO_STEP * (game.home_result - 1 / (1 + 10 ** ((away[1] - home[1]) / ELO_SCALE)))
-            for team, (count, rating, peak), change in (
-                (game.home_team_id, home, gain),
-                (game.away_team_id, away, -gain),
-            ):
-                clubs[team] = (count + 1, rating + change, max(peak, rating + change))
-        rows = [(*key, team, *state) for team, state in clubs.items()]
-        return pd.DataFrame(rows, columns=known.columns)
-
-    # As a number, because pandas cannot hold every date that Spark can.
-    timed = games.withColumn("kick_off", F.expr(microseconds_since_year_one("match_date")))
+    def play_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for tournament, played in groupby(rows, itemgetter(0)):
+            clubs = defaultdict(lambda: (0, ELO_START, ELO_START))
+            for _, home, away, result in played:
+                expected = 1 / (1 + 10 ** ((clubs[away][1] - clubs[home][1]) / ELO_SCALE))
+                gain = ELO_STEP * (result - expected)
+                for team, change in ((home, gain), (away, -gain)):
+                    count, rating, peak = clubs[team]
+                    clubs[team] = (count + 1, rating + change, max(peak, rating + change))
+            columns = [[tournament] * len(clubs), clubs, *zip(*clubs.values(), strict=True)]
+            yield pa.record_batch([list(column) for column in columns], list(_ELO_COLUMNS))
+
+    games = matches.where(f"{IS_CONTEST} AND {filled('tournament_id', 'match_date')}")
+    result = f"decode({OUTCOME}, 'home', 1D, 'draw', 0.5D, 0D) AS home_result"
     return (
-        timed.drop("match_date")
-        .groupBy("tournament_id")
-        .cogroup(ratings.groupBy("tournament_id"))
-        .applyInPandas(play_in_order, _ELO_COLUMNS)
+        games.repartition("tournament_id")
+        .sortWithinPartitions("tournament_id", "match_date", "match_id")
+        .selectExpr("tournament_id", "home_team_id", "away_team_id", result)
+        .mapInArrow(play_in_order, as_ddl(_ELO_COLUMNS))
     )
 
 

@@ -74,13 +74,15 @@ def suspensions(
     """
     played = matches.where(f"{IS_CONTEST} AND {filled(*EDITION, 'match_date')}")
     bans = _earned_bans(played, events, yellows_per_ban)
-    appearances = events.selectExpr(
+    scheduled = materialize(lookup(bans, _next_matches(played), ["match_id", "team_id"], "inner"))
+    ban = ["banned_match_id", "player_id"]
+    mentions = events.selectExpr(
         "match_src_id AS banned_match_id",
         "stack(2, player_id, assist_player_id) AS player_id",
         "true AS appeared",
-    ).distinct()
-    scheduled = lookup(bans, _next_matches(played), ["match_id", "team_id"], "inner")
-    return lookup(scheduled, appearances, ["banned_match_id", "player_id"]).selectExpr(
+    )
+    breaches = lookup(mentions, scheduled.select(*ban), ban, "semi").distinct()
+    return lookup(scheduled, breaches, ban).selectExpr(
         *bans.columns, "banned_match_id", "appeared IS TRUE AS appeared_anyway"
     )
 

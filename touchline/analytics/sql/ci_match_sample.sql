@@ -8,10 +8,16 @@ WITH chosen AS (
 ), mentions AS (
     SELECT match_src_id, event_sk, unnest([player_id, assist_player_id]) AS person
     FROM silver_events
+), carried AS (
+    SELECT player_src_id FROM ${dim_players}
+    EXCEPT SELECT player_id FROM silver_players
+    EXCEPT SELECT player_id FROM silver_events JOIN chosen ON match_src_id = match_id
 )
 SELECT chosen.*, count(DISTINCT event_sk) AS event_count,
-       count(DISTINCT player_id) AS registered_players
+       count(DISTINCT player_id) AS registered_players,
+       count(DISTINCT player_src_id) AS carried_placeholders
 FROM chosen
 LEFT JOIN mentions ON match_src_id = match_id
 LEFT JOIN (SELECT DISTINCT player_id FROM silver_players) ON player_id = person
+LEFT JOIN carried ON player_src_id = person
 GROUP BY ALL

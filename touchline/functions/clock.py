@@ -23,8 +23,3 @@ def utc_now() -> Column:
 def seconds_between(start: str, end: str) -> str:
     """SQL for the exact seconds from one zoneless time to another."""
     return f"CAST({end} - {start} AS decimal(20, 6))"
-
-
-def microseconds_since_year_one(column: str) -> str:
-    """SQL for a zoneless time as a number that keeps its order and is never negative."""
-    return f"bigint({seconds_between(time_literal(datetime.min), column)} * 1000000)"
