@@ -10,6 +10,12 @@ from touchline.session import MAX_GROUP_ROWS, SMALL_INPUT_BYTES, session_builder
 from touchline.sources.warehouse import Warehouse
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
@@ -49,13 +55,13 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the medium-sized sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
     """Sample tables with enough matches and players to score a model on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

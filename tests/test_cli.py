@@ -29,9 +29,14 @@ def test_a_report_can_be_written_out(spark, places, tmp_path):
 def test_refresh_and_daily_load_keep_a_warehouse(warehouse, places):
     assert main(["refresh", *places, "--tables", "fact_matches"]) == 0
     assert warehouse.table_names() == ["fact_matches"]
-    assert main(["daily", *places, "--run-id", "2023-05-02"]) == 0
+    assert main(["test", "--warehouse", warehouse.path, "--tables", "fact_matches"]) == 0
+    assert main(["daily", *places, "--run-id", "2023-05-01", "--tables", "dim_teams"]) == 0
+    assert warehouse.table_names("test_results/")[0] == "test_results/dim_teams"
+    assert not warehouse.table("league_table").exists()
+    assert main(["daily", *places, "--run-id", "2023-05-02", "--with-updates"]) == 0
+    assert main(["publish", "--warehouse", warehouse.path, "--namespace", "from_cli"]) == 0
     assert main(["compact", "--warehouse", warehouse.path, "fact_matches"]) == 0
-    assert rows_of(warehouse.read("fact_matches"), "match_src_id") == [(1,), (2,)]
+    assert rows_of(warehouse.spark.table("from_cli.fact_matches"), "match_src_id") == [(1,), (2,)]
     assert main(["test", "--warehouse", warehouse.path]) == 0
     warehouse.table("fact_matches").append(warehouse.read("fact_matches"))
     assert main(["test", "--warehouse", warehouse.path]) == 1

@@ -14,7 +14,7 @@ from touchline.sources.warehouse import Warehouse
 
 @pytest.fixture(params=["spark", "at_scale"])
 def warehouse(request, tmp_path):
-    """Small tables are written whole and large ones file by file, so each test runs on both."""
+    """Each test runs with broadcast joins and without."""
     return Warehouse(request.getfixturevalue(request.param), str(tmp_path))
 
 
@@ -45,14 +45,13 @@ def test_upsert_replaces_whole_rows_inserts_and_is_idempotent(table, versions):
         assert values(table) == [(1, "a"), (2, None), (3, "c")]
 
 
-@pytest.mark.parametrize("warehouse", ["spark"], indirect=True)
-def test_a_small_table_does_not_splinter(table, versions):
+def test_compaction_mends_a_table_that_inserts_have_splintered(table, versions):
     for key in range(3, 7):
-        merging.upsert(table, versions((key, "c", 6)), "id")
+        assert merging.upsert(table, versions((key, "c", 6)), "id").rewritten == 0
+    assert table.compact() == (0, 5, 1)
     assert len(table.read().inputFiles()) <= 2
 
 
-@pytest.mark.parametrize("warehouse", ["at_scale"], indirect=True)
 def test_upsert_rewrites_only_the_files_it_touches(table, versions):
     (untouched,) = table.read().inputFiles()
     merging.upsert(table, versions((3, "c", 6)), "id")

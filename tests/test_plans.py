@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import inspect
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.tables import plan_of, session_with
 from touchline.analytics import champions, match_flow, players, results, tables
 from touchline.catalog import JOBS
+from touchline.quality import rules
 
 REPORTS = [
     name
@@ -41,3 +43,15 @@ def test_event_filters_reach_the_scan(plan):
 
 def test_both_sides_of_a_match_come_from_one_scan(plan):
     assert plan("league_table_home_away").count("FileScan") == 1
+
+
+def test_the_test_report_joins_no_event_to_its_match(spark, sample):
+    with patch.object(rules, "failing_values", wraps=rules.failing_values) as watched:
+        JOBS["dq_report"](spark, sample)
+    plan = plan_of(rules.failing_values(*watched.call_args.args))
+    assert [line for line in plan.splitlines() if "Join" in line and "match" in line] == []
+
+
+def test_appearances_are_cut_down_to_the_bans_before_they_are_deduplicated(plan):
+    steps = re.findall("HashAggregate|LeftSemi|stack", plan("player_suspensions"))
+    assert steps[-2:] == ["LeftSemi", "stack"]

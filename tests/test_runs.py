@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
 from tests.support import plain_landing as plain
@@ -17,11 +19,12 @@ from tests.support.tables import (
     write_source,
 )
 from touchline.errors import AlreadyRunning, SchemaChanged
+from touchline.gold import jobs
 from touchline.gold.star import MODELS
 from touchline.plans import end_to_end, gold_runs
 from touchline.plans.runs import exclusive_run, next_run
 from touchline.sources import schemas
-from touchline.sources.inputs import read_silver, read_tables
+from touchline.sources.inputs import read_silver
 from touchline.specs import spec_sql
 
 SOUND = {
@@ -35,12 +38,11 @@ SOUND = {
 
 @pytest.fixture
 def inputs(spark, tmp_path):
-    """The trusted tables and the two update tables of a sound source, or one with changes."""
+    """The trusted tables and the delivery of a sound source, or one with changes."""
 
     def read(**changes):
         source = write_source(tmp_path / "source", **{**SOUND, **changes})
-        updates = read_tables(spark, source, "match_updates", "event_updates")
-        return read_silver(spark, source), *updates
+        return read_silver(spark, source), jobs.read_delivery(spark, source)
 
     return read
 
@@ -58,16 +60,16 @@ def test_one_table_can_be_rebuilt_alone(warehouse, inputs):
 
 def test_a_second_run_is_refused_while_one_is_active(warehouse, inputs):
     with exclusive_run(warehouse), pytest.raises(AlreadyRunning):
-        gold_runs.daily_load(warehouse, *inputs(), "today")
+        gold_runs.daily_load(warehouse, inputs()[0], "today")
     assert warehouse.table_names() == []
 
 
 def test_a_stopped_daily_load_redoes_no_finished_step(warehouse, inputs):
-    silver, *updates = inputs()
+    silver, delivery = inputs()
     gold_runs.full_refresh(warehouse, silver)
     with outage_at("fact_events"):
-        gold_runs.daily_load(warehouse, silver, *updates, "today")
-    gold_runs.daily_load(warehouse, silver, *updates, "today")
+        gold_runs.daily_load(warehouse, silver, "today", delivery)
+    gold_runs.daily_load(warehouse, silver, "today", delivery)
     assert versions(warehouse) == dict.fromkeys(MODELS, 2)
     assert rows_of(warehouse.read("fact_events"), "event_src_id") == [(1,), (2,)]
     assert rows_of(warehouse.read("dim_players"), "player_src_id") == [("7",), ("9",)]
@@ -75,16 +77,17 @@ def test_a_stopped_daily_load_redoes_no_finished_step(warehouse, inputs):
 
 
 def test_the_first_daily_load_starts_from_the_trusted_tables(warehouse, inputs):
-    gold_runs.daily_load(warehouse, *inputs(), "first")
+    silver, delivery = inputs()
+    gold_runs.daily_load(warehouse, silver, "first", delivery)
     assert rows_of(warehouse.read("fact_events"), "event_src_id") == [(1,), (2,)]
     assert rows_of(warehouse.read("league_table"), "matches_played") == [(2,), (2,)]
 
 
 def test_a_daily_load_fails_on_a_changed_event_schema(warehouse, inputs):
-    silver, matches, events = inputs()
+    silver, delivery = inputs()
+    changed = delivery._replace(events=delivery.events.selectExpr("*", "2 AS feed_version"))
     with pytest.raises(SchemaChanged, match="feed_version"):
-        changed = events.selectExpr("*", "2 AS feed_version")
-        gold_runs.daily_load(warehouse, silver, matches, changed, "today")
+        gold_runs.daily_load(warehouse, silver, "today", changed)
     assert warehouse.table_names() == []
 
 
@@ -126,7 +129,7 @@ def test_the_next_run_resumes_a_stopped_one_and_follows_a_finished_one(warehouse
 def raw_records(contents, after=0):
     """Parsed lines as stored raw records, numbered in order of arrival."""
     stamp = {"source_file": "any", "ingestion_date": day(10_000)}
-    return [{**content, **stamp, "record_id": n} for n, content in enumerate(contents, after + 1)]
+    return [{**stamp, **content, "record_id": n} for n, content in enumerate(contents, after + 1)]
 
 
 def match_lines(files):
@@ -162,21 +165,24 @@ def test_files_reach_the_league_table_despite_a_stop(request, spark, warehouse,
         assert warehouse.table("silver_matches").version() == run
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_files_reach_the_star_schema_despite_a_stop(request, spark, warehouse, tmp_path, data):
-    source = request.getfixturevalue(data)
-    files = read_rows(source, "landing_files")
+def plain_silver(files, folder):
+    """A source with the trusted tables that these files lead to, made without Spark."""
     payloads = [{"payload": line} for _, _, line, _ in plain.json_records(files, "players")]
-    documents = [document for *_, document in plain.json_records(files, "events") if document]
+    delivered_at = {file["file_path"]: file["delivered_at"] for file in files}
+    documents = [
+        {**document, "ingestion_date": delivered_at[path]}
+        for path, _, _, document in plain.json_records(files, "events")
+        if document
+    ]
     raw = write_source(
-        tmp_path / "raw",
+        folder / "raw",
         bronze_matches=raw_records(match_lines(files)),
         bronze_players=raw_records(payloads),
         bronze_events=raw_records(with_text_ids(documents)),
     )
     edition = ["tournament_id", "season_year"]
-    trusted = write_source(
-        tmp_path / "trusted",
+    return write_source(
+        folder / "trusted",
         silver_teams=plain.trusted_rows(files, "stadiums", schemas.TEAM_FIELDS, ["team_id"]),
         silver_stadiums=plain.trusted_rows(
             files, "stadiums", schemas.STADIUM_FIELDS, ["stadium_id"]
@@ -191,8 +197,31 @@ def test_files_reach_the_star_schema_despite_a_stop(request, spark, warehouse, t
             for feed in ("matches", "players", "events")
         },
     )
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_files_reach_the_star_schema_despite_a_stop(request, spark, warehouse, tmp_path, data):
+    source = request.getfixturevalue(data)
+    trusted = plain_silver(read_rows(source, "landing_files"), tmp_path)
     with outage_at("fact_matches"):
         end_to_end.files_to_star_schema(spark, source, warehouse.path)
     built = end_to_end.files_to_star_schema(spark, source, warehouse.path)
     assert_same_rows(rows_of(built), duck(trusted, spec_sql("gold_full_refresh")).fetchall())
     assert set(versions(warehouse, [*schemas.SILVER_TABLES, *MODELS]).values()) == {1}
+
+
+def test_incremental_runs_equal_a_replay_of_the_deliveries(spark, sample, tmp_path):
+    files, expected = read_rows(sample, "landing_files"), []
+    stored, mark = {}, datetime(1900, 1, 1)
+    for number, cutoff in enumerate([*end_to_end.REPLAY_CUTOFFS, datetime.max], 1):
+        arrived = [file for file in files if file["delivered_at"] < cutoff]
+        trusted = plain_silver(arrived, tmp_path / str(number))
+        columns = "event_sk, silver_ingestion_date, (match_date, match_season_year)"
+        events = duck(trusted, f"SELECT {columns} FROM ({spec_sql('fact_events')})").fetchall()
+        merged = {key: context for key, loaded, context in events if loaded > mark}
+        stored, mark = stored | merged, max([mark, *(loaded for _, loaded, _ in events)])
+        stale = sum(stored[key] != context for key, _, context in events)
+        for name, rows, *keys in duck(trusted, spec_sql("gold_full_refresh")).fetchall():
+            loads = (len(merged), stale) if name == "fact_events" else (rows, None)
+            expected.append((number, name, rows, *keys, *loads))
+    assert_same_rows(rows_of(end_to_end.files_incremental_run(spark, sample)), expected)

@@ -16,6 +16,7 @@ from tests.support.tables import (
     event,
     frame,
     match,
+    plan_of,
     rows_of,
     session_with,
     write_file,
@@ -25,7 +26,7 @@ from touchline.gold.jobs import open_star
 from touchline.session import STREAM_BATCH_BYTES
 from touchline.specs import spec_sql
 from touchline.streaming import live_tables, loads, monitor, pairing
-from touchline.streaming.runtime import Inbox
+from touchline.streaming.runtime import Inbox, near_days
 
 
 @pytest.fixture
@@ -133,6 +134,7 @@ def test_pairs_form_once_whichever_side_comes_first(warehouse, deliver, stopped_
     follow([early], [match(3)])
     pairs = rows_of(warehouse.read(pairing.PAIRS), "event_sk", "match_id", "event_came_first")
     assert pairs == [(1, 1, True), (3, 2, False), (4, 3, False)]
+    assert rows_of(warehouse.read("pairing/waiting"), "event_sk") == [(2,), (9,)]
 
 
 @pytest.mark.parametrize("stopped_at", ["load_monitor/days", "load_monitor/seen", monitor.WINDOWS])
@@ -145,3 +147,13 @@ def test_the_monitor_knows_a_repeat_from_an_earlier_batch(warehouse, deliver, st
     monitor.follow_event_loads(warehouse, inbox)
     expected = [(day(start), day(start + 7), 4, 2, 1, 0.5) for start in range(-5, 2)]
     assert rows_of(warehouse.read(monitor.WINDOWS)) == expected
+    assert rows_of(warehouse.read("load_monitor/seen"), "event_sk") == [(1,), (2,)]
+
+
+def test_a_late_row_opens_only_the_days_around_it(spark, warehouse):
+    state = spark.range(-400, 20).selectExpr("date_add(DATE '2023-04-30', int(id)) AS day")
+    stored = warehouse.table("state").replace(state)
+    batch_days = [day(number).date() for number in (3, 1, -364)]
+    read = stored.where(near_days("day", batch_days, reach=7))
+    assert rows_of(read) == [(day(n).date(),) for n in (*range(-371, -356), *range(-6, 11))]
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(day," in plan_of(read)

@@ -15,10 +15,10 @@ from touchline.analytics import (
     sketches,
     tables,
 )
-from touchline.forecasts import in_play, player_models, pre_match
+from touchline.forecasts import in_play, player_models, pre_match, seasons
 from touchline.gold import jobs, maintenance
 from touchline.layers import bronze, silver
-from touchline.plans import end_to_end, gold_runs
+from touchline.plans import end_to_end, gold_runs, operations
 from touchline.quality import consistency, keys, lineage, profiles
 from touchline.streaming import live_tables, loads, monitor, pairing
 
@@ -58,6 +58,10 @@ JOBS = {
         gold_runs.dq_report,
         end_to_end.files_to_star_schema,
         end_to_end.files_to_league_table,
+        end_to_end.files_incremental_run,
+        operations.gold_single_table_tasks,
+        operations.gold_catalog_publish,
+        operations.fact_layout_upkeep,
         keys.dq_duplicate_keys,
         keys.dq_null_violations,
         keys.dq_orphan_keys,
@@ -108,6 +112,7 @@ JOBS = {
         pre_match.match_goals_forecast,
         pre_match.match_outcome_forecast,
         in_play.in_play_win_probability,
+        seasons.season_title_odds,
         player_models.player_profile_clusters,
         player_models.player_weight_imputation,
         loads.stream_landing_to_bronze,

@@ -7,18 +7,19 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.catalog import JOBS
 from touchline.errors import RulesBroken, TouchlineError
-from touchline.gold.star import MODELS
+from touchline.gold.jobs import read_delivery
+from touchline.gold.star import MODELS, StarSchema
 from touchline.plans.end_to_end import build_platform
 from touchline.plans.gold_runs import daily_load, full_refresh, release_gate
-from touchline.quality.declared import RULES
-from touchline.quality.rules import ERROR, require_passed, results_frame, run_rules
-from touchline.session import session_builder
-from touchline.sources.inputs import read_silver, read_tables
+from touchline.quality.rules import ERROR, require_passed, results_frame
+from touchline.session import concurrently, session_builder
+from touchline.sources.inputs import read_silver
 from touchline.sources.landing import read_delivery_folder
 from touchline.sources.scratch import tidying_up
 from touchline.sources.warehouse import Warehouse
@@ -30,6 +31,7 @@ _OPTIONS = {
     "--warehouse": "folder of the stored tables",
     "--folder": "folder of delivered files, with one subfolder per feed",
     "--run-id": "name of this delivery, such as its date; use it again to resume",
+    "--namespace": "namespace of the session's catalog, such as gold",
     "--output": "new folder for the result as Parquet; without it the first rows are shown",
 }
 
@@ -63,9 +65,9 @@ def _run(options: Namespace) -> None:
 
 
 def _ingest(options: Namespace) -> None:
-    """Load new delivered files and rebuild the trusted and gold layers."""
+    """Load new delivered files, rebuild the trusted layer and update the gold tables."""
     files = read_delivery_folder(_spark(), options.folder)
-    _deliver(build_platform(_warehouse(options), files).fingerprints())
+    _deliver(build_platform(_warehouse(options), files, options.full_refresh).fingerprints())
 
 
 def _refresh(options: Namespace) -> None:
@@ -75,10 +77,10 @@ def _refresh(options: Namespace) -> None:
 
 
 def _daily(options: Namespace) -> None:
-    """Merge a delivery of matches and events into the gold tables and test them."""
+    """Update all gold tables, or some, from the trusted layer and test them."""
     silver = read_silver(_spark(), options.source)
-    updates = read_tables(_spark(), options.source, "match_updates", "event_updates")
-    daily_load(_warehouse(options), silver, *updates, options.run_id)
+    delivery = read_delivery(_spark(), options.source) if options.with_updates else None
+    daily_load(_warehouse(options), silver, options.run_id, delivery, options.tables)
 
 
 def _gate(options: Namespace) -> None:
@@ -91,12 +93,19 @@ def _gate(options: Namespace) -> None:
 
 
 def _test(options: Namespace) -> None:
-    """Run the data tests on the published gold tables; exit with 1 on an error."""
-    results = run_rules(RULES, _warehouse(options).read)
+    """Run and store the data tests of all gold tables, or some; exit with 1 on an error."""
+    star = StarSchema(_warehouse(options), {})
+    by_table = concurrently(_spark(), (partial(star.test, name) for name in options.tables))
+    results = [result for of_table in by_table for result in of_table]
     _deliver(results_frame(_spark(), results))
     require_passed([result for result in results if result.rule.severity == ERROR])
 
 
+def _publish(options: Namespace) -> None:
+    """Name the gold tables in the session's catalog; later loads keep the names current."""
+    StarSchema(_warehouse(options), {}).publish(options.namespace)
+
+
 def _sql(options: Namespace) -> None:
     """Query the stored tables with Spark SQL."""
     _warehouse(options).create_views()
@@ -104,7 +113,7 @@ def _sql(options: Namespace) -> None:
 
 
 def _compact(options: Namespace) -> None:
-    """Rewrite a table that many loads have appended to as fewer files."""
+    """Rewrite a table's small files as fewer, keeping it clustered."""
     _warehouse(options).table(options.table).compact()
 
 
@@ -146,13 +155,17 @@ def _parser() -> ArgumentParser:
     add("jobs", _jobs)
     run = add("run", _run, ["--source"], ["--warehouse", "--output"])
     run.add_argument("job", choices=JOBS, metavar="job")
-    add("ingest", _ingest, ["--folder", "--warehouse"])
-    refresh = add("refresh", _refresh, both)
-    refresh.add_argument("--tables", nargs="+", choices=MODELS, default=tuple(MODELS))
-    add("daily", _daily, [*both, "--run-id"])
+    ingest = add("ingest", _ingest, ["--folder", "--warehouse"])
+    ingest.add_argument("--full-refresh", action="store_true", help="rebuild the facts as well")
+    daily = add("daily", _daily, [*both, "--run-id"])
+    daily.add_argument(
+        "--with-updates", action="store_true", help="also merge match_updates and event_updates"
+    )
+    for command in (daily, add("refresh", _refresh, both), add("test", _test, ["--warehouse"])):
+        command.add_argument("--tables", nargs="+", choices=MODELS, default=tuple(MODELS))
     gate = add("gate", _gate, both)
     gate.add_argument("--publish", action="store_true", help="publish the candidates if all pass")
-    add("test", _test, ["--warehouse"])
+    add("publish", _publish, ["--warehouse", "--namespace"])
     add("sql", _sql, ["--warehouse"], ["--output"]).add_argument("statement")
     add("compact", _compact, ["--warehouse"]).add_argument("table")
     add("unused", _unused, ["--warehouse"])

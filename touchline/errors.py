@@ -27,6 +27,10 @@ class AlreadyRunning(TouchlineError):
     """Another writer holds the lease on a table or a run."""
 
 
+class FileReplaced(TouchlineError):
+    """A file that a stream has taken was overwritten, so its new content would go unread."""
+
+
 class SchemaChanged(TouchlineError):
     """An incremental load offered other columns or types than the stored table has."""
 

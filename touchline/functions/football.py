@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 EDITION = ("tournament_id", "match_season_year")
+# The same columns in the order to cluster by, since changes gather in the current season.
+BY_SEASON = EDITION[::-1]
 
 # Matches.
 IS_COMPLETE = "is_finished AND home_team_goals IS NOT NULL AND away_team_goals IS NOT NULL"

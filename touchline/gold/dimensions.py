@@ -75,7 +75,9 @@ def golden_records(players: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def numeric_player_mentions(events: DataFrame) -> DataFrame:
     """Ids and names that may earn a placeholder. Other ids, such as a coach's, are not players."""
-    return events.where(is_digits("player_id")).select("player_id", "player_name")
+    mentions = events.groupBy("player_id", "player_name").count()
+    # Naming the count keeps Spark from moving the pattern match down to every event.
+    return mentions.where(f"if(`count` > 0, {is_digits('player_id')}, false)").drop("count")
 
 
 def player_names(players: DataFrame, events: DataFrame) -> DataFrame:

@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import named
 from touchline.functions.keys import surrogate_key
 from touchline.operators.joins import lookup
+from touchline.operators.layout import clustered
 
 CONTEXT_COLUMNS = ("match_date", "match_season_year")
 LOAD_TIME = "silver_ingestion_date"
 
+# Files are ranges of these, so a delivery or a report about one period leaves the others alone.
+MATCH_LAYOUT = ("match_season_year", "match_date", "match_src_id")
+EVENT_LAYOUT = (*MATCH_LAYOUT, "event_src_id")
+
 _MATCH_KEYS = {
     "match_sk": ["match_id"],
     "home_team_sk": ["home_team_id"],
@@ -66,28 +71,49 @@ def match_fact(matches: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def clustered_match_fact(matches: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
+    """The whole ``match_fact``, arranged for storing."""
+    return match_fact(clustered(matches, [*MATCH_LAYOUT[:-1], "match_id"]), also_keep)
+
+
+def event_keys(events: DataFrame) -> DataFrame:
+    """The event fact without the columns that it copies from the match."""
+    return _keyed(_narrow(events))
+
+
+def event_rows(events: DataFrame, fact_matches: DataFrame) -> DataFrame:
+    """A fact row for each given row, with its match's date and season to spare reports a join."""
+    placed = lookup(_narrow(events), match_context(fact_matches), "match_src_id")
+    return _keyed(placed, *CONTEXT_COLUMNS)
+
+
 def event_fact(events: DataFrame, fact_matches: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """One row per event, with its match's date and season so that reports need not join the facts.
+    """All ``event_rows``, one per event, arranged for storing.
 
-    Names stay in the dimensions. Hashing comes last, so the shuffles move ids rather than digests.
+    Repeats collapse in the shuffle that clusters. Hashing comes last, so shuffles move only ids.
     """
-    narrow = events.selectExpr(
+    placed = lookup(_narrow(events), match_context(fact_matches), "match_src_id")
+    return _keyed(clustered(placed, EVENT_LAYOUT, distinct=not keep_repeats), *CONTEXT_COLUMNS)
+
+
+def match_context(fact_matches: DataFrame) -> DataFrame:
+    """What an event copies from its match."""
+    return fact_matches.selectExpr(
+        "match_src_id", "date(match_date) AS match_date", "match_season_year"
+    )
+
+
+def _narrow(events: DataFrame) -> DataFrame:
+    """Names stay in the dimensions."""
+    return events.selectExpr(
         "event_sk AS event_src_id",
         "player_id",
         "team_id",
         "assist_player_id",
         *(f"{source} AS {name}" for name, source in _EVENT_VALUES.items()),
     )
-    if not keep_repeats:
-        narrow = narrow.distinct()
-    own_key, *links = (surrogate_key(*ids).alias(name) for name, ids in _EVENT_KEYS.items())
-    return lookup(narrow, match_context(fact_matches), "match_src_id").select(
-        own_key, "event_src_id", *links, *_EVENT_VALUES, *CONTEXT_COLUMNS
-    )
 
 
-def match_context(fact_matches: DataFrame) -> DataFrame:
-    """What an event copies from its match."""
-    return fact_matches.selectExpr(
-        "match_src_id", "date(match_date) AS match_date", "match_season_year"
-    )
+def _keyed(narrow: DataFrame, *context: str) -> DataFrame:
+    own_key, *links = (surrogate_key(*ids).alias(name) for name, ids in _EVENT_KEYS.items())
+    return narrow.select(own_key, "event_src_id", *links, *_EVENT_VALUES, *context)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.gold import dimensions
-from touchline.gold.loading import load_new_events, merge_matches, repair_event_context
+from touchline.gold import dimensions, loading
 from touchline.gold.standings import wide_league_table_from_sources
 from touchline.gold.star import STAMP, StarSchema, stamped
 from touchline.operators.dedup import require_unique
 from touchline.operators.dimensions import overwrite_dimension, version_history
+from touchline.operators.joins import lookup
 from touchline.quality.declared import rules_of
 from touchline.session import concurrently
 from touchline.sources.inputs import read_by_name, read_table, read_tables
@@ -21,6 +21,11 @@ def open_star(spark: SparkSession, source: str, warehouse: str | None, *silver:
     return StarSchema(Warehouse(spark, warehouse), read_by_name(spark, source, *silver))
 
 
+def read_delivery(spark: SparkSession, source: str) -> loading.Delivery:
+    """The two update tables of a source."""
+    return loading.Delivery(*read_tables(spark, source, "match_updates", "event_updates"))
+
+
 def dim_teams(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the club dimension and report null and repeated keys."""
     return _rebuild_and_test(open_star(spark, source, warehouse, "silver_teams"), "dim_teams")
@@ -72,18 +77,25 @@ def fact_matches(spark: SparkSession, source: str, warehouse: str | None = None)
 
 
 def fact_matches_merge(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Merge the match updates into the match fact, loading it first if it is not there."""
+    """Bring the match fact up to the trusted matches, then merge the match updates into it."""
     star = open_star(spark, source, warehouse, "silver_matches")
-    star.load_if_missing("fact_matches")
-    merge_matches(star, read_table(spark, source, "match_updates"))
+    loading.catch_up_matches(star)
+    loading.merge_matches(star, read_table(spark, source, "match_updates"))
     return star.read("fact_matches")
 
 
 def fact_events(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild the event fact and report null keys, null minutes and unknown matches."""
+    """Rebuild the event fact and report null keys, null minutes and unknown matches.
+
+    The trusted matches are merged into the match fact first, and only they give context.
+    """
     star = open_star(spark, source, warehouse, "silver_matches", "silver_events")
-    star.load_if_missing("fact_matches")
-    star.rebuild("fact_events")
+    held_others = star.table("fact_matches").exists()
+    loading.load_table(star, "fact_matches")
+    matches, trusted = star.read("fact_matches"), star.silver["silver_matches"].select("match_id")
+    if held_others:
+        matches = lookup(matches, trusted, {"match_src_id": "match_id"}, "semi")
+    star.fed_by(fact_matches=matches).rebuild("fact_events")
     rules = [r for r in rules_of("fact_events") if r.test == "not_null" or r.column == "match_sk"]
     star.test("fact_events", rules)
     return star.read("fact_events")
@@ -94,9 +106,11 @@ def fact_events_incremental(
 ) -> DataFrame:
     """Merge the match updates, then the event updates that are newer than the high-water mark."""
     star = open_star(spark, source, warehouse, "silver_matches", "silver_events")
-    star.load_if_missing("fact_matches", "fact_events")
-    merge_matches(star, read_table(spark, source, "match_updates"))
-    load_new_events(star, read_table(spark, source, "event_updates"))
+    delivery = read_delivery(spark, source)
+    loading.require_event_schema(star, delivery)
+    loading.catch_up_facts(star)
+    loading.merge_matches(star, delivery.matches)
+    loading.load_new_events(star, delivery.events)
     return star.read("fact_events")
 
 
@@ -105,9 +119,9 @@ def fact_events_context_repair(
 ) -> DataFrame:
     """Merge the match updates, then fix and list the events whose copied context went stale."""
     star = open_star(spark, source, warehouse, "silver_matches", "silver_events")
-    star.load_if_missing("fact_matches", "fact_events")
-    merge_matches(star, read_table(spark, source, "match_updates"))
-    return repair_event_context(star, star.silver["silver_matches"])
+    loading.catch_up_facts(star)
+    loading.merge_matches(star, read_table(spark, source, "match_updates"))
+    return loading.repair_event_context(star, star.silver["silver_matches"])
 
 
 def league_table(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

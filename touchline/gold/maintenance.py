@@ -10,19 +10,24 @@ from pyspark.sql import functions as F
 from touchline.errors import RowsLost
 from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named, names_where
-from touchline.functions.football import EDITION
+from touchline.functions.football import BY_SEASON, EDITION
 from touchline.functions.keys import legacy_composite_key, row_digest, surrogate_key
 from touchline.gold.standings import SCORE_COLUMNS, standings
 from touchline.operators.joins import lookup, lookup_few
 from touchline.operators.layout import file_ranges, z_ordered
-from touchline.operators.merging import high_water_mark, latest_versions, upsert_and_refresh
+from touchline.operators.merging import (
+    ROWS_PER_FILE,
+    high_water_mark,
+    latest_versions,
+    not_yet_stored,
+    upsert_and_refresh,
+)
 from touchline.session import concurrently
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.schemas import EVENT_FIELDS
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Table, Warehouse
 
-ROWS_PER_FILE = 4_000_000
 # Four ranges of each of two columns; with fewer files, a lookup has little to skip.
 MIN_FILES = 16
 
@@ -135,14 +140,23 @@ def league_table_incremental_refresh(
     """Merge the match updates, recompute only the tables they touch, and show who moved."""
     store = Warehouse(spark, warehouse)
     scores, table = store.table("standings/scores"), store.table("standings/table")
-    if not (scores.exists() and table.exists()):
-        matches = read_table(spark, source, "silver_matches").select(*SCORE_COLUMNS)
+    matches, updates = (
+        rows.select(*SCORE_COLUMNS, "ingestion_date")
+        for rows in read_tables(spark, source, "silver_matches", "match_updates")
+    )
+    if scores.exists() and table.exists():
+        gained = materialize(not_yet_stored(matches, scores.read(), "match_id", "ingestion_date"))
+        upsert_and_refresh(scores, gained, "match_id", table, EDITION, standings)
+    else:
         concurrently(
-            spark, [lambda: scores.replace(matches), lambda: table.replace(standings(matches))]
+            spark,
+            [
+                lambda: scores.replace_clustered(matches, [*BY_SEASON, "match_id"]),
+                lambda: table.replace_clustered(standings(matches), [*BY_SEASON, "team_id"]),
+            ],
         )
     before = table.read()
-    updates = latest_versions(read_table(spark, source, "match_updates"), "match_id")
-    changes = materialize(updates.select(*SCORE_COLUMNS))
+    changes = materialize(latest_versions(updates, "match_id"))
     touched = upsert_and_refresh(scores, changes, "match_id", table, EDITION, standings)
     return standing_moves(before, table.read(), touched)
 

@@ -11,9 +11,11 @@ from touchline.functions.clock import utc_now
 from touchline.functions.expressions import named
 from touchline.gold import dimensions, facts
 from touchline.gold.standings import wide_league_table
-from touchline.operators.frames import report_rows, union_all
+from touchline.operators.frames import union_all
 from touchline.quality.declared import rules_of
 from touchline.quality.rules import Reader, Result, Rule, require_passed, results_frame, run_rules
+from touchline.sources.inputs import delivered_types
+from touchline.sources.views import CatalogView
 from touchline.sources.warehouse import Check, Table, Warehouse
 
 STAMP = "gold_ingestion_date"
@@ -21,13 +23,15 @@ STAMP = "gold_ingestion_date"
 
 @dataclass(frozen=True)
 class Model:
-    """A gold table. Its own identifier is the last column of ``key``."""
+    """A gold table. The last column of ``key`` is its own id, and its first input its source."""
 
+    description: str
     key: tuple[str, ...]
     transform: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     collapses_repeats: bool = False
     is_stamped: bool = True
+    clustered_by: tuple[str, ...] = ()
 
     def rows(self, read: Reader, keep_repeats: bool = False) -> DataFrame:
         """The table's rows, made from the inputs that ``read`` gives by name."""
@@ -37,25 +41,49 @@ class Model:
 
 MODELS = {
     "dim_teams": Model(
-        ("team_sk",), dimensions.team_dimension, ("silver_teams",), collapses_repeats=True
+        "One row per club.",
+        ("team_sk",),
+        dimensions.team_dimension,
+        ("silver_teams",),
+        collapses_repeats=True,
     ),
     "dim_stadiums": Model(
-        ("stadium_sk",), dimensions.stadium_dimension, ("silver_stadiums",), collapses_repeats=True
+        "One row per ground.",
+        ("stadium_sk",),
+        dimensions.stadium_dimension,
+        ("silver_stadiums",),
+        collapses_repeats=True,
     ),
     "dim_tournaments": Model(
+        "One row per edition: a tournament in a season.",
         ("tournament_sk",),
         dimensions.tournament_dimension,
         ("silver_tournaments",),
         collapses_repeats=True,
     ),
     "dim_players": Model(
-        ("player_sk",), dimensions.player_dimension, ("silver_players", "silver_events")
+        "One row per registered player, and a placeholder for each known only from events.",
+        ("player_sk",),
+        dimensions.player_dimension,
+        ("silver_players", "silver_events"),
+    ),
+    "fact_matches": Model(
+        "One row per match, played or not.",
+        ("match_sk",),
+        facts.clustered_match_fact,
+        ("silver_matches",),
+        clustered_by=facts.MATCH_LAYOUT,
     ),
-    "fact_matches": Model(("match_sk",), facts.match_fact, ("silver_matches",)),
     "fact_events": Model(
-        ("event_sk",), facts.event_fact, ("silver_events", "fact_matches"), collapses_repeats=True
+        "One row per event, with the date and season its match had when it was loaded.",
+        ("event_sk",),
+        facts.event_fact,
+        ("silver_events", "fact_matches"),
+        collapses_repeats=True,
+        clustered_by=facts.EVENT_LAYOUT,
     ),
     "league_table": Model(
+        "Record, points, position and recent form of each club in each edition.",
         ("tournament_sk", "team_fk"),
         wide_league_table,
         ("fact_matches", "dim_teams", "dim_tournaments"),
@@ -63,6 +91,17 @@ MODELS = {
     ),
 }
 
+KEY_DESCRIPTIONS = {
+    **dict.fromkeys(
+        ["team_sk", "team_fk", "home_team_sk", "away_team_sk"], "Club key: MD5 of the club id."
+    ),
+    **dict.fromkeys(["stadium_sk", "venue_sk"], "Ground key: MD5 of the stadium id."),
+    **dict.fromkeys(["player_sk", "assist_player_sk"], "Player key: MD5 of the player id."),
+    "tournament_sk": "Edition key: MD5 of the tournament id, '||' and the season.",
+    "match_sk": "Match key: MD5 of the match id.",
+    "event_sk": "Event key: MD5 of the event id.",
+}
+
 
 def dependencies(name: str) -> list[str]:
     """The gold tables that a gold table is built from."""
@@ -81,11 +120,26 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn(STAMP, utc_now())
 
 
+def key_measures(name: str) -> dict[str, str]:
+    """SQL aggregates for a gold table's rows, null keys and key checksum, to compare two builds."""
+    key = MODELS[name].key[-1]
+    return {
+        "row_count": "count(*)",
+        "null_keys": f"count_if({key} IS NULL)",
+        "key_checksum": f"coalesce(sum(bigint(conv(left({key}, 6), 16, 10))), 0)",
+    }
+
+
+def fingerprint(name: str, rows: DataFrame, **measures: str) -> DataFrame:
+    """One row with the name of a gold table, its ``key_measures`` and any further aggregates."""
+    return rows.agg(*named(table_name=f"'{name}'", **key_measures(name), **measures))
+
+
 class StarSchema:
     """The gold tables of a warehouse, built from the trusted tables in ``silver``.
 
     ``area`` is a folder prefix such as 'candidate/' that keeps a trial build apart from the
-    published tables.
+    published tables. An entry of ``silver`` under a gold table's name is read in its place.
     """
 
     def __init__(self, warehouse: Warehouse, silver: Mapping[str, DataFrame], area: str = ""):
@@ -105,7 +159,9 @@ class StarSchema:
         """Replace one table, reading the stored gold tables it depends on."""
         model = MODELS[name]
         rows = model.rows(self._input, keep_repeats)
-        self.table(name).replace(stamped(rows) if model.is_stamped else rows, check)
+        source = delivered_types(self._input(model.inputs[0]))
+        stored = stamped(rows) if model.is_stamped else rows
+        self.table(name).replace(stored, check, model.clustered_by, source)
 
     def rebuild_if_valid(self, name: str, vital_columns: Collection[str]) -> None:
         """Rebuild and test a table, publishing it only if the tests of these columns pass."""
@@ -127,23 +183,21 @@ class StarSchema:
         return self._test(name, rules_of(name) if rules is None else rules, self.read(name))
 
     def fingerprints(self) -> DataFrame:
-        """Per stored table its rows, null keys and a key checksum, for comparing two builds."""
-        keys = union_all(
-            self.read(name).selectExpr(f"'{name}' AS table_name", f"{model.key[-1]} AS key")
-            for name, model in MODELS.items()
-        )
-        totals = keys.groupBy("table_name").agg(
-            *named(
-                row_count="count(*)",
-                null_keys="count_if(key IS NULL)",
-                key_checksum="sum(bigint(conv(left(key, 6), 16, 10)))",
-            )
-        )
-        names = report_rows(self.spark, [(name,) for name in MODELS], "table_name string")
-        return names.join(totals, "table_name", "left").fillna(0)
+        """The ``fingerprint`` of each stored table."""
+        return union_all(fingerprint(name, self.read(name)) for name in MODELS)
+
+    def publish(self, namespace: str) -> None:
+        """Name the stored tables in a namespace of the session's catalog, and keep them current."""
+        for name, model in MODELS.items():
+            view = CatalogView(f"{namespace}.{name}", model.description, KEY_DESCRIPTIONS)
+            self.table(name).expose(view)
+
+    def fed_by(self, **inputs: DataFrame) -> StarSchema:
+        """The same stored tables with some other inputs."""
+        return StarSchema(self.warehouse, {**self.silver, **inputs}, self._area)
 
     def _input(self, name: str) -> DataFrame:
-        return self.read(name) if name in MODELS else self.silver[name]
+        return self.silver[name] if name in self.silver else self.read(name)
 
     def _test(self, name: str, rules: Sequence[Rule], rows: DataFrame) -> list[Result]:
         results = run_rules(rules, lambda table: rows if table == name else self.read(table))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import filled, quoted
 from touchline.operators.frames import spare_name
-from touchline.sources.files import is_small
 
 
 def lookup(
@@ -49,5 +48,4 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     Spark cannot broadcast the left side of a left join, and would shuffle the whole table. So the
     table is first cut down to the keys in question, for which it can.
     """
-    wanted = table if is_small(table) else lookup(table, rows.select(key), key, "semi")
-    return lookup(rows, wanted, key)
+    return lookup(rows, lookup(table, rows.select(key), key, "semi"), key)

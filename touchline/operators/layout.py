@@ -13,6 +13,15 @@ from touchline.functions.expressions import named
 _MAX_BITS = 10
 
 
+def clustered(rows: DataFrame, columns: Sequence[str], distinct: bool = False) -> DataFrame:
+    """Cut the rows into sorted ranges of the columns, as many as the session makes of a shuffle.
+
+    ``distinct`` also collapses exact repeats, which needs no further shuffle.
+    """
+    ranged = rows.repartitionByRange(*columns)
+    return (ranged.distinct() if distinct else ranged).sortWithinPartitions(*columns)
+
+
 def z_ordered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     """Cut the rows into ``files`` even ranges of a Z-order curve over numeric columns.
 

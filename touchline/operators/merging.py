@@ -16,28 +16,34 @@ from touchline.functions.keys import row_digest
 from touchline.operators.dedup import latest_per_key, require_unique
 from touchline.operators.frames import report_rows, union_all
 from touchline.operators.joins import lookup, lookup_few
-from touchline.sources.files import is_small
 from touchline.sources.scratch import materialize
-from touchline.sources.warehouse import Table
+from touchline.sources.warehouse import FileChanges, Table
 
 BEFORE_ANY_LOAD = datetime(1900, 1, 1)
+ROWS_PER_FILE = 4_000_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def require_same_schema(stored: DataFrame, offered: DataFrame) -> None:
+def require_same_types(stored: Mapping[str, str], offered: Mapping[str, str]) -> None:
     """Raise ``SchemaChanged`` unless names and types agree; column order does not matter."""
-    stored_types, offered_types = dict(stored.dtypes), dict(offered.dtypes)
-    for column in stored_types | offered_types:
-        if stored_types.get(column) != offered_types.get(column):
-            raise SchemaChanged(column, stored_types.get(column), offered_types.get(column))
+    for column in {**stored, **offered}:
+        if stored.get(column) != offered.get(column):
+            raise SchemaChanged(column, stored.get(column), offered.get(column))
+
+
+def require_same_schema(stored: DataFrame, offered: DataFrame) -> None:
+    """``require_same_types`` for the columns of two frames."""
+    require_same_types(dict(stored.dtypes), dict(offered.dtypes))
 
 
-def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
+def replace_groups(
+    table: Table, groups: DataFrame, rows: DataFrame, within: str = "true"
+) -> FileChanges:
     """Remove the stored rows that match a row of ``groups`` and add ``rows``, in one step.
 
-    Only files that hold such a row are written again. A small table is written whole instead,
-    which keeps it from splintering into tiny files. Null matches null.
+    Only files that hold such a row are written again. The search for them skips the files outside
+    the groups' range of ids, and those without a row that is ``within``. Null matches null.
     """
     keys = groups.columns
 
@@ -47,16 +53,18 @@ def replace_groups(table: Table, groups: DataFrame, rows: DataFrame) -> None:
     with table.exclusive():
         stored = table.read()
         require_same_schema(stored, rows)
-        if is_small(stored):
-            table.replace(changed(stored.coalesce(1)))
-            return
-        placed = stored.selectExpr(*map(quoted, keys), "_metadata.file_name AS _file")
-        touched = lookup(placed, groups, keys, "semi", match_nulls=True).select("_file").distinct()
+        count, in_range = _count_and_range(groups)
+        placed = stored.where(f"({within}) AND {in_range}").selectExpr(
+            *map(quoted, keys), "_metadata.file_name AS _file"
+        )
+        touched = lookup(placed, groups, keys, "semi", match_nulls=True).groupBy("_file").count()
         # One name per file, which is no more than Spark already lists to read the table.
-        table.rewrite({row["_file"] for row in touched.collect()}, changed)
+        removed = dict(touched.collect())
+        growth = max(count - sum(removed.values()), 0)
+        return table.rewrite(removed, changed, extra_files=growth // ROWS_PER_FILE)
 
 
-def upsert(table: Table, rows: DataFrame, key: str) -> None:
+def upsert(table: Table, rows: DataFrame, key: str) -> FileChanges:
     """Replace the stored rows that share a key with ``rows`` and insert the others.
 
     Nothing is deleted. A null or repeated key raises ``BrokenKey`` before the table changes.
@@ -64,12 +72,11 @@ def upsert(table: Table, rows: DataFrame, key: str) -> None:
     check_key = partial(require_unique, key=key, subject=f"rows offered to {table.name}")
     with table.exclusive():
         if not table.exists():
-            table.replace(rows, check_key)
-            return
+            return FileChanges(0, 0, len(table.replace(rows, check_key).inputFiles()))
         require_same_schema(table.read(), rows)
         changes = materialize(rows)
         check_key(changes)
-        replace_groups(table, changes.select(key), changes)
+        return replace_groups(table, changes.select(key), changes)
 
 
 def latest_versions(rows: DataFrame, key: str, time: str = "ingestion_date") -> DataFrame:
@@ -84,6 +91,12 @@ def not_older_than_stored(rows: DataFrame, stored: DataFrame, key: str, time: st
     return recent.drop("_stored_time")
 
 
+def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str, time: str) -> DataFrame:
+    """The rows that are new, or differ from the stored row of their key and are not older."""
+    differing = materialize(rows.subtract(stored.select(*rows.columns)))
+    return not_older_than_stored(differing, stored, key, time)
+
+
 def high_water_mark(stored: DataFrame, time: str) -> datetime:
     """The latest load time in a table."""
     return stored.agg(F.max(time)).first()[0] or BEFORE_ANY_LOAD
@@ -173,3 +186,15 @@ def compare_versions(
     numbered = list(enumerate(keys))
     names = report_rows(counts.sparkSession, numbered, "table_no int, table_name string")
     return names.join(counts, "table_no", "left").drop("table_no").fillna(0)
+
+
+def _count_and_range(groups: DataFrame) -> tuple[int, str]:
+    """The number of groups, and a SQL condition on their whole numbers that all of them meet."""
+    numbers = [quoted(name) for name, data_type in groups.dtypes if data_type in ("int", "bigint")]
+    conditions = (
+        f"""format_string('({name} BETWEEN %s AND %s OR {name} IS NULL AND %s)',
+            min({name}), max({name}), count({name}) < count(*))"""
+        for name in numbers
+    )
+    count, *ranges = groups.selectExpr("count(*)", *conditions).first()
+    return count, " AND ".join(["true", *ranges])

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import named, quoted
 from touchline.operators.joins import lookup
 from touchline.session import MAX_GROUP_ROWS, setting
-from touchline.sources.files import is_small
 from touchline.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -184,19 +183,13 @@ def join_as_of(
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame | None, int]:
-    """Rows of ordinary groups, rows of oversized groups (if any), and how many blocks those need.
-
-    Groups are not counted when all the files behind ``rows`` would fit one task anyway.
-    """
-    if is_small(rows):
-        return rows, None, 0
+    """Rows of ordinary groups, rows of oversized ones (if any), and the blocks those need."""
     limit = setting(rows.sparkSession, MAX_GROUP_ROWS)
-    rows = materialize(rows)
-    large = materialize(rows.groupBy(*keys).count().where(f"`count` > {limit}"))
+    large = rows.groupBy(*keys).count().where(f"`count` > {limit}")
     large_rows = large.agg(F.sum("count")).first()[0]
     if not large_rows:
         return rows, None, 0
-    large = large.select(*keys)
+    rows, large = materialize(rows), materialize(large.select(*keys))
     return (
         lookup(rows, large, keys, "anti", match_nulls=True),
         lookup(rows, large, keys, "semi", match_nulls=True),

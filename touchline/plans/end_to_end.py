@@ -2,66 +2,127 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.clock import time_literal
-from touchline.gold.loading import merge_matches
+from touchline.functions.expressions import filled
+from touchline.gold import facts
 from touchline.gold.standings import standings
-from touchline.gold.star import StarSchema
+from touchline.gold.star import MODELS, StarSchema, fingerprint, stamped
 from touchline.layers import bronze, silver
-from touchline.plans.gold_runs import build_star
+from touchline.operators import merging
+from touchline.operators.frames import union_all
+from touchline.operators.joins import lookup
+from touchline.plans.gold_runs import in_dependency_order, update_star
 from touchline.plans.runs import next_run
 from touchline.sources.inputs import read_table, read_tables
 from touchline.sources.landing import of_feeds
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Warehouse
 
+REPLAY_CUTOFFS = (datetime(2024, 9, 20), datetime(2024, 10, 10))
 
-def build_platform(warehouse: Warehouse, files: DataFrame) -> StarSchema:
-    """Load new files, then rebuild the trusted layer and the star schema and test it.
 
-    After a stop, the next call resumes with the first step that had not finished.
+def build_platform(
+    warehouse: Warehouse, files: DataFrame, full_refresh: bool = False
+) -> StarSchema:
+    """Load new files, rebuild the trusted layer, then update the star schema from it and test it.
+
+    The facts are merged, unless ``full_refresh`` has them rebuilt. A trusted row counts as loaded
+    when its file was delivered. After a stop, the next call resumes with the first unfinished step.
     """
-    with next_run(warehouse, "platform") as run:
+
+    def clean(name: str) -> None:
+        raw = bronze.raw_table(warehouse, silver.TRUSTED_TABLES[name][0]).read()
+        _clean(warehouse, name, raw.withColumn("ingestion_date", raw.delivered_at))
+
+    def rebuild_and_test(name: str) -> None:
+        star.rebuild(name)
+        star.test(name)
+
+    with next_run(warehouse, "platform" if full_refresh else "increment") as run:
         run.do({"bronze": partial(bronze.load_files, warehouse, files)})
-        run.do({name: partial(_clean, warehouse, name) for name in silver.TRUSTED_TABLES})
+        run.do({name: partial(clean, name) for name in silver.TRUSTED_TABLES})
         star = StarSchema(warehouse, {name: warehouse.read(name) for name in silver.TRUSTED_TABLES})
-        build_star(run, star, with_tests=True)
+        if full_refresh:
+            in_dependency_order(run, rebuild_and_test)
+        else:
+            update_star(run, star)
     return star
 
 
+def incremental_run(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """One ``build_platform``, and per gold table its fingerprint and the rows that it loaded.
+
+    ``stale_events`` counts the events whose date or season a full refresh would change.
+    """
+    stored, mark = warehouse.table("fact_events"), merging.BEFORE_ANY_LOAD
+    if stored.exists():
+        mark = merging.high_water_mark(stored.read(), facts.LOAD_TIME)
+    star = build_platform(warehouse, files)
+    events = star.silver["silver_events"]
+    context = ("event_src_id", *facts.CONTEXT_COLUMNS)
+    refreshed = facts.event_rows(events, star.read("fact_matches")).select(*context)
+    stale = star.read("fact_events").select(*context).subtract(refreshed).count()
+    merged = {
+        "fact_matches": star.silver["silver_matches"].count(),
+        "fact_events": merging.newer_than(events, "ingestion_date", mark).count(),
+    }
+    return union_all(
+        fingerprint(
+            name,
+            star.read(name),
+            rows_loaded=f"{merged[name]}L" if name in merged else "count(*)",
+            stale_events=f"{stale}L" if name == "fact_events" else "bigint(NULL)",
+        )
+        for name in MODELS
+    )
+
+
 def publish_standings(
     warehouse: Warehouse, files: DataFrame, earlier_records: DataFrame
 ) -> DataFrame:
-    """Take new match files, with the raw records from before them, through to the standings.
+    """Take new match files, and numbered raw records not yet stored, through to the standings.
 
     The standings are keyed by source ids, which the match fact of this run therefore keeps; it
     lies under ``by_source_id/``, apart from the star schema. The next call resumes a stopped run.
     """
-    star = StarSchema(warehouse, {}, area="by_source_id/")
-    raw, table = bronze.raw_table(warehouse, "matches"), star.table("standings")
+    raw = bronze.raw_table(warehouse, "matches")
+    fact, table = map(warehouse.table, ("by_source_id/fact_matches", "by_source_id/standings"))
 
     def load() -> None:
-        if not raw.exists():
-            raw.append(earlier_records.selectExpr("*", f"{time_literal(None)} AS delivered_at"))
+        with raw.exclusive():
+            records = earlier_records
+            if raw.exists() and "record_id" in raw.read().columns:
+                held = raw.read().where(filled("record_id")).select("record_id")
+                records = lookup(records, held, "record_id", "anti")
+            raw.append(records.selectExpr("*", f"{time_literal(None)} AS delivered_at"))
         bronze.load_files(warehouse, of_feeds(files, "matches"), ["matches"])
 
     def merge() -> None:
+        matches = warehouse.read("silver_matches")
         source_ids = ("tournament_id", "home_team_id", "away_team_id")
-        merge_matches(star, warehouse.read("silver_matches"), also_keep=source_ids)
+        rows = stamped(facts.match_fact(matches, source_ids))
+        if fact.exists():
+            merging.upsert(fact, rows, "match_src_id")
+        else:
+            fact.replace_clustered(rows, facts.MATCH_LAYOUT)
 
     with next_run(warehouse, "standings") as run:
         run.do({"bronze": load})
-        run.do({"silver_matches": partial(_clean, warehouse, "silver_matches")})
+        run.do({"silver_matches": lambda: _clean(warehouse, "silver_matches", raw.read())})
         run.do({"fact_matches": merge})
-        run.do({"standings": lambda: table.replace(standings(star.read("fact_matches")))})
+        run.do({"standings": lambda: table.replace(standings(fact.read()))})
     return table.read()
 
 
-def _clean(warehouse: Warehouse, name: str) -> None:
-    feed, clean = silver.TRUSTED_TABLES[name]
-    silver.publish(warehouse, name, clean(bronze.raw_table(warehouse, feed).read()))
+def _clean(warehouse: Warehouse, name: str, raw: DataFrame) -> None:
+    _, clean = silver.TRUSTED_TABLES[name]
+    silver.publish(warehouse, name, clean(raw))
 
 
 def files_to_star_schema(
@@ -69,7 +130,25 @@ def files_to_star_schema(
 ) -> DataFrame:
     """Build every layer from the delivered files alone; return the gold tables' checksums."""
     files = read_table(spark, source, "landing_files")
-    return build_platform(Warehouse(spark, warehouse), files).fingerprints()
+    return build_platform(Warehouse(spark, warehouse), files, full_refresh=True).fingerprints()
+
+
+def files_incremental_run(
+    spark: SparkSession,
+    source: str,
+    warehouse: str | None = None,
+    cutoffs: Sequence[datetime] = REPLAY_CUTOFFS,
+) -> DataFrame:
+    """Replay the deliveries as incremental runs, and describe the gold tables after each.
+
+    There is one run for the files delivered before each of the ``cutoffs``, and a last for all.
+    """
+    store, files = Warehouse(spark, warehouse), read_table(spark, source, "landing_files")
+    seen = [files.where(f"delivered_at < {time_literal(cutoff)}") for cutoff in cutoffs]
+    return union_all(
+        materialize(incremental_run(store, arrived).selectExpr(f"{number} AS run_no", "*"))
+        for number, arrived in enumerate([*seen, files], 1)
+    )
 
 
 def files_to_league_table(

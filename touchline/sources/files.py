@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from functools import cache
-from urllib.parse import unquote
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.session import SMALL_INPUT_BYTES, setting
-
 
 @cache
 def _hadoop(context: SparkContext) -> tuple:
@@ -33,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._handle).isDirectory()
+
     def names(self) -> list[str]:
         """Sorted names in the folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
@@ -41,8 +41,9 @@ class Location:
         """Like ``names``, leaving out files."""
         return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._handle).getLen()
+    def sizes(self) -> dict[str, int]:
+        """Bytes of each file in the folder, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._entries()}
 
     def modified_at(self) -> float | None:
         """Seconds since the epoch of the last change, or None if the file is gone."""
@@ -89,14 +90,3 @@ class Location:
 def write_parquet(rows: DataFrame, path: str) -> None:
     """Write to a new folder that no reader learns of before it is whole, so it needs no marker."""
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from files that one task could hold all together."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    room = setting(spark, SMALL_INPUT_BYTES)
-    for file in files:
-        room -= Location(spark, unquote(file)).size()
-        if room < 0:
-            return False
-    return bool(files)

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import MissingColumns
+from touchline.functions.expressions import quoted
 from touchline.session import concurrently
 from touchline.sources.schemas import SILVER_TABLES, TABLES
 from touchline.sources.warehouse import Warehouse
 
 CATALOG_PREFIX = "catalog:"
 
+_DELIVERED_AS = "delivered_as"
+
 
 def table_path(source: str, name: str) -> str:
     """Where a source folder keeps a table."""
@@ -57,9 +60,20 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     missing = [column for column in declared if column not in found]
     if missing:
         raise MissingColumns(f"{name} lacks {', '.join(missing)}")
-    casts = {
-        column: F.col(column).cast(data_type)
-        for column, data_type in declared.items()
-        if found[column] != data_type
+    retyped = {column for column, data_type in declared.items() if found[column] != data_type}
+
+    def typed(column: str) -> Column:
+        value = F.col(quoted(column))
+        if column not in retyped:
+            return value
+        return value.cast(declared[column]).alias(column, metadata={_DELIVERED_AS: found[column]})
+
+    return rows.select(*map(typed, found)) if retyped else rows
+
+
+def delivered_types(rows: DataFrame) -> dict[str, str]:
+    """The column types of an input table as it is stored, before ``conform`` cast any."""
+    return {
+        column.name: column.metadata.get(_DELIVERED_AS, column.dataType.simpleString())
+        for column in rows.schema
     }
-    return rows.withColumns(casts) if casts else rows

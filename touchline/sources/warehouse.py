@@ -8,24 +8,32 @@ Readers see the old table or the new one, never a part, and a stopped job harms
 from __future__ import annotations
 
 import json
+import logging
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename, dirname, normpath, relpath
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.errors import SchemaChanged, TouchlineError
+from touchline.errors import RowsLost, SchemaChanged, TouchlineError
+from touchline.operators.layout import clustered
 from touchline.sources.files import Location, write_parquet
 from touchline.sources.leases import lease
 from touchline.sources.scratch import scratch_path
+from touchline.sources.views import CatalogView
+
+log = logging.getLogger(__name__)
 
 Check = Callable[[DataFrame], object]
 
 _DATA = "data-"
+_SMALL_FILE_BYTES = 16 << 20
+_FULL_FILE_BYTES = 128 << 20
 
 
 class Batch(NamedTuple):
@@ -35,6 +43,14 @@ class Batch(NamedTuple):
     number: int
 
 
+class FileChanges(NamedTuple):
+    """How many of a table's files a merge or a compaction kept, rewrote, and wrote instead."""
+
+    kept: int
+    rewritten: int
+    written: int
+
+
 class Warehouse:
     """A folder of named tables. Without a path, a new one in the shared checkpoint folder."""
 
@@ -78,11 +94,16 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Pointer:
-    """Paths relative to the table, their schema, and the last batch taken from each stream."""
+    """Paths relative to the table, their schema, and the last batch taken from each stream.
+
+    Also the columns that the files are ranges of, and the column types of the table's source.
+    """
 
     paths: list[str] = field(default_factory=list)
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     batches: dict[str, int] = field(default_factory=dict)
+    clustered_by: list[str] = field(default_factory=list)
+    source_types: dict[str, str] = field(default_factory=dict)
 
 
 class Table:
@@ -93,6 +114,8 @@ class Table:
         self.spark = warehouse.spark
         self._folder = warehouse.root / name
         self._versions = self._folder / "_versions"
+        self._views = self._folder / "_views"
+        self._root = warehouse.root
         self._is_held = False
 
     def version(self) -> int:
@@ -114,6 +137,17 @@ class Table:
         """The folders, relative to the table's own, that hold the current version's files."""
         return {dirname(p) if p.endswith(".parquet") else p for p in self._pointer().paths}
 
+    def source_types(self) -> dict[str, str]:
+        """The column types of the source at the last full load, if they were noted."""
+        return self._pointer().source_types
+
+    def expose(self, view: CatalogView) -> None:
+        """Give the table a name in the session's catalog, which every later write keeps current."""
+        with self.exclusive():
+            self.read()
+            self._point(view, self._pointer())
+            (self._views / f"{view.name}.json").write_text(json.dumps(asdict(view)))
+
     @contextmanager
     def exclusive(self) -> Iterator[None]:
         """Keep other writers out, for a step that reads the table and then writes it."""
@@ -127,16 +161,30 @@ class Table:
             finally:
                 self._is_held = False
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
-        """Replace the whole table and return it; ``check`` may raise to stop the publication."""
+    def replace(
+        self,
+        rows: DataFrame,
+        check: Check | None = None,
+        clustered_by: Sequence[str] = (),
+        source_types: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Replace the whole table and return it; ``check`` may raise to stop the publication.
+
+        If the rows come ``clustered`` by some columns, name them, and merges will keep them so.
+        """
         with self.exclusive():
             folder = self._write(rows)
             written = self._read([folder], rows.schema)
             if check:
                 check(written)
-            self._publish(_Pointer([folder], rows.schema.jsonValue()))
+            layout, source = list(clustered_by), dict(source_types or {})
+            self._publish(_Pointer([folder], rows.schema.jsonValue(), {}, layout, source))
         return written
 
+    def replace_clustered(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """``replace``, with the rows arranged in sorted ranges of the columns."""
+        return self.replace(clustered(rows, columns), clustered_by=columns)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows; columns that are new to the table read as null in its older rows.
 
@@ -152,25 +200,39 @@ class Table:
             self._publish(_Pointer(paths, schema.jsonValue(), batches))
 
     def rewrite(
-        self, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Swap the named files for ``change`` of their rows, without copying the other files."""
+        self,
+        file_names: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        extra_files: int = 0,
+    ) -> FileChanges:
+        """Swap the named files for ``change`` of their rows, without copying the other files.
+
+        A clustered table gets new ranges of its usual file size, and ``extra_files`` more.
+        """
         with self.exclusive():
-            current = self._pointer()
-            chosen, kept = [], []
-            for path in current.paths:
-                files = self._files(path)
-                others = [file for file in files if basename(file) not in file_names]
-                chosen += [file for file in files if basename(file) in file_names]
-                kept += [path] if others == files else others
-            old_rows = self._read(chosen, StructType.fromJson(current.schema))
-            self._publish(replace(current, paths=[*kept, self._write(change(old_rows))]))
-
-    def compact(self) -> None:
-        """Rewrite the many small files of an appended table as fewer, evenly sized ones."""
+            current, sizes = self._pointer(), self._file_sizes()
+            chosen = [file for file in sizes if basename(file) in file_names]
+            rows = change(self._read(chosen, StructType.fromJson(current.schema)))
+            if columns := current.clustered_by:
+                usual = min(sum(sizes.values()) / len(sizes), _FULL_FILE_BYTES)
+                files = max(round(sum(map(sizes.get, chosen)) / usual) + extra_files, 1)
+                rows = rows.repartitionByRange(files, *columns).sortWithinPartitions(*columns)
+            return self._swap(sizes, chosen, self._write(rows))
+
+    def compact(self, small_bytes: int = _SMALL_FILE_BYTES) -> FileChanges:
+        """Rewrite the small files as fewer, still clustered, once no row is known to be lost."""
         with self.exclusive():
-            folder = self._write(self.read().hint("rebalance"))
-            self._publish(replace(self._pointer(), paths=[folder]))
+            current, sizes = self._pointer(), self._file_sizes()
+            small = [file for file, size in sizes.items() if size < small_bytes]
+            if len(small) < 2:
+                return FileChanges(len(sizes), 0, 0)
+            rows = self._read(small, StructType.fromJson(current.schema))
+            columns = current.clustered_by
+            folder = self._write(clustered(rows, columns) if columns else rows.hint("rebalance"))
+            found, expected = self._read([folder], rows.schema).count(), rows.count()
+            if found != expected:
+                raise RowsLost(f"{self.name}: compaction wrote {found} of {expected} rows")
+            return self._swap(sizes, small, folder)
 
     def copy_from(self, other: Table, version: int | None = None) -> None:
         """Publish a version of a table in the same warehouse under this name, moving no data.
@@ -192,6 +254,13 @@ class Table:
         draft = self._versions / f"draft-{uuid.uuid4().hex}"
         draft.write_text(json.dumps(asdict(pointer)))
         draft.move_to(self._versions / f"{self.version() + 1:010}.json")
+        for name in self._views.names():
+            self._point(CatalogView(**json.loads((self._views / name).read_text())), pointer)
+
+    def _point(self, view: CatalogView, pointer: _Pointer) -> None:
+        paths = [normpath(f"{self.name}/{path}") for path in pointer.paths]
+        schema = StructType.fromJson(pointer.schema)
+        view.point_at(self.spark, unquote(self._root.uri()), paths, schema)
 
     def _write(self, rows: DataFrame) -> str:
         folder = _DATA + uuid.uuid4().hex
@@ -201,11 +270,24 @@ class Table:
     def _read(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self._folder.path}/{p}" for p in paths))
 
-    def _files(self, path: str) -> list[str]:
-        if path.endswith(".parquet"):
-            return [path]
-        names = (self._folder / path).names()
-        return [f"{path}/{name}" for name in names if name.endswith(".parquet")]
+    def _file_sizes(self) -> dict[str, int]:
+        """Bytes of each current file, by its path relative to the table."""
+        listed = set(self._pointer().paths)
+        return {
+            f"{folder}/{name}": size
+            for folder in self.data_folders()
+            for name, size in (self._folder / folder).sizes().items()
+            if name.endswith(".parquet") and (folder in listed or f"{folder}/{name}" in listed)
+        }
+
+    def _swap(self, files: Collection[str], old: Collection[str], folder: str) -> FileChanges:
+        """Publish a new folder in place of some files. Folders that stay whole are listed whole."""
+        opened, kept = set(map(dirname, old)), set(files).difference(old)
+        paths = {file if dirname(file) in opened else dirname(file) for file in kept}
+        self._publish(replace(self._pointer(), paths=[*sorted(paths), folder]))
+        changes = FileChanges(len(kept), len(old), len((self._folder / folder).names()))
+        log.info("%s: kept %d files and rewrote %d as %d", self.name, *changes)
+        return changes
 
 
 def _widened(schema: StructType, rows: DataFrame) -> StructType:

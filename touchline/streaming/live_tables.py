@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled, named
-from touchline.functions.football import EDITION, IS_GOAL, IS_RED_CARD, IS_YELLOW_CARD
+from touchline.functions.football import BY_SEASON, IS_GOAL, IS_RED_CARD, IS_YELLOW_CARD
 from touchline.gold.standings import SCORE_COLUMNS, standings
 from touchline.operators import merging
 from touchline.sources.inputs import read_table
@@ -36,20 +36,23 @@ class LiveTable:
     derive: merging.Transform
 
     def start(self, warehouse: Warehouse, rows: DataFrame) -> None:
-        """Store an opening state unless there is a state already. Any update outranks its rows."""
-        if not self._tables(warehouse)[0].exists():
-            undated = f"{time_literal(None)} AS ingestion_date"
-            self._store(warehouse, rows.selectExpr(*self.columns, undated))
+        """Store an opening state, or take in how it has changed. Any update outranks its rows."""
+        opening = rows.selectExpr(*self.columns, f"{time_literal(None)} AS ingestion_date")
+        versions, _ = self._tables(warehouse)
+        if versions.exists():
+            self._apply(warehouse, materialize(opening.subtract(versions.read())))
+        else:
+            self._store(warehouse, opening)
 
     def follow(self, warehouse: Warehouse, inbox: Inbox) -> None:
         """Take in what has reached the inbox and stop; call it again to resume."""
-        updates = inbox.stream(warehouse.spark, self.feed).select(*self.columns, "ingestion_date")
+        feed = inbox.stream(warehouse, self.name, self.feed)
+        updates = feed.select(*self.columns, "ingestion_date")
         catch_up(warehouse, self.name, updates, lambda rows, _: self._apply(warehouse, rows))
 
     def backfilled(self, warehouse: Warehouse, source: str) -> DataFrame:
         """The table after all of the feed's rows in ``source`` have been streamed into it."""
-        columns = {self.feed: [*self.columns, "ingestion_date"]}
-        backfill(warehouse, partial(self.follow, warehouse), source, **columns)
+        backfill(warehouse.spark, partial(self.follow, warehouse), source, self.feed)
         return warehouse.read(self.name)
 
     def _tables(self, warehouse: Warehouse) -> tuple[Table, Table]:
@@ -58,8 +61,8 @@ class LiveTable:
     def _store(self, warehouse: Warehouse, rows: DataFrame) -> None:
         """The versions are written last, so they exist only once the state is whole."""
         versions, table = self._tables(warehouse)
-        table.replace(self.derive(rows))
-        versions.replace(rows)
+        table.replace_clustered(self.derive(rows), self.group)
+        versions.replace_clustered(rows, [*self.group, self.key])
 
     def _apply(self, warehouse: Warehouse, updates: DataFrame) -> None:
         versions, table = self._tables(warehouse)
@@ -93,7 +96,7 @@ LIVE_STANDINGS = LiveTable(
     feed="match_updates",
     key="match_id",
     columns=SCORE_COLUMNS,
-    group=EDITION,
+    group=BY_SEASON,
     derive=standings,
 )
 LIVE_SCORES = LiveTable(

@@ -1,7 +1,7 @@
 """A stream that watches the health of the event feed in sliding weekly windows.
 
 No row is too late and distinct counts are exact, so every event id has to be remembered. They are
-kept in a table rather than in stream state, and a batch reads back only the days it spans.
+kept in a table rather than in stream state, and a batch reads back only the days it holds.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import filled, named
+from touchline.operators.layout import clustered
 from touchline.quality.declared import REQUIRED_COLUMNS
 from touchline.session import concurrently
+from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import Batch, Warehouse
-from touchline.streaming.runtime import Inbox, backfill, catch_up
+from touchline.streaming.runtime import Inbox, backfill, catch_up, near_days
 
 WINDOWS = "load_monitor/windows"
 WINDOW_LENGTH, WINDOW_STEP = "7 days", "1 day"
@@ -24,8 +26,8 @@ _REQUIRED = REQUIRED_COLUMNS["silver_events"]
 _COUNTS = ("rows_received", "distinct_events", "invalid_events")
 
 
-def daily_increments(receipts: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """What rows (day, event_sk, is_invalid) add to each day's counts, given the ids seen before."""
+def received_events(receipts: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """Per event among rows (day, event_sk, is_invalid): its copies, and if it was never seen."""
     if seen is not None:
         receipts = receipts.unionByName(seen, allowMissingColumns=True)
     # Only the new rows have ``is_invalid``.
@@ -36,15 +38,16 @@ def daily_increments(receipts: DataFrame, seen: DataFrame | None) -> DataFrame:
             is_invalid="bool_or(is_invalid)",
         )
     )
-    return (
-        events.where("copies > 0")
-        .groupBy("day")
-        .agg(
-            *named(
-                rows_received="sum(copies)",
-                distinct_events="count_if(is_first)",
-                invalid_events="count_if(is_first AND is_invalid)",
-            )
+    return events.where("copies > 0")
+
+
+def daily_increments(events: DataFrame) -> DataFrame:
+    """What ``received_events`` add to each day's counts."""
+    return events.groupBy("day").agg(
+        *named(
+            rows_received="sum(copies)",
+            distinct_events="count_if(is_first)",
+            invalid_events="count_if(is_first AND is_invalid)",
         )
     )
 
@@ -63,8 +66,8 @@ def weekly_windows(increments: DataFrame) -> DataFrame:
 
 def follow_event_loads(warehouse: Warehouse, inbox: Inbox) -> None:
     """Count what has reached the inbox into the stored windows and stop; call again to resume."""
-    dated = inbox.stream(warehouse.spark, "silver_events").where(filled("ingestion_date"))
-    receipts = dated.selectExpr(
+    events = inbox.stream(warehouse, "event_loads", "silver_events")
+    receipts = events.where(filled("ingestion_date")).selectExpr(
         "date(ingestion_date) AS day", "event_sk", f"NOT ({filled(*_REQUIRED)}) AS is_invalid"
     )
     catch_up(warehouse, "event_loads", receipts, partial(_count_batch, warehouse))
@@ -75,13 +78,15 @@ def _count_batch(warehouse: Warehouse, receipts: DataFrame, batch: Batch) -> Non
     seen, days = warehouse.table("load_monitor/seen"), warehouse.table("load_monitor/days")
     earlier = None
     if seen.exists():
-        first, last = receipts.selectExpr("min(day)", "max(day)").first()
-        earlier = seen.read().where(F.col("day").between(first, last))
-    days.append(daily_increments(receipts, earlier), batch)
+        held = [row.day for row in receipts.select("day").distinct().collect()]
+        earlier = seen.read().where(near_days("day", held))
+    events = materialize(received_events(receipts, earlier))
+    days.append(daily_increments(events), batch)
+    unseen = clustered(events.where("is_first").select("day", "event_sk"), ["day", "event_sk"])
     concurrently(
         warehouse.spark,
         [
-            lambda: seen.append(receipts.select("day", "event_sk"), batch),
+            lambda: seen.append(unseen, batch),
             lambda: warehouse.table(WINDOWS).replace(weekly_windows(days.read())),
         ],
     )
@@ -91,6 +96,6 @@ def stream_load_monitor(
     spark: SparkSession, source: str, warehouse: str | None = None
 ) -> DataFrame:
     """Stream the events and return rows, repeats and invalid events per seven-day window."""
-    store, columns = Warehouse(spark, warehouse), ("event_sk", "ingestion_date", *_REQUIRED)
-    backfill(store, partial(follow_event_loads, store), source, silver_events=columns)
+    store = Warehouse(spark, warehouse)
+    backfill(spark, partial(follow_event_loads, store), source, "silver_events")
     return store.read(WINDOWS)

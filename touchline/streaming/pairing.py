@@ -1,8 +1,8 @@
 """A stream that pairs events with their match, whichever of the two is loaded first.
 
 Spark's stream-to-stream join needs a watermark to forget rows, and then drops whatever arrives
-behind it; this feed delivers months late. So the two sides are remembered in append-only tables
-instead, and a batch reads back only the load times within the waiting period of its own.
+behind it; this feed delivers months late. So the two sides are remembered in tables instead, sorted
+by day of load, and a batch reads back only the days within the waiting period of its own.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.clock import time_literal
 from touchline.functions.expressions import filled
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
+from touchline.operators.layout import clustered
+from touchline.operators.merging import replace_groups
 from touchline.session import concurrently
-from touchline.sources.warehouse import Batch, Table, Warehouse
-from touchline.streaming.runtime import Inbox, backfill, catch_up
+from touchline.sources.scratch import materialize
+from touchline.sources.warehouse import Batch, Warehouse
+from touchline.streaming.runtime import Inbox, backfill, catch_up, near_days
 
 PAIRS = "event_match_pairs"
-MAX_WAIT = "INTERVAL 168 HOURS"
+MAX_WAIT_DAYS = 7
+MAX_WAIT = f"INTERVAL {24 * MAX_WAIT_DAYS} HOURS"
 
 _EVENT_COLUMNS = ("event_sk", "match_src_id", "event_type", "ingestion_date")
 _MATCH_COLUMNS = ("match_id", "match_date", "match_season_year", "ingestion_date")
@@ -28,8 +31,8 @@ _ON_MATCH = {"match_src_id": "match_id"}
 
 
 def paired(events: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each event, once, with its match if their load times are at most ``MAX_WAIT`` apart."""
-    records = matches.withColumnRenamed("ingestion_date", "match_loaded")
+    """Each event with its match, if their load times are at most ``MAX_WAIT`` apart."""
+    records = matches.withColumnRenamed("ingestion_date", "match_loaded").drop("day")
     return (
         lookup(events, records, _ON_MATCH, "inner")
         .where(f"ingestion_date BETWEEN match_loaded - {MAX_WAIT} AND match_loaded + {MAX_WAIT}")
@@ -40,42 +43,59 @@ def paired(events: DataFrame, matches: DataFrame) -> DataFrame:
             "match_date",
             "match_season_year",
             "ingestion_date < match_loaded AS event_came_first",
-            "ingestion_date",
+            "day",
         )
-        .distinct()
     )
 
 
 def follow_pairs(warehouse: Warehouse, event_inbox: Inbox, match_inbox: Inbox) -> None:
     """Append the pairs in what has reached the two inboxes and stop; call it again to resume."""
-    events = event_inbox.stream(warehouse.spark, "silver_events").select(*_EVENT_COLUMNS)
-    matches = match_inbox.stream(warehouse.spark, "silver_matches").select(*_MATCH_COLUMNS)
-    arrivals = union_all([events, matches]).where(filled("ingestion_date"))
+    events, matches = concurrently(
+        warehouse.spark,
+        [
+            lambda: event_inbox.stream(warehouse, PAIRS, "silver_events").select(*_EVENT_COLUMNS),
+            lambda: match_inbox.stream(warehouse, PAIRS, "silver_matches").select(*_MATCH_COLUMNS),
+        ],
+    )
+    dated = union_all([events, matches]).where(filled("ingestion_date"))
+    arrivals = dated.selectExpr("*", "date(ingestion_date) AS day")
     catch_up(warehouse, PAIRS, arrivals, partial(_pair_batch, warehouse))
 
 
 def _pair_batch(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None:
+    """Events stop waiting only after their pairs are stored, so a repeated batch loses none."""
     pairs, known, waiting = map(warehouse.table, (PAIRS, "pairing/matches", "pairing/waiting"))
-    new_events = arrivals.where(filled("match_src_id")).select(*_EVENT_COLUMNS)
-    new_matches = arrivals.where(filled("match_id")).select(*_MATCH_COLUMNS)
-    span = arrivals.selectExpr("min(ingestion_date)", "max(ingestion_date)")
-    ends, _ = concurrently(warehouse.spark, [span.first, partial(known.append, new_matches, batch)])
-    first, last = map(time_literal, ends)
-
-    def within_reach(table: Table) -> DataFrame:
-        reach = f"BETWEEN {first} - {MAX_WAIT} AND {last} + {MAX_WAIT}"
-        return table.read().where(f"ingestion_date {reach}")
-
-    matches = within_reach(known)
-    events = new_events.union(within_reach(waiting)) if waiting.exists() else new_events
-    found = paired(events, matches)
+    new_events = arrivals.where(filled("match_src_id")).select(*_EVENT_COLUMNS, "day")
+    new_matches = arrivals.where(filled("match_id")).select(*_MATCH_COLUMNS, "day")
+    days, _ = concurrently(
+        warehouse.spark,
+        [
+            arrivals.selectExpr("day", "match_id IS NOT NULL AS is_match").distinct().collect,
+            partial(known.append, clustered(new_matches, ["day", "match_id"]), batch),
+        ],
+    )
+    near_events = near_days("day", [row.day for row in days if not row.is_match], MAX_WAIT_DAYS)
+    near_matches = near_days("day", [row.day for row in days if row.is_match], MAX_WAIT_DAYS)
+
+    matches, released = known.read().where(near_events), None
+    found = paired(new_events, matches)
+    if waiting.exists():
+        in_reach = waiting.read().where(near_matches)
+        released = materialize(lookup(in_reach, new_matches.select("match_id"), _ON_MATCH, "semi"))
+        found = found.union(paired(released, new_matches))
     if pairs.exists():
-        found = lookup(found, within_reach(pairs).select("event_sk"), "event_sk", "anti")
+        stored = pairs.read().where(f"{near_events} OR {near_matches}")
+        found = lookup(found, stored.select("event_sk"), "event_sk", "anti")
     early = lookup(new_events, matches.select("match_id"), _ON_MATCH, "anti")
     concurrently(
         warehouse.spark,
-        [partial(pairs.append, found, batch), partial(waiting.append, early, batch)],
+        (
+            partial(table.append, clustered(rows, ["day", "event_sk"], distinct=True), batch)
+            for table, rows in ((pairs, found), (waiting, early))
+        ),
     )
+    if released is not None and not released.isEmpty():
+        replace_groups(waiting, released.select("event_sk"), released.where("false"), near_matches)
 
 
 def stream_event_match_join(
@@ -83,6 +103,5 @@ def stream_event_match_join(
 ) -> DataFrame:
     """Stream events and matches, and pair those that were loaded at most seven days apart."""
     store = Warehouse(spark, warehouse)
-    follow = partial(follow_pairs, store)
-    backfill(store, follow, source, silver_events=_EVENT_COLUMNS, silver_matches=_MATCH_COLUMNS)
-    return store.read(PAIRS).drop("ingestion_date")
+    backfill(spark, partial(follow_pairs, store), source, "silver_events", "silver_matches")
+    return store.read(PAIRS).drop("day")
