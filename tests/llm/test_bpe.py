@@ -92,7 +92,7 @@ def test_null_unknown_and_partial_ids_decode(spark, path, library):
     sequences = [None, [], [None, 300, -4, 10**6, 301], [127]]
     rows = report_rows(spark, list(enumerate(sequences)), "number int, token_ids array<int>")
     found = rows_of(bpe.decode(rows.coalesce(1), path), "number", "decoded")
-    assert [text for _, text in found] == ["", "", library.decode([300, 301]), library.decode([127])]
+    assert [text for _, text in found] == library.decode_batch([[], [], [300, 301], [127]])
 
 
 def test_an_unsupported_tokenizer_is_refused(spark, path, tmp_path):

@@ -40,7 +40,9 @@ def test_held_out_documents_of_the_sample(spark, sample, sample_documents):
     assert sum(is_right) / len(is_right) > 0.98
 
 
-@pytest.mark.parametrize("words", [{"aa": 400}, {"bb": 300, "aa": 40}, dict.fromkeys(SYLLABLES, 200)])
+@pytest.mark.parametrize(
+    "words", [{"aa": 400}, {"bb": 300, "aa": 40}, dict.fromkeys(SYLLABLES, 200)]
+)
 def test_the_set_of_languages_and_their_proportions(model, words):
     parts = {name: written(name, count) for name, count in words.items()}
     text = " ".join(parts.values())

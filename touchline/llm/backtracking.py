@@ -20,7 +20,7 @@ _REMEMBERED_PAIRS = 1 << 18
 
 
 class BacktrackingEncoder:
-    """Tokens are numbered as they arise: the ``alphabet`` first, then one for each of ``merges``."""
+    """Tokens are numbered as they arise: the ``alphabet``, then one for each of ``merges``."""
 
     def __init__(self, alphabet: Sequence[str], merges: Sequence[tuple[int, int]]):
         self._symbols = len(alphabet)

@@ -135,7 +135,9 @@ def _split(members: DataFrame, cells: DataFrame, cell_rows: int) -> DataFrame:
     # Points that are as near to several centres are dealt out by hash, so every split shrinks.
     nearest = f"""array_min(transform(centres, centre -> struct(
         floor({_angle("point", "centre.point")} * {10 / SLACK}D) / {10 / SLACK}D AS angle,
-        centre.node <> node AS is_other, xxhash64(node, centre.node) AS lot, centre.node AS cell)))"""
+        centre.node <> node AS is_other,
+        xxhash64(node, centre.node) AS lot,
+        centre.node AS cell)))"""
     return (
         lookup(members, centres, "cell", "inner")
         .withColumn("nearest", computed_once(F.expr(nearest)))

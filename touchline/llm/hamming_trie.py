@@ -31,7 +31,7 @@ _BITS = 64
 _BITS_PER_STEP = 4
 _PAIRS_AT_ONCE = 1 << 16
 
-# A node pair: its trie and depth, the lesser of its two prefixes, and the bits in which they differ.
+# A node pair: its trie and depth, the lesser of its two prefixes, and the bits where they differ.
 _PAIR = ["trie", "depth", "lesser", "differing"]
 
 

@@ -66,7 +66,7 @@ def plan_mix(
     source_column: str = "source",
     block_units: int = BLOCK_UNITS,
 ) -> DataFrame:
-    """Add ``size``, ``source_size``, the source's ``target`` and ``copies``, the times to take a row.
+    """Add ``size``, ``source_size``, the source's ``target``, and how many ``copies`` to take.
 
     ``weights`` has (source, weight); see ``source_targets``. Size is in words, unless ``size``
     gives another measure such as a token count. Each document is taken target / source_size times,

@@ -18,7 +18,7 @@ from touchline.llm.rows import text_of
 from touchline.llm.workers import WordCache, batch_function
 from touchline.sources.files import Location
 
-# SentencePiece's sign for a space, and how far below its worst piece it scores an unknown character.
+# SentencePiece's sign for a space, and how far below its worst piece an unknown one scores.
 _SPACE = "▁"
 _UNKNOWN_PENALTY = 10.0
 
@@ -85,9 +85,10 @@ class UnigramCounter:
                 if (total := scores[-length] + score) > best:
                     best, pieces = total, counts[-length] + 1
                 end, piece = next(matches, (None, None))
-            if character not in self._scores and scores[-1] + self._unknown_score > best:
+            as_unknown = scores[-1] + self._unknown_score
+            if as_unknown > best and character not in self._scores:
                 added = len(character.encode()) if self._has_bytes else int(not after_unknown)
-                best, pieces, is_unknown = scores[-1] + self._unknown_score, counts[-1] + added, True
+                best, pieces, is_unknown = as_unknown, counts[-1] + added, True
             scores.append(best)
             counts.append(pieces)
             after_unknown = is_unknown

@@ -142,7 +142,7 @@ def restore_pages(captures: DataFrame) -> DataFrame:
     """(page_id, url, html) of every capture, with a revisit's html taken from its response."""
     responses = captures.where("record_type = 'response'")
     first = F.row_number().over(Window.partitionBy("payload_digest").orderBy("record_id"))
-    payloads = responses.select("payload_digest", "payload", first.alias("place")).where("place = 1")
+    payloads = responses.select("payload_digest", "payload", first.alias("copy")).where("copy = 1")
     revisits = captures.where("record_type = 'revisit'").drop("payload")
     whole = union_all([responses, lookup(revisits, payloads, "payload_digest")])
     return whole.selectExpr("page_id", "url", "string(payload) AS html")

@@ -15,7 +15,7 @@ from touchline.errors import TouchlineError
 _VERSION = b"WARC/1.1\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _NO_URL = "about:blank"
 
 
@@ -29,7 +29,7 @@ class Page(NamedTuple):
 
 
 class Capture(NamedTuple):
-    """One page as an archive holds it. A revisit has the size and digest of the payload it omits."""
+    """One archived page. A revisit has the size and digest of the payload it omits."""
 
     page_id: int | None
     url: str
@@ -53,7 +53,7 @@ def info_record(part: str, date: str) -> bytes:
 
 
 def page_record(page: Page, repeat: int, payload: bytes, original: Page | None, date: str) -> bytes:
-    """A response, or a revisit if an ``original`` holds the payload; ``repeat`` keeps ids unique."""
+    """A response, or a revisit if an ``original`` has the payload. Each ``repeat`` has its id."""
     digest = _labelled_digest(payload)
     headers = {
         "WARC-Type": "revisit" if original else "response",
@@ -72,7 +72,7 @@ def page_record(page: Page, repeat: int, payload: bytes, original: Page | None,
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original.page_id,
         }
-    return _record(headers, _HTTP_HEAD % len(payload) + (b"" if original else payload))
+    return _record(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload))
 
 
 def read_captures(stream: BinaryIO) -> Iterator[Capture]:
@@ -109,8 +109,8 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def _record(headers: Mapping[str, object], block: bytes) -> bytes:
-    headers = {**headers, "WARC-Block-Digest": _labelled_digest(block), "Content-Length": len(block)}
-    lines = "\r\n".join(f"{name}: {value}" for name, value in headers.items() if value is not None)
+    fields = {**headers, "WARC-Block-Digest": _labelled_digest(block), "Content-Length": len(block)}
+    lines = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
     return b"".join([_VERSION, lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
