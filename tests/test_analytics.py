@@ -249,14 +249,14 @@ def test_the_sample_has_exactly_the_rows_that_its_matches_lead_to(spark, warehou
 
 
 def test_players_that_resolve_in_the_full_tables_resolve_in_the_sample(spark, warehouse, sample):
-    carried = rows_of(exports.ci_match_sample(spark, sample, warehouse.path), "carried_placeholders")
+    chosen = exports.ci_match_sample(spark, sample, warehouse.path)
     events = warehouse.read("sample/silver_events")
     mentioned = set(rows_of(events, "stack(2, player_id, assist_player_id)"))
     in_full, in_sample = (
         mentioned & set(rows_of(dim_players(spark, source), "player_src_id"))
         for source in (sample, f"{warehouse.path}/sample")
     )
-    assert in_sample == in_full and max(carried) > (0,)
+    assert in_sample == in_full and not chosen.where("carried_placeholders > 0").isEmpty()
 
 
 def test_the_dashboard_bundle_is_published_whole_and_its_sections_join(spark, warehouse, awkward):

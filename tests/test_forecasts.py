@@ -184,7 +184,8 @@ def test_high_scores_are_forecast_as_they_are(spark, tmp_path):
 
 def test_a_large_lead_has_chances_of_its_own(spark):
     seen = [(3, 0, True, "draw")] * 50 + [(5, 0, True, "home")] * 50
-    training = report_rows(spark, seen, "lead int, red_lead int, has_events boolean, outcome string")
+    columns = "lead int, red_lead int, has_events boolean, outcome string"
+    training = report_rows(spark, seen, columns)
     chances = state_chances(training, training.withColumn("lead", training["lead"] + 2))
     three, five, unseen = (home for _, home in rows_of(chances, "lead", "p_home"))
     assert three < 0.1 < unseen < 0.9 < five

@@ -42,6 +42,13 @@ def test_an_unplayed_match_is_a_loss_for_both_sides(spark):
     assert rows_of(table, *columns) == [(1, 1, 0, None, "D")] * 2
 
 
+def test_unplayed_matches_can_be_left_out(spark, tmp_path):
+    matches = [match(1), match(2, score=(None, None), is_finished=False)]
+    source = write_source(tmp_path, silver_matches=matches)
+    table = jobs.league_table(spark, source, finished_only=True)
+    assert rows_of(table, "matches_played", "ultimos_5") == [(1, "D"), (1, "V")]
+
+
 def test_form_is_the_last_five_results_oldest_first(spark):
     undated = match(9, score=(0, 0), match_date=None)
     scores = [(0, 1), (1, 0), (1, 1), (0, 1)]
@@ -110,6 +117,12 @@ def test_only_numeric_unregistered_players_get_a_placeholder(spark):
     ]
 
 
+def test_assists_can_earn_a_placeholder_too(spark):
+    events = frame(spark, "silver_events", [event(1, assist_player_id="8", assist_player_name="B")])
+    members = dimensions.player_dimension(frame(spark, "silver_players", []), events, True)
+    assert rows_of(members, "player_src_id", "player_name") == [("7", None), ("8", "B")]
+
+
 def test_a_match_fact_with_a_repeated_key_is_not_published(spark, warehouse, tmp_path):
     source = write_source(tmp_path, silver_matches=[match(1), match(1)])
     with pytest.raises(RulesBroken, match="match_sk fails unique"):

@@ -50,8 +50,16 @@ def tournament_dimension(tournaments: DataFrame, keep_repeats: bool = False) ->
     )
 
 
-def player_dimension(players: DataFrame, events: DataFrame) -> DataFrame:
-    """A golden record per registered player, and a placeholder for those only events know."""
+def player_dimension(
+    players: DataFrame, events: DataFrame, infer_from_assists: bool = False
+) -> DataFrame:
+    """A golden record per registered player, and a placeholder for those only events know.
+
+    A player who only ever assists gets no placeholder, unless ``infer_from_assists``.
+    """
+    if infer_from_assists:
+        both = "stack(2, player_id, player_name, assist_player_id, assist_player_name)"
+        events = events.selectExpr(f"{both} AS (player_id, player_name)")
     tie_breaks = ["player_name", *(name for name in PLAYER_ATTRIBUTES if name != "player_name")]
     members = with_inferred_members(
         golden_records(players, tie_breaks),

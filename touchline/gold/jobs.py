@@ -124,14 +124,19 @@ def fact_events_context_repair(
     return loading.repair_event_context(star, star.silver["silver_matches"])
 
 
-def league_table(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def league_table(
+    spark: SparkSession, source: str, warehouse: str | None = None, finished_only: bool = False
+) -> DataFrame:
     """Replace the league table of every tournament and season, straight from the trusted layer.
 
-    A club or edition with conflicting rows stops the job before the table is published.
+    Unplayed matches count as losses unless ``finished_only``. A club or edition with conflicting
+    rows stops the job before the table is published.
     """
     matches, teams, tournaments = read_tables(
         spark, source, "silver_matches", "silver_teams", "silver_tournaments"
     )
+    if finished_only:
+        matches = matches.where("is_finished")
     clubs = dimensions.team_dimension(teams)
     editions = dimensions.tournament_dimension(tournaments)
     *_, rows = concurrently(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -54,11 +55,14 @@ def tidying_up() -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; on one machine, else one that lasts until Python ends."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.split("[")[0] != "local":
         raise TouchlineError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    own = tempfile.TemporaryDirectory(prefix="touchline-", ignore_cleanup_errors=True)
+    atexit.register(own.cleanup)
+    context.setCheckpointDir(own.name)
     return context.getCheckpointDir()
