@@ -31,7 +31,7 @@ _RESULT_TYPE = """struct<toxicity: double,
 _SIGHTING = pa.schema({"word": pa.string(), "example": pa.int64(), "times": pa.int64()})
 
 # Evidence for a new word is counted in toxic examples. One that repeats the word counts up to
-# double, and less for each word already known to explain it; a clean example counts against.
+# double, and less for each word already known to explain it; a clean example cancels four.
 _FAMILY_WORDS = 5
 _MAX_MENTIONS = 3
 _ONCE_EXPLAINED = 0.8
@@ -170,7 +170,7 @@ def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
     sightings = [(at, *seen) for at, row in enumerate(candidates) for seen in sorted(row.toxic)]
     word_of, examples, mentions = np.array(sightings, np.int64).reshape(-1, 3).T
     worth = (1 + mentions) / 2
-    against = np.array([_CLEAN_COST * row.clean for row in candidates], float)
+    purity = np.array([1 - _CLEAN_COST * row.clean / max(len(row.toxic), 1) for row in candidates])
     learned = {}
 
     def take(at: int, ceiling: float) -> None:
@@ -179,13 +179,13 @@ def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
         learned[row.word] = float(np.clip(min(observed, ceiling), *_LOG_ODDS_RANGE))
         if learned[row.word] > 0:
             worth[np.isin(examples, examples[word_of == at])] *= _ONCE_EXPLAINED
-        against[at] = np.inf
+        purity[at] = 0
 
     for at, row in enumerate(candidates):
         if row.word in grammar.INSULTS:
             take(at, np.inf)
     while True:
-        evidence = np.bincount(word_of, worth, len(candidates)) - against
+        evidence = np.bincount(word_of, worth, len(candidates)) * purity
         if evidence.max(initial=0) < _LEAST_EVIDENCE:
             return learned
         take(evidence.argmax(), evidence.max() - _EVEN_ODDS_EVIDENCE)

@@ -72,7 +72,8 @@ def page_record(page: Page, repeat: int, payload: bytes, original: Page | None,
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original.page_id,
         }
-    return _record(headers, _HTTP_HEAD % len(payload) + _BLANK_LINE + (b"" if original else payload))
+    head = _HTTP_HEAD % len(payload) + _BLANK_LINE
+    return _record(headers, head if original else head + payload)
 
 
 def read_captures(stream: BinaryIO) -> Iterator[Capture]:
