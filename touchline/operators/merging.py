@@ -16,6 +16,7 @@ from touchline.functions.keys import row_digest
 from touchline.operators.dedup import latest_per_key, require_unique
 from touchline.operators.frames import report_rows, union_all
 from touchline.operators.joins import lookup, lookup_few
+from touchline.session import concurrently
 from touchline.sources.scratch import materialize
 from touchline.sources.warehouse import FileChanges, Table
 
@@ -45,23 +46,9 @@ def replace_groups(
     Only files that hold such a row are written again. The search for them skips the files outside
     the groups' range of ids, and those without a row that is ``within``. Null matches null.
     """
-    keys = groups.columns
-
-    def changed(old_rows: DataFrame) -> DataFrame:
-        return lookup(old_rows, groups, keys, "anti", match_nulls=True).unionByName(rows)
-
     with table.exclusive():
-        stored = table.read()
-        require_same_schema(stored, rows)
-        count, in_range = _count_and_range(groups)
-        placed = stored.where(f"({within}) AND {in_range}").selectExpr(
-            *map(quoted, keys), "_metadata.file_name AS _file"
-        )
-        touched = lookup(placed, groups, keys, "semi", match_nulls=True).groupBy("_file").count()
-        # One name per file, which is no more than Spark already lists to read the table.
-        removed = dict(touched.collect())
-        growth = max(count - sum(removed.values()), 0)
-        return table.rewrite(removed, changed, extra_files=growth // ROWS_PER_FILE)
+        require_same_schema(table.read(), rows)
+        return _prepare_replacement(table, groups, rows, within)()
 
 
 def upsert(table: Table, rows: DataFrame, key: str) -> FileChanges:
@@ -75,8 +62,9 @@ def upsert(table: Table, rows: DataFrame, key: str) -> FileChanges:
             return FileChanges(0, 0, len(table.replace(rows, check_key).inputFiles()))
         require_same_schema(table.read(), rows)
         changes = materialize(rows)
-        check_key(changes)
-        return replace_groups(table, changes.select(key), changes)
+        search = partial(_prepare_replacement, table, changes.select(key), changes, "true")
+        _, rewrite = concurrently(table.spark, [partial(check_key, changes), search])
+        return rewrite()
 
 
 def latest_versions(rows: DataFrame, key: str, time: str = "ingestion_date") -> DataFrame:
@@ -188,6 +176,27 @@ def compare_versions(
     return names.join(counts, "table_no", "left").drop("table_no").fillna(0)
 
 
+def _prepare_replacement(
+    table: Table, groups: DataFrame, rows: DataFrame, within: str
+) -> Callable[[], FileChanges]:
+    """Find the files that hold the groups, and return the step that rewrites them."""
+    keys = groups.columns
+
+    def changed(old_rows: DataFrame) -> DataFrame:
+        return lookup(old_rows, groups, keys, "anti", match_nulls=True).unionByName(rows)
+
+    count, in_range = _count_and_range(groups)
+    if not count and rows.isEmpty():
+        return table.unchanged
+    candidates = table.read().where(f"({within}) AND {in_range}")
+    placed = candidates.selectExpr(*map(quoted, keys), "_metadata.file_name AS _file")
+    touched = lookup(placed, groups, keys, "semi", match_nulls=True).groupBy("_file").count()
+    # One name per file, which is no more than Spark already lists to read the table.
+    removed = dict(touched.collect())
+    growth = max(count - sum(removed.values()), 0)
+    return partial(table.rewrite, removed, changed, extra_files=growth // ROWS_PER_FILE)
+
+
 def _count_and_range(groups: DataFrame) -> tuple[int, str]:
     """The number of groups, and a SQL condition on their whole numbers that all of them meet."""
     numbers = [quoted(name) for name, data_type in groups.dtypes if data_type in ("int", "bigint")]

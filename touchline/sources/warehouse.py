@@ -225,7 +225,7 @@ class Table:
             current, sizes = self._pointer(), self._file_sizes()
             small = [file for file, size in sizes.items() if size < small_bytes]
             if len(small) < 2:
-                return FileChanges(len(sizes), 0, 0)
+                return self.unchanged()
             rows = self._read(small, StructType.fromJson(current.schema))
             columns = current.clustered_by
             folder = self._write(clustered(rows, columns) if columns else rows.hint("rebalance"))
@@ -234,6 +234,10 @@ class Table:
                 raise RowsLost(f"{self.name}: compaction wrote {found} of {expected} rows")
             return self._swap(sizes, small, folder)
 
+    def unchanged(self) -> FileChanges:
+        """The outcome of a step that had nothing to write."""
+        return FileChanges(len(self._file_sizes()), 0, 0)
+
     def copy_from(self, other: Table, version: int | None = None) -> None:
         """Publish a version of a table in the same warehouse under this name, moving no data.
 
