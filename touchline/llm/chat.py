@@ -12,7 +12,7 @@ from touchline.llm.rows import column, text_of
 
 ASSISTANT = "assistant"
 
-_EXAMPLES_PER_ROW = 8
+_EXAMPLES_PER_LOT = 32
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def prefix_examples(
     Turns go by number with null last, then by role and text; repeated rows are repeated turns. A
     null role or text is empty, rows without an id are one conversation, and other columns are
     ignored. An example is one row, so a conversation must fit one. Its examples together grow with
-    the square of its length, and are therefore made in many tasks.
+    the square of its length, so those of a long one are made in many tasks.
     """
     spoken = turns.select(
         column(id_column).alias("conv_id"),
@@ -93,24 +93,28 @@ def prefix_examples(
 
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "piece")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_reply = F.col("role") == ASSISTANT
     placed = rendered.select(
         "*",
         F.sum(F.length("piece")).over(so_far).cast("int").alias("end"),
         F.lead("role").over(in_order).isNull().alias("is_final"),
-        (F.col("role") == ASSISTANT).alias("is_reply"),
+        is_reply.alias("is_reply"),
+        (F.count_if(is_reply).over(throughout) > _EXAMPLES_PER_LOT).alias("is_long"),
     )
     untrained = 0 if train_on_closing else len(template.closing)
     cut = f"""if(is_reply OR is_final AND {keep_unanswered}, struct(
         end,
         if(is_reply, end - length(piece) + skipped, end) AS loss_start,
         if(is_reply, end - {untrained}, end) AS loss_end), NULL)"""
-    transcripts = placed.groupBy("conv_id").agg(
-        *named(
-            transcript="array_join(sort_array(collect_list(struct(end, piece))).piece, '')",
-            cuts=f"sort_array(collect_list({cut}))",
-        )
+    marked = placed.withColumn("cut", F.expr(cut))
+    dealt_out = _lots(marked.where("is_long")).repartition("conv_id", "before")
+    lots = _lots(marked.where("NOT is_long")).union(dealt_out)
+    return lots.selectExpr("*", "posexplode(lot) AS (at, cut)").select(
+        "conv_id",
+        *named(example_no="before + at", is_last="before + at = examples - 1"),
+        *named(text="left(prefix, cut.end)", loss_start="cut.loss_start", loss_end="cut.loss_end"),
     )
-    return _expand(transcripts.where("size(cuts) > 0"))
 
 
 def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
@@ -118,24 +122,23 @@ def loss_text(template: ChatTemplate = ChatTemplate()) -> Column:
     return template.unescape(F.expr("substr(text, loss_start + 1, loss_end - loss_start)"))
 
 
-def _expand(transcripts: DataFrame) -> DataFrame:
-    """Deal out the cuts a few at a time, each lot with the prefix it needs, then cut the texts."""
-    lots = (
-        transcripts.select(
-            "*", *named(before=f"explode(sequence(0, size(cuts) - 1, {_EXAMPLES_PER_ROW}))")
+def _lots(turns: DataFrame) -> DataFrame:
+    """The places to cut each conversation, in lots, each with the prefix that its cuts need."""
+    transcripts = turns.groupBy("conv_id").agg(
+        *named(
+            transcript="array_join(sort_array(collect_list(struct(end, piece))).piece, '')",
+            cuts="sort_array(collect_list(cut))",
         )
-        .withColumn("lot", F.slice("cuts", F.col("before") + 1, _EXAMPLES_PER_ROW))
+    )
+    return (
+        transcripts.where("size(cuts) > 0")
+        .select("*", *named(before=f"explode(sequence(0, size(cuts) - 1, {_EXAMPLES_PER_LOT}))"))
+        .withColumn("lot", F.slice("cuts", F.col("before") + 1, _EXAMPLES_PER_LOT))
         .select(
             *("conv_id", "before", "lot"),
             *named(examples="size(cuts)", prefix="left(transcript, element_at(lot, -1).end)"),
         )
     )
-    examples = lots.repartition("conv_id", "before").selectExpr("*", "posexplode(lot) AS (at, cut)")
-    return examples.select(
-        "conv_id",
-        *named(example_no="before + at", is_last="before + at = examples - 1"),
-        *named(text="left(prefix, cut.end)", loss_start="cut.loss_start", loss_end="cut.loss_end"),
-    )
 
 
 def _literally(text: str) -> str:
