@@ -68,12 +68,12 @@ class BacktrackingEncoder:
     def _are_compatible(self, left: int, right: int) -> bool:
         """Look the pair up in a table that is filled as pairs occur; all would be billions."""
         pair = left << _TOKEN_BITS | right
-        verdict = self._compatible.get(pair)
-        if verdict is None:
+        fits = self._compatible.get(pair)
+        if fits is None:
             if len(self._compatible) >= _REMEMBERED_PAIRS:
                 self._compatible.clear()
-            verdict = self._compatible[pair] = self._meet(left, right, _NEVER)
-        return verdict
+            fits = self._compatible[pair] = self._meet(left, right, _NEVER)
+        return fits
 
     def _meet(self, left: int, right: int, until: int) -> bool:
         """Whether no merge before number ``until`` crosses the border between the two tokens.

@@ -33,6 +33,7 @@ _POOLED_SHARE = 0.1
 _LANGUAGES_PER_FLUSH = 32
 
 _SPAN_BYTES = 32
+_BYTES_AT_ONCE = 1 << 18
 _ITERATIONS = 12
 _LEAST_LIKELIHOOD = 1e-9
 # A further language must gain this much log-likelihood, plus half the log of the number of spans.
@@ -67,16 +68,11 @@ class LanguageModel:
         return pa.array(results, _RESULT)
 
     def _infer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        buckets, lengths = _ngram_buckets(texts)
+        data, lengths = _words(texts)
         counts = -(-lengths // _SPAN_BYTES)
         sizes = np.full(counts.sum(), _SPAN_BYTES)
         sizes[counts.cumsum() - 1] -= counts * _SPAN_BYTES - lengths
-        starts = sizes.cumsum() - sizes
-        by_language = [
-            np.add.reduceat(row.take(buckets).sum(axis=0), starts) for row in self.log_probabilities
-        ]
-        # The last row is for random bytes. Dividing counts a byte once, not once for each n-gram.
-        logs = np.array([*by_language, -log(_BUCKETS) * len(_ORDERS) * sizes]) / sum(_ORDERS)
+        logs = np.hstack(list(self._span_logs(data, sizes)))
         spans = Spans(_relative(logs[:-1]) + _LEAST_LIKELIHOOD, counts)
         shares = spans.select_languages()
 
@@ -86,6 +82,17 @@ class LanguageModel:
         certainty = rivals[main, documents] / rivals.sum(axis=0)
         return shares, np.minimum(shares[main, documents] * certainty, 1)
 
+    def _span_logs(self, data: bytes, sizes: np.ndarray) -> Iterator[np.ndarray]:
+        """Log-likelihoods of runs of spans: a row per language, and a last one for random bytes."""
+        start, at_once = 0, _BYTES_AT_ONCE // _SPAN_BYTES
+        for some in np.split(sizes, range(at_once, len(sizes), at_once)):
+            buckets, starts = _ngram_buckets(data, start, some.sum()), some.cumsum() - some
+            per_byte = (row.take(buckets).sum(axis=0) for row in self.log_probabilities)
+            learned = (np.add.reduceat(logs, starts) for logs in per_byte)
+            # Dividing counts a byte once, not once for each n-gram that it is in.
+            yield np.array([*learned, -log(_BUCKETS) * len(_ORDERS) * some]) / sum(_ORDERS)
+            start += some.sum()
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -181,15 +188,19 @@ def fit_languages(
     return LanguageModel(languages.to_pylist(), np.log(smoothed).astype(np.float32))
 
 
-def _ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per order, the bucket of the n-gram that ends at each byte; and each text's length."""
+def _words(texts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The lower-case words of the texts, between gaps that no n-gram spans, and their lengths."""
     spaced = (text.lower().encode().translate(_LETTERS_ONLY) for text in texts.to_pylist())
     words = [b" ".join(text.split()) + _GAP for text in spaced]
-    data = b"".join([_GAP, *words])
-    last_four = np.ndarray(len(data) - len(_GAP), ">u4", data, strides=1).astype(np.uint32)
-    ngrams = last_four & np.array([[256**order - 1] for order in _ORDERS], np.uint32)
-    buckets = ngrams * _GOLDEN_RATIO >> (32 - _BUCKET_BITS)
-    return buckets.astype(np.intp), np.array([len(text) for text in words])
+    return b"".join([_GAP, *words]), np.array([len(text) for text in words])
+
+
+def _ngram_buckets(data: bytes, start: int, length: int) -> np.ndarray:
+    """Per order, the bucket of the n-gram that ends at each byte of a stretch of ``_words``."""
+    last_four = np.ndarray(len(data) - len(_GAP), ">u4", data, strides=1)[start : start + length]
+    masks = np.array([[256**order - 1] for order in _ORDERS], np.uint32)
+    hashes = (last_four.astype(np.uint32) & masks) * _GOLDEN_RATIO
+    return (hashes >> (32 - _BUCKET_BITS)).astype(np.intp)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +216,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language))):
-                totals[language] += np.bincount(_ngram_buckets(texts)[0].ravel(), None, _BUCKETS)
+                data, lengths = _words(texts)
+                for start in range(0, lengths.sum(), _BYTES_AT_ONCE):
+                    buckets = _ngram_buckets(data, start, _BYTES_AT_ONCE)
+                    totals[language] += np.bincount(buckets.ravel(), minlength=_BUCKETS)
             if len(totals) > _LANGUAGES_PER_FLUSH:
                 yield from flush()
     yield from flush()
