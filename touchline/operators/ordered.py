@@ -186,10 +186,10 @@ def split_by_group_size(
     """Rows of ordinary groups, rows of oversized ones (if any), and the blocks those need."""
     limit = setting(rows.sparkSession, MAX_GROUP_ROWS)
     large = rows.groupBy(*keys).count().where(f"`count` > {limit}")
-    large_rows = large.agg(F.sum("count")).first()[0]
-    if not large_rows:
+    if large.isEmpty():
         return rows, None, 0
-    rows, large = materialize(rows), materialize(large.select(*keys))
+    rows, large = materialize(rows), materialize(large)
+    large, large_rows = large.select(*keys), large.agg(F.sum("count")).first()[0]
     return (
         lookup(rows, large, keys, "anti", match_nulls=True),
         lookup(rows, large, keys, "semi", match_nulls=True),
