@@ -64,8 +64,16 @@ def test_the_sample_has_the_librarys_digests(spark, sample, sample_documents):
 def test_odd_texts_and_special_tokens(spark, path, library):
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, *SPECIAL_TEXTS]
     docs = with_clashes(documents(spark, texts), "token_ids", "decoded").coalesce(1)
-    found = rows_of(bpe.decode(bpe.encode(docs, path), path), "doc_id", "token_ids", "decoded")
-    assert found == [(at, *library_round_trip(library, text)) for at, text in enumerate(texts)]
+    expected = [(at, *library_round_trip(library, text)) for at, text in enumerate(texts)]
+    for found in (bpe.decode(bpe.encode(docs, path), path), bpe.encode_and_decode(docs, path)):
+        assert rows_of(found, "doc_id", "token_ids", "decoded") == expected
+
+
+@pytest.mark.parametrize("texts", [[], [None, ""]])
+def test_no_tokens_pack_into_no_bytes(spark, texts):
+    path = jobs.vocabulary_path(jobs.BPE_VOCABULARY)
+    found = bpe.encode_and_decode(documents(spark, texts).coalesce(1), path, packed=True)
+    assert rows_of(found, "token_ids", "decoded") == [(b"", "")] * len(texts)
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)

@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import json
 import re
+from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from touchline.functions.expressions import computed_once
 from touchline.llm.backtracking import BacktrackingEncoder
-from touchline.llm.rows import column, text_of
+from touchline.llm.rows import column, text_of, with_fields
 from touchline.llm.workers import WordCache, batch_function
 from touchline.sources.files import Location
 
@@ -52,9 +53,17 @@ def decode(
     return rows.withColumn(output, batch_function(decoder.decode_all, "string")(column(ids_column)))
 
 
-def packed(ids_column: str = "token_ids") -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form that training loaders read."""
-    return batch_function(_pack, "binary")(column(ids_column))
+def encode_and_decode(
+    docs: DataFrame, tokenizer_path: str, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as ``encode`` and ``decode`` would, with one Python worker.
+
+    ``packed`` gives the ids as little-endian 32-bit integers, the form that training loaders read.
+    """
+    settings = read_tokenizer(docs.sparkSession, tokenizer_path)
+    both = partial(_round_trip, Encoder(settings), Decoder(settings), packed)
+    returns = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded: string>"
+    return with_fields(docs, batch_function(both, returns)(text_of(text_column)))
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> dict:
@@ -160,7 +169,8 @@ class Decoder:
         self._separator = b" " if is_raw else b""
 
     def decode_all(self, sequences: pa.Array) -> pa.Array:
-        ids, bounds = _flattened(sequences)
+        ids = sequences.flatten().fill_null(-1).to_numpy()
+        bounds = np.append(0, pc.list_value_length(sequences).fill_null(0).to_numpy().cumsum())
         size = len(self._offsets) - 1
         is_known = np.append(np.diff(self._offsets) > 0, False)[ids.clip(-1, size)]
         buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._bytes)]
@@ -180,13 +190,10 @@ def _byte_symbols() -> list[str]:
     return [chr(b if chr(b).isprintable() and b != 0x20 else next(spare)) for b in range(0x100)]
 
 
-def _flattened(sequences: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids, with -1 for null, and the positions at which the sequences begin and end."""
-    lengths = pc.list_value_length(sequences).fill_null(0).to_numpy()
-    return sequences.flatten().fill_null(-1).to_numpy(), np.append(0, np.cumsum(lengths))
-
-
-def _pack(sequences: pa.Array) -> pa.Array:
-    ids, bounds = _flattened(sequences)
-    parts = np.split(ids.astype("<u4"), bounds[1:])[:-1]
-    return pa.array([part.tobytes() for part in parts], pa.binary())
+def _round_trip(encoder: Encoder, decoder: Decoder, packed: bool, texts: pa.Array) -> pa.Array:
+    ids = encoder.encode_all(texts)
+    decoded = decoder.decode_all(ids)
+    if packed:
+        byte_offsets = pa.py_buffer(4 * ids.offsets.to_numpy())
+        ids = pa.Array.from_buffers(pa.binary(), len(ids), [None, byte_offsets, ids.buffers()[-1]])
+    return pa.StructArray.from_arrays([ids, decoded], ["token_ids", "decoded"])

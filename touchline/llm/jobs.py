@@ -48,11 +48,10 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoded text."""
     path = vocabulary_path(BPE_VOCABULARY, tokenizers)
-    encoded = bpe.encode(read(spark, source, "documents").select("doc_id", "text"), path)
-    return bpe.decode(encoded, path).select(
+    return bpe.encode_and_decode(read(spark, source, "documents"), path, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
+        *named(n_tokens="length(token_ids) DIV 4"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

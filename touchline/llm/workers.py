@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
+from weakref import WeakMethod
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +64,20 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
 
 
 class WordCache(dict):
-    """The results of ``compute`` for a bounded number of words.
+    """The results of the method ``compute`` for a bounded number of words.
 
     When it is full the newer half goes, since frequent words are among the first to be seen.
     """
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        # The method's object owns this cache, and a cycle would keep both in a worker's memory.
+        self._compute = WeakMethod(compute)
+
+    def __reduce__(self) -> tuple:
+        return WordCache, (self._compute(),)
 
     def __missing__(self, word: str | bytes) -> object:
-        result = self._compute(word)
+        result = self._compute()(word)
         if len(word) <= _LONGEST_CACHED_WORD:
             if len(self) >= _CACHED_WORDS:
                 for _ in range(_CACHED_WORDS // 2):
