@@ -24,7 +24,7 @@ MIN_LANGUAGE_SCORE = 0.4
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores as toxic, with a lexicon learned from the folder's labelled documents.
 
-    Null and empty texts are not toxic, and repeated rows share one verdict.
+    Null and empty texts are not toxic, and repeated rows stay or go together.
     """
     examples, labels = jobs.read(spark, sf_dir, "documents"), jobs.read(spark, sf_dir, "labels")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(examples, labels))
@@ -35,7 +35,7 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop texts with no letter, null ones included, and those with no clear main language.
 
     Languages are learned from the documents that name theirs, and ``lang`` is left as it is. If
-    none does, there is nothing to judge by, and every text with a letter stays.
+    none does, there is nothing to compare with, and every text with a letter stays.
     """
     model = language.fit_languages(docs)
     if not model.languages:
@@ -65,7 +65,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text has no tokens.
     """
     path = jobs.vocabulary_path(jobs.BPE_VOCABULARY)
-    decoded = bpe.decode(bpe.encode(docs.select(DOCUMENT_COLUMNS), path), path)
+    decoded = bpe.encode_and_decode(docs.select(DOCUMENT_COLUMNS), path)
     return decoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
