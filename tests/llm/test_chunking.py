@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashes
-from touchline.llm.chunking import chunk_bounds, chunk_fingerprint, containment, fingerprint_text
+from touchline.llm.chunking import chunk_bounds, chunk_fingerprint, compare_texts, fingerprint_text
 from touchline.operators.frames import report_rows
 
 
@@ -28,8 +27,8 @@ def plain_chunks(data: bytes, normal: int = 64) -> list[bytes]:
 def likeness(spark, pairs: list[tuple]) -> list[float]:
     rows = [(at, *pair) for at, pair in enumerate(pairs)]
     texts = report_rows(spark, rows, "doc_id int, a string, b string")
-    prints = texts.withColumns({name: chunk_fingerprint(name) for name in "ab"})
-    return in_order(prints.withColumn("share", containment(F.col("a"), F.col("b"))), "share")
+    clashing = with_clashes(texts, "a_fingerprint", "near_b")
+    return in_order(compare_texts(clashing, "a", ["b"]), "near_b")
 
 
 @pytest.mark.parametrize("normal", [64, 512])

@@ -7,16 +7,17 @@ earn before the normal size than after it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
-from touchline.llm.rows import text_of
+from touchline.llm.rows import column, text_of
 from touchline.llm.workers import batch_function
 
 NORMAL_BYTES = 64
@@ -28,6 +29,23 @@ _SPREAD = 4
 _LENGTH_BITS = 16
 
 
+def compare_texts(
+    rows: DataFrame, text_column: str, others: Sequence[str] = (), normal_bytes: int = NORMAL_BYTES
+) -> DataFrame:
+    """Fingerprint the text columns of each row, and measure how much of the first is in the others.
+
+    Adds ``<column>_fingerprint`` for all and ``near_<column>`` for the ``others``, replacing
+    columns of those names. A null text is empty. Rows are independent, so repeats stay and nothing
+    is shuffled.
+    """
+    names = {name: f"{name}_fingerprint" for name in (text_column, *others)}
+    prints = rows.withColumns({to: chunk_fingerprint(of, normal_bytes) for of, to in names.items()})
+    own = column(names[text_column])
+    return prints.withColumns(
+        {f"near_{name}": containment(own, column(names[name])) for name in others}
+    )
+
+
 def chunk_fingerprint(text_column: str, normal_bytes: int = NORMAL_BYTES) -> Column:
     """The distinct chunks of a whole text, as a sorted array of bigints.
 
