@@ -74,7 +74,8 @@ def latest_versions(rows: DataFrame, key: str, time: str = "ingestion_date") ->
 
 def not_older_than_stored(rows: DataFrame, stored: DataFrame, key: str, time: str) -> DataFrame:
     """The rows that are at least as recent as the stored row of their key; null is oldest."""
-    times = stored.select(key, *named(_stored_time=time))
+    _, in_range = _count_and_range(rows.select(key))
+    times = stored.where(in_range).select(key, *named(_stored_time=time))
     recent = lookup_few(rows, times, key).where(f"_stored_time IS NULL OR {time} >= _stored_time")
     return recent.drop("_stored_time")
 
