@@ -57,10 +57,11 @@ def sort_key(number: Column, tie_break: Column) -> Column:
 def range_bounds(keys: DataFrame, ranges: int) -> list[str]:
     """Values of the column ``key`` that cut the rows into at most so many even ranges.
 
-    They come from the keys with the least hashes, so unlike those of ``repartitionByRange`` they
-    are the same in every run and for any partitioning of the input.
+    They come from a few dozen keys per range, drawn by hash. So unlike those of
+    ``repartitionByRange`` they are the same in every run and for any partitioning of the input.
     """
-    drawn = keys.select("key").orderBy(F.xxhash64("key"), "key").limit(ranges * _SAMPLES_PER_RANGE)
+    one_in = max(keys.count() // (ranges * _SAMPLES_PER_RANGE), 1)
+    drawn = keys.select("key").where(F.xxhash64("key") % one_in == 0).distinct()
     sample = sorted(row.key for row in drawn.collect())
     places = {len(sample) * step // ranges for step in range(1, ranges)} - {0}
     return sorted({sample[place] for place in places})
