@@ -13,7 +13,7 @@ evenly over many dimensions, and the work then grows with the square of a label'
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos
+from math import acos, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +31,10 @@ from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
 
 MIN_COSINE = 0.93
-CELL_ROWS = 4096
 
 _MAX_CHILDREN = 32
+_USUAL_CELL_ROWS = 4096
+_MAX_CELL_VALUES = 1 << 22
 
 
 def embedding_groups(
@@ -42,7 +43,7 @@ def embedding_groups(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str | None = "label",
-    cell_rows: int = CELL_ROWS,
+    cell_rows: int | None = None,
 ) -> DataFrame:
     """Add ``n_links`` (other rows linked directly), ``component_id`` and ``kept``.
 
@@ -53,9 +54,9 @@ def embedding_groups(
     A row links with nothing if its label or vector is null, or the vector is empty, zero or has a
     null or non-finite component. Vectors of unequal length never link. Repeated rows link with
     each other. A null id is the least of its group only if the group has no other. The new columns
-    replace any of the same name.
+    replace any of the same name. ``cell_rows`` overrides the size of cells and changes no result.
     """
-    if not -1 < min_cosine < 1 or cell_rows < 1:
+    if not -1 < min_cosine < 1 or cell_rows is not None and cell_rows < 1:
         raise ValueError("min_cosine must lie between -1 and 1, and cell_rows be positive")
     prepare_workers(vectors.sparkSession)
     row_id, label = column(id_column), column(label_column) if label_column else F.lit(0)
@@ -82,17 +83,19 @@ def embedding_groups(
     )
 
 
-def _walk(points: DataFrame, min_cosine: float, cell_rows: int) -> Iterator[DataFrame]:
+def _walk(points: DataFrame, min_cosine: float, cell_rows: int | None) -> Iterator[DataFrame]:
     """Findings (node, reached, root): a point reaches so many more rows, and belongs with root."""
     limit = acos(min_cosine)
     spaced = points.select(
         "node",
         "weight",
-        *named(space="struct(key.label, size(key.vector))", point="struct(key.vector, norm)"),
+        *named(space="struct(key.label, size(key.vector) AS dimensions)"),
+        *named(point="struct(key.vector, norm)"),
     )
     roots = materialize(
         spaced.groupBy("space").agg(*named(cell="min(node)", size="count(*)", radius="pi()"))
     )
+    cell_rows = cell_rows or _cell_rows(roots)
     members = lookup(spaced, roots.select("space", "cell"), "space", "inner").drop("space")
     cells, pairs = roots, roots.selectExpr("cell AS a", "cell AS b")
     while not cells.where(f"size > {cell_rows}").isEmpty():
@@ -103,10 +106,10 @@ def _walk(points: DataFrame, min_cosine: float, cell_rows: int) -> Iterator[Data
                 *named(centre="first(if(node = cell, point, NULL), true)"),
             )
         )
-        judged = materialize(_child_pairs(pairs, cells).where(f"apart - spread <= {limit!r}D"))
+        in_reach = materialize(_child_pairs(pairs, cells).where(f"apart - spread <= {limit!r}D"))
         is_whole = F.expr(f"apart + spread <= {limit!r}D")
-        yield _link_whole_cells(members, judged.where(is_whole))
-        pairs = judged.where(~is_whole).select("a", "b")
+        yield _link_whole_cells(members, in_reach.where(is_whole))
+        pairs = in_reach.where(~is_whole).select("a", "b")
         cells = lookup(cells, pairs.selectExpr("explode(array(a, b)) AS cell"), "cell", "semi")
         members = members.select("node", "weight", "point", "cell")
 
@@ -118,6 +121,16 @@ def _walk(points: DataFrame, min_cosine: float, cell_rows: int) -> Iterator[Data
     yield tasks.groupBy("a", "b").applyInArrow(finish, "node bigint, reached bigint, root bigint")
 
 
+def _cell_rows(roots: DataFrame) -> int:
+    """Cells grow with the root of a label's size, as far as a task's memory allows.
+
+    A vector is sent once for each cell that its own is paired with, so fewer cells shuffle less.
+    """
+    rows, dimensions = roots.selectExpr("max(size)", "max(space.dimensions)").fillna(1).first()
+    wanted = isqrt(_USUAL_CELL_ROWS * max(rows, _USUAL_CELL_ROWS))
+    return max(min(wanted, _MAX_CELL_VALUES // dimensions), 1)
+
+
 def _split(members: DataFrame, cells: DataFrame, cell_rows: int) -> DataFrame:
     """Move each point to a child cell, named after the nearest of a few points of its cell.
 
