@@ -78,6 +78,23 @@ def test_a_new_insult_is_learned_and_obeys_the_grammar(spark):
     assert [score >= 0.5 for score in scores] == [True, False, True]
 
 
+def test_unseen_forms_count_where_their_learned_stem_recurs(spark):
+    # The insults are made up for the test, and no form of them is in two examples.
+    forms = [f" zorb{ending}a zorb{ending}o" for ending in "bcdfghjklmnp"]
+    texts = [prose(60, seed) + "".join(forms[seed : seed + 1]) for seed in range(100)]
+    labels = report_rows(spark, [(at, int(at < 12)) for at in range(100)], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert model.insults.keys() - ToxicityModel().insults.keys() == {"zorb-"}
+    trials = {
+        "zorbish zorbling": True,
+        "zorbish zorbish": False,
+        "Not zorbish. Never a zorbling": False,
+        f"{prose(5000, 1)}. Zorbish zorbling": False,
+    }
+    scores = in_order(score_toxicity(documents(spark, list(trials)), model), "toxicity")
+    assert [score >= 0.5 for score in scores] == list(trials.values())
+
+
 def test_odd_texts_score_nothing(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS), "toxicity", "toxic_clauses")
     assert in_order(score_toxicity(docs, ToxicityModel()), "toxicity") == [0.0] * len(ODD_TEXTS)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from math import exp, log, prod
 
 import numpy as np
@@ -30,6 +30,13 @@ _RESULT_TYPE = """struct<toxicity: double,
     toxic_clauses: array<struct<word: string, pattern: string, probability: double>>>"""
 _SIGHTING = pa.schema({"word": pa.string(), "example": pa.int64(), "times": pa.int64()})
 
+# Insults inflect and form compounds, most of which no example shows. So an entry such as "idio-"
+# stands for all words that begin so, in a text with two of them or more, and one per 250 words.
+_STEM_MARK = "-"
+_STEM_LETTERS = 4
+_LEAST_FORMS = 2
+_WORDS_PER_FORM = 250
+
 # Evidence for a new word is counted in toxic examples. One that repeats the word counts up to
 # double, and less for each word already known to explain it; a clean example cancels four.
 _FAMILY_WORDS = 5
@@ -42,10 +49,11 @@ _LOG_ODDS_RANGE = (-3.5, 3.0)
 
 
 class ToxicityModel:
-    """The clause grammar with a lexicon. ``insults`` adds words, or reweighs the built-in ones."""
+    """The clause grammar with a lexicon, to which ``insults`` adds words, stems or new weights."""
 
     def __init__(self, insults: Mapping[str, float] | None = None):
         self.insults = dict.fromkeys(grammar.INSULTS, grammar.BARE_INSULT) | dict(insults or {})
+        self._stems = tuple(entry[:-1] for entry in self.insults if entry.endswith(_STEM_MARK))
         # Each such word also has a harmless reading, and the best path chooses between the two.
         heads = {word: [("insult", odds), ("link", 0.0)] for word, odds in self.insults.items()}
         heads |= dict.fromkeys(grammar.HARMS, [("harm", grammar.BARE_THREAT), ("word", 0.0)])
@@ -56,11 +64,14 @@ class ToxicityModel:
         self._grammar = grammar.clause_grammar()
 
     def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
-        """For each clause with an insult or a threat: its head word, pattern and probability."""
+        """Per clause with an insult or threat: its head word or stem, pattern and probability."""
         text = _folded(text)
-        if self._heads.isdisjoint(_TOKENS.findall(text)):
+        tokens = _TOKENS.findall(text)
+        stem_of = self._read_as_stems(tokens)
+        if not stem_of and self._heads.isdisjoint(tokens):
             return
-        for words in map(_TOKENS.findall, _CLAUSES.findall(text)):
+        for clause in _CLAUSES.findall(text):
+            words = [stem_of.get(word, word) for word in _TOKENS.findall(clause)]
             if self._heads.isdisjoint(words):
                 continue
             readings = (self._readings.get(word, [("word", 0.0)]) for word in words)
@@ -78,6 +89,16 @@ class ToxicityModel:
             results.append((1.0 - prod(1 - chance for chance in strongest.values()), matches))
         return pa.array(results, _RESULT)
 
+    def _read_as_stems(self, words: Sequence[str]) -> dict[str, str]:
+        """The words of a text whose recurring stem says more than their own entry, if any."""
+        suspects = (word for word in set(words) if word.startswith(self._stems))
+        return {
+            word: stem
+            for stem, forms in _recurring_stems(suspects, len(words)).items()
+            for word in forms
+            if self.insults.get(stem, -np.inf) > self.insults.get(word, -np.inf)
+        }
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and the ``toxic_clauses`` behind it, replacing such columns.
@@ -98,7 +119,7 @@ def fit_toxicity(
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
-    """Learn which words are insults, in any language, from the documents that ``labels`` covers.
+    """Learn which words and stems insult, in any language, from the documents in ``labels``.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, and at most ``max_words`` words
     are candidates. Null ids and labels are ignored, and an id with several labels is toxic if any
@@ -139,17 +160,33 @@ def _folded(text: str) -> str:
     return text.lower().replace("’", "'").replace("“", '"').replace("”", '"')
 
 
+def _stem(word: str) -> str:
+    return word[:_STEM_LETTERS] + _STEM_MARK
+
+
+def _recurring_stems(distinct_words: Iterable[str], text_words: int) -> dict[str, list[str]]:
+    """The stems that have enough forms for a text of so many words, each with those forms."""
+    forms = defaultdict(list)
+    for word in distinct_words:
+        forms[_stem(word)].append(word)
+    enough = max(_LEAST_FORMS, text_words / _WORDS_PER_FORM)
+    return {stem: found for stem, found in forms.items() if len(found) >= enough}
+
+
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's mentions per toxic example, and its number of clean examples per batch."""
+    """Each word's or stem's mentions per toxic example, and its clean examples per batch."""
     for batch in batches:
         rows, clean = [], Counter()
         for is_toxic, text in zip(*(values.to_pylist() for values in batch.columns), strict=True):
             words = _TOKENS.findall(_folded(text))
+            mentions = Counter(words)
+            stems = _recurring_stems(mentions, len(words))
+            mentions.update({stem: len(forms) for stem, forms in stems.items()})
             if is_toxic:
-                example, mentions = _family(words), Counter(words)
+                example = _family(words)
                 rows += [(word, example, min(n, _MAX_MENTIONS)) for word, n in mentions.items()]
             else:
-                clean.update(set(words))
+                clean.update(mentions.keys())
         rows += [(word, None, examples) for word, examples in clean.items()]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SIGHTING)))
 
@@ -165,12 +202,14 @@ def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
     """Log-odds of the built-in insults, and of the words that best explain the toxic examples.
 
     Words are taken greedily. Discounting the examples that are explained keeps out harmless rare
-    words that merely stand beside an insult.
+    words that merely stand beside an insult. Where a stem explains an example, its forms get no
+    credit for it, so that one of them alone in a text is not held against it.
     """
     sightings = [(at, *seen) for at, row in enumerate(candidates) for seen in sorted(row.toxic)]
     word_of, examples, mentions = np.array(sightings, np.int64).reshape(-1, 3).T
     worth = (1 + mentions) / 2
     purity = np.array([1 - _CLEAN_COST * row.clean / max(len(row.toxic), 1) for row in candidates])
+    stem_of = np.array([_stem(row.word) for row in candidates], str)[word_of]
     learned = {}
 
     def take(at: int, ceiling: float) -> None:
@@ -178,7 +217,8 @@ def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
         observed = log((len(row.toxic) + exp(grammar.BARE_INSULT)) / (row.clean + 1))
         learned[row.word] = float(np.clip(min(observed, ceiling), *_LOG_ODDS_RANGE))
         if learned[row.word] > 0:
-            worth[np.isin(examples, examples[word_of == at])] *= _ONCE_EXPLAINED
+            explained = np.isin(examples, examples[word_of == at])
+            worth[explained] *= np.where(stem_of[explained] == row.word, 0, _ONCE_EXPLAINED)
         purity[at] = 0
 
     for at, row in enumerate(candidates):
