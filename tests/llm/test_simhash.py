@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, least_linked, prose, with_clashes
 from tests.support.tables import rows_of
 from touchline.llm import jobs
-from touchline.llm.hamming_trie import Tries, hamming_links
+from touchline.llm.hamming_trie import Tries, blocks_to_share, hamming_links
 from touchline.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from touchline.operators.frames import report_rows
 
@@ -75,6 +75,18 @@ def test_crowded_node_pairs_are_split_without_losing_a_link(spark, distance, pai
     assert least_linked(prints, links) == least_linked(prints, close_pairs(prints, distance))
 
 
+@pytest.mark.parametrize(("shared", "pair_rows"), [(2, 10_000), (3, 10_000), (2, 20)])
+def test_longer_shared_prefixes_lose_no_link(spark, shared, pair_rows):
+    prints = families(seed=2)
+    nodes = report_rows(spark, [(value,) for value in prints], "node bigint")
+    links = rows_of(hamming_links(nodes, 3, pair_rows, shared))
+    assert least_linked(prints, links) == least_linked(prints, close_pairs(prints, 3))
+
+
+def test_shared_prefixes_grow_with_the_number_of_fingerprints():
+    assert [blocks_to_share(count, 3) for count in (0, 10**9, 10**11, 10**13)] == [1, 1, 2, 3]
+
+
 def test_null_and_repeated_ids_are_grouped_by_their_own_text(spark):
     one, two, three = (prose(50, seed) for seed in range(3))
     rows = [(5, one), (None, one), (5, two), (2, two), (None, three), (8, None), (7, " ")]

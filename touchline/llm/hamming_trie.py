@@ -6,13 +6,16 @@ pair is a group of rows. A pair that is small enough is finished in one task.
 
 Near the root almost no pair could be dropped. So the bits are cut into one block more than the
 budget, of which two close fingerprints must share at least one, and there is one trie for each
-block, which reads that block first and allows no difference in it.
+block, which reads that block first and allows no difference in it. Billions of fingerprints would
+crowd every node below so short a block. They are cut into more blocks, of which close ones share
+several, with one trie for each choice of those (Manku, Jain and Das Sarma, 2007).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -29,28 +32,34 @@ PAIR_ROWS = 50_000
 
 _BITS = 64
 _BITS_PER_STEP = 4
+_MAX_SHARED_BLOCKS = 3
 _PAIRS_AT_ONCE = 1 << 16
 
 # A node pair: its trie and depth, the lesser of its two prefixes, and the bits where they differ.
 _PAIR = ["trie", "depth", "lesser", "differing"]
 
 
-def hamming_links(nodes: DataFrame, max_distance: int, pair_rows: int = PAIR_ROWS) -> DataFrame:
+def hamming_links(
+    nodes: DataFrame,
+    max_distance: int,
+    pair_rows: int = PAIR_ROWS,
+    shared_blocks: int | None = None,
+) -> DataFrame:
     """Links (a, b) that connect the distinct fingerprints ``node`` as all close pairs would.
 
     Node pairs with more than ``pair_rows`` fingerprints, as in a large family of near copies, are
-    replaced by the pairs of their descendants until they are small enough.
+    replaced by the pairs of their descendants until they are small enough. ``shared_blocks``
+    overrides ``blocks_to_share``. Neither setting changes what is connected.
     """
     if not 0 <= max_distance < _BITS or pair_rows < 2:
         raise ValueError("max_distance must be from 0 to 63, and pair_rows at least 2")
     prepare_workers(nodes.sparkSession)
-    depth = _BITS // (max_distance + 1)
-    rotations = ", ".join(
-        f"shiftleft(node, {trie * depth}) | shiftrightunsigned(node, {_BITS - trie * depth})"
-        for trie in range(max_distance + 1)
-    )
+    shared = shared_blocks or blocks_to_share(nodes.count(), max_distance, pair_rows)
+    blocks = max_distance + shared
+    depth = _BITS // blocks * shared
+    paths = ", ".join(_path(first, blocks) for first in combinations(range(blocks), shared))
     members = nodes.selectExpr(
-        "node", f"posexplode(array({rotations})) AS (trie, path)", "0L AS differing"
+        "node", f"posexplode(array({paths})) AS (trie, path)", "0L AS differing"
     )
     small = []
     while True:
@@ -75,6 +84,15 @@ def hamming_links(nodes: DataFrame, max_distance: int, pair_rows: int = PAIR_ROW
     )
 
 
+def blocks_to_share(fingerprints: int, max_distance: int, pair_rows: int = PAIR_ROWS) -> int:
+    """The fewest leading blocks below which unrelated fingerprints leave a node half empty."""
+    for shared in range(1, min(_MAX_SHARED_BLOCKS, _BITS - max_distance) + 1):
+        depth = _BITS // (max_distance + shared) * shared
+        if fingerprints >> depth <= pair_rows // 2:
+            break
+    return shared
+
+
 class Tries:
     """Path-compressed binary tries, one over each sorted run of distinct ``paths``.
 
@@ -122,6 +140,17 @@ class Tries:
                 pending.append(np.stack([self.children[:, higher].ravel(), np.tile(lower, 2)]))
 
 
+def _path(first: Sequence[int], blocks: int) -> str:
+    """SQL for ``node`` with some of its equal blocks moved to the front; spare bits stay last."""
+    width, spare = divmod(_BITS, blocks)
+    order = [*first, *(block for block in range(blocks) if block not in first)]
+    parts = [f"(node & {2**spare - 1}L)"]
+    for place, block in enumerate(order, 1):
+        bits = f"shiftrightunsigned(shiftleft(node, {block * width}), {_BITS - width})"
+        parts.append(f"shiftleft({bits}, {_BITS - place * width})")
+    return " | ".join(parts)
+
+
 def _in_pairs(members: DataFrame, depth: int) -> DataFrame:
     prefix = f"shiftrightunsigned(path, {_BITS - depth})"
     lesser = f"least({prefix}, {prefix} ^ differing)"
