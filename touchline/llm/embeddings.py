@@ -61,9 +61,11 @@ def embedding_groups(
     prepare_workers(vectors.sparkSession)
     row_id, label = column(id_column), column(label_column) if label_column else F.lit(0)
     key = F.struct(label.alias("label"), column(vector_column).alias("vector"))
+    # Results find their rows by this, so that no join after the search moves a vector.
+    digest = F.unhex(F.md5(F.to_json(key)))
     points = materialize(
-        vectors.select(key.alias("key"), row_id.alias("id"))
-        .groupBy("key")
+        vectors.select(key.alias("key"), digest.alias("digest"), row_id.alias("id"))
+        .groupBy("key", "digest")
         .agg(*named(weight="count(*)", rank="min(id)"))
         .withColumn("norm", computed_once(F.expr(f"sqrt({_dot('key', 'key')})")))
         .where("key.label IS NOT NULL AND norm > 0 AND norm < double('inf')")
@@ -72,9 +74,11 @@ def embedding_groups(
     found = materialize(union_all(_walk(points, min_cosine, cell_rows)))
     counts = found.groupBy("node").agg(*named(n_links="sum(reached) - 1"))
     grouped = least_reachable(points, found.selectExpr("node AS a", "root AS b"))
-    results = lookup(grouped, counts, "node").selectExpr("key", "n_links", "least AS component_id")
+    results = lookup(grouped, counts, "node").select(
+        *named(key="digest", n_links="n_links", component_id="least")
+    )
     component = F.coalesce("component_id", row_id)
-    return attach(vectors, key, results).withColumns(
+    return attach(vectors, digest, results).withColumns(
         {
             "n_links": F.coalesce("n_links", F.lit(0)),
             "component_id": component,
