@@ -16,6 +16,11 @@ from touchline.operators.frames import report_rows
 LABELS = "doc_id bigint, toxic int"
 
 
+def abusive_prose(words: int, seed: int) -> str:
+    """Sentences of 50 words, each ending in one of four forms of an insult made up for the test."""
+    return " ".join(f"{prose(49, seed + at)} zorb{'aeio'[at % 4]}." for at in range(words // 50))
+
+
 # The abusive sentences are made up for the test.
 @pytest.mark.parametrize(
     ("text", "pattern", "is_toxic"),
@@ -95,6 +100,29 @@ def test_unseen_forms_count_where_their_learned_stem_recurs(spark):
     assert [score >= 0.5 for score in scores] == list(trials.values())
 
 
+def test_a_stem_counts_where_it_is_dense_however_long_the_text(spark):
+    # The insults are made up for the test.
+    clean, passage = prose(20_000, 1), abusive_prose(150, 2)
+    trials = {
+        abusive_prose(20_000, 3): True,
+        f"{clean}. {passage}": True,
+        f"{passage} {clean}": True,
+        f"{prose(748, 4)}. Zorba zorbe zorba. {clean}": True,
+        f"Zorba. {clean}. Zorbe. {clean}. Zorbi": False,
+        f"Zorba zorba zorba. {clean}. Zorbe": False,
+        f"Not zorba. Not zorbe. Not zorbi. {clean}. Zorba": False,
+    }
+    scored = score_toxicity(documents(spark, list(trials)), ToxicityModel({"zorb-": 3.0}))
+    assert [score >= 0.5 for score in in_order(scored, "toxicity")] == list(trials.values())
+
+
+def test_a_stem_is_learned_from_long_examples(spark):
+    toxic = [f"{prose(5000, seed)}. {abusive_prose(200, 100 * seed)}" for seed in range(4)]
+    clean = [prose(5000, seed) for seed in range(4, 12)]
+    labels = report_rows(spark, [(at, int(at < 4)) for at in range(12)], LABELS)
+    assert fit_toxicity(documents(spark, toxic + clean), labels).insults.get("zorb-", 0) > 0
+
+
 def test_odd_texts_score_nothing(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS), "toxicity", "toxic_clauses")
     assert in_order(score_toxicity(docs, ToxicityModel()), "toxicity") == [0.0] * len(ODD_TEXTS)

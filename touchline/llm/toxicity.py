@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 from math import exp, log, prod
 
 import numpy as np
@@ -31,11 +33,13 @@ _RESULT_TYPE = """struct<toxicity: double,
 _SIGHTING = pa.schema({"word": pa.string(), "example": pa.int64(), "times": pa.int64()})
 
 # Insults inflect and form compounds, most of which no example shows. So an entry such as "idio-"
-# stands for all words that begin so, in a text with two of them or more, and one per 250 words.
+# stands for all words that begin so, wherever a stretch of text has two forms of it or more, and a
+# mention per 250 words. What lies outside the stretch has no say, however long the text is.
 _STEM_MARK = "-"
 _STEM_LETTERS = 4
 _LEAST_FORMS = 2
-_WORDS_PER_FORM = 250
+_WORDS_PER_MENTION = 250
+_STRETCH_WORDS = 750
 
 # Evidence for a new word is counted in toxic examples. One that repeats the word counts up to
 # double, and less for each word already known to explain it; a clean example cancels four.
@@ -53,7 +57,7 @@ class ToxicityModel:
 
     def __init__(self, insults: Mapping[str, float] | None = None):
         self.insults = dict.fromkeys(grammar.INSULTS, grammar.BARE_INSULT) | dict(insults or {})
-        self._stems = tuple(entry[:-1] for entry in self.insults if entry.endswith(_STEM_MARK))
+        self._stems = frozenset(entry for entry in self.insults if entry.endswith(_STEM_MARK))
         # Each such word also has a harmless reading, and the best path chooses between the two.
         heads = {word: [("insult", odds), ("link", 0.0)] for word, odds in self.insults.items()}
         heads |= dict.fromkeys(grammar.HARMS, [("harm", grammar.BARE_THREAT), ("word", 0.0)])
@@ -66,12 +70,12 @@ class ToxicityModel:
     def matches(self, text: str) -> Iterator[tuple[str, str, float]]:
         """Per clause with an insult or threat: its head word or stem, pattern and probability."""
         text = _folded(text)
-        tokens = _TOKENS.findall(text)
-        stem_of = self._read_as_stems(tokens)
-        if not stem_of and self._heads.isdisjoint(tokens):
+        tokens = self._read_as_stems(_TOKENS.findall(text))
+        if self._heads.isdisjoint(tokens):
             return
+        unread = iter(tokens)
         for clause in _CLAUSES.findall(text):
-            words = [stem_of.get(word, word) for word in _TOKENS.findall(clause)]
+            words = list(islice(unread, len(_TOKENS.findall(clause))))
             if self._heads.isdisjoint(words):
                 continue
             readings = (self._readings.get(word, [("word", 0.0)]) for word in words)
@@ -89,15 +93,15 @@ class ToxicityModel:
             results.append((1.0 - prod(1 - chance for chance in strongest.values()), matches))
         return pa.array(results, _RESULT)
 
-    def _read_as_stems(self, words: Sequence[str]) -> dict[str, str]:
-        """The words of a text whose recurring stem says more than their own entry, if any."""
-        suspects = (word for word in set(words) if word.startswith(self._stems))
-        return {
-            word: stem
-            for stem, forms in _recurring_stems(suspects, len(words)).items()
-            for word in forms
-            if self.insults.get(stem, -np.inf) > self.insults.get(word, -np.inf)
-        }
+    def _read_as_stems(self, words: Sequence[str]) -> list[str]:
+        """The words of a text, each as its stem where that recurs and says more than the word."""
+        suspects = (word for word in set(words) if _stem(word) in self._stems)
+        read = list(words)
+        for stem, places in _recurring_stems(words, suspects).items():
+            for at in places:
+                if self.insults[stem] > self.insults.get(words[at], -np.inf):
+                    read[at] = stem
+        return read
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -164,13 +168,36 @@ def _stem(word: str) -> str:
     return word[:_STEM_LETTERS] + _STEM_MARK
 
 
-def _recurring_stems(distinct_words: Iterable[str], text_words: int) -> dict[str, list[str]]:
-    """The stems that have enough forms for a text of so many words, each with those forms."""
-    forms = defaultdict(list)
-    for word in distinct_words:
+def _recurring_stems(words: Sequence[str], suspects: Iterable[str]) -> dict[str, list[int]]:
+    """The stems of the distinct ``suspects`` that recur, each with the places where it does."""
+    forms, places = defaultdict(list), defaultdict(list)
+    for word in suspects:
         forms[_stem(word)].append(word)
-    enough = max(_LEAST_FORMS, text_words / _WORDS_PER_FORM)
-    return {stem: found for stem, found in forms.items() if len(found) >= enough}
+    stem_of = {
+        word: stem for stem, found in forms.items() if len(found) >= _LEAST_FORMS for word in found
+    }
+    if not stem_of:
+        return {}
+    for at, word in enumerate(words):
+        if word in stem_of:
+            places[stem_of[word]].append(at)
+    return {stem: dense for stem, found in places.items() if (dense := _dense_places(words, found))}
+
+
+def _dense_places(words: Sequence[str], places: Sequence[int]) -> list[int]:
+    """Those of a stem's places that lie in some stretch with enough mentions and forms of it."""
+    enough = min(len(words), _STRETCH_WORDS) / _WORDS_PER_MENTION
+    dense, last_seen, end, taken = [], {}, 0, 0
+    for first, start in enumerate(places):
+        known, end = end, bisect_left(places, start + _STRETCH_WORDS, end)
+        for at in places[known:end]:
+            last_seen[words[at]] = at
+        if end - first >= enough and len(last_seen) >= _LEAST_FORMS:
+            dense += places[max(first, taken) : end]
+            taken = end
+        if last_seen[words[start]] == start:
+            del last_seen[words[start]]
+    return dense
 
 
 def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,8 +207,8 @@ def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_toxic, text in zip(*(values.to_pylist() for values in batch.columns), strict=True):
             words = _TOKENS.findall(_folded(text))
             mentions = Counter(words)
-            stems = _recurring_stems(mentions, len(words))
-            mentions.update({stem: len(forms) for stem, forms in stems.items()})
+            for stem, places in _recurring_stems(words, mentions).items():
+                mentions[stem] = len({words[at] for at in places})
             if is_toxic:
                 example = _family(words)
                 rows += [(word, example, min(n, _MAX_MENTIONS)) for word, n in mentions.items()]
