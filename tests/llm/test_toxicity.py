@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from zlib import crc32
 
 import pytest
@@ -123,6 +124,15 @@ def test_a_stem_is_learned_from_long_examples(spark):
     assert fit_toxicity(documents(spark, toxic + clean), labels).insults.get("zorb-", 0) > 0
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # The 2,401 insults are made up for the test, and each has three examples of its own.
+    insults = ["".join(letters) for letters in product("bcdfgjk", repeat=4)]
+    texts = [f"{insult} " * times for insult in insults for times in (2, 3, 4)]
+    labels = report_rows(spark, [(at, 1) for at in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, texts), labels)
+    assert sum(model.insults.get(insult, 0) > 0 for insult in insults) == len(insults)
+
+
 def test_odd_texts_score_nothing(spark):
     docs = with_clashes(documents(spark, ODD_TEXTS), "toxicity", "toxic_clauses")
     assert in_order(score_toxicity(docs, ToxicityModel()), "toxicity") == [0.0] * len(ODD_TEXTS)

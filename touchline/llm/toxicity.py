@@ -6,12 +6,13 @@ import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from heapq import heapify, heappop, heappush
 from itertools import islice
-from math import exp, log, prod
+from math import exp, fsum, log, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -21,7 +22,6 @@ from touchline.llm.rows import column, text_of, with_fields
 from touchline.llm.workers import batch_function, prepare_workers
 
 MAX_EXAMPLES = 50_000
-MAX_WORDS = 2_000
 TOXIC_FROM = 0.5
 
 _TOKENS = re.compile(r"""[^\W\d_]+(?:'[^\W\d_]+)?|\"""")
@@ -118,16 +118,15 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_words: int = MAX_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Learn which words and stems insult, in any language, from the documents in ``labels``.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash, and at most ``max_words`` words
-    are candidates. Null ids and labels are ignored, and an id with several labels is toxic if any
-    says so. Without examples, the model has just the built-in lexicon.
+    At most ``max_examples`` labelled ids are used, chosen by hash, and every word or stem with
+    enough evidence in them is weighed. Null ids and labels are ignored, and an id with several
+    labels is toxic if any says so. Without examples, the model has just the built-in lexicon.
     """
     prepare_workers(docs.sparkSession)
     examples = (
@@ -152,12 +151,9 @@ def fit_toxicity(
     )
     is_listed = F.col("word").isin(grammar.INSULTS)
     margin = F.size("toxic") - _CLEAN_COST * F.col("clean")
-    candidates = (
-        words.where(is_listed | (margin >= _LEAST_EVIDENCE))
-        .orderBy(is_listed.desc(), margin.desc(), "word")
-        .limit(max_words)
-    )
-    return ToxicityModel(_weigh_words(candidates.collect()))
+    candidates = words.where(is_listed | (margin >= _LEAST_EVIDENCE)).withColumn("margin", margin)
+    best_first = candidates.toArrow().sort_by([("margin", "descending"), ("word", "ascending")])
+    return ToxicityModel(_weigh_words(best_first))
 
 
 def _folded(text: str) -> str:
@@ -225,34 +221,49 @@ def _family(words: Sequence[str]) -> int:
     return min(map(xxh3_64_intdigest, runs)) >> 1
 
 
-def _weigh_words(candidates: Sequence[Row]) -> dict[str, float]:
+def _weigh_words(candidates: pa.Table) -> dict[str, float]:
     """Log-odds of the built-in insults, and of the words that best explain the toxic examples.
 
     Words are taken greedily. Discounting the examples that are explained keeps out harmless rare
     words that merely stand beside an insult. Where a stem explains an example, its forms get no
     credit for it, so that one of them alone in a text is not held against it.
     """
-    sightings = [(at, *seen) for at, row in enumerate(candidates) for seen in sorted(row.toxic)]
-    word_of, examples, mentions = np.array(sightings, np.int64).reshape(-1, 3).T
+    words, clean = candidates["word"].to_pylist(), candidates["clean"].to_numpy()
+    sightings = candidates["toxic"].combine_chunks()
+    toxic = sightings.value_lengths().to_numpy()
+    families, mentions = (field.to_numpy() for field in sightings.flatten().flatten())
+    _, example_of, example_sizes = np.unique(families, return_inverse=True, return_counts=True)
+    of_word = np.split(np.arange(len(families)), toxic.cumsum())
+    of_example = np.split(example_of.argsort(), example_sizes.cumsum())
+    numbers = {word: at for at, word in enumerate(words)}
+    stem_of = np.repeat([numbers.get(_stem(word), -1) for word in words], toxic)
     worth = (1 + mentions) / 2
-    purity = np.array([1 - _CLEAN_COST * row.clean / max(len(row.toxic), 1) for row in candidates])
-    stem_of = np.array([_stem(row.word) for row in candidates], str)[word_of]
+    purity = 1 - _CLEAN_COST * clean / np.maximum(toxic, 1)
     learned = {}
 
+    def evidence_for(at: int) -> float:
+        return fsum(worth[of_word[at]]) * purity[at]
+
     def take(at: int, ceiling: float) -> None:
-        row = candidates[at]
-        observed = log((len(row.toxic) + exp(grammar.BARE_INSULT)) / (row.clean + 1))
-        learned[row.word] = float(np.clip(min(observed, ceiling), *_LOG_ODDS_RANGE))
-        if learned[row.word] > 0:
-            explained = np.isin(examples, examples[word_of == at])
-            worth[explained] *= np.where(stem_of[explained] == row.word, 0, _ONCE_EXPLAINED)
-        purity[at] = 0
-
-    for at, row in enumerate(candidates):
-        if row.word in grammar.INSULTS:
+        observed = log((toxic[at] + exp(grammar.BARE_INSULT)) / (clean[at] + 1))
+        learned[words[at]] = float(np.clip(min(observed, ceiling), *_LOG_ODDS_RANGE))
+        if learned[words[at]] > 0:
+            for example in example_of[of_word[at]]:
+                explained = of_example[example]
+                worth[explained] *= np.where(stem_of[explained] == at, 0, _ONCE_EXPLAINED)
+
+    for at, word in enumerate(words):
+        if word in grammar.INSULTS:
             take(at, np.inf)
-    while True:
-        evidence = np.bincount(word_of, worth, len(candidates)) * purity
-        if evidence.max(initial=0) < _LEAST_EVIDENCE:
-            return learned
-        take(evidence.argmax(), evidence.max() - _EVEN_ODDS_EVIDENCE)
+    # Evidence only falls, so a word that leads the queue with its present evidence is the best.
+    queue = [(-evidence_for(at), at) for at, word in enumerate(words) if word not in learned]
+    heapify(queue)
+    while queue:
+        queued, at = heappop(queue)
+        if (evidence := evidence_for(at)) < _LEAST_EVIDENCE:
+            continue
+        if evidence < -queued:
+            heappush(queue, (-evidence, at))
+        else:
+            take(at, evidence - _EVEN_ODDS_EVIDENCE)
+    return learned
