@@ -31,7 +31,7 @@ def likeness(spark, pairs: list[tuple]) -> list[float]:
     return in_order(compare_texts(clashing, "a", ["b"]), "near_b")
 
 
-@pytest.mark.parametrize("normal", [64, 512])
+@pytest.mark.parametrize("normal", [16, 64, 512])
 def test_bounds_equal_those_of_a_rolling_hash(normal):
     for data in ((text or "").encode() for text in [*ODD_TEXTS, prose(5000, seed=1)]):
         lengths = [len(chunk) for chunk in plain_chunks(data, normal)]
@@ -55,6 +55,14 @@ def test_containment_is_the_share_of_bytes_in_shared_chunks(spark):
     assert expected == pytest.approx([1, 1, 1, 0.5, 0, 1], abs=0.1)
 
 
+def test_small_chunks_find_the_shared_half_of_a_short_text(spark):
+    parts = [[prose(30, 3 * at + part)[:45] for part in range(3)] for at in range(20)]
+    rows = [(at, kept + lost, kept + new, new) for at, (kept, lost, new) in enumerate(parts)]
+    texts = report_rows(spark, rows, "doc_id int, text string, edited string, other string")
+    found = compare_texts(texts, "text", ["edited", "other"], normal_bytes=16).collect()
+    assert all(row.near_edited > 0.2 > row.near_other for row in found)
+
+
 def test_an_empty_text_is_like_only_another(spark):
     assert likeness(spark, [(None, ""), ("", "x"), ("x", None), ("x", "x")]) == [1, 0, 0, 1]
 

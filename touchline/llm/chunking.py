@@ -52,9 +52,10 @@ def chunk_fingerprint(text_column: str, normal_bytes: int = NORMAL_BYTES) -> Col
     Each holds a 47-bit digest and, in its low 16 bits, the chunk's length in UTF-8. Equal texts
     have equal fingerprints, and that of a null or empty text is empty. Chunks are between a
     quarter of ``normal_bytes`` and four times as long, except that the last may be shorter.
+    A shared passage is found only if it holds a whole chunk, so short texts need a small size.
     """
-    if not _WINDOW * _SPREAD <= normal_bytes < (1 << _LENGTH_BITS) // _SPREAD:
-        raise ValueError("normal_bytes must be from 64 to 16,383")
+    if not _WINDOW <= normal_bytes < (1 << _LENGTH_BITS) // _SPREAD:
+        raise ValueError("normal_bytes must be from 16 to 16,383")
     fingerprints = batch_function(partial(_fingerprints, normal_bytes), "array<bigint>")
     return fingerprints(text_of(text_column))
 
