@@ -21,6 +21,7 @@ from tests.support.tables import (
 from touchline.catalog import JOBS
 from touchline.operators import merging
 from touchline.operators.layout import file_ranges
+from touchline.plans import gold_runs
 from touchline.session import ROWS_PER_TASK, SMALL_FILE_BYTES
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.specs import spec_sql
@@ -90,3 +91,9 @@ def test_null_groups_and_groups_too_large_to_broadcast_are_replaced(session, tmp
 def test_streamed_events_are_merged_without_shuffling_the_fact(session, source, written):
     assert_as_stated(session, source, "stream_fact_events_upsert")
     assert shuffles(written["fact_events"][-1]) == []
+
+
+def test_two_days_of_a_fact_are_paired_by_id_rather_than_by_its_hash(session, source):
+    with patch.object(gold_runs, "compare_versions", wraps=merging.compare_versions) as compare:
+        assert_as_stated(session, source, "gold_daily_run")
+    assert compare.call_args.args[2]["fact_events"] == ["event_src_id"]
