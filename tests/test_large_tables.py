@@ -22,6 +22,7 @@ from touchline.catalog import JOBS
 from touchline.operators import merging
 from touchline.operators.layout import file_ranges
 from touchline.plans import gold_runs
+from touchline.quality import rules
 from touchline.session import ROWS_PER_TASK, SMALL_FILE_BYTES
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.specs import spec_sql
@@ -97,3 +98,12 @@ def test_two_days_of_a_fact_are_paired_by_id_rather_than_by_its_hash(session, so
     with patch.object(gold_runs, "compare_versions", wraps=merging.compare_versions) as compare:
         assert_as_stated(session, source, "gold_daily_run")
     assert compare.call_args.args[2]["fact_events"] == ["event_src_id"]
+
+
+@pytest.mark.parametrize(("values", "failures", "passes"), [(9, 0, [True]), (6, 2, [True, False])])
+def test_keys_are_shuffled_whole_only_if_their_hashes_repeat(session, values, failures, passes):
+    rows = session.range(9).selectExpr(f"md5(string(nullif(id % {values}, 0))) AS key")
+    with patch.object(rules, "failing_values", wraps=rules.failing_values) as watched:
+        (result,) = rules.run_rules([rules.unique("t", "key")], lambda _: rows, expect_unique=True)
+    assert result.failures == failures
+    assert [call.args[2] for call in watched.call_args_list] == passes
