@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 
+from tests.support.outages import outage_at
 from tests.support.tables import (
     assert_same_rows,
     day,
@@ -24,6 +25,7 @@ from touchline.operators.layout import file_ranges
 from touchline.plans import gold_runs
 from touchline.quality import rules
 from touchline.session import ROWS_PER_TASK, SMALL_FILE_BYTES
+from touchline.sources.views import CatalogView
 from touchline.sources.warehouse import Table, Warehouse
 from touchline.specs import spec_sql
 
@@ -107,3 +109,16 @@ def test_keys_are_shuffled_whole_only_if_their_hashes_repeat(session, values, fa
         (result,) = rules.run_rules([rules.unique("t", "key")], lambda _: rows, expect_unique=True)
     assert result.failures == failures
     assert [call.args[2] for call in watched.call_args_list] == passes
+
+
+def test_the_catalog_shows_a_merge_of_large_files_whole_or_not_at_all(session, tmp_path, written):
+    table = Warehouse(session, str(tmp_path)).table("rows")
+    table.replace(session.range(0, 400, 1, 4).selectExpr("id", "0 AS n"), clustered_by=["id"])
+    table.expose(CatalogView("thinned.numbers", "Some numbers.", {}))
+    changes = session.range(0, 400, 10).selectExpr("id", "1 AS n")
+    with outage_at("rows"):
+        merging.upsert(table, changes, "id")
+    assert rows_of(session.table("thinned.numbers"), "count(*)", "sum(n)") == [(400, 0)]
+    merging.upsert(table, changes, "id")
+    assert rows_of(session.table("thinned.numbers"), "count(*)", "sum(n)") == [(400, 40)]
+    assert shuffles(written["rows"][-1]) == []
