@@ -122,3 +122,8 @@ def test_the_catalog_shows_a_merge_of_large_files_whole_or_not_at_all(session, t
     merging.upsert(table, changes, "id")
     assert rows_of(session.table("thinned.numbers"), "count(*)", "sum(n)") == [(400, 40)]
     assert shuffles(written["rows"][-1]) == []
+
+
+def test_an_incremental_load_does_not_shuffle_the_stored_events(session, source, written):
+    assert_as_stated(session, source, "fact_events_incremental")
+    assert shuffles(written["fact_events"][-1]) == []
