@@ -127,3 +127,9 @@ def test_the_catalog_shows_a_merge_of_large_files_whole_or_not_at_all(session, t
 def test_an_incremental_load_does_not_shuffle_the_stored_events(session, source, written):
     assert_as_stated(session, source, "fact_events_incremental")
     assert shuffles(written["fact_events"][-1]) == []
+
+
+def test_the_wide_export_adds_match_and_club_names_in_its_last_join(session, source, written):
+    assert_as_stated(session, source, "events_wide_export")
+    last_join = re.search("SortMergeJoin.*", written["events_wide"][0])[0]
+    assert "match_id" in last_join and "team_id" in last_join

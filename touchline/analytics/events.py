@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.expressions import filled, named
 from touchline.functions.football import SIDE
 from touchline.operators.joins import lookup
+from touchline.operators.layout import spread
 
 
 def distinct_events(events: DataFrame, *columns: str, **computed: str) -> DataFrame:
@@ -15,7 +16,8 @@ def distinct_events(events: DataFrame, *columns: str, **computed: str) -> DataFr
     Rows that share an id are copies, so comparing these few columns is enough.
     """
     derived = (f"{sql} AS {name}" for name, sql in computed.items())
-    return events.selectExpr("event_sk", "match_src_id AS match_id", *columns, *derived).distinct()
+    narrow = events.selectExpr("event_sk", "match_src_id AS match_id", *columns, *derived)
+    return spread(narrow, ["event_sk"], events.count(), ranges=True).distinct()
 
 
 def with_match(

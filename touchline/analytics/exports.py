@@ -30,15 +30,20 @@ _ON_EDITION = {"tournament_id": "tournament_id", "match_season_year": "season_ye
 
 
 def wide_events(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Every event with the names from all dimensions. No join drops or multiplies an event."""
-    events, clubs = silver["silver_events"], team_names(silver["silver_teams"])
+    """Every event with the names from all dimensions. No join drops or multiplies an event.
+
+    Each join may shuffle the events, so the one that adds the most text comes last.
+    """
+    events = silver["silver_events"]
     people = materialize(player_names(silver["silver_players"], events))
     own = ("match_minute_abs", "event_type", "event_detail")
-    wide = distinct_events(events, "team_id", "player_id", "assist_player_id", *own)
-    wide = lookup(wide, _described_matches(silver), "match_id")
-    wide = lookup(wide, clubs, "team_id")
-    wide = lookup(wide, people, "player_id")
-    wide = lookup(wide, people.toDF("assist_player_id", "assist_name"), "assist_player_id")
+    assisted, unassisted = (
+        distinct_events(events.where(condition), "team_id", "player_id", "assist_player_id", *own)
+        for condition in ("assist_player_id IS NOT NULL", "assist_player_id IS NULL")
+    )
+    assisted = lookup(assisted, people.toDF("assist_player_id", "assist_name"), "assist_player_id")
+    wide = lookup(union_all([assisted, unassisted]), people, "player_id")
+    wide = lookup(wide, _described_sides(silver), ["match_id", "team_id"], match_nulls=True)
     return wide.selectExpr(
         "event_sk",
         "match_id AS match_src_id",
@@ -46,15 +51,26 @@ def wide_events(silver: Mapping[str, DataFrame]) -> DataFrame:
         "match_season_year",
         "tournament_name",
         "stadium_name",
-        f"{SIDE} AS side",
+        "side",
         "team_name",
-        f"decode({SIDE}, 'home', away_name, 'away', home_name) AS opponent_name",
+        "opponent_name",
         "player_name",
         "assist_name",
         *own,
     )
 
 
+def _described_sides(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Each pair of a match and a club that events name, known or not, with the names of both."""
+    sides = silver["silver_events"].selectExpr("match_src_id AS match_id", "team_id").distinct()
+    sides = lookup(sides, team_names(silver["silver_teams"]), "team_id")
+    return lookup(sides, _described_matches(silver), "match_id").selectExpr(
+        "*",
+        f"{SIDE} AS side",
+        f"decode({SIDE}, 'home', away_name, 'away', home_name) AS opponent_name",
+    )
+
+
 def _described_matches(silver: Mapping[str, DataFrame]) -> DataFrame:
     """Names are joined to the matches first, as they are far fewer than the events."""
     clubs = team_names(silver["silver_teams"])
