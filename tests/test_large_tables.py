@@ -133,3 +133,12 @@ def test_the_wide_export_adds_match_and_club_names_in_its_last_join(session, sou
     assert_as_stated(session, source, "events_wide_export")
     last_join = re.search("SortMergeJoin.*", written["events_wide"][0])[0]
     assert "match_id" in last_join and "team_id" in last_join
+
+
+def test_a_full_load_is_shuffled_once_into_bounded_ranges_of_its_key(session, tmp_path, written):
+    table = Warehouse(session, str(tmp_path)).table("rows")
+    rows = session.range(400).selectExpr("nullif(id DIV 2, 0) AS key", "id % 2 AS loaded")
+    merging.load_incrementally(table, rows, "key", "loaded")
+    assert rows_of(table.read()) == [(key, 1) for key in range(1, 200)]
+    (shuffle,) = shuffles(written["rows"][0])
+    assert re.match(r"rangepartitioning\(key.*, 20\)", shuffle)
