@@ -142,3 +142,10 @@ def test_a_full_load_is_shuffled_once_into_bounded_ranges_of_its_key(session, tm
     assert rows_of(table.read()) == [(key, 1) for key in range(1, 200)]
     (shuffle,) = shuffles(written["rows"][0])
     assert re.match(r"rangepartitioning\(key.*, 20\)", shuffle)
+
+
+def test_upkeep_does_not_compact_the_files_that_merges_keep_apart(session, source, tmp_path):
+    result = JOBS["fact_layout_upkeep"](session, source, str(tmp_path))
+    assert_same_rows(rows_of(result), duck(source, spec_sql("fact_layout_upkeep")).fetchall())
+    steps = Warehouse(session, str(tmp_path)).read("file_changes/fact_events")
+    assert rows_of(steps.where("step = 'compact'"), "files_rewritten") == [(0,)]
