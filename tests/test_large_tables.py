@@ -20,6 +20,7 @@ from tests.support.tables import (
     write_source,
 )
 from touchline.catalog import JOBS
+from touchline.gold import loading
 from touchline.operators import merging
 from touchline.operators.layout import file_ranges
 from touchline.plans import gold_runs
@@ -149,3 +150,11 @@ def test_upkeep_does_not_compact_the_files_that_merges_keep_apart(session, sourc
     assert_same_rows(rows_of(result), duck(source, spec_sql("fact_layout_upkeep")).fetchall())
     steps = Warehouse(session, str(tmp_path)).read("file_changes/fact_events")
     assert rows_of(steps.where("step = 'compact'"), "files_rewritten") == [(0,)]
+
+
+def test_a_repair_joins_only_the_events_of_matches_that_moved(session, source, written):
+    with patch.object(loading, "lookup", wraps=loading.lookup) as watched:
+        assert_as_stated(session, source, "fact_events_context_repair")
+    joined = [call.args[0] for call in watched.call_args_list]
+    assert {rows.count() for rows in joined if "comments" in rows.columns} == {10}
+    assert shuffles(written["fact_events"][-1]) == []
