@@ -158,3 +158,8 @@ def test_a_repair_joins_only_the_events_of_matches_that_moved(session, source, w
     joined = [call.args[0] for call in watched.call_args_list]
     assert {rows.count() for rows in joined if "comments" in rows.columns} == {10}
     assert shuffles(written["fact_events"][-1]) == []
+
+
+def test_a_batch_of_pairs_is_cut_by_its_size(session, source, written):
+    assert_as_stated(session, source, "stream_event_match_join")
+    assert re.match(r"rangepartitioning.*, 20\)", shuffles(written["event_match_pairs"][0])[0])

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.expressions import filled
+from touchline.functions.expressions import filled, named
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
 from touchline.operators.layout import clustered
@@ -67,10 +67,11 @@ def _pair_batch(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None
     pairs, known, waiting = map(warehouse.table, (PAIRS, "pairing/matches", "pairing/waiting"))
     new_events = arrivals.where(filled("match_src_id")).select(*_EVENT_COLUMNS, "day")
     new_matches = arrivals.where(filled("match_id")).select(*_MATCH_COLUMNS, "day")
+    by_day = arrivals.groupBy("day", *named(is_match="match_id IS NOT NULL"))
     days, _ = concurrently(
         warehouse.spark,
         [
-            arrivals.selectExpr("day", "match_id IS NOT NULL AS is_match").distinct().collect,
+            by_day.agg(*named(size="count(*)")).collect,
             partial(known.append, clustered(new_matches, ["day", "match_id"]), batch),
         ],
     )
@@ -79,22 +80,24 @@ def _pair_batch(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None
 
     matches, released = known.read().where(near_events), None
     found = paired(new_events, matches)
+    new_count, released_count = sum(row.size for row in days if not row.is_match), 0
     if waiting.exists():
         in_reach = waiting.read().where(near_matches)
         released = materialize(lookup(in_reach, new_matches.select("match_id"), _ON_MATCH, "semi"))
-        found = found.union(paired(released, new_matches))
+        found, released_count = found.union(paired(released, new_matches)), released.count()
     if pairs.exists():
         stored = pairs.read().where(f"{near_events} OR {near_matches}")
         found = lookup(found, stored.select("event_sk"), "event_sk", "anti")
     early = lookup(new_events, matches.select("match_id"), _ON_MATCH, "anti")
+    arranged = partial(clustered, columns=["day", "event_sk"], distinct=True)
     concurrently(
         warehouse.spark,
-        (
-            partial(table.append, clustered(rows, ["day", "event_sk"], distinct=True), batch)
-            for table, rows in ((pairs, found), (waiting, early))
-        ),
+        [
+            partial(pairs.append, arranged(found, row_count=new_count + released_count), batch),
+            partial(waiting.append, arranged(early, row_count=new_count), batch),
+        ],
     )
-    if released is not None and not released.isEmpty():
+    if released_count:
         replace_groups(waiting, released.select("event_sk"), released.where("false"), near_matches)
 
 
