@@ -163,3 +163,16 @@ def test_a_repair_joins_only_the_events_of_matches_that_moved(session, source, w
 def test_a_batch_of_pairs_is_cut_by_its_size(session, source, written):
     assert_as_stated(session, source, "stream_event_match_join")
     assert re.match(r"rangepartitioning.*, 20\)", shuffles(written["event_match_pairs"][0])[0])
+
+
+def sized_shuffles(session, source: str, name: str) -> set[tuple[str, int]]:
+    """First key and number of tasks of each shuffle that a job sizes itself."""
+    plan = plan_of(JOBS[name](session, source))
+    sized = re.findall(r"partitioning\((\w+)#.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert_as_stated(session, source, name)
+    return {(key, int(tasks)) for key, tasks in sized}
+
+
+def test_season_totals_are_summed_in_bounded_tasks(session, source):
+    sized = sized_shuffles(session, source, "player_season_stats")
+    assert sized == {("event_sk", 20), ("match_season_year", 40)}

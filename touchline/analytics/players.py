@@ -10,6 +10,7 @@ from touchline.functions.expressions import filled, named
 from touchline.functions.football import EDITION, IS_SCORED_GOAL, IS_SUBSTITUTION, is_identified
 from touchline.gold.dimensions import TRACKED_PLAYER_COLUMNS
 from touchline.operators.dimensions import dated_snapshots
+from touchline.operators.layout import spread
 from touchline.operators.ordered import OrderedGroups, Recent, RunningSum, join_as_of, rank_within
 from touchline.sources.inputs import read_tables
 
@@ -61,8 +62,9 @@ def season_totals(events: DataFrame, matches: DataFrame) -> DataFrame:
         "stack(2, player_id, as_player, assist_player_id, as_assist) AS (player_id, action)",
     )
     counts = {action: f"count_if(action = '{action}')" for action in _ACTIONS}
+    appearance = ["match_season_year", "player_id", "match_id"]
     return (
-        actions.where(is_identified())
+        spread(actions.where(is_identified()), appearance, 2 * events.count(), ranges=True)
         .groupBy("match_season_year", "player_id")
         .agg(*named(match_count="count(DISTINCT match_id)", **counts))
     )
