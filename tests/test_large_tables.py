@@ -176,3 +176,7 @@ def sized_shuffles(session, source: str, name: str) -> set[tuple[str, int]]:
 def test_season_totals_are_summed_in_bounded_tasks(session, source):
     sized = sized_shuffles(session, source, "player_season_stats")
     assert sized == {("event_sk", 20), ("match_season_year", 40)}
+
+
+def test_repeated_keys_are_counted_in_bounded_tasks(session, source):
+    assert sized_shuffles(session, source, "dq_duplicate_keys") == {("table_no", 25)}

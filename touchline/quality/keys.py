@@ -13,6 +13,7 @@ from touchline.functions.keys import key_text, row_digest
 from touchline.gold.dimensions import numeric_player_mentions
 from touchline.operators.frames import union_all
 from touchline.operators.joins import lookup
+from touchline.operators.layout import spread
 from touchline.quality.declared import (
     ACCEPTED_SEASONS,
     BUSINESS_KEYS,
@@ -36,7 +37,7 @@ def repeated_keys(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[s
         for number, (name, rows) in enumerate(tables.items())
     )
     return (
-        digests.where(filled("key_value"))
+        spread(digests.where(filled("key_value")), ["table_no", "key_value"], digests.count())
         .groupBy("table_no", "key_value")
         .agg(*named(row_count="count(*)", version_count="count(DISTINCT digest)"))
         .where("row_count > 1")
