@@ -180,3 +180,8 @@ def test_season_totals_are_summed_in_bounded_tasks(session, source):
 
 def test_repeated_keys_are_counted_in_bounded_tasks(session, source):
     assert sized_shuffles(session, source, "dq_duplicate_keys") == {("table_no", 25)}
+
+
+def test_the_event_fact_is_clustered_in_bounded_tasks(session, source, written):
+    assert_as_stated(session, source, "fact_events")
+    assert re.match(r"rangepartitioning.*, 20\)", shuffles(written["fact_events"][0])[0])
