@@ -185,3 +185,15 @@ def test_repeated_keys_are_counted_in_bounded_tasks(session, source):
 def test_the_event_fact_is_clustered_in_bounded_tasks(session, source, written):
     assert_as_stated(session, source, "fact_events")
     assert re.match(r"rangepartitioning.*, 20\)", shuffles(written["fact_events"][0])[0])
+
+
+def test_bans_are_earned_and_checked_in_bounded_tasks(session, tmp_path):
+    card = {"event_type": "Card", "event_detail": "Yellow Card"}
+    source = write_source(
+        tmp_path,
+        silver_matches=[match(n) for n in range(40)],
+        silver_events=[event(n, n // 10, player_id=str(n % 15), **card) for n in range(400)],
+    )
+    plan = plan_of(assert_as_stated(session, source, "player_suspensions"))
+    of_mentions = shuffles(plan[: plan.rindex("stack")])[-1]
+    assert re.match(r"hashpartitioning\(banned_match_id.*, 40\)", of_mentions)

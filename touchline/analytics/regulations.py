@@ -15,6 +15,7 @@ from touchline.functions.football import (
 )
 from touchline.gold.standings import TIE_BREAKS, team_records, team_results
 from touchline.operators.joins import lookup
+from touchline.operators.layout import spread
 from touchline.operators.ordered import OrderedGroups, Recent, RunningSum, rank_within
 from touchline.sources.inputs import read_tables
 from touchline.sources.scratch import materialize
@@ -80,28 +81,27 @@ def suspensions(
         "match_src_id AS banned_match_id",
         "stack(2, player_id, assist_player_id) AS player_id",
         "true AS appeared",
-    )
-    breaches = lookup(mentions, scheduled.select(*ban), ban, "semi").distinct()
+    ).where(f"{is_identified()} AND {filled('banned_match_id')}")
+    # The mentions are shuffled to match the bans, so those are dealt out by the mentions' number.
+    watched = spread(scheduled.select(*ban), ban, 2 * events.count())
+    breaches = mentions.join(watched, ban, "semi").distinct()
     return lookup(scheduled, breaches, ban).selectExpr(
         *bans.columns, "banned_match_id", "appeared IS TRUE AS appeared_anyway"
     )
 
 
 def _earned_bans(matches: DataFrame, events: DataFrame, yellows_per_ban: int) -> DataFrame:
-    cards = distinct_events(
-        events.where(f"({_IS_BOOKING}) AND {is_identified()}"),
-        "team_id",
-        "player_id",
-        is_red=IS_RED_CARD,
-    )
+    shown = events.where(f"({_IS_BOOKING}) AND {is_identified()}")
+    cards = distinct_events(shown, "team_id", "player_id", is_red=IS_RED_CARD)
+    dated = with_match(cards, matches, *EDITION, "match_date", "home_team_id", "away_team_id")
+    own, card_count = dated.where("team_id IN (home_team_id, away_team_id)"), shown.count()
     bookings = (
-        with_match(cards, matches, *EDITION, "match_date", "home_team_id", "away_team_id")
-        .where("team_id IN (home_team_id, away_team_id)")
+        spread(own, ["match_id", "player_id"], card_count)
         .groupBy(*_CLUB, "player_id", "match_date", "match_id")
         .agg(*named(yellows="count_if(NOT is_red)", sent_off="bool_or(is_red)"))
     )
     return (
-        OrderedGroups.of(bookings, [*_CLUB, "player_id"], ["match_date", "match_id"])
+        OrderedGroups.of(bookings, [*_CLUB, "player_id"], ["match_date", "match_id"], card_count)
         .scan(so_far=RunningSum("yellows"))
         .where(f"sent_off OR so_far % {yellows_per_ban} < yellows")
         .rows()
