@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,8 @@ from touchline.functions.expressions import named, quoted
 from touchline.functions.formats import first_line
 from touchline.operators.frames import report_rows
 from touchline.operators.joins import lookup
+from touchline.operators.layout import spread, tasks_for
+from touchline.session import ROWS_PER_TASK, setting
 from touchline.sources.inputs import read_table
 from touchline.sources.landing import CSV_FEEDS, decoded, of_feeds
 from touchline.sources.schemas import EVENT_FIELDS
@@ -81,13 +83,8 @@ def header_drift(files: DataFrame) -> DataFrame:
 
 
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Completeness, cardinality, longest and commonest value of each column, in one scan."""
-    cells = ", ".join(f"{place}, string({quoted(name)})" for place, name in enumerate(columns))
-    counts = (
-        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (place, value)")
-        .groupBy("place", "value")
-        .agg(*named(n="count(*)"))
-    )
+    """Completeness, cardinality, longest and commonest value of each column."""
+    counts = _value_counts(rows, columns)
     profile = counts.groupBy("place").agg(
         *named(
             row_count="sum(n)",
@@ -105,6 +102,33 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(profile, "place", "left").drop("place").fillna(0, zero_if_empty)
 
 
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(place, value, n): how many rows hold each value in the column at each place.
+
+    In a large table, columns with more values than a task should hold are dealt out before they
+    are counted. The estimate only picks those columns; every count is exact.
+    """
+    texts = {place: f"string({quoted(name)})" for place, name in enumerate(columns)}
+
+    def cells(values: Mapping[int, str]) -> DataFrame:
+        listed = ", ".join(f"{place}, {value}" for place, value in values.items())
+        return rows.selectExpr(f"stack({len(values)}, {listed}) AS (place, value)")
+
+    def counted(values: DataFrame) -> DataFrame:
+        return values.groupBy("place", "value").agg(*named(n="count(*)"))
+
+    varied = {}
+    if tasks_for(rows, rows.count()):
+        sizes = rows.selectExpr(*(f"approx_count_distinct({quoted(c)})" for c in columns)).first()
+        limit = setting(rows.sparkSession, ROWS_PER_TASK)
+        varied = {place: size for place, size in enumerate(sizes) if size > limit}
+    if not varied:
+        return counted(cells(texts))
+    common = cells(texts).where(f"value IS NULL OR place NOT IN ({', '.join(map(str, varied))})")
+    rare = cells({place: texts[place] for place in varied}).where("value IS NOT NULL")
+    return counted(common).union(counted(spread(rare, ["place", "value"], sum(varied.values()))))
+
+
 def landing_encoding_audit(spark: SparkSession, source: str) -> DataFrame:
     """Detect each delivered file's encoding and spot files whose text was delivered before."""
     return encoding_audit(read_table(spark, source, "landing_files"))
