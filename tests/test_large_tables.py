@@ -202,3 +202,8 @@ def test_bans_are_earned_and_checked_in_bounded_tasks(session, tmp_path):
 def test_only_columns_with_many_values_are_dealt_out_for_a_profile(session, source):
     ((key, tasks),) = sized_shuffles(session, source, "silver_events_profile")
     assert (key, tasks) == ("place", pytest.approx((400 + 40) / 20, rel=0.15))
+
+
+def test_careers_are_walked_in_bounded_tasks(session, source):
+    sized = sized_shuffles(session, source, "player_club_spells")
+    assert sized == {("match_id", 40), ("player_id", 40)}

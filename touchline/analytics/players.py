@@ -72,7 +72,7 @@ def season_totals(events: DataFrame, matches: DataFrame) -> DataFrame:
 
 def club_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
     """Careers as unbroken spells at one club, ignoring own goals, which name the other club."""
-    appearances = (
+    mentions = (
         events.where("team_id IS NOT NULL AND event_detail IS DISTINCT FROM 'Own Goal'")
         .selectExpr(
             "match_src_id AS match_id",
@@ -80,12 +80,13 @@ def club_spells(events: DataFrame, matches: DataFrame) -> DataFrame:
             "stack(2, player_id, assist_player_id) AS player_id",
         )
         .where(is_identified())
-        .distinct()
     )
+    row_count = 2 * events.count()
+    appearances = spread(mentions, ["match_id", "player_id"], row_count).distinct()
     dated = with_match(appearances, matches.where(filled("match_date")), "match_date")
     previous_team = "get(teams, 1).team_id"
     careers = (
-        OrderedGroups.of(dated, ["player_id"], ["match_date", "match_id", "team_id"])
+        OrderedGroups.of(dated, ["player_id"], ["match_date", "match_id", "team_id"], row_count)
         .scan(teams=Recent(["team_id"]))
         .scan(spell=RunningSum(f"int({previous_team} IS DISTINCT FROM team_id)"))
         .rows()
