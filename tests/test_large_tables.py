@@ -196,7 +196,7 @@ def test_bans_are_earned_and_checked_in_bounded_tasks(session, tmp_path):
     )
     plan = plan_of(assert_as_stated(session, source, "player_suspensions"))
     of_mentions = shuffles(plan[: plan.rindex("stack")])[-1]
-    assert re.match(r"hashpartitioning\(banned_match_id.*, 40\)", of_mentions)
+    assert re.match(r"hashpartitioning\(match_src_id\S+ player_id\S+ 40\)", of_mentions)
 
 
 def test_only_columns_with_many_values_are_dealt_out_for_a_profile(session, source):
