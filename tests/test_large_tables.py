@@ -20,8 +20,10 @@ from tests.support.tables import (
     write_source,
 )
 from touchline.catalog import JOBS
-from touchline.gold import loading
+from touchline.gold import facts, loading
+from touchline.gold.jobs import open_star
 from touchline.operators import merging
+from touchline.operators.frames import report_rows
 from touchline.operators.layout import file_ranges
 from touchline.plans import gold_runs
 from touchline.quality import rules
@@ -125,6 +127,54 @@ def test_the_catalog_shows_a_merge_of_large_files_whole_or_not_at_all(session, t
     assert shuffles(written["rows"][-1]) == []
 
 
+def test_links_to_one_parent_share_a_shuffle_of_packed_keys(session):
+    known, orphan, odd = "0a" * 16, "ff" * 16, ["0A" * 16, "z" * 32, "\n" * 16, ""]
+    pairs = [(known, orphan), (orphan, orphan), (None, known), *((value, None) for value in odd)]
+    tables = {
+        "child": report_rows(session, pairs, "scorer string, helper string"),
+        "parent": session.range(1).selectExpr(f"if(id = 0, '{known}', NULL) AS key"),
+    }
+    links = [rules.relationships("child", name, ("parent", "key")) for name in ("scorer", "helper")]
+    failing = rules.failing_values(links, tables.get)
+    expected = [(0, orphan, 1), (1, orphan, 2), *((0, value, 1) for value in odd)]
+    plan = plan_of(failing)
+    assert_same_rows(rows_of(failing), expected)
+    assert re.findall(r"stack\((\d)", plan) == ["2", "1"]
+    assert ["bytes" in shuffle for shuffle in shuffles(plan)] == [True]
+
+
+def test_changed_rows_are_found_without_shuffling_the_stored_ones_whole(session):
+    stored = session.range(50).selectExpr("id", "1 AS loaded", "string(id) AS note")
+    changes = [(1, 1, None), (1, 1, None), (2, 0, "older"), (3, 2, "newer"), (None, 1, "keyless")]
+    rows = stored.union(report_rows(session, changes, "id bigint, loaded int, note string"))
+    with patch.object(merging, "materialize", wraps=merging.materialize) as watched:
+        found = merging.not_yet_stored(rows, stored, "id", "loaded")
+    assert_same_rows(rows_of(found), [(1, 1, None), (3, 2, "newer"), (None, 1, "keyless")])
+    compared = shuffles(plan_of(watched.call_args_list[0].args[0]))
+    assert compared and not any("note" in shuffle for shuffle in compared)
+
+
+def test_events_are_joined_and_tested_in_bounded_tasks(session, source, written):
+    star = open_star(session, source, None, "silver_matches", "silver_events")
+    loading.catch_up_facts(star)
+    with patch.object(rules, "failing_values", wraps=rules.failing_values) as watched:
+        star.test("fact_events", [rules.unique("fact_events", "event_sk")])
+    plans = written["fact_events"][0] + plan_of(rules.failing_values(*watched.call_args.args))
+    assert re.findall(r"(\d+)\), ENSURE_REQUIREMENTS", plans) == ["20"] * 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_events_of_a_season_are_stored_match_by_match(session, tmp_path):
+    source = write_source(
+        tmp_path,
+        silver_matches=[match(n, match_date=day(9 - n)) for n in range(4)],
+        silver_events=[event(n, n % 4) for n in range(8)],
+    )
+    silver = open_star(session, source, None, "silver_matches", "silver_events").silver
+    fact = facts.event_fact(silver["silver_events"], facts.match_fact(silver["silver_matches"]))
+    assert [row.event_src_id for row in fact.collect()] == [0, 4, 1, 5, 2, 6, 3, 7]
+
+
 def test_an_incremental_load_does_not_shuffle_the_stored_events(session, source, written):
     assert_as_stated(session, source, "fact_events_incremental")
     assert shuffles(written["fact_events"][-1]) == []
