@@ -180,6 +180,13 @@ def test_an_incremental_load_does_not_shuffle_the_stored_events(session, source,
     assert shuffles(written["fact_events"][-1]) == []
 
 
+def test_delivered_events_are_hashed_after_their_last_shuffle(session, source):
+    with patch.object(merging, "upsert", wraps=merging.upsert) as watched:
+        assert_as_stated(session, source, "fact_events_incremental")
+    plan = plan_of(watched.call_args.args[1])
+    assert plan.rindex("md5(") < plan.index("Exchange")
+
+
 def test_the_wide_export_adds_match_and_club_names_in_its_last_join(session, source, written):
     assert_as_stated(session, source, "events_wide_export")
     last_join = re.search("SortMergeJoin.*", written["events_wide"][0])[0]
