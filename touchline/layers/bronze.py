@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from touchline.sources.warehouse import Table, Warehouse
 
 MANIFEST = "bronze_manifest"
 
+_BYTES_PER_TASK = 32 << 20
+
 
 def raw_table(warehouse: Warehouse, feed: str) -> Table:
     """The table that a feed's records are appended to."""
@@ -70,7 +73,7 @@ def _stage(files: DataFrame, feeds: Sequence[str]) -> DataFrame:
             "delivered_at",
             "if(encoding = 'UTF-16LE', encoding, 'UTF-8') AS encoding",
             "text IS NOT NULL AS is_decodable",
-            f"length(content) > {setting(files.sparkSession, SMALL_INPUT_BYTES)} AS is_large",
+            "length(content) AS bytes",
             *(f"if(feed = '{feed}', text, NULL) AS {feed}_text" for feed in feeds),
         )
     )
@@ -80,15 +83,31 @@ def _append_new(
     table: Table, staged: DataFrame, feed: str, is_recent: str, loaded_at: Column
 ) -> None:
     texts = of_feeds(staged, feed).withColumnRenamed(f"{feed}_text", "text")
-    has_large = not texts.where("is_large").isEmpty()
+    limit = setting(table.spark, SMALL_INPUT_BYTES)
+    is_large = f"bytes > {limit}"
+    has_large, small_bytes = texts.selectExpr(
+        f"bool_or({is_large})", f"coalesce(sum(if({is_large}, 0, bytes)), 0)"
+    ).first()
     if table.exists():
         held = table.read().where(is_recent).select("source_file").distinct()
         texts = lookup(texts, held, {"file_path": "source_file"}, "anti")
+    small = texts.where(f"NOT {is_large}")
+    if small_bytes > limit:
+        small = _dealt_out(small, small_bytes)
+    records = feed_records(small, feed, loaded_at)
     if has_large:
-        large = feed_records(texts.where("is_large"), feed, loaded_at, spread=True)
-        table.append(large.union(feed_records(texts.where("NOT is_large"), feed, loaded_at)))
-    else:
-        table.append(feed_records(texts, feed, loaded_at))
+        records = feed_records(texts.where(is_large), feed, loaded_at, spread=True).union(records)
+    table.append(records)
+
+
+def _dealt_out(texts: DataFrame, total_bytes: int) -> DataFrame:
+    """Share files among all cores, in tasks of bounded size.
+
+    A scan is cut by compressed size, which says little about how much of one feed a task must
+    parse. Even tasks also write even raw files, for the steps that clean them.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores * ceil(total_bytes / _BYTES_PER_TASK / cores), "file_path")
 
 
 def _manifest_rows(staged: DataFrame, stored: DataFrame, feeds: Sequence[str]) -> DataFrame:
